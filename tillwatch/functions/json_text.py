@@ -1,20 +1,22 @@
 """Strict JSON parsing for text that comes from outside.
 
 ``from_json`` alone is lenient: it takes single quotes, ignores whatever follows the first value
-and returns the readable part of a broken document. The functions here parse the text as the middle
-element of an array, between two seals derived from the text itself. Both seals come back in place
-only if the text is exactly one JSON value, and it still takes a single parse.
+and returns the readable part of a broken document. The functions here parse the text as the first
+element of an array that ends in a seal which no sender knows. The seal comes back in second place
+only if the text is exactly one JSON value, and that still takes a single parse.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SEAL = "_seal"
+_SEAL = f"seal_{secrets.token_hex(8)}"
+_SEAL_OBJECT = f'{{"{_SEAL}":""}}'
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -24,49 +26,34 @@ _OPTIONS = {
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one valid JSON value of any kind."""
-    seal = _seal_object(text)
-    valid = _parse_sealed(text, T.StringType(), lambda item: item == seal, lambda _: F.lit(True))
-    return valid.isNotNull()
+    return _sealed_items(text, T.StringType(), lambda last: last == _SEAL_OBJECT).isNotNull()
 
 
 def json_members(text: Column) -> Column:
     """The members of the JSON object in ``text`` as a map of texts; null for any other text."""
-    members = T.MapType(T.StringType(), T.StringType())
-    return _parse_sealed(text, members, lambda item: item[_SEAL] == _seal(text), lambda item: item)
+    return _sealed_items(text, T.MapType(T.StringType(), T.StringType()), _has_seal)[0]
 
 
 def json_object(text: Column, schema: T.StructType) -> Column:
-    """The JSON object in ``text`` as a struct; null if it is no object or does not fit."""
-    return _parse_sealed(
-        text,
-        T.StructType([*schema, T.StructField(_SEAL, T.StringType())]),
-        lambda item: item[_SEAL] == _seal(text),
-        lambda item: item.dropFields(_SEAL),
-    )
+    """A struct with the ``schema`` fields of the JSON object in ``text``; null if it does not fit."""
+    return _sealed_items(text, T.StructType([*schema]).add(_SEAL, T.StringType()), _has_seal)[0]
 
 
-def _seal(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+def _has_seal(item: Column) -> Column:
+    return item[_SEAL].isNotNull()
 
 
-def _seal_object(text: Column) -> Column:
-    return F.concat(F.lit(f'{{"{_SEAL}":"'), _seal(text), F.lit('"}'))
-
-
-def _parse_sealed(
-    text: Column,
-    item_type: T.DataType,
-    is_seal: Callable[[Column], Column],
-    result: Callable[[Column], Column],
+def _sealed_items(
+    text: Column, item_type: T.DataType, is_seal: Callable[[Column], Column]
 ) -> Column:
-    seal = _seal_object(text)
-    document = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    schema = T.StructType().add("items", T.ArrayType(item_type)).add("broken", T.StringType())
+    """The array of the parsed text and the seal, or null if the text is not one valid value."""
+    document = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{_SEAL_OBJECT}]}}"))
+    schema = T.StructType().add(_SEAL, T.ArrayType(item_type)).add("broken", T.StringType())
 
-    def unseal(parsed: Column) -> Column:
-        items = parsed["items"]
-        sealed = (F.size(items) == 3) & is_seal(F.get(items, 0)) & is_seal(F.get(items, 2))
-        return F.when(parsed["broken"].isNull() & sealed, result(F.get(items, 1)))
+    def if_intact(parsed: Column) -> Column:
+        items = parsed[_SEAL]
+        is_sealed = (F.size(items) == 2) & is_seal(F.get(items, 1))
+        return F.when(parsed["broken"].isNull() & is_sealed, items)
 
     # A one-element array binds the parsed document to a name, so that it is parsed only once.
-    return F.transform(F.array(F.from_json(document, schema, _OPTIONS)), unseal)[0]
+    return F.transform(F.array(F.from_json(document, schema, _OPTIONS)), if_intact)[0]

@@ -68,7 +68,7 @@ def fit_forest(
 ) -> IsolationForest:
     """Fit a forest on a seeded sample of the rows with finite features.
 
-    With fewer than two such rows nothing is usual or strange, and every score will be 0.
+    Unless two of them differ, nothing is usual or strange, and every score will be 0.
     """
     vectors = _with_finite_features(history).select("event_id", feature_vector().alias("vector"))
     sample = sampling.draw(vectors, parameters.sample_rows, parameters.seed)
@@ -77,6 +77,8 @@ def fit_forest(
         return IsolationForest([], 0.0)
     trees = materialize(_grow_trees(sample, rows_per_tree, parameters.trees, parameters.seed))
     node_count = trees.agg(F.sum("nodes")).first()[0]
+    if node_count == parameters.trees:
+        return IsolationForest([], 0.0)
     parts = kernel_columns(trees, node_count, max_broadcast_nodes, PathLengths)
     return IsolationForest(parts, parameters.trees * float(expected_depth(rows_per_tree)))
 

@@ -14,12 +14,13 @@ from tillwatch import schemas
 from tillwatch.functions.numbers import is_missing
 from tillwatch.operators.features import with_features
 from tillwatch.operators.sampling import DEFAULT_SEED
+from tillwatch.session import materialize
 
 # MLlib takes only finite values. Infinities are pulled in to this limit, and a missing value sits
 # at its negative, which is the same as sending it left at every split.
 _VALUE_LIMIT = 1e300
 
-_MIN_ROWS_PER_TASK = 50_000
+_MIN_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,8 @@ def fit_classifier(
     """
     weight = F.when(F.col("is_fraud") == 1, others / frauds).otherwise(1.0)
     examples = with_features(history).select(_vector(), "is_fraud", weight.alias("weight"))
-    # Every level of every tree is a job, so tasks with next to nothing to do add up.
-    examples = examples.coalesce(math.ceil((frauds + others) / _MIN_ROWS_PER_TASK))
+    # Every level of every tree is a job, so near-empty tasks and a long lineage both add up.
+    examples = materialize(examples.coalesce(math.ceil((frauds + others) / _MIN_ROWS_PER_TASK)))
     return GBTClassifier(
         labelCol="is_fraud",
         weightCol="weight",

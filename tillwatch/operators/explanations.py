@@ -15,6 +15,7 @@ from tillwatch.operators.inference import with_kernel_sum
 from tillwatch.operators.models import SavedModel
 from tillwatch.operators.reshape import aggregate_rows
 from tillwatch.schemas import FEATURE_INPUTS, FEATURES
+from tillwatch.session import materialize
 
 EXPLAINED_SAMPLE_ROWS = 5_000
 
@@ -23,8 +24,9 @@ _SAMPLE_ROWS_PER_TASK = 1_000
 
 def contributions(transactions: DataFrame, model: SavedModel) -> DataFrame:
     """One row per transaction and feature; ``base_value`` plus its Shapley values is its margin."""
-    explained = _with_explanation(feature_table(transactions, "event_id"), model)
-    return explained.select("event_id", F.inline("explanation"), "base_value")
+    explained = _with_shap(feature_table(transactions, "event_id"), model)
+    base_value = model.base_margin + F.col("shap")[len(FEATURES)]
+    return explained.select("event_id", F.inline(_entries()), base_value.alias("base_value"))
 
 
 def importance(transactions: DataFrame, model: SavedModel) -> DataFrame:
@@ -37,7 +39,7 @@ def importance(transactions: DataFrame, model: SavedModel) -> DataFrame:
         ]
         for index, name in enumerate(FEATURES)
     ]
-    means = aggregate_rows(_with_explanation(feature_table(transactions), model), rows)
+    means = aggregate_rows(_with_shap(feature_table(transactions), model), rows)
     return means.withColumn("rank", F.rank().over(Window.orderBy(F.desc("mean_absolute_shap"))))
 
 
@@ -51,8 +53,9 @@ def explanation_sample(
 
 def explain_riskiest(transactions: DataFrame, model: SavedModel, count: int = 10) -> DataFrame:
     """The ``count`` contributions of largest size for the transaction of highest probability."""
-    top = scoring.riskiest(_scored_features(transactions, model), 1).drop("rank")
-    return _leading(_with_explanation(top, model), F.abs, count, "rank").select(
+    # Left in one plan with the explainer, the search for the top row would become a full sort.
+    top = materialize(scoring.riskiest(_scored_features(transactions, model), 1).drop("rank"))
+    return _leading(_with_shap(top, model), F.abs, count, "rank").select(
         "rank", "event_id", "fraud_probability", "feature", "feature_value", "shap_value"
     )
 
@@ -64,7 +67,7 @@ def reason_codes(transactions: DataFrame, model: SavedModel, count: int = 3) ->
     """
     scored = _scored_features(transactions, model)
     flagged = scored.where(F.col("fraud_probability") >= DECISION_THRESHOLD)
-    reasons = _leading(_with_explanation(flagged, model), F.positive, count, "reason_rank")
+    reasons = _leading(_with_shap(flagged, model), F.positive, count, "reason_rank")
     return reasons.where(F.col("shap_value") > 0)
 
 
@@ -90,16 +93,17 @@ def _scored_features(transactions: DataFrame, model: SavedModel) -> DataFrame:
     return scoring.with_probability(feature_table(transactions, "event_id"), model)
 
 
-def _with_explanation(features: DataFrame, model: SavedModel) -> DataFrame:
-    """Add ``shap``, ``base_value`` and ``explanation``, an array with an entry per feature."""
-    explanation = F.arrays_zip(
+def _with_shap(features: DataFrame, model: SavedModel) -> DataFrame:
+    return with_kernel_sum(features, "shap", model.contribution_parts)
+
+
+def _entries() -> Column:
+    """The row's features, each with its name, its value and its contribution."""
+    return F.arrays_zip(
         F.lit(list(FEATURES)).alias("feature"),
         feature_vector().alias("feature_value"),
         F.slice("shap", 1, len(FEATURES)).alias("shap_value"),
     )
-    return with_kernel_sum(features, "shap", model.contribution_parts).withColumns(
-        {"explanation": explanation, "base_value": model.base_margin + F.col("shap")[len(FEATURES)]}
-    )
 
 
 def _leading(
@@ -110,7 +114,7 @@ def _leading(
     def sortable(entry: Column, place: Column) -> Column:
         return F.struct(-strength(entry["shap_value"]), place, entry.alias("entry"))
 
-    strongest = F.slice(F.sort_array(F.transform("explanation", sortable)), 1, count)
+    strongest = F.slice(F.sort_array(F.transform(_entries(), sortable)), 1, count)
     return explained.select("event_id", "fraud_probability", F.posexplode(strongest)).select(
         "event_id", (F.col("pos") + 1).alias(rank), "fraud_probability", "col.entry.*"
     )

@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType, StringType
 from tillwatch.functions.geo import great_circle_km
 from tillwatch.functions.numbers import is_finite, is_missing, within
 from tillwatch.functions.times import to_wall_clock, whole_days_between
-from tillwatch.operators.reshape import aggregate_rows
+from tillwatch.operators.reshape import aggregate_rows, names_where
 from tillwatch.schemas import FEATURE_INPUTS, FEATURES
 from tillwatch.validation import ContractError, require_columns
 
@@ -54,12 +54,8 @@ def has_finite_features() -> Column:
 
 def unscorable(transactions: DataFrame) -> DataFrame:
     """The rows with a missing or infinite feature, with those features in ``bad_features``."""
-    named_if_bad = [F.when(~is_finite(F.col(name)), name) for name in FEATURES]
-    return (
-        with_features(transactions)
-        .where(~has_finite_features())
-        .withColumn("bad_features", F.array_compact(F.array(*named_if_bad)))
-    )
+    bad = names_where({name: ~is_finite(F.col(name)) for name in FEATURES})
+    return with_features(transactions).where(~has_finite_features()).withColumn("bad_features", bad)
 
 
 def require_scorable(transactions: DataFrame) -> None:

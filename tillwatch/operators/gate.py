@@ -99,7 +99,8 @@ def judge(records: DataFrame, accepted_ids: DataFrame | None = None) -> DataFram
     if accepted_ids is not None:
         firsts = firsts.join(accepted_ids.select("event_id"), "event_id", "left_anti")
     winners = firsts.select("first.*", F.lit(True).alias("is_accepted"))
-    return with_verdicts(records.join(winners.hint("merge"), list(POSITION), "left"))
+    # The record id leads the join key because Spark sorts much faster by a selective first column.
+    return with_verdicts(records.join(winners.hint("merge"), list(reversed(POSITION)), "left"))
 
 
 def with_verdicts(marked: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import total
 from tillwatch.session import broadcast_if_small, materialize
 
-_MIN_SLICES = 64
+_MIN_SLICES = 128
 _MAX_SLICES = 4096
 
 

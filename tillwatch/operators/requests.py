@@ -11,6 +11,7 @@ from tillwatch.functions.times import to_wall_clock
 from tillwatch.operators import scoring
 from tillwatch.operators.features import DAYS_PER_YEAR, MAX_AGE_YEARS
 from tillwatch.operators.models import SavedModel
+from tillwatch.operators.reshape import names_where
 from tillwatch.schemas import FEATURE_INPUTS
 from tillwatch.validation import require_columns
 
@@ -82,11 +83,10 @@ def _with_errors(read: DataFrame) -> DataFrame:
     for name, (least, most) in NUMBER_LIMITS.items():
         faults[name] = ~F.coalesce(F.col(name).between(least, most), F.lit(False))
     faults["extra_field"] = F.col("has_extra")
-    named = F.array_compact(F.array(*(F.when(faults[name], name) for name in sorted(faults))))
     bought, born = map(F.col, TIME_MEMBERS)
     errors = (
         F.when(~F.col("is_object"), F.lit(["body"]))
-        .when(F.greatest(*faults.values()), named)
+        .when(F.greatest(*faults.values()), names_where(dict(sorted(faults.items()))))
         .when(born >= bought, F.lit(["dob_order"]))
         .when(bought - born > F.make_dt_interval(F.lit(MAX_AGE_DAYS)), F.lit(["age_limit"]))
         .otherwise(F.array())

@@ -1,8 +1,8 @@
-"""Reports with a fixed set of rows."""
+"""Turning a fixed set of expressions into rows or arrays, as reports need them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,12 @@ def aggregate_rows(
     return table.groupBy(*by).agg(_array_of(rows).alias("rows")).select(*by, F.inline("rows"))
 
 
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """An array of the names whose condition holds for the row, in the given order."""
+    names = [F.when(condition, name).otherwise("") for name, condition in conditions.items()]
+    return F.array_remove(F.array(*names), "")
+
+
 def side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
     """The columns of two one-row tables in one row."""
     stacked = left.unionByName(right, allowMissingColumns=True)

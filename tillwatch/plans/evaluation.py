@@ -19,6 +19,14 @@ def find_anomalies(silver: DataFrame, forest: ForestParameters = ForestParameter
     return anomalies.fit_forest(training_rows(silver), forest).score(evaluation_rows(silver))
 
 
+def publish_anomalies(
+    lake: Lake, silver: DataFrame, forest: ForestParameters = ForestParameters()
+) -> DataFrame:
+    """Replace the stored anomaly scores with those of a freshly fitted forest, and return them."""
+    scores = find_anomalies(silver, forest).select(*anomalies.ANOMALY_COLUMNS)
+    return lake.replace(gold.ANOMALY_SCORES, scores)
+
+
 def publish_all_metrics(
     lake: Lake, silver: DataFrame, model: SavedModel, forest: ForestParameters = ForestParameters()
 ) -> DataFrame:

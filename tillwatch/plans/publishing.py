@@ -11,7 +11,7 @@ from tillwatch.schemas import GOLD_COLUMNS
 from tillwatch.session import cached, materialize, run_together
 from tillwatch.sources import gold
 from tillwatch.sources.lake import Lake, on_days_of
-from tillwatch.validation import row_checks
+from tillwatch.validation import ContractError, row_checks
 
 POPULATION_COLUMNS = (
     "event_id",
@@ -74,13 +74,6 @@ def upsert_scores(
     return gold.read_release(lake, gold.publish(lake, merged, model.run_id, "upsert"))
 
 
-def rebuild_overview(lake: Lake) -> DataFrame:
-    """Store the executive overview of all of Gold, one folder per day, and return it."""
-    days = reports.overview(gold.read_scores(lake))
-    by_day = days.repartition(lake.spark.sparkContext.defaultParallelism, "transaction_date")
-    return lake.replace(gold.OVERVIEW, by_day, partition_by=["transaction_date"])
-
-
 @row_checks()
 def score_new_transactions(lake: Lake, transactions: DataFrame, model: SavedModel) -> DataFrame:
     """Append the scores that Gold lacks and rebuild the stored overview for their days only.
@@ -88,18 +81,22 @@ def score_new_transactions(lake: Lake, transactions: DataFrame, model: SavedMode
     Returns the stored overview, with ``refreshed`` on those days. The overview is written first: a
     run that stops before the append finds the same new rows again and repeats both steps.
     """
-    stored = gold.read_scores(lake)
+    release_id = gold.current_release(lake)
+    if release_id is None:
+        raise ContractError("Gold has no release to add scores to")
+    stored = gold.read_release(lake, release_id)
     missing = transactions.join(stored.select("event_id"), "event_id", "left_anti")
-    fresh = materialize(_as_inserted(scoring.gold_rows(missing, model)))
-    fresh_days = fresh.select(reports.transaction_date())
-    is_touched = on_days_of(fresh_days, "transaction_date")
-
-    overview = reports.overview(stored.unionByName(fresh.drop("change_type")))
+    fresh, table = run_together(
+        lake.spark,
+        lambda: materialize(_as_inserted(scoring.gold_rows(missing, model))),
+        lambda: _stored_overview(lake, release_id),
+    )
+    is_touched = on_days_of(fresh.select(reports.transaction_date()), "transaction_date")
+    overview = reports.overview(stored.unionByName(fresh))
     if not fresh.isEmpty():
-        lake.replace_days(gold.OVERVIEW, overview.where(is_touched), "transaction_date")
-        gold.extend(lake, fresh.hint("rebalance"), model.run_id)
-    stored_overview = lake.read(gold.OVERVIEW, overview.schema)
-    return stored_overview.select(*overview.columns, is_touched.alias("refreshed"))
+        lake.replace_days(table, overview.where(is_touched), "transaction_date")
+        gold.extend(lake, release_id, fresh.hint("rebalance"), model.run_id)
+    return lake.read(table, overview.schema).select(*overview.columns, is_touched.alias("refreshed"))
 
 
 @row_checks()
@@ -128,5 +125,14 @@ def answer_requests(lake: Lake, log: DataFrame, model: SavedModel) -> DataFrame:
     return answers
 
 
+def _stored_overview(lake: Lake, release_id: str) -> str:
+    """The table with the release's overview by day, which is built in full on first use."""
+    table = gold.overview_table(release_id)
+    if not lake.is_complete(table):
+        days = reports.overview(gold.read_release(lake, release_id))
+        lake.replace_all_days(table, days, "transaction_date")
+    return table
+
+
 def _as_inserted(rows: DataFrame) -> DataFrame:
     return scoring.under_gold_contract(rows).withColumn("change_type", F.lit(gold.INSERTED))

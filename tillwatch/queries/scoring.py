@@ -81,7 +81,6 @@ def refresh_overview_incrementally(
     """The stored overview after the unscored transactions were added, with the days that changed."""
     lake, model = Lake.scratch(spark, "refresh"), inputs.model(spark, data_dir, run_id)
     publishing.import_scores(lake, inputs.stored_gold(spark, data_dir))
-    publishing.rebuild_overview(lake)
     later = inputs.later_transactions(spark, data_dir, spread=False)
     return publishing.score_new_transactions(lake, later, model)
 

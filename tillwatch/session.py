@@ -19,6 +19,14 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Adaptive execution sizes the cached partitions, so the number of files written from them follows
+# the volume of data. Encoding the columns would cost more than the two or three reads that follow.
+_SHORT_LIVED_CACHE = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -80,11 +88,9 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while the block feeds them to several writers.
 
-    Lineage stays intact, so lost blocks are recomputed. The cached partitions are sized by
-    adaptive execution, which makes the number of written files follow the volume of data.
+    Lineage stays intact, so the blocks of a lost executor are recomputed.
     """
-    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with session_options(rows.sparkSession, adaptive):
+    with session_options(rows.sparkSession, _SHORT_LIVED_CACHE):
         rows.persist()
     try:
         yield rows

@@ -22,7 +22,8 @@ SCORING_LOG = "gold/scoring_log"
 POPULATION_SCORES = "gold/population_scores"
 REQUEST_ANSWERS = "gold/request_answers"
 REJECTED_REQUESTS = "quarantine/requests"
-OVERVIEW = "gold/executive_overview"
+OVERVIEWS = "gold/executive_overview"
+ANOMALY_SCORES = "gold/anomaly_scores"
 CLASSIFIER_METRICS = "gold/classifier_metrics"
 ANOMALY_METRICS = "gold/anomaly_metrics"
 FEATURE_IMPORTANCE = "gold/feature_importance"
@@ -59,6 +60,11 @@ def read_release(lake: Lake, release_id: str) -> DataFrame:
     return lake.read(_folder(release_id), _RELEASE_SCHEMA)
 
 
+def overview_table(release_id: str) -> str:
+    """The stored overview of a release. Each has its own, so none outlives the scores it sums up."""
+    return partition(OVERVIEWS, release_id=release_id)
+
+
 def publish(lake: Lake, rows: DataFrame, model_run_id: str | None, action: str) -> str:
     """Write ``rows``, which carry a ``change_type``, as a new release and make it Gold."""
     release_id = f"{utc_now():%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
@@ -67,14 +73,10 @@ def publish(lake: Lake, rows: DataFrame, model_run_id: str | None, action: str)
     return release_id
 
 
-def extend(lake: Lake, rows: DataFrame, model_run_id: str) -> str:
-    """Add ``rows``, which carry a ``change_type``, to the current release without rewriting it."""
-    release_id = current_release(lake)
-    if release_id is None:
-        return publish(lake, rows, model_run_id, "append")
+def extend(lake: Lake, release_id: str, rows: DataFrame, model_run_id: str) -> None:
+    """Add ``rows``, which carry a ``change_type``, to a release without rewriting it."""
     lake.append(_folder(release_id), rows, ["change_type"])
     _log(lake, "append", release_id, model_run_id)
-    return release_id
 
 
 def restore(lake: Lake, release_id: str) -> None:

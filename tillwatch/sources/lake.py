@@ -32,6 +32,10 @@ class Lake:
     def has(self, table: str) -> bool:
         return storage.exists(self.spark, self.path(table))
 
+    def is_complete(self, table: str) -> bool:
+        """Whether a write of the table ran to its end, and did not merely create the folder."""
+        return self.has(f"{table}/_SUCCESS")
+
     def read(
         self, table: str, schema: StructType | str, file_format: str = "parquet", **options: str
     ) -> DataFrame:
@@ -61,10 +65,13 @@ class Lake:
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(column)
         writer.parquet(self.path(table), mode="overwrite")
 
+    def replace_all_days(self, table: str, summary: DataFrame, day: str) -> None:
+        """Make ``summary`` the whole content of a table with one folder and one file per day."""
+        self.replace(table, _one_task_per_day(summary, day), partition_by=[day])
+
     def replace_days(self, table: str, summary: DataFrame, day: str) -> None:
-        """Replace whole days of a summary table, with one file for each day."""
-        writers = self.spark.sparkContext.defaultParallelism
-        self.replace_partitions(table, summary.repartition(writers, day), day)
+        """Replace the days of such a table that ``summary`` has rows for."""
+        self.replace_partitions(table, _one_task_per_day(summary, day), day)
 
     def upsert_days(self, table: str, changes: DataFrame, day: str, key: Sequence[str]) -> None:
         """Insert or update rows of a summary table by ``day`` and ``key``; other days stay as is."""
@@ -90,3 +97,7 @@ def on_days_of(rows: DataFrame, day: str) -> Column:
     days = {row[0] for row in rows.select(F.unix_date(day)).distinct().collect()}
     is_listed = F.unix_date(day).isin(sorted(days - {None}))
     return F.when(F.col(day).isNull(), None in days).otherwise(is_listed)
+
+
+def _one_task_per_day(summary: DataFrame, day: str) -> DataFrame:
+    return summary.repartition(summary.sparkSession.sparkContext.defaultParallelism, day)

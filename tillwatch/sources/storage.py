@@ -14,11 +14,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def measure(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or below ``path`` and their size in bytes."""
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below ``path``."""
     file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    return file_system.getContentSummary(location).getLength()
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.sources import storage
@@ -21,7 +22,6 @@ TABLE_SCHEMAS = {
     "model_trees": schemas.MODEL_TREES,
 }
 
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
 _MIN_TASK_BYTES = 512 * 1024
 
 
@@ -32,6 +32,9 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def has(self, name: str) -> bool:
+        return storage.exists(self.spark, self._path(name))
+
     def read(self, name: str, spread: bool = False) -> DataFrame:
         """The table with its declared schema; a missing column is an error, not a null.
 
@@ -57,9 +60,10 @@ class Tables:
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() > cores:
+        splits = rows.rdd.getNumPartitions()
+        if splits > cores:
             return rows
-        files, size = storage.measure(self.spark, self._path(name))
-        scan_tasks = max(files, size // _ROW_GROUP_BYTES, 1)
-        useful_tasks = min(cores, size // _MIN_TASK_BYTES)
-        return rows.repartition(useful_tasks) if useful_tasks >= 2 * scan_tasks else rows
+        # A split has rows only if a row group starts in it; counting these reads no column.
+        busy = rows.select(F.spark_partition_id()).distinct().count() if splits > 1 else 1
+        useful = min(cores, storage.size_in_bytes(self.spark, self._path(name)) // _MIN_TASK_BYTES)
+        return rows.repartition(useful) if useful > 2 * busy else rows
