@@ -11,6 +11,7 @@ from tillwatch.functions.risk import SCORE_TOLERANCE
 from tillwatch.functions.times import utc_now
 from tillwatch.operators.boosting import BoostingParameters
 from tillwatch.operators.sampling import DEFAULT_SEED
+from tillwatch.streaming.horizon import DEFAULT_HORIZON
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -33,7 +34,8 @@ def _options() -> dict[str, dict]:
         "tables": _optional("folder of Parquet tables, for inputs that the lake does not hold yet"),
         "files": _optional("folder of delivered files to read instead of a table"),
         "envelopes": _required("folder of files with one JSON envelope per line"),
-        "feed": _required("folder in which Parquet files of broker messages appear"),
+        "feed": _required("folder in which the Parquet files of the feed appear"),
+        "remember_for": _optional("how long an event id is remembered", str, DEFAULT_HORIZON),
         "every": _optional("keep running with a batch at this interval, such as '30 seconds'"),
         "cutoff": _required("first purchase time that travels as an event", _zoneless_time),
         "run_time": _optional("UTC time of the run; by default now", _zoneless_time, utc_now()),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillwatch import schemas
 from tillwatch.cli.workspace import Workspace
 from tillwatch.operators import anomalies as anomaly_reports
-from tillwatch.operators import features, metrics, profiles, reconciliation, scoring
+from tillwatch.operators import features, metrics, periods, profiles, reconciliation, scoring
 from tillwatch.operators.anomalies import ForestParameters
 from tillwatch.operators.boosting import BoostingParameters
 from tillwatch.plans import (
@@ -24,7 +24,7 @@ from tillwatch.plans import (
 )
 from tillwatch.plans.parity import ParityOptions, check_parity
 from tillwatch.sources import gold, silver, storage
-from tillwatch.streaming import capture
+from tillwatch.streaming import capture, horizon, monitors
 from tillwatch.streaming import gate as feed_gate
 from tillwatch.validation import ContractError
 
@@ -86,6 +86,32 @@ def gate_feed(work: Workspace, feed: str, alert_run_id: str | None, every: str |
     _show(feed_gate.read_daily_quality(work.lake).orderBy("arrival_date", ascending=False))
 
 
+def deduplicate_feed(work: Workspace, feed: str, remember_for: str, every: str | None) -> None:
+    """Pass on the events of a feed without their recent replays, in bounded memory."""
+    horizon.drop_recent_replays(work.lake, _messages_of(work, feed), remember_for, every)
+
+
+def watch_lag(work: Workspace, feed: str, every: str | None) -> None:
+    """Keep track of how long after the purchase the events of a feed are sent."""
+    hours = monitors.keep_lag_current(work.lake, _messages_of(work, feed), every=every)
+    _show(hours.orderBy("hour_start", ascending=False))
+
+
+def watch_drift(work: Workspace, feed: str, every: str | None) -> None:
+    """Keep the daily feature means of a feed of Silver rows next to those of training."""
+    arriving = periods.evaluation_rows(storage.stream_files(work.lake.spark, feed, schemas.SILVER))
+    baseline = profiles.training_means(work.silver())
+    days = monitors.keep_drift_current(work.lake, arriving, baseline, every)
+    _show(days.orderBy("transaction_date", "feature", ascending=[False, True]))
+
+
+def watch_overview(work: Workspace, feed: str, every: str | None) -> None:
+    """Keep the overview by day and state current from a feed of stored scores."""
+    arriving = storage.stream_files(work.lake.spark, feed, schemas.PUBLISHED_SCORES)
+    days = monitors.keep_overview_current(work.lake, scoring.stored_as_gold(arriving), every)
+    _show(days.orderBy("transaction_date", "state", ascending=[False, True]))
+
+
 def profile(work: Workspace) -> None:
     """Describe the training and the evaluation set, and check their features."""
     _show(profiles.dataset_profile(work.silver()))
@@ -211,7 +237,7 @@ def rescore(work: Workspace, run_id: str, run_time: datetime) -> None:
     """Rebuild Silver, Gold and the overview from Bronze with a saved run."""
     model = work.model(run_id)
     days = end_to_end.rescore_from_bronze(work.lake, work.batch(), work.messages(), model, run_time)
-    _show(days.orderBy("transaction_date", "state", ascending=False))
+    _show(days.orderBy("transaction_date", "state", ascending=[False, True]))
 
 
 def retrain(work: Workspace, trees: int, seed: int, run_time: datetime) -> None:
@@ -228,10 +254,38 @@ def sql(work: Workspace, statement: str) -> None:
 
 
 COMMANDS = (
-    *(land, split, publish_events, capture_files, capture_feed, ingest, gate, merge, gate_feed),
-    *(profile, drift, train, backtest, anomalies, explain),
-    *(score, upsert, refresh, backfill, answer, publish_metrics),
-    *(reconcile, parity, promote, releases, rescore, retrain, sql),
+    land,
+    split,
+    publish_events,
+    capture_files,
+    capture_feed,
+    ingest,
+    gate,
+    merge,
+    gate_feed,
+    deduplicate_feed,
+    watch_lag,
+    watch_drift,
+    watch_overview,
+    profile,
+    drift,
+    train,
+    backtest,
+    anomalies,
+    explain,
+    score,
+    upsert,
+    refresh,
+    backfill,
+    answer,
+    publish_metrics,
+    reconcile,
+    parity,
+    promote,
+    releases,
+    rescore,
+    retrain,
+    sql,
 )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import risk
@@ -12,22 +12,28 @@ from tillwatch.functions.numbers import total
 from tillwatch.operators import metrics, scoring
 from tillwatch.operators.features import feature_table
 from tillwatch.operators.models import SavedModel
+from tillwatch.operators.reshape import with_groups
 from tillwatch.session import materialize
 
-_RUN_SCORE = "struct<run_id: string, model_version: string, fraud_probability: double>"
-
 
 def evaluate_models(transactions: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
     """Ranking and threshold figures per model; one scan of the transactions scores them all."""
-    scored, entries = feature_table(transactions, "is_fraud"), []
-    for index, model in enumerate(models):
-        scored = scoring.with_probability(scored, model, f"score_{index}")
-        entries.append(F.struct(F.lit(model.run_id), F.lit(model.model_version), f"score_{index}"))
-    per_model = F.array(*(entry.cast(_RUN_SCORE) for entry in entries)).cast(f"array<{_RUN_SCORE}>")
-    scores = materialize(scored.select("is_fraud", F.inline(per_model)))
-    by = ["run_id", "model_version"]
-    steps = metrics.score_steps(scores, by=by)
-    return steps.groupBy(*by).agg(*metrics.areas(), *metrics.step_confusion(risk.DECISION_THRESHOLD))
+    scored, places = feature_table(transactions, "is_fraud"), range(len(models))
+    for place, model in enumerate(models):
+        scored = scoring.with_probability(scored, model, f"score_{place}")
+    per_model = F.array(*(f"score_{place}" for place in places)).cast("array<double>")
+    scores = scored.select("is_fraud", F.posexplode(per_model).alias("place", "fraud_probability"))
+    figures = (
+        with_groups(metrics.score_steps(materialize(scores), by=["place"]), place=places)
+        .groupBy("place")
+        .agg(*metrics.areas(), *metrics.step_confusion(risk.DECISION_THRESHOLD))
+    )
+
+    def of_model(name: str) -> Column:
+        values = F.lit([getattr(model, name) for model in models]).cast("array<string>")
+        return values[F.col("place")].alias(name)
+
+    return figures.select(of_model("run_id"), of_model("model_version"), *figures.columns[1:])
 
 
 def learning_curve(transactions: DataFrame, model: SavedModel, every: int = 25) -> DataFrame:
@@ -37,7 +43,7 @@ def learning_curve(transactions: DataFrame, model: SavedModel, every: int = 25)
     staged = scoring.staged_probabilities(feature_table(transactions, "is_fraud"), model, stages)
     scores = materialize(staged.select("boost_round", "is_fraud", "fraud_probability"))
     flagged = F.when(F.col("score") >= risk.DECISION_THRESHOLD, F.col("frauds") + F.col("others"))
-    steps = metrics.score_steps(scores, by=["boost_round"])
+    steps = with_groups(metrics.score_steps(scores, by=["boost_round"]), boost_round=stages)
     return steps.groupBy("boost_round").agg(*metrics.areas(), total(flagged).alias("flagged"))
 
 

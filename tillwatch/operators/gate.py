@@ -15,7 +15,7 @@ from tillwatch import schemas
 from tillwatch.functions.identity import event_id_from_fields, has_event_id
 from tillwatch.functions.numbers import to_number, whole_or_null, within
 from tillwatch.functions.times import to_wall_clock, wall_clock
-from tillwatch.operators import events
+from tillwatch.operators import events, membership
 from tillwatch.schemas import ENVELOPE_FIELDS, NUMBER_FIELDS, TIME_FIELDS, TRANSACTION_FIELDS
 from tillwatch.validation import require_columns
 
@@ -97,7 +97,7 @@ def judge(records: DataFrame, accepted_ids: DataFrame | None = None) -> DataFram
     """
     firsts = passing(records).groupBy("event_id").agg(F.min(F.struct(*POSITION)).alias("first"))
     if accepted_ids is not None:
-        firsts = firsts.join(accepted_ids.select("event_id"), "event_id", "left_anti")
+        firsts = membership.not_held(firsts, accepted_ids)
     winners = firsts.select("first.*", F.lit(True).alias("is_accepted"))
     # The record id leads the join key because Spark sorts much faster by a selective first column.
     return with_verdicts(records.join(winners.hint("merge"), list(reversed(POSITION)), "left"))

@@ -9,6 +9,7 @@ are estimates, but they only spread the work: no result depends on where they fa
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -22,12 +23,25 @@ _MIN_SLICES = 128
 _MAX_SLICES = 4096
 
 
-def slice_cuts(rows: DataFrame, value: str) -> list[float]:
-    """Points that cut the column ``value`` into slices of about equally many rows."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    slices = min(max(2 * cores, _MIN_SLICES), _MAX_SLICES)
+def slice_cuts(rows: DataFrame, value: str, slices: int | None = None) -> list[float]:
+    """Points that cut the column ``value`` into slices of about equally many rows.
+
+    By default there are enough slices to keep every core busy.
+    """
+    if slices is None:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        slices = min(max(2 * cores, _MIN_SLICES), _MAX_SLICES)
     shares = [step / slices for step in range(1, slices)]
-    return rows.approxQuantile(value, shares, relativeError=0.5 / slices)
+    return rows.approxQuantile(value, shares, relativeError=min(0.5 / slices, 0.01))
+
+
+def with_slice(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
+    """Add ``slice``, which counts from 0, never falls as ``value`` rises and is null with it."""
+    # Adding 0.0 turns -0.0 into 0.0, which the binary search would otherwise tell apart.
+    inner = sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)}) or [sys.float_info.max]
+    slicer = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="key", outputCol="slice")
+    sliced = slicer.transform(rows.withColumn("key", F.col(value) + 0.0))
+    return sliced.select(*rows.columns, F.col("slice").cast("int").alias("slice", metadata={}))
 
 
 def running_totals(
@@ -42,7 +56,7 @@ def running_totals(
     ``rows`` must hold each value once per group. For every measure this adds ``<measure>_so_far``,
     which includes the row itself, and ``<measure>_in_all``, the total of the group.
     """
-    sliced = _with_slice(rows, value, cuts)
+    sliced = with_slice(rows, value, cuts)
     group = Window.partitionBy(*by)
     higher = group.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
     # Each slice starts with a row that carries in the totals of the slices above it. Unlike a join,
@@ -82,7 +96,7 @@ def describe(
     second one shuffles only the values of the slices that hold a wanted position.
     """
     values = rows.select(*by, F.col(value).cast("double").alias("value"))
-    sliced = _with_slice(values, "value", slice_cuts(values, "value"))
+    sliced = with_slice(values, "value", slice_cuts(values, "value"))
     slices = materialize(_summarize_slices(sliced, by))
     runs = _runs_at(sliced, slices, list(quantiles.values()), by)
     parts = slices.select(*by, "size", "sum", "squares", "min", "max").unionByName(
@@ -136,15 +150,6 @@ def with_rank_by_count(rows: DataFrame, count: str) -> DataFrame:
     return rows.join(ranks, count).select(*rows.columns, "rank")
 
 
-def _with_slice(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
-    """Add ``slice``, which never falls as ``value`` rises and is null for a null value."""
-    # Adding 0.0 turns -0.0 into 0.0, which the binary search would otherwise tell apart.
-    inner = sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)}) or [0.0]
-    slicer = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="key", outputCol="slice")
-    sliced = slicer.transform(rows.withColumn("key", F.col(value) + 0.0))
-    return sliced.select(*rows.columns, F.col("slice").cast("int").alias("slice", metadata={}))
-
-
 def _summarize_slices(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per slice: its moments, and the positions ``start`` to ``stop`` that it covers in its group."""
     group = Window.partitionBy(*by)

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite_or_null, is_missing, percent_change
 from tillwatch.functions.risk import REPORTED_THRESHOLDS
+from tillwatch.functions.sketches import sketch_pool
 from tillwatch.functions.times import start_of_month
 from tillwatch.operators.features import with_features
 from tillwatch.operators.ordering import describe
 from tillwatch.operators.periods import in_evaluation, in_training, training_rows
-from tillwatch.operators.reshape import aggregate_rows
+from tillwatch.operators.reshape import aggregate_rows, with_groups
 from tillwatch.schemas import FEATURES
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99}
 
-# The rank of an estimated quantile is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# At this size the rank of an estimated quantile has a standard error of about 0.015 percent.
+_SKETCH_SIZE = 8192
 
 
 def dataset_profile(silver: DataFrame) -> DataFrame:
@@ -76,9 +77,6 @@ def feature_drift(silver: DataFrame) -> DataFrame:
     """Per feature: mean, exact median and spread of its finite values in both periods."""
     by = ["ingest_path", "feature"]
     stats = describe(_feature_values(silver, "ingest_path"), "value", {"median": 0.5}, by)
-    every_feature = silver.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(FEATURES))).alias("feature")
-    )
 
     def side_by_side(figure: str) -> list[Column]:
         sides = {"train": in_training(), "eval": in_evaluation()}
@@ -86,7 +84,7 @@ def feature_drift(silver: DataFrame) -> DataFrame:
 
     train_mean, eval_mean = side_by_side("mean")
     return (
-        stats.unionByName(every_feature, allowMissingColumns=True)
+        with_groups(stats, feature=FEATURES)
         .groupBy("feature")
         .agg(
             train_mean,
@@ -145,15 +143,25 @@ def baseline_of_feature(means: Mapping[str, float | None]) -> Column:
 
 
 def estimated_quantiles(silver: DataFrame) -> DataFrame:
-    """Per ingest path and feature: percentiles from a sketch, in a single pass."""
+    """Per ingest path and feature: percentiles from a KLL sketch, in a single pass."""
 
     def row(name: str) -> list[Column]:
         value = finite_or_null(F.col(name))
-        estimates = F.percentile_approx(value, list(PERCENTILES.values()), _QUANTILE_ACCURACY)
-        return [F.lit(name).alias("feature"), F.count(value).alias("value_count"), estimates.alias("at")]
+        sketch = F.kll_sketch_agg_double(value, _SKETCH_SIZE)
+        return [F.lit(name).alias("feature"), F.count(value).alias("size"), sketch.alias("sketch")]
+
+    def estimate(share: float) -> Column:
+        quantile = F.kll_sketch_get_quantile_double("sketch", F.lit(share))
+        return F.when(F.col("value_count") > 0, quantile)
 
-    sketched = aggregate_rows(with_features(silver), [row(n) for n in FEATURES], ["ingest_path"])
-    return sketched.withColumns({n: F.get("at", i) for i, n in enumerate(PERCENTILES)}).drop("at")
+    pooled = with_features(silver).withColumn("pool", sketch_pool())
+    return (
+        aggregate_rows(pooled, [row(name) for name in FEATURES], ["ingest_path", "pool"])
+        .groupBy("ingest_path", "feature")
+        .agg(F.sum("size").alias("value_count"), F.kll_merge_agg_double("sketch").alias("sketch"))
+        .withColumns({name: estimate(share) for name, share in PERCENTILES.items()})
+        .drop("sketch")
+    )
 
 
 def _feature_values(transactions: DataFrame, group: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.functions.identity import IDENTITY_FIELDS, event_id_from_fields, has_event_id
 from tillwatch.functions.numbers import share
+from tillwatch.functions.sketches import sketch_pool
 from tillwatch.functions.times import start_of_hour, to_wall_clock, wall_clock
 from tillwatch.operators import events, gate
 from tillwatch.operators.reshape import aggregate_rows
@@ -21,6 +22,11 @@ COUNT_COLUMNS = ("rows_received", "rows_valid", "rows_quarantined", "duplicate_r
 _SKETCH_BITS = 16
 
 
+def arrival_date() -> Column:
+    """The day on which a message reached the broker."""
+    return F.col("enqueued_time").cast("date").alias("arrival_date")
+
+
 def gate_figures(judged: DataFrame, *by: Column | str) -> DataFrame:
     """Received, accepted, refused and repeated records with their rates, per group."""
     return with_rates(judged.groupBy(*by).agg(*_counts(F.lit(True))))
@@ -110,13 +116,16 @@ def wrong_event_ids(messages: DataFrame) -> DataFrame:
 
 def estimated_duplicate_rate(messages: DataFrame) -> DataFrame:
     """Each arrival day's share of repeated ids, from a HyperLogLog sketch instead of the ids."""
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("event_id", _SKETCH_BITS))
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("size"))
     return (
         events.identified_events(messages)
-        .groupBy(F.col("enqueued_time").cast("date").alias("arrival_date"))
+        .withColumn("pool", sketch_pool())
+        .groupBy(arrival_date(), "pool")
+        .agg(F.count("*").alias("size"), F.hll_sketch_agg("event_id", _SKETCH_BITS).alias("sketch"))
+        .groupBy("arrival_date")
         .agg(
-            F.count("*").alias("event_count"),
-            F.greatest(F.lit(1), F.least(estimate, F.count("*"))).alias("distinct_ids"),
+            F.sum("size").alias("event_count"),
+            F.greatest(estimate, F.lit(1)).alias("distinct_ids"),
         )
         .withColumn("duplicate_rate", 1 - F.col("distinct_ids") / F.col("event_count"))
     )

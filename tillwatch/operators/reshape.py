@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 def as_rows(rows: Sequence[Sequence[Column]]) -> Column:
@@ -23,6 +24,19 @@ def aggregate_rows(
     return table.groupBy(*by).agg(_array_of(rows).alias("rows")).select(*by, F.inline("rows"))
 
 
+def with_groups(table: DataFrame, **keys: Sequence[object]) -> DataFrame:
+    """``table`` plus a row of nulls for each listed group, so that an aggregate returns them all.
+
+    The n-th group has the n-th value of every list.
+    """
+    lists = [
+        F.lit(list(values)).cast(ArrayType(table.schema[name].dataType)).alias(name)
+        for name, values in keys.items()
+    ]
+    groups = table.sparkSession.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*lists)))
+    return table.unionByName(groups, allowMissingColumns=True)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition holds for the row, in the given order."""
     names = [F.when(condition, name).otherwise("") for name, condition in conditions.items()]

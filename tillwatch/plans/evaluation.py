@@ -24,7 +24,7 @@ def publish_anomalies(
 ) -> DataFrame:
     """Replace the stored anomaly scores with those of a freshly fitted forest, and return them."""
     scores = find_anomalies(silver, forest).select(*anomalies.ANOMALY_COLUMNS)
-    return lake.replace(gold.ANOMALY_SCORES, scores)
+    return lake.store(gold.ANOMALY_SCORES, scores)
 
 
 def publish_all_metrics(

@@ -20,18 +20,18 @@ OUTBOX = "delivery/outbox"
 
 def land_records(lake: Lake, lines: DataFrame) -> DataFrame:
     """Replace the Bronze batch folder with the delivered records, and return them as landed."""
-    landed, _ = run_together(
+    run_together(
         lake.spark,
         lambda: bronze.write_records(lake, delivery.parse_records(lines)),
         lambda: _set_malformed_aside(lake, lines),
     )
-    return landed
+    return bronze.read_records(lake)
 
 
 def split_records(lake: Lake, lines: DataFrame, cutoff: datetime) -> DataFrame:
     """Write history, later and undated records to a CSV folder each, in one pass."""
     placed = delivery.assign_ingest_path(delivery.parse_records(lines), cutoff).drop("event_time")
-    return lake.replace(SPLIT_RECORDS, placed, "csv", ["ingest_path"], **bronze.CSV_OPTIONS)
+    return lake.store(SPLIT_RECORDS, placed, "csv", ["ingest_path"], **bronze.CSV_OPTIONS)
 
 
 def publish_events(

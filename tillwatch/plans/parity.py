@@ -56,13 +56,13 @@ def check_parity(
         sample = sampling.draw_across_bands(bands, options.sample_size, options.seed)
         chosen = chosen.join(sample, "event_id", "left_semi")
 
-    details = reconciliation.replay(chosen, model, options.expected_run_id, options.tolerance)
-    details = lake.replace(DETAILS, details, "csv", header="true")
+    replayed = reconciliation.replay(chosen, model, options.expected_run_id, options.tolerance)
+    details = materialize(replayed)
     mismatches = details.where(~F.col("all_checks_pass"))
-    summary = reconciliation.parity_summary(pairs, details)
-    summary, _ = run_together(
+    summary, *_ = run_together(
         lake.spark,
-        lambda: lake.replace(SUMMARY, summary, "json"),
+        lambda: lake.store(SUMMARY, reconciliation.parity_summary(pairs, details), "json"),
+        lambda: lake.replace(DETAILS, details, "csv", header="true"),
         lambda: lake.replace(MISMATCHES, mismatches, "csv", header="true"),
     )
     return ParityEvidence(details, summary)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators import reports, requests, scoring
+from tillwatch.operators import membership, reports, requests, scoring
 from tillwatch.operators.models import SavedModel
 from tillwatch.schemas import GOLD_COLUMNS
 from tillwatch.session import cached, materialize, run_together
@@ -85,17 +85,17 @@ def score_new_transactions(lake: Lake, transactions: DataFrame, model: SavedMode
     if release_id is None:
         raise ContractError("Gold has no release to add scores to")
     stored = gold.read_release(lake, release_id)
-    missing = transactions.join(stored.select("event_id"), "event_id", "left_anti")
-    fresh, table = run_together(
-        lake.spark,
-        lambda: materialize(_as_inserted(scoring.gold_rows(missing, model))),
-        lambda: _stored_overview(lake, release_id),
-    )
+
+    def score_missing() -> DataFrame:
+        missing = membership.not_copied(transactions, stored)
+        return materialize(_as_inserted(scoring.gold_rows(missing, model)).hint("rebalance"))
+
+    fresh, table = run_together(lake.spark, score_missing, lambda: _overview_of(lake, release_id))
     is_touched = on_days_of(fresh.select(reports.transaction_date()), "transaction_date")
     overview = reports.overview(stored.unionByName(fresh))
     if not fresh.isEmpty():
         lake.replace_days(table, overview.where(is_touched), "transaction_date")
-        gold.extend(lake, release_id, fresh.hint("rebalance"), model.run_id)
+        gold.extend(lake, release_id, fresh, model.run_id)
     return lake.read(table, overview.schema).select(*overview.columns, is_touched.alias("refreshed"))
 
 
@@ -119,13 +119,13 @@ def answer_requests(lake: Lake, log: DataFrame, model: SavedModel) -> DataFrame:
         rejected = outcomes.where(~requests.is_accepted()).select("request_id", "errors")
         answers, _ = run_together(
             lake.spark,
-            lambda: lake.replace(gold.REQUEST_ANSWERS, answered),
+            lambda: lake.store(gold.REQUEST_ANSWERS, answered),
             lambda: lake.replace(gold.REJECTED_REQUESTS, rejected),
         )
     return answers
 
 
-def _stored_overview(lake: Lake, release_id: str) -> str:
+def _overview_of(lake: Lake, release_id: str) -> str:
     """The table with the release's overview by day, which is built in full on first use."""
     table = gold.overview_table(release_id)
     if not lake.is_complete(table):

@@ -77,7 +77,7 @@ def train_classifier(
     fitted = boosting.fit_classifier(
         training_rows(silver), data.training_fraud_rows, data.training_non_fraud_rows, parameters
     )
-    predictions = lake.replace(
+    predictions = lake.store(
         registry.artifact(run_id, "predictions"),
         _prediction_rows(boosting.predict(fitted, evaluation_rows(silver))),
     )
@@ -123,7 +123,7 @@ def explain_model(
         "top_contributions": explanations.explain_riskiest(sample, model),
     }
     writes = [
-        partial(lake.replace, registry.artifact(model.run_id, name), rows)
+        partial(lake.store, registry.artifact(model.run_id, name), rows)
         for name, rows in findings.items()
     ]
     return ModelExplanation(*run_together(lake.spark, *writes))

@@ -122,20 +122,27 @@ SELECT boost_round, is_fraud, 1 / (1 + exp(-(
 ))) AS fraud_probability
 FROM ({leaves_reached(with_features(LATER_TRANSACTIONS), f"'{PINNED_RUN_ID}'")})
 JOIN silver_transactions USING (event_id) JOIN model_runs USING (run_id)
-QUALIFY boost_round % 25 = 0 OR boost_round = max(boost_round) OVER ()
 """
 
 LEARNING_CURVE = f"""
 SELECT boost_round, {_AREAS}, count(*) FILTER (fraud_probability >= 0.5) AS flagged
-FROM ({_ranked(_STAGED_SCORES, "boost_round")}) GROUP BY boost_round
+FROM (
+    SELECT boost_round FROM model_trees WHERE run_id = '{PINNED_RUN_ID}'
+    QUALIFY boost_round % 25 = 0 OR boost_round = max(boost_round) OVER ()
+)
+LEFT JOIN ({_ranked(_STAGED_SCORES, "boost_round")}) USING (boost_round)
+GROUP BY boost_round
 """
 
 _LOADABLE_RUNS = f"SELECT run_id FROM ({RUN_STATUSES}) WHERE status = 'ok'"
 
 RUN_COMPARISON = f"""
-SELECT model_run_id AS run_id, model_version, {_AREAS}, {_confusion("0.5e0")}
-FROM ({_ranked(scored(LATER_TRANSACTIONS, _LOADABLE_RUNS), "model_run_id")})
-GROUP BY model_run_id, model_version
+SELECT run_id, runs.model_version, {_AREAS}, {_confusion("0.5e0")}
+FROM model_runs runs
+LEFT JOIN ({_ranked(scored(LATER_TRANSACTIONS, _LOADABLE_RUNS), "model_run_id")})
+    ON model_run_id = run_id
+WHERE run_id IN ({_LOADABLE_RUNS})
+GROUP BY run_id, runs.model_version
 """
 
 BAND_MIGRATION = f"""

@@ -31,10 +31,10 @@ def stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each event ended up after the gate crashed midway and repeated its last batch."""
-    lake, feed = Lake.scratch(spark, "recovery"), _feed(spark, data_dir)
-    first_stretch = next(feed)
-    gate.rehearse_crash(lake, first_stretch)
-    for messages in feed:
+    lake = Lake.scratch(spark, "recovery")
+    for batch_no, messages in enumerate(_feed(spark, data_dir)):
+        if batch_no == 0:
+            gate.rehearse_crash(lake, messages)
         gate.gate_feed(lake, messages)
     accepted = silver.read_with_origin(lake).withColumn("destination", F.lit("silver"))
     refused = silver.read_quarantine(lake).withColumn("destination", F.lit("quarantine"))
@@ -57,7 +57,7 @@ def stream_fraud_alerts(
 
 
 def stream_dedup_within_horizon(
-    spark: SparkSession, data_dir: str, remember_for: str = "24 hours"
+    spark: SparkSession, data_dir: str, remember_for: str = horizon.DEFAULT_HORIZON
 ) -> DataFrame:
     """How often each event id was passed on by a filter that remembers ids for a limited time."""
     lake, arrival = Lake.scratch(spark, "horizon"), epoch_micros(F.col("enqueued_time"))
@@ -67,7 +67,7 @@ def stream_dedup_within_horizon(
 
 
 def stream_ingestion_lag(
-    spark: SparkSession, data_dir: str, late_after_seconds: float = 3600
+    spark: SparkSession, data_dir: str, late_after_seconds: float = monitors.LATE_AFTER_SECONDS
 ) -> DataFrame:
     """How long after the purchase events were sent, by hour of purchase."""
     messages = Tables(spark, data_dir).stream("broker_messages")

@@ -24,15 +24,19 @@ CSV_OPTIONS = {
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def write_records(lake: Lake, records: DataFrame, table: str = BATCH_RECORDS) -> DataFrame:
-    """Replace a CSV folder with delivered records and return them as stored."""
-    return lake.replace(table, records.select(*schemas.LANDED_RECORDS.names), "csv", **CSV_OPTIONS)
+def write_records(lake: Lake, records: DataFrame) -> None:
+    """Replace the landed historical records."""
+    lake.replace(BATCH_RECORDS, records.select(*schemas.LANDED_RECORDS.names), "csv", **CSV_OPTIONS)
+
+
+def read_records(lake: Lake) -> DataFrame:
+    """The landed historical records, each with the line and the file that delivered it."""
+    return lake.read(BATCH_RECORDS, schemas.LANDED_RECORDS, "csv", **CSV_OPTIONS)
 
 
 def read_batch(lake: Lake) -> DataFrame:
     """The landed historical records, in the shape of ``bronze_batch``."""
-    landed = lake.read(BATCH_RECORDS, schemas.LANDED_RECORDS, "csv", **CSV_OPTIONS)
-    return landed.withColumnRenamed("line_id", "row_no").drop("file_name")
+    return read_records(lake).withColumnRenamed("line_id", "row_no").drop("file_name")
 
 
 def read_events(lake: Lake) -> DataFrame:

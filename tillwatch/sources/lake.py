@@ -51,10 +51,21 @@ class Lake:
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
         **options: str,
-    ) -> DataFrame:
-        """Make ``rows`` the whole content of the table, and return the table as it is stored."""
+    ) -> None:
+        """Make ``rows`` the whole content of the table."""
         writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
         writer.save(self.path(table), file_format, "overwrite", **options)
+
+    def store(
+        self,
+        table: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        **options: str,
+    ) -> DataFrame:
+        """:meth:`replace` the table and return it as stored, so nothing is computed twice."""
+        self.replace(table, rows, file_format, partition_by, **options)
         return self.read(table, rows.schema, file_format, **options).select(*rows.columns)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:

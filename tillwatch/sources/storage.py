@@ -1,4 +1,4 @@
-"""Questions about paths on any file system that Spark can read."""
+"""Paths on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -20,6 +20,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder a new path that nothing has yet, on the same file system."""
+    file_system, source = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(source, destination):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files that appear at ``path``; a backlog is cut into batches of bounded size."""
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

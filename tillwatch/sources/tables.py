@@ -53,7 +53,7 @@ class Tables:
         """The files of the table as a stream, in no particular order and without a copy."""
         # A pattern lets the file source take a single file as well as a folder.
         pattern = f"{self.folder.rstrip('/')}/{{{name}}}.parquet"
-        return storage.stream_files(self.spark, pattern, TABLE_SCHEMAS[name])
+        return storage.stream_files(self.spark, pattern, self.read(name).schema)
 
     def _path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"

@@ -39,22 +39,22 @@ def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
 def _numbered_lines(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
     """Lines with a ``line_id`` that ascends by path and then within the file, with gaps.
 
-    Only the list of file splits is ranked; the lines themselves are neither sorted nor shuffled.
+    Only the list of file splits is ranked; the lines are neither sorted nor shuffled. They are
+    materialized because Spark may split the files differently once executors come or go.
     """
     files = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    lines = files.select(
-        F.col("value").alias("line"),
-        "_metadata.file_name",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.col("_metadata.file_modification_time").alias("modified"),
+    lines = materialize(
+        files.select(
+            F.col("value").alias("line"),
+            "_metadata.file_name",
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.col("_metadata.file_modification_time").alias("modified"),
+            F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1).alias("row_in_task"),
+        )
     )
     split = ["file_path", "file_block_start"]
     split_rank = F.row_number().over(Window.orderBy(*split)).cast("bigint")
     splits = materialize(lines.select(*split).distinct().withColumn("split_rank", split_rank))
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    return (
-        lines.withColumn("row_in_task", row_in_task)
-        .join(broadcast_if_small(splits), split)
-        .withColumn("line_id", F.shiftleft("split_rank", _ROW_BITS) + F.col("row_in_task"))
-    )
+    line_id = F.shiftleft("split_rank", _ROW_BITS) + F.col("row_in_task")
+    return lines.join(broadcast_if_small(splits), split).withColumn("line_id", line_id)

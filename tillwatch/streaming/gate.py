@@ -93,7 +93,7 @@ def update_daily_quality(lake: Lake, judged: DataFrame, batch_no: int) -> None:
 
     Each day notes the last batch that it includes, and so ignores a batch that comes again.
     """
-    arrival_date = F.col("enqueued_time").cast("date").alias("arrival_date")
+    arrival_date = quality.arrival_date()
     fresh = quality.gate_figures(judged, arrival_date).withColumn("last_batch", F.lit(batch_no))
     touched = on_days_of(judged.select(arrival_date), "arrival_date")
     stored = lake.read(DAILY_QUALITY, _DAILY_SCHEMA).where(touched)

@@ -13,6 +13,8 @@ from tillwatch.streaming import runner
 
 DISTINCT_EVENTS = "bronze/distinct_events"
 
+DEFAULT_HORIZON = "24 hours"
+
 _SALTS = 1024
 _SCHEMA = schemas.combined(
     schemas.typed("message_id", "partition_id", "enqueued_time"),
@@ -21,7 +23,7 @@ _SCHEMA = schemas.combined(
 
 
 def drop_recent_replays(
-    lake: Lake, messages: DataFrame, horizon: str = "24 hours", every: str | None = None
+    lake: Lake, messages: DataFrame, horizon: str = DEFAULT_HORIZON, every: str | None = None
 ) -> None:
     """Pass each event id on once per ``horizon`` at most, and forget it afterwards.
 

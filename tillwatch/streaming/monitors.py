@@ -21,6 +21,8 @@ LIVE_OVERVIEW = "gold/live_overview"
 DAILY_DRIFT = "audit/daily_feature_drift"
 HOURLY_LAG = "audit/hourly_ingestion_lag"
 
+LATE_AFTER_SECONDS = 3600
+
 
 def keep_overview_current(lake: Lake, scores: DataFrame, every: str | None = None) -> DataFrame:
     """Maintain the overview by day and state from a stream of Gold rows, and return it."""
@@ -39,7 +41,10 @@ def keep_drift_current(
 
 
 def keep_lag_current(
-    lake: Lake, messages: DataFrame, late_after_seconds: float = 3600, every: str | None = None
+    lake: Lake,
+    messages: DataFrame,
+    late_after_seconds: float = LATE_AFTER_SECONDS,
+    every: str | None = None,
 ) -> DataFrame:
     """Maintain the delay between purchase and sending by hour of purchase, and return it."""
     hours = quality.ingestion_lag(messages, late_after_seconds)

@@ -4,24 +4,32 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 
+from tillwatch.operators.ordering import slice_cuts, with_slice
 from tillwatch.session import new_scratch_folder
+from tillwatch.sources import storage
 
+_BATCH_ROWS_PER_CORE = 1_000_000
 
-def replay_in_order(log: DataFrame, position: Column, stretches: int = 2) -> Iterator[DataFrame]:
-    """Deliver ``log`` to a feed folder stretch by stretch, yielding the feed's stream after each.
 
-    A file stream knows no order but that of its files. The log is therefore cut at ``position`` into
-    stretches of about equal size, each of which the stream takes as one batch. The caller lets its
-    stream catch up before it asks for the next stretch, so every replay also stops and resumes.
+def replay_in_order(log: DataFrame, position: Column, min_batches: int = 2) -> Iterator[DataFrame]:
+    """Release ``log`` to a feed folder batch by batch, yielding the feed's stream after each.
+
+    A file stream knows no order but that of its files. The log is therefore cut by ``position`` into
+    slices of bounded size, in one pass and without a shuffle. The caller lets its stream catch up
+    before it asks for the next slice, so every replay also stops and resumes.
     """
-    feed = new_scratch_folder(log.sparkSession, "feed")
-    position = position.cast("double")
-    shares = [step / stretches for step in range(1, stretches)]
-    cuts = log.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-    for start, stop in pairwise([-math.inf, *sorted(set(cuts)), math.inf]):
-        log.where((position > start) & (position <= stop)).write.parquet(feed, mode="append")
-        yield log.sparkSession.readStream.schema(log.schema).parquet(feed)
+    spark = log.sparkSession
+    folder = new_scratch_folder(spark, "replay")
+    placed = log.withColumn("position", position.cast("double"))
+    batch_rows = _BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    cuts = slice_cuts(placed, "position", max(min_batches, math.ceil(log.count() / batch_rows)))
+    sliced = with_slice(placed, "position", cuts).drop("position")
+    sliced.write.partitionBy("slice").parquet(f"{folder}/waiting")
+    for number in range(len(cuts) + 1):
+        if storage.exists(spark, f"{folder}/waiting/slice={number}"):
+            storage.move(spark, f"{folder}/waiting/slice={number}", f"{folder}/feed/{number}")
+            feed = spark.readStream.schema(log.schema)
+            yield feed.parquet(f"{folder}/feed", recursiveFileLookup=True)

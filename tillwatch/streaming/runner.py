@@ -9,6 +9,8 @@ from tillwatch.sources.lake import Lake
 
 CHECKPOINTS = "checkpoints"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State lives on the executors' disks rather than their heaps, and only its changes are uploaded.
 _STREAM_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,9 +27,11 @@ def run(lake: Lake, name: str, writer: DataStreamWriter, every: str | None = Non
     It stops once it has caught up, unless ``every`` gives an interval such as ``"30 seconds"``.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = writer.trigger(**trigger).option("checkpointLocation", lake.path(f"{CHECKPOINTS}/{name}"))
-    with session_options(lake.spark, _STREAM_OPTIONS):
-        query = writer.start()
+    # Every batch commits every state partition, so unless a number is set there is one per core.
+    cores = str(lake.spark.sparkContext.defaultParallelism)
+    partitions = {_PARTITIONS: lake.spark.conf.get(_PARTITIONS, cores)}
+    with session_options(lake.spark, _STREAM_OPTIONS | partitions):
+        query = writer.trigger(**trigger).start(checkpointLocation=lake.path(f"{CHECKPOINTS}/{name}"))
     try:
         query.awaitTermination()
     finally:
