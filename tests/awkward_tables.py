@@ -1,4 +1,4 @@
-"""Input tables made of edge cases. The broken text in here is corrupted on purpose for the tests."""
+"""Input tables of edge cases. The corrupted text in here is made up for the tests."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ def model_tables() -> dict[str, list[dict]]:
         builders.run_row("no-id", manifest="{}"),
         builders.run_row("no-features", manifest='{"run_id": "no-features"}'),
         builders.run_row("text", manifest=json.dumps({"run_id": "text", "features": "amt"})),
-        builders.run_row("turned", manifest=json.dumps({"run_id": "turned", "features": reordered})),
+        builders.run_row("back", manifest=json.dumps({"run_id": "back", "features": reordered})),
         builders.run_row("other-names", model_features=[*FEATURES[:-1], None]),
     ]
     trees = []
@@ -125,7 +125,8 @@ def _messages() -> list[dict]:
         *(envelope(plain)[:-1], envelope(plain) + " x", envelope(plain).replace('"', "'")),
     ]
     return [
-        builders.message(10 * n, body, partition_id=-n % 4, hours=n) for n, body in enumerate(bodies)
+        builders.message(10 * n, body, partition_id=-n % 4, hours=n)
+        for n, body in enumerate(bodies)
     ]
 
 

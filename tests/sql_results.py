@@ -28,8 +28,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [
-        (field.name, f"{field.type.value_type}[]" if pa.types.is_list(field.type) else str(field.type))
-        for field in table.schema
+        (name, f"{kind.value_type}[]" if pa.types.is_list(kind) else str(kind))
+        for name, kind in zip(table.schema.names, table.schema.types)
     ]
 
 

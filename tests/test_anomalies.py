@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import builders
 from tests.brute_force import ranking_areas
 from tests.builders import silver_row, values
+from tests.side_by_side import started
 from tillwatch.kernels.isolation import PathLengths, expected_depth, grow_tree
 from tillwatch.operators import anomalies
 from tillwatch.operators.anomalies import ForestParameters
@@ -19,6 +21,14 @@ from tillwatch.queries import anomalies as queries
 from tillwatch.queries.scoring import score_to_gold
 
 SMALL_FOREST = ForestParameters(trees=40, rows_per_tree=128, sample_rows=300)
+QUERIES = (
+    queries.detect_anomalies,
+    queries.anomaly_metrics,
+    queries.anomaly_score_summary,
+    queries.top_anomalies,
+    queries.fraud_rate_by_anomaly_flag,
+    queries.anomaly_by_risk_band,
+)
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +39,15 @@ def history(spark):
 
 
 @pytest.fixture(scope="module")
-def detected(spark, data_dir):
-    return queries.detect_anomalies(spark, data_dir).toPandas()
+def result_of(spark, data_dir):
+    """The sorted rows of each anomaly query on the sample tables."""
+    with started(spark, QUERIES, lambda session, query: query(session, data_dir).collect()) as runs:
+        yield lambda query: sorted(runs[query].result())
+
+
+@pytest.fixture(scope="module")
+def detected(result_of):
+    return pd.DataFrame(row.asDict() for row in result_of(queries.detect_anomalies))
 
 
 def test_expected_depth_is_that_of_a_failed_search():
@@ -91,34 +108,36 @@ def test_nothing_is_strange_without_variety_in_history(spark, count):
     assert (row.anomaly_score, row.anomaly_flag) == (pytest.approx(0, abs=1e-12), 0)
 
 
-def test_the_detector_finds_held_out_fraud(spark, data_dir, detected):
-    figures = queries.anomaly_metrics(spark, data_dir).first()
+def test_the_detector_finds_held_out_fraud(result_of, detected):
+    (figures,) = result_of(queries.anomaly_metrics)
     by_flag = detected.groupby("anomaly_flag").is_fraud
     areas = ranking_areas(list(zip(detected.anomaly_score, detected.is_fraud)))
     counts = (len(detected), by_flag.size()[1], by_flag.size()[0])
-    assert figures == pytest.approx((*areas, *counts, detected.anomaly_flag.mean(), *by_flag.mean()))
+    rates = (detected.anomaly_flag.mean(), *by_flag.mean())
+    assert figures == pytest.approx((*areas, *counts, *rates))
     assert figures.roc_auc > 0.7 and 0.01 < figures.anomaly_rate < 0.4
     assert figures.anomaly_group_fraud_rate > figures.normal_group_fraud_rate
 
 
-def test_reports_agree_with_the_scores(spark, data_dir, detected):
+def test_reports_agree_with_the_scores(result_of, detected):
     score = detected.anomaly_score
     quantiles = score.quantile([0, 0.5, 0.9, 0.95, 0.99, 1])
-    summary = queries.anomaly_score_summary(spark, data_dir).first()
+    (summary,) = result_of(queries.anomaly_score_summary)
     assert summary == pytest.approx((len(score), score.mean(), score.std(), *quantiles), rel=1e-9)
 
     strangest = detected.sort_values(["anomaly_score", "event_id"], ascending=[False, True])
-    top = values(queries.top_anomalies(spark, data_dir), "rank", "event_id")
+    top = [(row.rank, row.event_id) for row in result_of(queries.top_anomalies)]
     assert top == list(enumerate(strangest.event_id[:10], 1))
 
     by_flag = detected.groupby("anomaly_flag").is_fraud.agg(["size", "sum", "mean"])
-    found = sorted(queries.fraud_rate_by_anomaly_flag(spark, data_dir).collect())
+    found = result_of(queries.fraud_rate_by_anomaly_flag)
     assert found == list(by_flag.itertuples(name=None))
 
 
-def test_bands_and_flags_are_crossed_completely(spark, data_dir, detected):
-    banded = detected.merge(score_to_gold(spark, data_dir).select("event_id", "risk_band").toPandas())
-    cells = queries.anomaly_by_risk_band(spark, data_dir).collect()
+def test_bands_and_flags_are_crossed_completely(spark, data_dir, result_of, detected):
+    bands = score_to_gold(spark, data_dir).select("event_id", "risk_band")
+    banded = detected.merge(bands.toPandas())
+    cells = result_of(queries.anomaly_by_risk_band)
     assert len(cells) == 6
     for cell in cells:
         band = banded[banded.risk_band == cell.risk_band]

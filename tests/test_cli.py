@@ -2,16 +2,38 @@
 
 import subprocess
 import sys
+from collections import defaultdict
+from concurrent.futures import wait
 from pathlib import Path
 
 import pytest
 
 from tests import builders
 from tests.builders import csv_line, envelope, transaction, values
+from tests.side_by_side import started
 from tillwatch import cli
+from tillwatch.cli import commands
 from tillwatch.queries.inputs import CANDIDATE_RUN_ID, PINNED_RUN_ID
 from tillwatch.sources import bronze, gold, silver
 from tillwatch.streaming.gate import read_alerts
+from tillwatch.streaming.horizon import read_distinct_events
+
+ON_TABLES = [
+    "retrain --trees 1",
+    "backtest --trees 1 --months 1",
+    "anomalies",
+    "profile",
+    "drift",
+    "releases",
+    "watch-lag --feed {tables}/broker*",
+    "watch-drift --feed {tables}/silver*",
+    "watch-overview --feed {tables}/published*",
+    f"promote --run-id {CANDIDATE_RUN_ID} --baseline-run-id {PINNED_RUN_ID}",
+    *(
+        f"{command} --run-id {PINNED_RUN_ID}"
+        for command in "explain upsert refresh backfill answer reconcile rescore".split()
+    ),
+]
 
 
 @pytest.fixture
@@ -80,30 +102,31 @@ def test_feeds_are_captured_and_gated(lake, run, tmp_path):
     builders.write_file(tmp_path / "feed" / "0.parquet", "broker_messages", feed)
     assert run(f"capture-feed --feed {tmp_path}/feed") == 0
     assert run(f"gate-feed --feed {tmp_path}/feed --tables {tables} --alert-run-id r1") == 0
-    assert bronze.read_events(lake).count() == 3
+    assert run(f"deduplicate-feed --feed {tmp_path}/feed") == 0
+    assert (bronze.read_events(lake).count(), read_distinct_events(lake).count()) == (3, 2)
     assert values(read_alerts(lake), "message_id") == [2]
 
 
-@pytest.mark.parametrize(
-    "line",
-    [
-        "profile",
-        "drift",
-        "anomalies",
-        "backtest --trees 1 --months 1",
-        "retrain --trees 1",
-        "releases",
-        f"promote --run-id {CANDIDATE_RUN_ID} --baseline-run-id {PINNED_RUN_ID}",
-        *(
-            f"{command} --run-id {PINNED_RUN_ID}"
-            for command in ("explain", "upsert", "refresh", "backfill", "answer", "reconcile")
-        ),
-        f"rescore --run-id {PINNED_RUN_ID}",
-    ],
-)
-def test_commands_start_from_a_folder_of_tables(run, small_data_dir, capsys, line):
-    assert run(f"{line} --tables {small_data_dir}") == 0
-    assert capsys.readouterr().out
+@pytest.fixture(scope="module")
+def outcomes(spark, small_data_dir, tmp_path_factory):
+    lakes = {line: tmp_path_factory.mktemp("lake") for line in ON_TABLES}
+    shown = defaultdict(list)
+
+    def run_line(session, line):
+        words = f"{line} --tables {{tables}} --lake {lakes[line]}".format(tables=small_data_dir)
+        return cli.main(words.split(), session), shown[session]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(commands, "_show", lambda rows: shown[rows.sparkSession].append(rows.head(5)))
+        with started(spark, ON_TABLES, run_line) as runs:
+            wait(runs.values())
+    return runs
+
+
+@pytest.mark.parametrize("line", ON_TABLES)
+def test_commands_start_from_a_folder_of_tables(outcomes, line):
+    status, reports = outcomes[line].result()
+    assert status == 0 and reports
 
 
 @pytest.mark.parametrize(

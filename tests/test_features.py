@@ -19,7 +19,8 @@ from tillwatch.validation import ContractError
 def test_features_of_a_known_purchase(spark):
     sunday_night = datetime(2020, 3, 8, 2, 30)
     place = {"lat": 0.0, "long": 0.0, "merch_lat": 0.0, "merch_long": 1.0}
-    rows = builders.silver(spark, [silver_row(event_time=sunday_night, dob=date(2016, 3, 8), **place)])
+    purchase = silver_row(event_time=sunday_night, dob=date(2016, 3, 8), **place)
+    rows = builders.silver(spark, [purchase])
     as_text = rows.withColumns({name: rows[name].cast("string") for name in ("event_time", "dob")})
     for source in (rows, as_text):
         found = features.feature_table(source)

@@ -99,7 +99,8 @@ def test_json_validity_agrees_with_python_on_mangled_documents(spark):
     texts = ["", " ", "null", "1", '"x"', "1,2", "1] x", '1],"z":[2', "NaN", "{'a': 1}", "{}{}"]
     for _ in range(4000):
         place, width = chance.randrange(len(whole) + 1), chance.choice([0, 1, 1, 3, 99])
-        texts.append(whole[:place] + chance.choice(['', *'"\\{}[],: \n0e']) + whole[place + width :])
+        inserted = chance.choice(["", *'"\\{}[],: \n0e'])
+        texts.append(whole[:place] + inserted + whole[place + width :])
 
     objects = [[v for v in parsed(text) if isinstance(v, dict)] for text in texts]
     assert apply(spark, json_text.is_json, texts) == [bool(parsed(text)) for text in texts]
@@ -139,7 +140,7 @@ def test_bands_include_their_upper_limit_and_the_threshold_flags(spark):
 
 def test_money_and_percentages_take_decimal_halves_up(spark):
     amounts = {2045.5: "$2,045.50", 2.675: "$2.68", 0.125: "$0.13", 999.995: "$1,000.00"}
-    amounts |= {-0.0: "$0.00", 1e21: "$1,000,000,000,000,000,000,000.00", math.inf: None, None: None}
+    amounts |= {-0.0: "$0.00", 1e21: "$1" + ",000" * 7 + ".00", math.inf: None, None: None}
     assert_maps(spark, display.dollars, amounts, "double")
     shares = {0.00125: "0.13%", 0.28345: "28.35%", 1e-300: "0.00%", 0.99995: "100.00%", None: None}
     assert_maps(spark, display.percentage, shares, "double")

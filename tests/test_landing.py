@@ -61,7 +61,7 @@ def test_split_writes_a_csv_folder_with_headers_per_path(spark, lake):
     times = ["2020-11-30T23:59:59-05:00", "2020-12-01", "never"]
     lines = [csv_line(transaction(trans_date_trans_time=time)) for time in times]
     filed = landing.split_records(lake, lines_table(spark, lines), CUTOFF)
-    assert values(filed, "line_id", "ingest_path") == [(1, "batch"), (2, "streaming"), (3, "undated")]
+    assert dict(values(filed, "ingest_path", "line_id")) == dict(batch=1, streaming=2, undated=3)
     for path, time in zip(("batch", "streaming", "undated"), times):
         (file,) = Path(lake.path(landing.SPLIT_RECORDS), f"ingest_path={path}").glob("*.csv")
         header, record = file.read_text().splitlines()
@@ -90,7 +90,8 @@ def test_published_events_flatten_back_to_the_delivered_records(spark, data_dir)
     delivered = ingestion.land_batch_csv(spark, data_dir).join(paths, "line_id", "left_semi")
     fields = schemas.TRANSACTION_FIELDS
     assert sent and all(row.event_id == json.loads(row.body)["event_id"] for row in sent)
-    assert values(received, "message_id", *fields) == values(delivered.fillna(""), "line_id", *fields)
+    expected = values(delivered.fillna(""), "line_id", *fields)
+    assert values(received, "message_id", *fields) == expected
 
 
 def test_lines_of_split_and_compressed_files_are_numbered_in_order(spark, tmp_path):

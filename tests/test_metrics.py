@@ -51,7 +51,8 @@ def test_roc_auc_equals_mllib_and_survives_an_increasing_map(spark, data_dir):
 
 def test_binned_metrics_need_no_exact_pass_on_usual_scores(spark, large_data_dir, monkeypatch):
     by = ["model_version"]
-    exact = sorted(metrics.ranking_metrics(inputs.stored_scores(spark, large_data_dir), by=by).collect())
+    stored = inputs.stored_scores(spark, large_data_dir)
+    exact = sorted(metrics.ranking_metrics(stored, by=by).collect())
     monkeypatch.delattr(metrics, "ranking_metrics")
     binned = sorted(evaluation.approx_ranking_metrics(spark, large_data_dir).collect())
     assert [row[:3] for row in binned] == [row[:3] for row in exact]

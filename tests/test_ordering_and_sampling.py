@@ -44,7 +44,8 @@ def test_describe_is_exact_for_any_shape_of_group(spark):
     }
     rows = [(name, value) for name, members in groups.items() for value in [*members, None]]
     table = spark.createDataFrame(rows, "g string, v double")
-    found = {row.g: row.asDict() for row in ordering.describe(table, "v", QUANTILES, ["g"]).collect()}
+    described = ordering.describe(table, "v", QUANTILES, ["g"])
+    found = {row.g: row.asDict() for row in described.collect()}
 
     assert set(found.pop("nothing").values()) == {"nothing", 0, None}
     assert len(found) == len(groups) - 1

@@ -11,6 +11,7 @@ from tillwatch import schemas
 from tillwatch.operators import reconciliation, scoring
 from tillwatch.plans import parity
 from tillwatch.plans.parity import ParityOptions, check_parity
+from tillwatch.queries.reconciliation import spot_check_release
 from tillwatch.validation import ContractError, row_checks
 
 
@@ -89,3 +90,11 @@ def test_the_gold_audit_reports_faults_instead_of_raising(spark):
     assert audit.first() == (3, 3, 1, 1, 1, ["v1"], [0.5], False)
     with pytest.raises(ContractError, match="repeats columns: amt"):
         reconciliation.audit_gold(builders.gold(spark, rows).select("*", "amt"))
+
+
+def test_a_spot_check_of_a_fresh_release_fails_only_refused_requests(spark, awkward_data_dir):
+    verdict = spot_check_release(spark, awkward_data_dir, sample_size=40).first()
+    assert verdict.silver_rows == verdict.gold_rows == verdict.matched_event_ids > 40
+    assert 0 < verdict.request_errors == verdict.mismatch_rows < 40
+    passes = {verdict[check] for check in reconciliation.PARITY_CHECKS}
+    assert passes == {40 - verdict.request_errors}

@@ -27,7 +27,7 @@ def transactions(spark):
 def registry(spark):
     leaves = {"good": (-2, 2), "bolder": (-3, 3), "backwards": (2, -2), "broken": (0, math.nan)}
     runs = [builders.run_row(name, model_version=name) for name in (*leaves, "treeless")]
-    trees = [builders.tree_rows(name, [stump("amt", 100, *pair)])[0] for name, pair in leaves.items()]
+    trees = [builders.tree_rows(run, [stump("amt", 100, *leaves[run])])[0] for run in leaves]
     return builders.registry_of(spark, runs, trees)
 
 
@@ -35,7 +35,7 @@ def files_of(lake, table):
     return set(Path(lake.path(table)).rglob("*.parquet"))
 
 
-@pytest.mark.parametrize(("run_id", "reason"), [("treeless", "missing_model"), ("other", "0 times")])
+@pytest.mark.parametrize(("run_id", "reason"), [("treeless", "missing_model"), ("new", "0 times")])
 def test_only_a_valid_run_is_opened(registry, run_id, reason):
     with pytest.raises(ContractError, match=reason):
         registry.open(run_id)
@@ -102,7 +102,8 @@ def test_a_refresh_rewrites_only_touched_days_and_then_nothing(spark, lake, amou
     publishing.score_new_transactions(lake, builders.silver(spark, []), amount_model)
     before = files_of(lake, overviews)
 
-    later = builders.silver(spark, [silver_row(3 * n, event_time=day) for n, day in enumerate(days)])
+    rows = [silver_row(3 * n, event_time=day) for n, day in enumerate(days)]
+    later = builders.silver(spark, rows)
     overview = publishing.score_new_transactions(lake, later, amount_model)
     assert values(overview, "transaction_date", "state", "refreshed") == [
         (None, "QA", True),
@@ -185,7 +186,7 @@ def test_views_exist_on_an_empty_lake_and_follow_gold_when_created_again(
     publishing.replace_scores(lake, transactions, amount_model)
     serving.serve_lake(lake)
     assert tuple(spark.table("vw_transaction_investigation").columns) == GOLD_COLUMNS
-    assert spark.sql("SELECT flagged_transaction_value FROM vw_executive_overview").first()[0] == 500
+    assert spark.table("vw_executive_overview").first().flagged_transaction_value == 500
 
 
 def test_an_omitted_filter_allows_all_and_an_empty_one_nothing(spark):
@@ -194,4 +195,5 @@ def test_an_omitted_filter_allows_all_and_an_empty_one_nothing(spark):
     def count(**allowed):
         return reports.headline_figures(scores, reports.Filters(**allowed)).first()[0]
 
-    assert (count(), count(state=["QA"]), count(state=[]), count(predicted_fraud=[0])) == (2, 1, 0, 1)
+    assert (count(), count(state=[])) == (2, 0)
+    assert count(state=["QA"]) == count(predicted_fraud=[0]) == 1

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.side_by_side import started
 from tests.sql_results import assert_same_rows, run_sql
 from tillwatch.queries import (
     datasets,
@@ -26,6 +27,7 @@ from tillwatch.queries import (
 
 STATED_IN_SQL = {
     ingestion.land_batch_csv: ingestion_sql.DELIVERED_RECORDS,
+    ingestion.malformed_source_lines: ingestion_sql.MALFORMED_LINES,
     ingestion.split_source_by_time: ingestion_sql.RECORD_PATHS,
     ingestion.event_ids: ingestion_sql.HISTORICAL_EVENT_IDS,
     ingestion.flatten_events: ingestion_sql.FLAT_EVENTS,
@@ -36,6 +38,7 @@ STATED_IN_SQL = {
     ingestion.merge_into_silver: ingestion_sql.MERGED_TRANSACTIONS,
     quality.quarantine_records: quality_sql.REFUSED_RECORDS,
     quality.dq_run_metrics: quality_sql.RUN_FIGURES,
+    quality.stream_only_health: quality_sql.EVENT_RUN_FIGURES,
     quality.rule_failure_counts: quality_sql.RULE_FAILURES,
     quality.dq_by_merchant: quality_sql.MERCHANT_FIGURES,
     quality.replay_audit: quality_sql.REPLAYED_EVENTS,
@@ -67,6 +70,7 @@ STATED_IN_SQL = {
     evaluation.threshold_for_capacity: evaluation_sql.CAPACITY_THRESHOLDS,
     evaluation.daily_model_monitoring: evaluation_sql.DAILY_MODEL_QUALITY,
     evaluation.publish_model_metrics: evaluation_sql.CLASSIFIER_METRICS,
+    evaluation.served_threshold_curve: evaluation_sql.THRESHOLD_CURVE,
     evaluation.boosting_round_curve: evaluation_sql.LEARNING_CURVE,
     evaluation.evaluate_model_runs: evaluation_sql.RUN_COMPARISON,
     evaluation.risk_band_migration: evaluation_sql.BAND_MIGRATION,
@@ -94,8 +98,20 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module", params=["data_dir", "awkward_data_dir", "empty_data_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, folder):
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with started(spark, selected, lambda session, query: query(session, folder).toArrow()) as runs:
+        yield runs
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_data_dir", "empty_data_dir"])
-def test_query_matches_its_sql(spark, request, tables, query):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, folder).toArrow(), run_sql(STATED_IN_SQL[query], folder))
+def test_query_matches_its_sql(folder, results, query):
+    expected = run_sql(STATED_IN_SQL[query], folder)
+    assert_same_rows(results[query].result(), expected)

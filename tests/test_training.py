@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import builders
 from tests.builders import RUN_TIME, silver_row, values
+from tests.side_by_side import started
 from tillwatch.operators import metrics, periods, scoring
 from tillwatch.operators.boosting import BoostingParameters
 from tillwatch.plans import training
@@ -22,6 +23,17 @@ FEW_TREES = BoostingParameters(trees=8)
 TINY = BoostingParameters(trees=3, max_depth=3, feature_share=1.0, min_rows_per_leaf=1)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, large_data_dir):
+    trainings = (
+        queries.train_fraud_classifier,
+        queries.explain_trained_model,
+        queries.retrain_and_publish,
+    )
+    with started(spark, trainings, lambda s, query: query(s, large_data_dir, FEW_TREES)) as runs:
+        yield lambda query: runs[query].result()
+
+
 def odd_rows(path, first):
     """Fraud goes with a missing population or an infinite amount."""
     chance = random.Random(first)
@@ -39,8 +51,8 @@ def test_the_defaults_are_those_of_the_production_model():
     )
 
 
-def test_the_classifier_ranks_held_out_fraud(spark, large_data_dir):
-    predictions = queries.train_fraud_classifier(spark, large_data_dir, FEW_TREES)
+def test_the_classifier_ranks_held_out_fraud(result_of):
+    predictions = result_of(queries.train_fraud_classifier)
     figures = metrics.ranking_metrics(predictions.withColumnRenamed("y_true", "is_fraud")).first()
     assert figures.row_count == 12_000
     assert figures.roc_auc > 0.85 and figures.pr_auc > 0.3
@@ -54,7 +66,8 @@ def test_a_saved_run_scores_odd_rows_as_before_and_keeps_earlier_runs(spark, lak
     run = training.train_classifier(lake, silver, RUN_TIME, TINY)
     before = dict(values(run.predictions, "event_id", "fraud_probability"))
     reloaded = scoring.score(periods.evaluation_rows(silver), run.model)
-    assert dict(values(reloaded, "event_id", "fraud_probability")) == pytest.approx(before, abs=1e-12)
+    after = dict(values(reloaded, "event_id", "fraud_probability"))
+    assert after == pytest.approx(before, abs=1e-12)
     assert reloaded.where("predicted_fraud <> is_fraud").isEmpty()
 
     def artifact(name):
@@ -62,7 +75,8 @@ def test_a_saved_run_scores_odd_rows_as_before_and_keeps_earlier_runs(spark, lak
 
     manifest = artifact("manifest").first()
     assert (manifest.model_parameters.trees, manifest.training_rows) == (3, 60)
-    assert [artifact(n).count() for n in ("metrics", "class_report", "gain_importance")] == [4, 4, 11]
+    sizes = {"metrics": 4, "class_report": 4, "gain_importance": 11}
+    assert {name: artifact(name).count() for name in sizes} == sizes
 
     with pytest.raises(ContractError, match="exists already"):
         training.train_classifier(lake, silver, RUN_TIME, TINY)
@@ -82,14 +96,14 @@ def test_each_set_must_hold_both_classes(spark, lake, path):
         training.train_classifier(lake, builders.silver(spark, kept), RUN_TIME, TINY)
 
 
-def test_a_trained_model_leans_on_amount_and_hour(spark, large_data_dir):
-    ranked = queries.explain_trained_model(spark, large_data_dir, FEW_TREES)
+def test_a_trained_model_leans_on_amount_and_hour(result_of):
+    ranked = result_of(queries.explain_trained_model)
     assert values(ranked, "feature", "explained_rows") == [(n, 5000) for n in sorted(FEATURES)]
     assert {"amt", "transaction_hour"} <= set(values(ranked.where("rank <= 4"), "feature"))
 
 
-def test_retraining_publishes_every_accepted_event(spark, large_data_dir):
-    published = queries.retrain_and_publish(spark, large_data_dir, FEW_TREES)
+def test_retraining_publishes_every_accepted_event(spark, large_data_dir, result_of):
+    published = result_of(queries.retrain_and_publish)
     accepted = periods.evaluation_rows(bronze_to_silver(spark, large_data_dir))
     assert values(published, "event_id", "amt") == values(accepted, "event_id", "amt")
     assert metrics.ranking_metrics(published).first().roc_auc > 0.85

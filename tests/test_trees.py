@@ -96,7 +96,8 @@ def test_equal_reasons_follow_the_order_of_the_features(spark):
 def test_contributions_of_the_pinned_model_add_up_to_its_scores(spark, data_dir, pinned_model):
     later = inputs.later_transactions(spark, data_dir)
     margin = F.sum("shap_value") + F.max("base_value")
-    summed = explanations.contributions(later, pinned_model).groupBy("event_id").agg(margin.alias("m"))
+    explained = explanations.contributions(later, pinned_model)
+    summed = explained.groupBy("event_id").agg(margin.alias("m"))
     gap = F.abs(1 / (1 + F.exp(-F.col("m"))) - F.col("fraud_probability"))
     paired = scoring.score(later, pinned_model).join(summed, "event_id")
     assert paired.where(gap < 1e-12).count() == later.count()

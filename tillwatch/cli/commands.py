@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from tillwatch import schemas
 from tillwatch.cli.workspace import Workspace
 from tillwatch.operators import anomalies as anomaly_reports
-from tillwatch.operators import features, metrics, periods, profiles, reconciliation, scoring
+from tillwatch.operators import (
+    features,
+    metrics,
+    periods,
+    profiles,
+    reconciliation,
+    reports,
+    scoring,
+)
 from tillwatch.operators.anomalies import ForestParameters
 from tillwatch.operators.boosting import BoostingParameters
 from tillwatch.plans import (
@@ -38,10 +46,13 @@ def land(work: Workspace, files: str | None) -> None:
 
 def split(work: Workspace, files: str | None, cutoff: datetime) -> None:
     """Split delivered records into history, later and undated ones."""
-    _show(landing.split_records(work.lake, work.lines(files), cutoff).groupBy("ingest_path").count())
+    filed = landing.split_records(work.lake, work.lines(files), cutoff)
+    _show(filed.groupBy("ingest_path").count())
 
 
-def publish_events(work: Workspace, files: str | None, cutoff: datetime, run_time: datetime) -> None:
+def publish_events(
+    work: Workspace, files: str | None, cutoff: datetime, run_time: datetime
+) -> None:
     """Write an event envelope for each delivered record from the cutoff on."""
     landing.publish_events(work.lake, work.lines(files), cutoff, run_time)
     print(f"envelopes written to {work.lake.path(landing.OUTBOX)}")
@@ -161,7 +172,8 @@ def score(work: Workspace, run_id: str, dry_run: bool, strict: bool) -> None:
         _show(publishing.rehearse_scoring(later, model).orderBy("measure", "label"))
     else:
         published = publishing.replace_scores(work.lake, later, model)
-        _show(scoring.decision_counts(published).orderBy("measure", "label"))
+        _show_decisions(published)
+        _show(scoring.riskiest(reports.investigation_table(published), 10))
 
 
 def upsert(work: Workspace, run_id: str) -> None:
@@ -182,14 +194,13 @@ def refresh(work: Workspace, run_id: str) -> None:
 
 def backfill(work: Workspace, run_id: str) -> None:
     """Store a saved run's score for every transaction, history included."""
-    scores = publishing.backfill_scores(work.lake, work.silver(), work.model(run_id))
-    _show(scoring.decision_counts(scores).orderBy("measure", "label"))
+    _show_decisions(publishing.backfill_scores(work.lake, work.silver(), work.model(run_id)))
 
 
 def answer(work: Workspace, run_id: str) -> None:
     """Answer the valid scoring requests and set the others aside."""
-    log = work.table("scoring_requests")
-    print(f"{publishing.answer_requests(work.lake, log, work.model(run_id)).count()} answered")
+    model, log = work.model(run_id), work.table("scoring_requests")
+    _show_decisions(publishing.answer_requests(work.lake, log, model))
 
 
 def publish_metrics(work: Workspace, run_id: str, classifier_only: bool) -> None:
@@ -209,7 +220,9 @@ def reconcile(work: Workspace, run_id: str) -> None:
     _show(reconciliation.reconcile(work.gold(), fresh))
 
 
-def parity(work: Workspace, run_id: str, sample_size: int | None, seed: int, tolerance: float) -> None:
+def parity(
+    work: Workspace, run_id: str, sample_size: int | None, seed: int, tolerance: float
+) -> None:
     """Replay transactions as requests, and fail unless every answer equals what Gold has stored."""
     options = ParityOptions(run_id, sample_size, seed, tolerance, stop_early=True)
     model, later = work.model(run_id), work.later_transactions()
@@ -293,5 +306,9 @@ def _messages_of(work: Workspace, feed: str) -> DataFrame:
     return storage.stream_files(work.lake.spark, feed, schemas.BROKER_MESSAGES)
 
 
+def _show_decisions(scored: DataFrame) -> None:
+    _show(scoring.decision_counts(scored).orderBy("measure", "label"))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)

@@ -16,7 +16,7 @@ from tillwatch.validation import ContractError
 
 @dataclass(frozen=True)
 class Workspace:
-    """An input comes from the lake once a job has written it there, and from ``tables`` until then."""
+    """An input comes from the lake once a job has written it there, before that from ``tables``."""
 
     lake: Lake
     tables: Tables | None = None

@@ -35,7 +35,7 @@ def json_members(text: Column) -> Column:
 
 
 def json_object(text: Column, schema: T.StructType) -> Column:
-    """A struct with the ``schema`` fields of the JSON object in ``text``; null if it does not fit."""
+    """The ``schema`` fields of the JSON object in ``text``; null if the text does not fit."""
     return _sealed_items(text, T.StructType([*schema]).add(_SEAL, T.StringType()), _has_seal)[0]
 
 

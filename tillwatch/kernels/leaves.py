@@ -91,7 +91,7 @@ class LeafLookup:
             self.masks.append(masks)
 
     def add_margins(self, rows: np.ndarray, up_to: np.ndarray, margins: np.ndarray) -> None:
-        """Add to ``margins[:, i]`` the leaf values of the trees up to boosting round ``up_to[i]``."""
+        """Add to ``margins[:, i]`` the leaves of the trees up to boosting round ``up_to[i]``."""
         bins = to_bins(rows, self.cuts)
         slots = np.arange(len(self.values)) * (_WORD + 1)
         stops = np.searchsorted(self.boost_round, up_to, side="right")
@@ -112,7 +112,8 @@ class Margins:
         trees = trees.sort_by([("boost_round", "ascending"), ("tree_id", "ascending")])
         # Mask tables grow with cuts times trees, so they are built for a block of trees at a time.
         block = np.cumsum(np.maximum(node_counts(trees), 2 * _WORD)) // _BLOCK_NODES
-        self.blocks = [LeafLookup(trees.filter(block == b), feature_count) for b in np.unique(block)]
+        parts = [trees.filter(block == number) for number in np.unique(block)]
+        self.blocks = [LeafLookup(part, feature_count) for part in parts]
         self.up_to = np.asarray(up_to)
 
     def __call__(self, rows: np.ndarray) -> np.ndarray:

@@ -50,7 +50,7 @@ class IsolationForest:
     usual_length: float
 
     def score(self, transactions: DataFrame) -> DataFrame:
-        """The rows with finite features, with ``anomaly_score`` in (-0.5, 0.5] and a flag above 0."""
+        """The rows with finite features, with an ``anomaly_score`` that is flagged above 0."""
         rows = _with_finite_features(transactions)
         if self.path_length_parts:
             rows = with_kernel_sum(rows, "path_length", self.path_length_parts)

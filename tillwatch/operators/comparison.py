@@ -47,7 +47,9 @@ def learning_curve(transactions: DataFrame, model: SavedModel, every: int = 25)
     return steps.groupBy("boost_round").agg(*metrics.areas(), total(flagged).alias("flagged"))
 
 
-def band_migration(transactions: DataFrame, baseline: SavedModel, candidate: SavedModel) -> DataFrame:
+def band_migration(
+    transactions: DataFrame, baseline: SavedModel, candidate: SavedModel
+) -> DataFrame:
     """How transactions would move between risk bands if the candidate replaced the baseline."""
     scored = scoring.with_probability(feature_table(transactions, "is_fraud"), baseline, "before")
     before, after = F.col("before"), F.col("after")

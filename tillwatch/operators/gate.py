@@ -28,7 +28,7 @@ _RECORD_COLUMNS = (*POSITION, "enqueued_time", *ENVELOPE_FIELDS, *TRANSACTION_FI
 
 
 def value_rules() -> dict[str, Column]:
-    """Each quarantine reason with the test that a typed record breaks it, in order of precedence."""
+    """Each quarantine reason, in order of precedence, with the test that a record breaks it."""
     return {
         "missing_event_id": ~has_event_id(),
         "missing_amount": F.col("amt").isNull(),

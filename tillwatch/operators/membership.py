@@ -27,7 +27,7 @@ def not_copied(source: DataFrame, copy: DataFrame) -> DataFrame:
 
 
 def _narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``rows`` without those that cannot match ``wanted``, if that has few enough rows to broadcast.
+    """``rows`` without those that cannot match ``wanted``, if that is small enough to broadcast.
 
     Otherwise all rows go on to the shuffle join that follows; the result is the same either way.
     """

@@ -18,6 +18,7 @@ from tillwatch.session import materialize
 
 PROBABILITY = "fraud_probability"
 CONFUSION_COLUMNS = ("true_positive", "false_positive", "false_negative", "true_negative")
+_CLASS_FIGURES = ("precision", "recall", "f1_score")
 
 # The estimates of binned_ranking_metrics stay within these distances of the exact values.
 ROC_AUC_TOLERANCE = 0.002
@@ -31,7 +32,7 @@ def confusion(
 ) -> list[Column]:
     """Aggregates for precision, recall and the four confusion counts.
 
-    By default each row is one transaction; ``frauds`` and ``others`` weigh rows that stand for many.
+    By default a row is one transaction; ``frauds`` and ``others`` weigh rows that stand for many.
     """
     if frauds is None or others is None:
         frauds, others = _is_fraud().cast("bigint"), (~_is_fraud()).cast("bigint")
@@ -64,7 +65,7 @@ def classification_report(scored: DataFrame, threshold: float = DECISION_THRESHO
     def row(label: str, values: Sequence[Column], support: Column) -> list[Column]:
         return [
             F.lit(label).alias("label"),
-            *(value.alias(name) for name, value in zip(("precision", "recall", "f1_score"), values)),
+            *(value.alias(name) for name, value in zip(_CLASS_FIGURES, values)),
             support.alias("support"),
             share(hits + passes, everything).alias("accuracy"),
         ]
@@ -94,10 +95,10 @@ def score_steps(scored: DataFrame, score: str = PROBABILITY, by: Sequence[str] =
 
 
 def areas() -> list[Column]:
-    """Aggregates over :func:`score_steps` for ``roc_auc`` and ``pr_auc``; null without both classes.
+    """``roc_auc`` and ``pr_auc`` as aggregates over :func:`score_steps`.
 
-    A tie between the classes counts one half. ``pr_auc`` is step-wise average precision, not a
-    trapezoid area, which would flatter a curve with few points.
+    Both are null unless both classes occur. A tie between the classes counts one half. ``pr_auc``
+    is step-wise average precision; a trapezoid area would flatter a curve with few points.
     """
     frauds, others = F.col("frauds").cast("double"), F.col("others").cast("double")
     both_classes = (F.sum(frauds) > 0) & (F.sum(others) > 0)
@@ -137,7 +138,7 @@ def ranking_metrics(
 def classifier_metrics(
     scored: DataFrame, thresholds: Sequence[float] = REPORTED_THRESHOLDS
 ) -> DataFrame:
-    """The published evaluation: an ``overall`` row and a ``threshold_analysis`` row per threshold."""
+    """The published evaluation: an ``overall`` row, then a row for each threshold."""
     cases = [("overall", DECISION_THRESHOLD), *(("threshold_analysis", t) for t in thresholds)]
     ranking = areas()
     rows = [
@@ -148,7 +149,7 @@ def classifier_metrics(
 
 
 def thresholds_for_capacity(scored: DataFrame, per_mille: Sequence[int]) -> DataFrame:
-    """For each capacity, the lowest threshold that flags no more rows than it; ties stay together."""
+    """Per capacity, the lowest threshold that flags no more rows than that; ties stay together."""
     reached = F.col("frauds_so_far") + F.col("others_so_far")
 
     def row(allowance: int) -> list[Column]:

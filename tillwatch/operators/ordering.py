@@ -151,7 +151,7 @@ def with_rank_by_count(rows: DataFrame, count: str) -> DataFrame:
 
 
 def _summarize_slices(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per slice: its moments, and the positions ``start`` to ``stop`` that it covers in its group."""
+    """Per slice: its moments, and its positions ``start`` to ``stop`` in the sorted group."""
     group = Window.partitionBy(*by)
     size, count = F.col("size"), F.sum("size").over(group)
     stop = F.sum("size").over(group.orderBy("slice"))

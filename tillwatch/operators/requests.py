@@ -29,7 +29,7 @@ MAX_AGE_DAYS = int(MAX_AGE_YEARS * DAYS_PER_YEAR)
 
 
 def request_body() -> Column:
-    """The row's feature inputs as a request, with every digit; a non-finite number is sent as null."""
+    """The row's feature inputs as a request, with every digit; a non-finite number goes as null."""
     times = [F.col(name).cast("string").alias(name) for name in TIME_MEMBERS]
     numbers = [finite_or_null(F.col(name)).alias(name) for name in NUMBER_LIMITS]
     return F.to_json(F.struct(*times, *numbers), {"ignoreNullFields": "false"})
@@ -46,7 +46,8 @@ def check_log(log: DataFrame) -> DataFrame:
     Copies are dropped after parsing, when a request is a few numbers that aggregate in place.
     """
     require_columns(log, ("request_id", "body"), "the request log")
-    return _with_errors(_read_bodies(log.select("request_id", "body")).dropDuplicates(["request_id"]))
+    read = _read_bodies(log.select("request_id", "body"))
+    return _with_errors(read.dropDuplicates(["request_id"]))
 
 
 def is_accepted() -> Column:

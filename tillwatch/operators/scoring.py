@@ -67,7 +67,7 @@ def gold_rows(transactions: DataFrame, model: SavedModel) -> DataFrame:
 
 
 def stored_as_gold(published: DataFrame) -> DataFrame:
-    """Stored scores with the Gold columns; features, class and band are derived, nothing rescored."""
+    """Stored scores with the Gold columns; features, class and band are derived from each row."""
     require_columns(published, PUBLISHED_SCORES.names, "the table of stored scores")
     return with_decision(with_features(published)).select(*GOLD_COLUMNS)
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import utc_now, wall_clock
 from tillwatch.operators import comparison
-from tillwatch.operators.models import ModelRegistry
+from tillwatch.operators.models import ModelRegistry, SavedModel
 from tillwatch.plans import evaluation, publishing
-from tillwatch.session import materialize
+from tillwatch.session import local_table
 from tillwatch.sources import gold
 from tillwatch.sources.lake import Lake
 from tillwatch.validation import ContractError, row_checks
@@ -21,6 +21,12 @@ DECISIONS = "models/promotion_decisions"
 PROMOTED = "promoted"
 ROLLED_BACK = "rolled_back"
 
+_DECISION_SCHEMA = (
+    "role string, run_id string, model_version string, roc_auc double, pr_auc double,"
+    " precision double, recall double, decision string, objections array<string>,"
+    " published_run_id string, gold_rows bigint"
+)
+
 
 @dataclass(frozen=True)
 class AllowedLoss:
@@ -49,41 +55,40 @@ def promote_or_roll_back(
     """
     baseline = registry.open(baseline_run_id)
     try:
-        with row_checks():
-            candidate = registry.open(candidate_run_id)
-            contenders = {model.run_id: model for model in (baseline, candidate)}
-            figures = materialize(comparison.evaluate_models(transactions, [*contenders.values()]))
+        candidate = registry.open(candidate_run_id)
+        figures = _figures_by_run(transactions, [baseline, candidate])
+        objections = _losses(figures[baseline_run_id], figures[candidate_run_id], allowed_loss)
     except ContractError as refusal:
-        figures, objections = comparison.evaluate_models(transactions, [baseline]), [str(refusal)]
-        winner = baseline
-    else:
-        by_run = {row.run_id: row for row in figures.collect()}
-        objections = _objections(by_run.get(baseline_run_id), by_run.get(candidate_run_id), allowed_loss)
-        winner = baseline if objections else candidate
+        candidate, objections = None, [str(refusal)]
+        figures = _figures_by_run(transactions, [baseline])
+    winner = baseline if objections else candidate
 
     published = publishing.upsert_scores(lake, stored, transactions, winner)
     evaluation.publish_classifier_metrics(lake, published.where(F.col("change_type") != gold.KEPT))
 
-    roles = F.map_from_arrays(F.lit(["baseline", "candidate"]), F.lit([baseline_run_id, candidate_run_id]))
-    record = materialize(
-        lake.spark.range(1, numPartitions=1)
-        .select(F.explode(roles).alias("role", "run_id"))
-        .join(figures, "run_id", "left")
-        .select(
-            "role",
-            *figures.columns,
-            F.lit(ROLLED_BACK if objections else PROMOTED).alias("decision"),
-            F.lit(objections).cast("array<string>").alias("objections"),
-            F.lit(winner.run_id).alias("published_run_id"),
-            F.lit(published.count()).cast("bigint").alias("gold_rows"),
-        )
-    )
+    outcome = {
+        "decision": ROLLED_BACK if objections else PROMOTED,
+        "objections": objections,
+        "published_run_id": winner.run_id,
+        "gold_rows": published.count(),
+    }
+    rows = [
+        {"role": role, "run_id": run_id, **figures.get(run_id, {}), **outcome}
+        for role, run_id in (("baseline", baseline_run_id), ("candidate", candidate_run_id))
+    ]
+    record = local_table(lake.spark, rows, _DECISION_SCHEMA)
     lake.append(DECISIONS, record.withColumn("decided_at", wall_clock(utc_now())))
     return record
 
 
-def _objections(baseline: Row | None, candidate: Row | None, allowed: AllowedLoss) -> list[str]:
-    if baseline is None or baseline.roc_auc is None:
+@row_checks()
+def _figures_by_run(transactions: DataFrame, models: list[SavedModel]) -> dict[str, dict]:
+    figures = comparison.evaluate_models(transactions, models)
+    return {row.run_id: row.asDict() for row in figures.collect()}
+
+
+def _losses(baseline: dict, candidate: dict, allowed: AllowedLoss) -> list[str]:
+    if baseline["roc_auc"] is None:
         return ["the evaluation set does not hold both classes"]
     return [
         f"{figure} falls by more than {loss}"

@@ -35,7 +35,7 @@ def replace_scores(lake: Lake, transactions: DataFrame, model: SavedModel) -> Da
 
 @row_checks()
 def rehearse_scoring(transactions: DataFrame, model: SavedModel) -> DataFrame:
-    """Run every check of :func:`replace_scores` and count bands and classes; Gold is not touched."""
+    """Run every check of :func:`replace_scores` and count bands and classes, without publishing."""
     rows = scoring.under_gold_contract(scoring.gold_rows(transactions, model))
     return materialize(scoring.decision_counts(rows))
 
@@ -96,7 +96,8 @@ def score_new_transactions(lake: Lake, transactions: DataFrame, model: SavedMode
     if not fresh.isEmpty():
         lake.replace_days(table, overview.where(is_touched), "transaction_date")
         gold.extend(lake, release_id, fresh, model.run_id)
-    return lake.read(table, overview.schema).select(*overview.columns, is_touched.alias("refreshed"))
+    stored_days = lake.read(table, overview.schema)
+    return stored_days.select(*overview.columns, is_touched.alias("refreshed"))
 
 
 @row_checks()

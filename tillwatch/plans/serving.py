@@ -61,7 +61,8 @@ def serve_threshold_curve(lake: Lake) -> DataFrame:
     """``vw_threshold_curve``: precision against recall, by rising threshold."""
     figures = lake.read(gold.CLASSIFIER_METRICS, _CLASSIFIER_METRICS)
     points = figures.where(F.col("metric_type") == "threshold_analysis")
-    return _view("vw_threshold_curve", points.select("threshold", "precision", "recall").sort("threshold"))
+    curve = points.select("threshold", "precision", "recall").orderBy("threshold")
+    return _view("vw_threshold_curve", curve)
 
 
 def serve_feature_importance(lake: Lake) -> DataFrame:

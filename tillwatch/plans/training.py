@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -15,7 +15,7 @@ from tillwatch.operators import boosting, explanations, metrics, profiles, scori
 from tillwatch.operators.boosting import BoostingParameters
 from tillwatch.operators.models import SavedModel
 from tillwatch.operators.periods import evaluation_rows, training_rows
-from tillwatch.session import materialize, run_together
+from tillwatch.session import local_table, materialize, run_together
 from tillwatch.sources import registry
 from tillwatch.sources.lake import Lake
 from tillwatch.validation import ContractError
@@ -66,7 +66,7 @@ def train_classifier(
     parameters: BoostingParameters = BoostingParameters(),
     model_version: str = MODEL_VERSION,
 ) -> TrainingRun:
-    """Fit on history, predict the later period, and save model, manifest and metrics as a new run."""
+    """Fit on history, predict the later period, and save it all as a new run."""
     run_id = run_id_at(started)
     registry.require_new(lake, run_id)
     summary = materialize(profiles.training_summary(silver, run_id))
@@ -88,7 +88,9 @@ def train_classifier(
         {
             "created_at_utc": F.lit(f"{started.isoformat()}+00:00"),
             "model_version": F.lit(model_version),
-            "model_parameters": F.struct(*(F.lit(v).alias(k) for k, v in asdict(parameters).items())),
+            "model_parameters": F.struct(
+                *(F.lit(value).alias(name) for name, value in asdict(parameters).items())
+            ),
             "default_report_threshold": F.lit(risk.DECISION_THRESHOLD),
         }
     )
@@ -132,31 +134,34 @@ def explain_model(
 def backtest(
     silver: DataFrame, months: int = 3, parameters: BoostingParameters = BoostingParameters()
 ) -> DataFrame:
-    """For each of the last ``months`` months with data, test a model fitted on all that came before.
+    """On each of the last ``months`` months with data, test a model fitted on all before it.
 
     The fits do not depend on each other and run at the same time.
     """
     spark = silver.sparkSession
     month = start_of_month(F.col("event_time"))
-    counts = silver.where(month.isNotNull()).groupBy(month.alias("start"))
-    counts = counts.agg(F.count("*").alias("rows"), F.sum("is_fraud").alias("frauds"))
-    calendar = sorted(counts.collect())
+    calendar = sorted(
+        silver.where(month.isNotNull())
+        .groupBy(month.alias("test_month"))
+        .agg(F.count("*").alias("test_rows"), F.sum("is_fraud").alias("test_fraud_rows"))
+        .collect()
+    )
 
-    def areas(start: date, frauds: int, others: int) -> Row:
-        fitted = boosting.fit_classifier(silver.where(month < start), frauds, others, parameters)
-        scored = boosting.predict(fitted, silver.where(month == start))
+    def fold(test: Row) -> dict:
+        earlier = [other for other in calendar if other.test_month < test.test_month]
+        rows = sum(other.test_rows for other in earlier)
+        frauds = sum(other.test_fraud_rows for other in earlier)
+        result = test.asDict() | {"training_rows": rows, "training_fraud_rows": frauds}
+        if not (0 < frauds < rows and 0 < test.test_fraud_rows < test.test_rows):
+            return result
+        history = silver.where(month < test.test_month)
+        fitted = boosting.fit_classifier(history, frauds, rows - frauds, parameters)
+        scored = boosting.predict(fitted, silver.where(month == test.test_month))
         scores = materialize(scored.select("fraud_probability", "is_fraud"))
-        return metrics.ranking_metrics(scores).select("roc_auc", "pr_auc").first()
-
-    def fold(test: Row) -> tuple:
-        earlier = [other for other in calendar if other.start < test.start]
-        rows, frauds = sum(m.rows for m in earlier), sum(m.frauds for m in earlier)
-        has_both_classes = 0 < frauds < rows and 0 < test.frauds < test.rows
-        figures = areas(test.start, frauds, rows - frauds) if has_both_classes else (None, None)
-        return test.start, rows, frauds, test.rows, test.frauds, *figures
+        return result | metrics.ranking_metrics(scores).first().asDict()
 
     folds = run_together(spark, *(partial(fold, test) for test in calendar[-months:]))
-    return spark.createDataFrame(folds, _BACKTEST_SCHEMA)
+    return local_table(spark, folds, _BACKTEST_SCHEMA)
 
 
 def _prediction_rows(scored: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.risk import REPORTED_THRESHOLDS
-from tillwatch.operators import comparison, metrics, reports
-from tillwatch.plans import evaluation
+from tillwatch.operators import comparison, metrics, reports, scoring
+from tillwatch.plans import evaluation, serving
 from tillwatch.queries import inputs
 from tillwatch.queries.inputs import CANDIDATE_RUN_ID, PINNED_RUN_ID
 from tillwatch.sources.lake import Lake
@@ -37,7 +37,7 @@ def ranking_metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC-AUC and average precision per model version, from a histogram with a known error bound."""
+    """ROC-AUC and average precision per model version, from a histogram with a bounded error."""
     return metrics.binned_ranking_metrics(inputs.stored_scores(spark, data_dir), ["model_version"])
 
 
@@ -49,7 +49,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_for_capacity(
     spark: SparkSession, data_dir: str, per_mille: Sequence[int] = (5, 10, 20, 50)
 ) -> DataFrame:
-    """The threshold at which a team that can look at so many per thousand is just not overloaded."""
+    """The lowest threshold for a team that can look at so many transactions per thousand."""
     return metrics.thresholds_for_capacity(inputs.stored_scores(spark, data_dir), per_mille)
 
 
@@ -66,6 +66,16 @@ def publish_model_metrics(
     return evaluation.publish_all_metrics(lake, inputs.silver(spark, data_dir, spread=True), model)
 
 
+def served_threshold_curve(
+    spark: SparkSession, data_dir: str, run_id: str = PINNED_RUN_ID
+) -> DataFrame:
+    """The precision-against-recall view, after only the classifier metrics were refreshed."""
+    lake, model = Lake.scratch(spark, "threshold-curve"), inputs.model(spark, data_dir, run_id)
+    scored = scoring.score(inputs.later_transactions(spark, data_dir), model)
+    evaluation.publish_classifier_metrics(lake, scored)
+    return serving.serve_threshold_curve(lake)
+
+
 def boosting_round_curve(
     spark: SparkSession, data_dir: str, run_id: str = PINNED_RUN_ID, every: int = 25
 ) -> DataFrame:

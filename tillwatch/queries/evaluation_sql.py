@@ -116,6 +116,11 @@ CLASSIFIER_METRICS = f"""
 WITH ranked AS MATERIALIZED ({_ranked(scored(LATER_TRANSACTIONS))}) {_METRIC_ROWS}
 """
 
+THRESHOLD_CURVE = f"""
+SELECT threshold, precision, recall FROM ({CLASSIFIER_METRICS})
+WHERE metric_type = 'threshold_analysis'
+"""
+
 _STAGED_SCORES = f"""
 SELECT boost_round, is_fraud, 1 / (1 + exp(-(
     base_margin + sum(leaf_value) OVER (PARTITION BY event_id ORDER BY boost_round)

@@ -33,7 +33,7 @@ def sampled_shap_importance(
     size: int = explanations.EXPLAINED_SAMPLE_ROWS,
     seed: int = sampling.DEFAULT_SEED,
 ) -> DataFrame:
-    """The same ranking from a seeded sample, so that explaining costs the same on any population."""
+    """The same ranking from a seeded sample, which costs the same to explain on any population."""
     later = inputs.later_transactions(spark, data_dir, spread=False)
     sample = explanations.explanation_sample(later, size, seed)
     return explanations.importance(sample, inputs.model(spark, data_dir, run_id))
@@ -47,7 +47,9 @@ def explain_top_transaction(
     return explanations.explain_riskiest(inputs.later_transactions(spark, data_dir), model)
 
 
-def alert_reason_codes(spark: SparkSession, data_dir: str, run_id: str = PINNED_RUN_ID) -> DataFrame:
+def alert_reason_codes(
+    spark: SparkSession, data_dir: str, run_id: str = PINNED_RUN_ID
+) -> DataFrame:
     """Up to three reasons for each flagged transaction, strongest first."""
     model = inputs.model(spark, data_dir, run_id)
     return explanations.reason_codes(inputs.later_transactions(spark, data_dir), model)

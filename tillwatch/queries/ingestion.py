@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.functions.identity import event_id_from_fields
 from tillwatch.functions.times import to_wall_clock, utc_now
-from tillwatch.operators import events, gate
+from tillwatch.operators import delivery, events, gate
 from tillwatch.plans import end_to_end, gating, landing
 from tillwatch.queries import inputs
 from tillwatch.queries.inputs import RUN_TIME, STREAMING_CUTOFF
@@ -23,10 +23,15 @@ def land_batch_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.land_records(Lake.scratch(spark, "land"), _lines(spark, data_dir))
 
 
+def malformed_source_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines that landing sets aside, to send back to the supplier."""
+    return delivery.malformed_lines(_lines(spark, data_dir))
+
+
 def split_source_by_time(
     spark: SparkSession, data_dir: str, cutoff: datetime = STREAMING_CUTOFF
 ) -> DataFrame:
-    """For each delivered record: its time, and whether it was filed as batch, streaming or undated."""
+    """Each delivered record's time, and whether it was filed as batch, streaming or undated."""
     filed = landing.split_records(Lake.scratch(spark, "split"), _lines(spark, data_dir), cutoff)
     event_time = to_wall_clock(F.col("trans_date_trans_time")).alias("event_time")
     return filed.select("line_id", "trans_num", event_time, "ingest_path")
@@ -66,7 +71,9 @@ def parse_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bronze_to_silver(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def bronze_to_silver(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """The Silver table after both Bronze inputs went through the gate: one row per event id."""
     lake = Lake.scratch(spark, "gate")
     batch, messages = inputs.bronze_batch(spark, data_dir), inputs.messages(spark, data_dir)

@@ -18,22 +18,32 @@ def number_in(text: str) -> str:
 def time_in(text: str) -> str:
     return rf"""CASE WHEN regexp_full_match(trim({text}, ' '),
         '\d{{4}}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)?)?')
-        THEN try_cast(regexp_replace(trim({text}, ' '), '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP) END"""
+        THEN try_cast(regexp_replace(trim({text}, ' '), '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
+        END"""
 
 
 def json_in(text: str) -> str:
     return f"CASE WHEN json_valid({text}) THEN {text} END"
 
 
+_CELL = """("([^"]|"")*"|[^",][^,]*|),"""
+_HAS_RECORD_LAYOUT = f"regexp_full_match(line || ',', '({_CELL}){{22}}')"
+
+MALFORMED_LINES = f"""
+SELECT line_id, file_name, line FROM source_lines
+WHERE trim(line, ' ') <> '' AND NOT {_HAS_RECORD_LAYOUT}
+    AND NOT regexp_matches(line || ',', '^{_CELL}"?trans_date_trans_time"?,')
+"""
+
 DELIVERED_RECORDS = f"""
 SELECT line_id, file_name,
     {", ".join(f'''nullif(f[{i}], '') AS "{n}"''' for i, n in enumerate(TRANSACTION_FIELDS, 2))}
 FROM (
     SELECT line_id, file_name, list_transform(
         regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1),
-        lambda cell: CASE WHEN cell LIKE '"%' THEN replace(cell[2:-2], '""', '"') ELSE cell END) AS f
+        lambda c: CASE WHEN c LIKE '"%' THEN replace(c[2:-2], '""', '"') ELSE c END) AS f
     FROM source_lines
-    WHERE regexp_full_match(line || ',', '(("([^"]|"")*"|[^",][^,]*|),){{22}}')
+    WHERE {_HAS_RECORD_LAYOUT}
 )
 WHERE f[2] <> 'trans_date_trans_time'
 """
@@ -66,7 +76,8 @@ _NUMBERS = f"""
     {number_in("r.merch_lat")} AS merch_lat, {number_in("r.merch_long")} AS merch_long,
     {number_in("r.city_pop")} AS city_pop,
     list_transform([{number_in("r.unix_time")}], lambda n:
-        CASE WHEN n = floor(n) AND abs(n) < pow(2, 53) THEN try_cast(n AS BIGINT) END)[1] AS unix_time,
+        CASE WHEN n = floor(n) AND abs(n) < pow(2, 53) THEN try_cast(n AS BIGINT) END)[1]
+        AS unix_time,
     {number_in("r.is_fraud")} AS is_fraud
 """
 

@@ -40,7 +40,7 @@ def quarantine_records(
 
 
 def dq_run_metrics(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The figures of one gate run per ingest path and in total; the total also feeds the health view."""
+    """The figures of one gate run per ingest path and in total; the total feeds the health view."""
     lake = Lake.scratch(spark, "audit")
     judged = gate.judge(_records(spark, data_dir, run_time))
     figures = materialize(quality.run_figures(judged, run_time))
@@ -49,18 +49,27 @@ def dq_run_metrics(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
     return figures
 
 
+def stream_only_health(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The health view after gating the events alone, where history does not dilute the replays."""
+    lake = Lake.scratch(spark, "stream-only")
+    gating.rebuild_silver(lake, None, inputs.messages(spark, data_dir), run_time)
+    return serving.serve_pipeline_health(lake)
+
+
 def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each value rule is broken, also where an earlier rule gave the quarantine reason."""
+    """How often each value rule is broken, also where an earlier rule gave the reason."""
     return quality.rule_failures(_records(spark, data_dir))
 
 
 def dq_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gate's figures per merchant, to trace bad and repeated records to where they come from."""
+    """The gate's figures per merchant, to trace bad and repeated records to their origin."""
     return quality.gate_figures(gate.judge(_records(spark, data_dir)), "merchant")
 
 
 def replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that came more than once; ``distinct_payloads`` above 1 means the copies differ."""
+    """The events that came more than once; ``distinct_payloads`` above 1 means copies differ."""
     return quality.replayed_events(inputs.messages(spark, data_dir))
 
 

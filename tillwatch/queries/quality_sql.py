@@ -2,12 +2,14 @@
 
 from tillwatch.queries.ingestion_sql import (
     BROKEN_RULES,
+    EVENT_RECORDS,
     EVENTS_WITH_ARRIVAL,
     FIELDS,
     GATE_FIGURES,
     ID_OF_FIELDS,
     JUDGED_RECORDS,
     RUN_TIME,
+    judged,
 )
 
 REFUSED_RECORDS = f"""
@@ -24,6 +26,11 @@ LEFT JOIN ({JUDGED_RECORDS}) USING (ingest_path)
 GROUP BY scope
 """
 
+EVENT_RUN_FIGURES = f"""
+SELECT {RUN_TIME} AS run_time, {GATE_FIGURES}
+FROM ({judged(EVENT_RECORDS, "partition_id, record_id")})
+"""
+
 _RULE_COUNTS = ", ".join(
     f"""{{'rule_name': '{rule}', 'failing_rows': count(record_id) FILTER ({test}),
         'quarantined_rows': count(record_id) FILTER (broken = '{rule}')}}"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import reconciliation, sampling, scoring
-from tillwatch.plans import parity
+from tillwatch.plans import parity, publishing
 from tillwatch.queries import inputs
 from tillwatch.queries.inputs import PINNED_RUN_ID
 from tillwatch.sources.lake import Lake
@@ -50,10 +50,21 @@ def parity_summary(spark: SparkSession, data_dir: str, run_id: str = PINNED_RUN_
     return _evidence(spark, data_dir, run_id).summary
 
 
+def spot_check_release(
+    spark: SparkSession, data_dir: str, run_id: str = PINNED_RUN_ID, sample_size: int = 1000
+) -> DataFrame:
+    """The verdict on a release that was just published, from replaying a sample of each band."""
+    lake, model = Lake.scratch(spark, "spot-check"), inputs.model(spark, data_dir, run_id)
+    later = inputs.later_transactions(spark, data_dir)
+    published = publishing.replace_scores(lake, later, model)
+    options = parity.ParityOptions(expected_run_id=run_id, sample_size=sample_size)
+    return parity.check_parity(lake, later, published, model, options).summary
+
+
 def serving_path_parity(
     spark: SparkSession, data_dir: str, run_id: str = PINNED_RUN_ID
 ) -> DataFrame:
-    """For each later transaction: whether batch scoring and request scoring give the same answer."""
+    """For each later transaction: whether batch and request scoring give the same answer."""
     model = inputs.model(spark, data_dir, run_id)
     return reconciliation.compare_serving_paths(inputs.later_transactions(spark, data_dir), model)
 

@@ -64,7 +64,8 @@ PARITY_DETAILS = f"""
 SELECT stored.event_id, answer.event_id IS NULL AS rejected,
     stored.fraud_probability AS gold_probability, answer.fraud_probability AS replay_probability,
     abs(gold_probability - replay_probability) AS probability_abs_delta,
-    stored.predicted_fraud AS gold_predicted_fraud, answer.predicted_fraud AS replay_predicted_fraud,
+    stored.predicted_fraud AS gold_predicted_fraud,
+    answer.predicted_fraud AS replay_predicted_fraud,
     stored.risk_band AS gold_risk_band, answer.risk_band AS replay_risk_band,
     (probability_abs_delta <= 1e-6) IS TRUE AS probability_match,
     (gold_predicted_fraud = replay_predicted_fraud) IS TRUE AS class_match,

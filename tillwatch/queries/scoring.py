@@ -51,7 +51,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests(spark: SparkSession, data_dir: str, run_id: str = PINNED_RUN_ID) -> DataFrame:
-    """The answer to each accepted request, which equals what batch scoring gives the same inputs."""
+    """The answer to each accepted request: what batch scoring gives the same inputs."""
     lake, model = Lake.scratch(spark, "requests"), inputs.model(spark, data_dir, run_id)
     return publishing.answer_requests(lake, _request_log(spark, data_dir), model)
 
@@ -78,14 +78,16 @@ def upsert_gold_scores(
 def refresh_overview_incrementally(
     spark: SparkSession, data_dir: str, run_id: str = PINNED_RUN_ID
 ) -> DataFrame:
-    """The stored overview after the unscored transactions were added, with the days that changed."""
+    """The stored overview after the unscored transactions were added; changed days are marked."""
     lake, model = Lake.scratch(spark, "refresh"), inputs.model(spark, data_dir, run_id)
     publishing.import_scores(lake, inputs.stored_gold(spark, data_dir))
     later = inputs.later_transactions(spark, data_dir, spread=False)
     return publishing.score_new_transactions(lake, later, model)
 
 
-def bronze_to_overview(spark: SparkSession, data_dir: str, run_id: str = PINNED_RUN_ID) -> DataFrame:
+def bronze_to_overview(
+    spark: SparkSession, data_dir: str, run_id: str = PINNED_RUN_ID
+) -> DataFrame:
     """The overview by day and state, built from raw Bronze through Silver and Gold in one run."""
     lake, model = Lake.scratch(spark, "overview"), inputs.model(spark, data_dir, run_id)
     batch, messages = inputs.bronze_batch(spark, data_dir), inputs.messages(spark, data_dir)
@@ -98,7 +100,7 @@ def promote_or_roll_back_model(
     baseline_run_id: str = PINNED_RUN_ID,
     candidate_run_id: str = CANDIDATE_RUN_ID,
 ) -> DataFrame:
-    """The figures of the baseline and the candidate, and which of them Gold was republished with."""
+    """The figures of baseline and candidate, and which of them Gold was republished with."""
     return promotion.promote_or_roll_back(
         Lake.scratch(spark, "promotion"),
         inputs.later_transactions(spark, data_dir),

@@ -62,7 +62,8 @@ FROM (
 HEADLINE_FIGURES = """
 SELECT count(*) AS transaction_count,
     count(*) FILTER (fraud_probability >= model_threshold) AS flagged_transactions,
-    coalesce(sum(amt) FILTER (fraud_probability >= model_threshold), 0) AS flagged_transaction_value,
+    coalesce(sum(amt) FILTER (fraud_probability >= model_threshold), 0)
+        AS flagged_transaction_value,
     avg(fraud_probability) AS average_fraud_probability
 FROM published_scores
 """
@@ -76,7 +77,8 @@ FROM published_scores GROUP BY transaction_date
 FLAGGED_BY_STATE = """
 SELECT state, count(*) AS transaction_count,
     count(*) FILTER (fraud_probability >= model_threshold) AS flagged_transaction_count,
-    coalesce(sum(amt) FILTER (fraud_probability >= model_threshold), 0) AS flagged_transaction_value,
+    coalesce(sum(amt) FILTER (fraud_probability >= model_threshold), 0)
+        AS flagged_transaction_value,
     (rank() OVER (ORDER BY flagged_transaction_count DESC))::INTEGER AS rank
 FROM published_scores GROUP BY state
 """

@@ -1,4 +1,4 @@
-"""Streaming jobs, run over a stored table until they have caught up; each returns what it stored."""
+"""Streaming jobs, run over a stored table until they catch up; each returns what it stored."""
 
 from __future__ import annotations
 
@@ -21,7 +21,8 @@ def capture_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that is JSON, as the single line that was captured into Bronze."""
     lake = Lake.scratch(spark, "capture")
     capture.capture_feed(lake, Tables(spark, data_dir).stream("broker_messages"))
-    return bronze.read_events(lake).select("message_id", "partition_id", F.col("body").alias("line"))
+    captured = bronze.read_events(lake)
+    return captured.select("message_id", "partition_id", F.col("body").alias("line"))
 
 
 def stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,9 @@ def _feed(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     return replay_in_order(inputs.messages(spark, data_dir), F.col("message_id"))
 
 
-def _gated_lake(spark: SparkSession, data_dir: str, follow_ups: Sequence[gate.FollowUp] = ()) -> Lake:
+def _gated_lake(
+    spark: SparkSession, data_dir: str, follow_ups: Sequence[gate.FollowUp] = ()
+) -> Lake:
     lake = Lake.scratch(spark, "feed-gate")
     for messages in _feed(spark, data_dir):
         gate.gate_feed(lake, messages, follow_ups)

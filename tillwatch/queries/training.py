@@ -53,5 +53,5 @@ def rolling_backtest(
     months: int = 3,
     parameters: BoostingParameters = BoostingParameters(),
 ) -> DataFrame:
-    """How a model trained on all earlier data would have ranked fraud in each of the last months."""
+    """How a model trained on all earlier data would have ranked fraud in each recent month."""
     return training.backtest(inputs.silver(spark, data_dir, spread=True), months, parameters)

@@ -96,7 +96,8 @@ _COLUMN_TYPES = {
     **dict.fromkeys(("customer_age", "distance_km"), T.DoubleType()),
     **dict.fromkeys(("fraud_probability", "model_threshold", "base_margin"), T.DoubleType()),
     **dict.fromkeys(("transaction_hour", "day_of_week", "month"), T.IntegerType()),
-    **dict.fromkeys(("is_fraud", "predicted_fraud", "partition_id", "boost_round"), T.IntegerType()),
+    **dict.fromkeys(("is_fraud", "predicted_fraud"), T.IntegerType()),
+    **dict.fromkeys(("partition_id", "boost_round"), T.IntegerType()),
     **dict.fromkeys(("line_id", "row_no", "message_id", "record_id", "tree_id"), T.LongType()),
     **dict.fromkeys(("event_time", "ingestion_time", "quarantine_time"), T.TimestampNTZType()),
     **dict.fromkeys(("enqueued_time", "received_at"), T.TimestampNTZType()),

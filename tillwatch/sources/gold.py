@@ -61,7 +61,7 @@ def read_release(lake: Lake, release_id: str) -> DataFrame:
 
 
 def overview_table(release_id: str) -> str:
-    """The stored overview of a release. Each has its own, so none outlives the scores it sums up."""
+    """The stored overview of a release; each has its own, so a new one never serves a stale one."""
     return partition(OVERVIEWS, release_id=release_id)
 
 

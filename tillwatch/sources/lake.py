@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.session import new_scratch_folder
+from tillwatch.session import local_table, new_scratch_folder
 from tillwatch.sources import storage
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Reads and writes tables by their name relative to ``root``, such as ``silver/transactions``."""
+    """Reads and writes tables by their name below ``root``, such as ``silver/transactions``."""
 
     spark: SparkSession
     root: str
@@ -41,7 +41,7 @@ class Lake:
     ) -> DataFrame:
         """The table with the given schema; one that was never written has no rows."""
         if not self.has(table):
-            return self.spark.createDataFrame([], schema).limit(0)
+            return local_table(self.spark, [], schema)
         return self.spark.read.load(self.path(table), file_format, schema, **options)
 
     def replace(
@@ -85,7 +85,7 @@ class Lake:
         self.replace_partitions(table, _one_task_per_day(summary, day), day)
 
     def upsert_days(self, table: str, changes: DataFrame, day: str, key: Sequence[str]) -> None:
-        """Insert or update rows of a summary table by ``day`` and ``key``; other days stay as is."""
+        """Insert or update rows of such a table by ``day`` and ``key``; other days are not read."""
         stored = self.read(table, changes.schema).where(on_days_of(changes, day))
         same_key = [stored[name].eqNullSafe(changes[name]) for name in (day, *key)]
         unchanged = stored.join(changes, same_key, "left_anti")
@@ -101,7 +101,7 @@ def partition(table: str, **values: object) -> str:
 
 
 def on_days_of(rows: DataFrame, day: str) -> Column:
-    """Whether the date column ``day`` holds one of the days that it holds in ``rows``, null included.
+    """Whether the date column ``day`` holds one of the days it holds in ``rows``, null included.
 
     The days are collected, which the calendar bounds, so that the filter can prune partitions.
     """

@@ -42,7 +42,7 @@ _DRILL_MESSAGE = "stopped on purpose between writing a batch and recording it as
 def gate_feed(
     lake: Lake, messages: DataFrame, follow_ups: Sequence[FollowUp] = (), every: str | None = None
 ) -> None:
-    """Gate a stream of messages into Silver, quarantine and the load audit, each event exactly once.
+    """Gate a stream of messages into Silver, quarantine and the load audit, each event once.
 
     Every batch is a load of its own, so a batch that is delivered again replaces its first attempt.
     """
@@ -61,7 +61,7 @@ def gate_feed(
 
 
 def rehearse_crash(lake: Lake, messages: DataFrame, follow_ups: Sequence[FollowUp] = ()) -> None:
-    """A recovery drill: write the next batch, then fail, so that the next start delivers it again."""
+    """A recovery drill: write the next batch, then fail, so that the next start gets it again."""
 
     def fail(*_: object) -> None:
         raise RuntimeError(_DRILL_MESSAGE)
@@ -78,7 +78,8 @@ def raise_alerts(model: SavedModel) -> FollowUp:
 
     def store(lake: Lake, judged: DataFrame, batch_no: int) -> None:
         scored = scoring.score(judged.where(F.col("quarantine_reason").isNull()), model)
-        alerts = scored.where(F.col("predicted_fraud") == 1).withColumnRenamed("record_id", "message_id")
+        flagged = scored.where(F.col("predicted_fraud") == 1)
+        alerts = flagged.withColumnRenamed("record_id", "message_id")
         lake.replace(partition(ALERTS, batch_no=batch_no), alerts.select(*_ALERT_SCHEMA.names))
 
     return store
@@ -122,7 +123,7 @@ def _records_and_claims(messages: DataFrame) -> DataFrame:
     accepted ids instead: it merges the copies of an id before the shuffle, and a batch costs only
     the ids in it, however many are remembered. A claim names the first passing record of its id.
     """
-    records = gate.event_records(messages)
+    records = gate.event_records(messages).withColumn("is_claim", F.lit(False))
     # In a stream this is the time of the batch, which a repeated batch keeps.
     this_batch = F.current_timestamp()
     claims = (
@@ -133,7 +134,7 @@ def _records_and_claims(messages: DataFrame) -> DataFrame:
         .where(F.col("first_seen") == this_batch)
         .select("record_id", F.lit(True).alias("is_claim"))
     )
-    return records.withColumn("is_claim", F.lit(False)).unionByName(claims, allowMissingColumns=True)
+    return records.unionByName(claims, allowMissingColumns=True)
 
 
 def _judge_batch(batch: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ _BATCH_ROWS_PER_CORE = 1_000_000
 def replay_in_order(log: DataFrame, position: Column, min_batches: int = 2) -> Iterator[DataFrame]:
     """Release ``log`` to a feed folder batch by batch, yielding the feed's stream after each.
 
-    A file stream knows no order but that of its files. The log is therefore cut by ``position`` into
+    A file stream knows no order but that of its files, so the log is cut by ``position`` into
     slices of bounded size, in one pass and without a shuffle. The caller lets its stream catch up
     before it asks for the next slice, so every replay also stops and resumes.
     """

@@ -27,11 +27,12 @@ def run(lake: Lake, name: str, writer: DataStreamWriter, every: str | None = Non
     It stops once it has caught up, unless ``every`` gives an interval such as ``"30 seconds"``.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    progress = lake.path(f"{CHECKPOINTS}/{name}")
     # Every batch commits every state partition, so unless a number is set there is one per core.
     cores = str(lake.spark.sparkContext.defaultParallelism)
     partitions = {_PARTITIONS: lake.spark.conf.get(_PARTITIONS, cores)}
     with session_options(lake.spark, _STREAM_OPTIONS | partitions):
-        query = writer.trigger(**trigger).start(checkpointLocation=lake.path(f"{CHECKPOINTS}/{name}"))
+        query = writer.trigger(**trigger).start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
