@@ -13,7 +13,7 @@ from tests import builders
 from tests.brute_force import ranking_areas
 from tests.builders import silver_row, values
 from tests.side_by_side import started
-from tillwatch.kernels.isolation import PathLengths, expected_depth, grow_tree
+from tillwatch.kernels.isolation import PathExcess, expected_depth, grow_tree
 from tillwatch.operators import anomalies
 from tillwatch.operators.anomalies import ForestParameters
 from tillwatch.plans import serving
@@ -73,8 +73,8 @@ def test_a_tree_splits_within_its_rows_and_credits_what_it_leaves_unsplit():
         descend(tree["child"][node] + 1, members[beyond], depth + 1)
 
     descend(0, np.arange(200), 0)
-    lengths = PathLengths(pa.Table.from_pylist([{"tree_id": 0, **tree}]))
-    np.testing.assert_allclose(lengths(rows)[:, 0], expected)
+    excess = PathExcess(pa.Table.from_pylist([{"tree_id": 0, **tree}]), 200, 1)(rows)
+    np.testing.assert_allclose((1 + excess[:, 0]) * expected_depth(200), expected)
 
 
 def test_a_planted_outlier_is_flagged_and_rows_with_gaps_are_left_out(spark, history):

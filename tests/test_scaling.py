@@ -21,7 +21,7 @@ from tillwatch.operators import (
     scoring,
 )
 from tillwatch.queries import datasets, explanations, ingestion, inputs, serving
-from tillwatch.sources.tables import Tables
+from tillwatch.sources.tables import Tables, Work
 
 ROWS = 24_000
 SHUFFLE_PARTITIONS = 24
@@ -160,10 +160,10 @@ def test_scans_are_pruned_and_filtered(spark, data_dir):
 
 
 def test_only_a_table_in_too_few_row_groups_is_spread(spark, large_data_dir, tmp_path):
-    one_group = Tables(spark, large_data_dir).read("silver_transactions", spread=True)
+    one_group = Tables(spark, large_data_dir).read("silver_transactions", Work.HEAVY)
     assert ("Exchange" in plan_of(one_group)) == (spark.sparkContext.defaultParallelism > 2)
     one_group.write.parquet(str(tmp_path / "silver_transactions.parquet"))
-    several = Tables(spark, str(tmp_path)).read("silver_transactions", spread=True)
+    several = Tables(spark, str(tmp_path)).read("silver_transactions", Work.HEAVY)
     assert "Exchange" not in plan_of(several)
 
 

@@ -1,6 +1,7 @@
 """Streaming jobs across batches, stops and crashes. The broken bodies are made up for the tests."""
 
 import json
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,11 +10,15 @@ import pytest
 from tests import builders
 from tests.builders import envelope, message, silver_row, stored_score, transaction, values
 from tillwatch.operators import events, profiles, quality, reports, scoring
+from tillwatch.plans.landing import capture_envelope_files
 from tillwatch.queries import inputs, streams
 from tillwatch.schemas import FEATURES
 from tillwatch.sources import bronze, silver
+from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import Tables
 from tillwatch.streaming import capture, gate, horizon, monitors
+from tillwatch.streaming.replay import replay_in_order
+from tillwatch.validation import ContractError
 
 
 @pytest.fixture
@@ -44,6 +49,26 @@ def test_capture_keeps_any_json_once_across_restarts(lake, deliver):
     assert folders == ["partition_id=0", "partition_id=1"]
 
 
+def test_a_file_with_an_old_time_is_still_captured(lake, deliver, tmp_path):
+    capture.capture_feed(lake, deliver([message(1, "1")]))
+    messages = deliver([message(2, "2")])
+    os.utime(tmp_path / "broker_messages.parquet" / "1.parquet", (1e9, 1e9))
+    capture.capture_feed(lake, messages)
+    assert values(bronze.read_events(lake), "body") == ["1", "2"]
+
+
+def test_a_feed_and_files_never_share_the_bronze_events(spark, lake, deliver, tmp_path):
+    (tmp_path / "sent.jsonl").write_text("2")
+    messages, other = deliver([message(1, "1")]), Lake(spark, str(tmp_path / "other"))
+    capture.capture_feed(lake, messages)
+    capture_envelope_files(other, str(tmp_path / "sent.jsonl"))
+    with pytest.raises(ContractError, match="from a feed"):
+        capture_envelope_files(lake, str(tmp_path / "sent.jsonl"))
+    with pytest.raises(ContractError, match="from files"):
+        capture.capture_feed(other, messages)
+    assert [values(bronze.read_events(each), "body") for each in (lake, other)] == [["1"], ["2"]]
+
+
 def test_captured_lines_parse_to_the_values_that_were_sent(spark, data_dir):
     sent = {}
     for row in inputs.messages(spark, data_dir).collect():
@@ -56,6 +81,17 @@ def test_captured_lines_parse_to_the_values_that_were_sent(spark, data_dir):
     assert {row[:2]: json.loads(row.line) for row in captured} == sent
 
 
+def test_a_replay_releases_the_whole_log_in_order(spark):
+    log = spark.range(-50, 250).repartition(4)
+    released = []
+    for number, stream in enumerate(replay_in_order(log, log.id, min_batches=3)):
+        writer = stream.writeStream.format("memory").queryName(f"replayed_{number}")
+        writer.trigger(availableNow=True).start().awaitTermination()
+        released.append(values(spark.table(f"replayed_{number}"), "id"))
+    assert [len(ids) for ids in released] == [pytest.approx(n, abs=8) for n in (100, 200)] + [300]
+    assert all(ids == list(range(-50, len(ids) - 50)) for ids in released)
+
+
 def test_every_batch_may_crash_without_doubling_anything(lake, deliver, amount_model):
     small, large = transaction(1), transaction(2, amt="500")
     batches = [

@@ -10,7 +10,7 @@ from tillwatch.operators import periods, scoring
 from tillwatch.operators.models import ModelRegistry, SavedModel
 from tillwatch.sources import bronze, gold, registry, silver, text_files
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.tables import Tables
+from tillwatch.sources.tables import Tables, Work
 from tillwatch.validation import ContractError
 
 
@@ -70,4 +70,4 @@ class Workspace:
     def table(self, name: str) -> DataFrame:
         if not self.offers(name):
             raise ContractError(f"neither the lake nor --tables has {name}")
-        return self.tables.read(name, spread=True)
+        return self.tables.read(name, Work.HEAVY)

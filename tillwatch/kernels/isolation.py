@@ -47,22 +47,26 @@ def grow_tree(rows: np.ndarray, random: np.random.Generator) -> dict:
     return {"depth": len(levels) - 1, **tree}
 
 
-class PathLengths:
-    """Maps rows of finite features to the sum of their path lengths in some trees."""
+class PathExcess:
+    """Maps rows of finite features to how much longer than usual their paths are, as a fraction.
 
-    def __init__(self, trees: pa.Table):
+    The result is the share of ``trees`` in the mean over a forest of ``forest_size`` trees.
+    """
+
+    def __init__(self, trees: pa.Table, rows_per_tree: int, forest_size: int):
         trees = trees.sort_by("tree_id")
         names = ("child", "feature", "cut", "path_length")
         columns = [[nodes.values.to_numpy() for nodes in trees[name]] for name in names]
         self.trees = list(zip(trees["depth"].to_pylist(), *columns))
+        self.usual_length, self.forest_size = float(expected_depth(rows_per_tree)), forest_size
 
     def __call__(self, rows: np.ndarray) -> np.ndarray:
         values, row_start = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-        lengths = np.zeros(len(rows))
+        excess = np.zeros(len(rows))
         for depth, child, feature, cut, path_length in self.trees:
             node = np.zeros(len(rows), np.int64)
             for _ in range(depth):
                 beyond = values.take(row_start + feature.take(node)) > cut.take(node)
                 node = child.take(node) + beyond
-            lengths += path_length.take(node)
-        return lengths[:, None]
+            excess += path_length.take(node) - self.usual_length
+        return excess[:, None] / (self.usual_length * self.forest_size)

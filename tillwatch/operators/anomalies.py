@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import total
 from tillwatch.functions.risk import RISK_BANDS
-from tillwatch.kernels.isolation import PathLengths, expected_depth, grow_tree
+from tillwatch.kernels.isolation import PathExcess, grow_tree
 from tillwatch.operators import metrics, sampling
 from tillwatch.operators.features import feature_vector, has_finite_features, with_features
 from tillwatch.operators.inference import kernel_columns, with_kernel_sum
@@ -22,8 +23,8 @@ from tillwatch.session import materialize
 
 ANOMALY_COLUMNS = ("event_id", "event_time", "amt", "is_fraud", "anomaly_score", "anomaly_flag")
 
-# At 32 bytes a node this is 64 MB; the default forest has about a quarter of it.
-MAX_BROADCAST_NODES = 2_000_000
+# At 32 bytes a node this is 128 MB. The default forest cannot exceed it and has about a tenth.
+MAX_BROADCAST_NODES = 4_000_000
 
 _TREES_PER_TASK = 25
 _TREE_SCHEMA = (
@@ -44,21 +45,19 @@ class ForestParameters:
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """A fitted forest: columns that sum a row's path lengths, and the sum that is usual."""
+    """A fitted forest, as columns that add up to the mean excess of a row's path lengths."""
 
-    path_length_parts: list[Column]
-    usual_length: float
+    excess_parts: list[Column]
 
     def score(self, transactions: DataFrame) -> DataFrame:
-        """The rows with finite features, with an ``anomaly_score`` that is flagged above 0."""
-        rows = _with_finite_features(transactions)
-        if self.path_length_parts:
-            rows = with_kernel_sum(rows, "path_length", self.path_length_parts)
-            strangeness = F.pow(2.0, -F.col("path_length")[0] / self.usual_length) - 0.5
-        else:
-            strangeness = F.lit(0.0)
+        """The rows with finite features, with an ``anomaly_score`` that is flagged above 0.
+
+        The score is ``2 ** -(mean path length / usual path length) - 0.5``.
+        """
+        rows = with_kernel_sum(_with_finite_features(transactions), "excess", self.excess_parts)
+        strangeness = F.pow(2.0, -1 - F.col("excess")[0]) - 0.5
         scores = {"anomaly_score": strangeness, "anomaly_flag": (strangeness > 0).cast("int")}
-        return rows.withColumns(scores).drop("path_length")
+        return rows.withColumns(scores).drop("excess")
 
 
 def fit_forest(
@@ -74,13 +73,11 @@ def fit_forest(
     sample = sampling.draw(vectors, parameters.sample_rows, parameters.seed)
     rows_per_tree = min(sample.count(), parameters.rows_per_tree)
     if rows_per_tree < 2:
-        return IsolationForest([], 0.0)
-    trees = materialize(_grow_trees(sample, rows_per_tree, parameters.trees, parameters.seed))
-    node_count = trees.agg(F.sum("nodes")).first()[0]
-    if node_count == parameters.trees:
-        return IsolationForest([], 0.0)
-    parts = kernel_columns(trees, node_count, max_broadcast_nodes, PathLengths)
-    return IsolationForest(parts, parameters.trees * float(expected_depth(rows_per_tree)))
+        return IsolationForest([F.lit([0.0])])
+    trees = _grow_trees(sample, rows_per_tree, parameters.trees, parameters.seed)
+    most_nodes = parameters.trees * (2 * rows_per_tree - 1)
+    build = partial(PathExcess, rows_per_tree=rows_per_tree, forest_size=parameters.trees)
+    return IsolationForest(kernel_columns(trees, most_nodes, max_broadcast_nodes, build))
 
 
 def evaluation(anomalies: DataFrame) -> DataFrame:

@@ -20,18 +20,19 @@ Kernel = Callable[[np.ndarray], np.ndarray]
 
 
 def kernel_columns(
-    trees: DataFrame, node_count: int, max_nodes: int, build: Callable[[pa.Table], Kernel]
+    trees: DataFrame, most_nodes: int, part_nodes: int, build: Callable[[pa.Table], Kernel]
 ) -> list[Column]:
     """Columns that each apply a part of ``trees`` to the features of a row.
 
-    ``trees`` has ``tree_id`` and ``nodes``, which add up to ``node_count``. A part is broadcast, so
-    it holds no more than ``max_nodes`` plus one tree. A usual model is a single part.
+    ``trees`` has ``tree_id`` and ``nodes``, which add up to ``most_nodes`` at most. A part is
+    broadcast, so it holds no more than ``part_nodes`` plus one tree. A usual model is one part.
     """
-    if node_count <= max_nodes:
+    if most_nodes <= part_nodes:
         parts = [trees]
     else:
+        trees = materialize(trees)
         nodes_before = F.sum("nodes").over(Window.orderBy("tree_id")) - F.col("nodes")
-        starts = trees.select("tree_id", F.floor(nodes_before / max_nodes).alias("part"))
+        starts = trees.select("tree_id", F.floor(nodes_before / part_nodes).alias("part"))
         ranges = starts.groupBy("part").agg(F.min("tree_id"), F.max("tree_id")).orderBy("part")
         parts = [trees.where(F.col("tree_id").between(a, b)) for _, a, b in ranges.collect()]
     return [_kernel_column(trees.sparkSession, build(part.toArrow())) for part in parts]

@@ -12,6 +12,7 @@ from tillwatch.functions import display
 from tillwatch.functions.numbers import total
 from tillwatch.operators import metrics
 from tillwatch.operators.ordering import top_rows_per_group, with_rank_by_count
+from tillwatch.session import materialize
 
 INVESTIGATION_COLUMNS = (
     "event_id",
@@ -75,7 +76,7 @@ def daily_volume(gold: DataFrame) -> DataFrame:
 
 def flagged_by_state(gold: DataFrame) -> DataFrame:
     """Every state, ranked by its number of flagged transactions."""
-    states = gold.groupBy("state").agg(_count(), *_flags())
+    states = materialize(gold.groupBy("state").agg(_count(), *_flags()))
     return with_rank_by_count(states, "flagged_transaction_count")
 
 

@@ -50,6 +50,7 @@ def land_both_paths(lake: Lake, lines: DataFrame, cutoff: datetime, run_time: da
     Records from the cutoff on are published as events and captured; the rest, undated ones too,
     land as CSV. The outbox is written in line order, so a record keeps its turn at the gate.
     """
+    bronze.require_events_from(lake, feed=False)
     with cached(delivery.assign_ingest_path(delivery.parse_records(lines), cutoff)) as placed:
         envelopes = events.wrap_in_envelopes(placed.where(_is_event()).orderBy("line_id"), run_time)
         run_together(
@@ -63,6 +64,7 @@ def land_both_paths(lake: Lake, lines: DataFrame, cutoff: datetime, run_time: da
 
 def capture_envelope_files(lake: Lake, path: str) -> None:
     """Replace the Bronze events with the JSON lines found in the files at or below ``path``."""
+    bronze.require_events_from(lake, feed=False)
     captured = events.json_messages(read_envelope_files(lake.spark, path))
     lake.replace(bronze.EVENTS, captured, "json", ["partition_id"], **bronze.JSON_OPTIONS)
 

@@ -9,6 +9,7 @@ from tillwatch.operators.anomalies import ForestParameters
 from tillwatch.plans import evaluation
 from tillwatch.queries import inputs
 from tillwatch.sources.lake import Lake
+from tillwatch.sources.tables import Work
 
 
 def detect_anomalies(
@@ -50,4 +51,4 @@ def anomaly_by_risk_band(
 def _scored(
     spark: SparkSession, data_dir: str, forest: ForestParameters = ForestParameters()
 ) -> DataFrame:
-    return evaluation.find_anomalies(inputs.silver(spark, data_dir, spread=True), forest)
+    return evaluation.find_anomalies(inputs.silver(spark, data_dir, Work.HEAVY), forest)

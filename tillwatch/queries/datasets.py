@@ -13,6 +13,7 @@ from tillwatch.plans import training
 from tillwatch.queries import inputs
 from tillwatch.schemas import BATCH, STREAMING
 from tillwatch.sources.lake import Lake
+from tillwatch.sources.tables import Work
 
 
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,17 +52,17 @@ def label_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's mean, exact median and spread in the training and the evaluation period."""
-    return profiles.feature_drift(inputs.silver(spark, data_dir, spread=True))
+    return profiles.feature_drift(inputs.silver(spark, data_dir, Work.MODERATE))
 
 
 def monthly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's distribution per calendar month, against its training mean."""
-    return profiles.monthly_drift(inputs.silver(spark, data_dir, spread=True))
+    return profiles.monthly_drift(inputs.silver(spark, data_dir, Work.MODERATE))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and upper percentiles of each feature in both periods, from one scan."""
-    return profiles.estimated_quantiles(inputs.silver(spark, data_dir, spread=True))
+    return profiles.estimated_quantiles(inputs.silver(spark, data_dir, Work.MODERATE))
 
 
 def seeded_samples(

@@ -12,6 +12,7 @@ from tillwatch.plans import evaluation, serving
 from tillwatch.queries import inputs
 from tillwatch.queries.inputs import CANDIDATE_RUN_ID, PINNED_RUN_ID
 from tillwatch.sources.lake import Lake
+from tillwatch.sources.tables import Work
 
 
 def threshold_metrics(
@@ -63,7 +64,7 @@ def publish_model_metrics(
 ) -> DataFrame:
     """The classifier metrics view, after all three Gold metric tables were computed afresh."""
     lake, model = Lake.scratch(spark, "metrics"), inputs.model(spark, data_dir, run_id)
-    return evaluation.publish_all_metrics(lake, inputs.silver(spark, data_dir, spread=True), model)
+    return evaluation.publish_all_metrics(lake, inputs.silver(spark, data_dir, Work.HEAVY), model)
 
 
 def served_threshold_curve(

@@ -7,22 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators import explanations, sampling
 from tillwatch.queries import inputs
 from tillwatch.queries.inputs import PINNED_RUN_ID
+from tillwatch.sources.tables import Work
 
 
 def explain_transactions(
     spark: SparkSession, data_dir: str, run_id: str = PINNED_RUN_ID
 ) -> DataFrame:
     """The exact Shapley value of every feature for every later transaction."""
-    model = inputs.model(spark, data_dir, run_id)
-    return explanations.contributions(inputs.later_transactions(spark, data_dir), model)
+    later = inputs.later_transactions(spark, data_dir, Work.HEAVY)
+    return explanations.contributions(later, inputs.model(spark, data_dir, run_id))
 
 
 def shap_feature_importance(
     spark: SparkSession, data_dir: str, run_id: str = PINNED_RUN_ID
 ) -> DataFrame:
     """The features ranked by their mean absolute Shapley value over all later transactions."""
-    model = inputs.model(spark, data_dir, run_id)
-    ranked = explanations.importance(inputs.later_transactions(spark, data_dir), model)
+    later = inputs.later_transactions(spark, data_dir, Work.HEAVY)
+    ranked = explanations.importance(later, inputs.model(spark, data_dir, run_id))
     return ranked.drop("explained_rows")
 
 
@@ -34,7 +35,7 @@ def sampled_shap_importance(
     seed: int = sampling.DEFAULT_SEED,
 ) -> DataFrame:
     """The same ranking from a seeded sample, which costs the same to explain on any population."""
-    later = inputs.later_transactions(spark, data_dir, spread=False)
+    later = inputs.later_transactions(spark, data_dir, Work.LIGHT)
     sample = explanations.explanation_sample(later, size, seed)
     return explanations.importance(sample, inputs.model(spark, data_dir, run_id))
 

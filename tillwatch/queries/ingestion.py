@@ -16,6 +16,7 @@ from tillwatch.queries import inputs
 from tillwatch.queries.inputs import RUN_TIME, STREAMING_CUTOFF
 from tillwatch.sources import silver
 from tillwatch.sources.lake import Lake
+from tillwatch.sources.tables import Work
 
 
 def land_batch_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,4 +114,4 @@ def merge_into_silver(
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.table(spark, data_dir, "source_lines", spread=True)
+    return inputs.table(spark, data_dir, "source_lines", Work.HEAVY)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators import periods, scoring
 from tillwatch.operators.models import ModelRegistry, SavedModel
 from tillwatch.sources import registry
-from tillwatch.sources.tables import Tables
+from tillwatch.sources.tables import Tables, Work
 
 # The approved model run, and the one that is proposed to follow it.
 PINNED_RUN_ID = "20201201T020000Z"
@@ -22,25 +22,25 @@ STREAMING_CUTOFF = datetime(2020, 12, 1)
 RUN_TIME = datetime(2021, 1, 10)
 
 
-def table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    return Tables(spark, data_dir).read(name, spread)
+def table(spark: SparkSession, data_dir: str, name: str, work: Work = Work.LIGHT) -> DataFrame:
+    return Tables(spark, data_dir).read(name, work)
 
 
 def bronze_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "bronze_batch")
+    return table(spark, data_dir, "bronze_batch", Work.MODERATE)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "broker_messages", spread=True)
+    return table(spark, data_dir, "broker_messages", Work.HEAVY)
 
 
-def silver(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return table(spark, data_dir, "silver_transactions", spread)
+def silver(spark: SparkSession, data_dir: str, work: Work = Work.LIGHT) -> DataFrame:
+    return table(spark, data_dir, "silver_transactions", work)
 
 
-def later_transactions(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
-    """The Silver rows of the evaluation period."""
-    return periods.evaluation_rows(silver(spark, data_dir, spread))
+def later_transactions(spark: SparkSession, data_dir: str, work: Work = Work.MODERATE) -> DataFrame:
+    """The Silver rows of the evaluation period, by default partitioned for scoring."""
+    return periods.evaluation_rows(silver(spark, data_dir, work))
 
 
 def stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tillwatch.plans import parity, publishing
 from tillwatch.queries import inputs
 from tillwatch.queries.inputs import PINNED_RUN_ID
 from tillwatch.sources.lake import Lake
+from tillwatch.sources.tables import Work
 
 
 def gold_contract_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,7 @@ def gold_contract_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later transactions without a stored score, and stored scores without such a transaction."""
-    later = inputs.later_transactions(spark, data_dir, spread=False)
+    later = inputs.later_transactions(spark, data_dir, Work.LIGHT)
     return reconciliation.unmatched(later, inputs.stored_scores(spark, data_dir))
 
 
@@ -33,7 +34,7 @@ def band_stratified_sample(
     spark: SparkSession, data_dir: str, size: int = 100, seed: int = sampling.DEFAULT_SEED
 ) -> DataFrame:
     """A repeatable sample of replayable scores in which the rare risk bands are well covered."""
-    later = inputs.later_transactions(spark, data_dir, spread=False)
+    later = inputs.later_transactions(spark, data_dir, Work.LIGHT)
     candidates = inputs.stored_gold(spark, data_dir).join(later, "event_id", "left_semi")
     return sampling.draw_across_bands(candidates, size, seed)
 
@@ -74,7 +75,7 @@ def _evidence(
 ) -> parity.ParityEvidence:
     return parity.check_parity(
         Lake.scratch(spark, "parity"),
-        inputs.later_transactions(spark, data_dir, spread=False),
+        inputs.later_transactions(spark, data_dir, Work.LIGHT),
         inputs.stored_gold(spark, data_dir),
         inputs.model(spark, data_dir, run_id),
         parity.ParityOptions(expected_run_id=run_id, sample_size=sample_size),

@@ -9,6 +9,7 @@ from tillwatch.plans import end_to_end, promotion, publishing
 from tillwatch.queries import inputs
 from tillwatch.queries.inputs import CANDIDATE_RUN_ID, PINNED_RUN_ID
 from tillwatch.sources.lake import Lake
+from tillwatch.sources.tables import Work
 
 
 def validate_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def score_full_population(
 ) -> DataFrame:
     """A stored score for every accepted transaction, history included."""
     lake, model = Lake.scratch(spark, "backfill"), inputs.model(spark, data_dir, run_id)
-    return publishing.backfill_scores(lake, inputs.silver(spark, data_dir, spread=True), model)
+    return publishing.backfill_scores(lake, inputs.silver(spark, data_dir, Work.MODERATE), model)
 
 
 def top_risk_transactions(
@@ -81,7 +82,7 @@ def refresh_overview_incrementally(
     """The stored overview after the unscored transactions were added; changed days are marked."""
     lake, model = Lake.scratch(spark, "refresh"), inputs.model(spark, data_dir, run_id)
     publishing.import_scores(lake, inputs.stored_gold(spark, data_dir))
-    later = inputs.later_transactions(spark, data_dir, spread=False)
+    later = inputs.later_transactions(spark, data_dir, Work.LIGHT)
     return publishing.score_new_transactions(lake, later, model)
 
 
@@ -112,4 +113,4 @@ def promote_or_roll_back_model(
 
 
 def _request_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.table(spark, data_dir, "scoring_requests", spread=True)
+    return inputs.table(spark, data_dir, "scoring_requests", Work.HEAVY)

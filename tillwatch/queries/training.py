@@ -9,13 +9,14 @@ from tillwatch.operators.boosting import BoostingParameters
 from tillwatch.plans import end_to_end, training
 from tillwatch.queries import inputs
 from tillwatch.sources.lake import Lake
+from tillwatch.sources.tables import Work
 
 
 def train_fraud_classifier(
     spark: SparkSession, data_dir: str, parameters: BoostingParameters = BoostingParameters()
 ) -> DataFrame:
     """What a classifier that was just trained on history predicts for each later transaction."""
-    lake, silver = Lake.scratch(spark, "train"), inputs.silver(spark, data_dir, spread=True)
+    lake, silver = Lake.scratch(spark, "train"), inputs.silver(spark, data_dir, Work.HEAVY)
     return training.train_classifier(lake, silver, utc_now(), parameters).predictions
 
 
@@ -23,7 +24,7 @@ def explain_trained_model(
     spark: SparkSession, data_dir: str, parameters: BoostingParameters = BoostingParameters()
 ) -> DataFrame:
     """The features of a newly trained classifier, ranked by their Shapley values on a sample."""
-    lake, silver = Lake.scratch(spark, "explain"), inputs.silver(spark, data_dir, spread=True)
+    lake, silver = Lake.scratch(spark, "explain"), inputs.silver(spark, data_dir, Work.HEAVY)
     run = training.train_classifier(lake, silver, utc_now(), parameters)
     return training.explain_model(lake, silver, run.model).importance
 
@@ -54,4 +55,4 @@ def rolling_backtest(
     parameters: BoostingParameters = BoostingParameters(),
 ) -> DataFrame:
     """How a model trained on all earlier data would have ranked fraud in each recent month."""
-    return training.backtest(inputs.silver(spark, data_dir, spread=True), months, parameters)
+    return training.backtest(inputs.silver(spark, data_dir, Work.HEAVY), months, parameters)

@@ -99,11 +99,13 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while the block feeds them to several writers.
 
-    Lineage stays intact, so the blocks of a lost executor are recomputed.
+    The rows are computed before the block starts, so writers that run side by side do not each
+    compute them. Lineage stays intact, so the blocks of a lost executor are recomputed.
     """
     with session_options(rows.sparkSession, _SHORT_LIVED_CACHE):
         rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

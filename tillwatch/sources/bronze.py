@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch import schemas
 from tillwatch.sources.lake import Lake
+from tillwatch.validation import ContractError
 
 BATCH_RECORDS = "bronze/batch"
 MALFORMED_LINES = "bronze/malformed"
@@ -43,3 +44,13 @@ def read_events(lake: Lake) -> DataFrame:
     """The captured messages, in the shape of ``broker_messages``; blank lines give no row."""
     captured = lake.read(EVENTS, schemas.BROKER_MESSAGES, "json", **JSON_OPTIONS)
     return captured.select(*schemas.BROKER_MESSAGES.names)
+
+
+def require_events_from(lake: Lake, *, feed: bool) -> None:
+    """Fail if the Bronze events came the other way: from files rather than a feed, or the reverse.
+
+    Files replace the folder and a feed shows only what it wrote, so either would lose the other's.
+    """
+    if lake.has(EVENTS) and lake.has(f"{EVENTS}/_spark_metadata") != feed:
+        origin = "files" if feed else "a feed"
+        raise ContractError(f"the Bronze events of this lake are captured from {origin}")

@@ -14,10 +14,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files at or below ``path``."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def size_in_bytes(stored: DataFrame) -> int:
+    """The size of the files behind a table that was just opened, which Spark has listed already."""
+    return int(stored._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def move(spark: SparkSession, path: str, target: str) -> None:
@@ -32,7 +31,9 @@ def move(spark: SparkSession, path: str, target: str) -> None:
 def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files that appear at ``path``; a backlog is cut into batches of bounded size."""
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    # By default Spark would skip a file that is moved in with a time over a week old.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(schema).parquet(path)
 
 
 def _locate(spark: SparkSession, path: str):

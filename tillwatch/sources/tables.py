@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,17 @@ TABLE_SCHEMAS = {
     "model_trees": schemas.MODEL_TREES,
 }
 
-_MIN_TASK_BYTES = 512 * 1024
+_MEGABYTE = 1024 * 1024
+_ROW_GROUP_BYTES = 128 * _MEGABYTE
+_SMALLEST_SPLIT_BYTES = 4 * _MEGABYTE
+
+
+class Work(Enum):
+    """How much a job does per row, as the bytes of input that are worth a task of their own."""
+
+    LIGHT = _ROW_GROUP_BYTES
+    MODERATE = 2 * _MEGABYTE
+    HEAVY = _MEGABYTE // 2
 
 
 @dataclass(frozen=True)
@@ -35,11 +46,11 @@ class Tables:
     def has(self, name: str) -> bool:
         return storage.exists(self.spark, self._path(name))
 
-    def read(self, name: str, spread: bool = False) -> DataFrame:
+    def read(self, name: str, work: Work = Work.LIGHT) -> DataFrame:
         """The table with its declared schema; a missing column is an error, not a null.
 
-        Jobs that do much work per row pass ``spread``. It repartitions a table that is stored in
-        too few row groups to keep the cores busy, and leaves any larger table as it is.
+        A table that is stored in too few row groups to share the ``work`` among the cores is
+        repartitioned. A large table never is.
         """
         schema = TABLE_SCHEMAS[name]
         stored = self.spark.read.parquet(self._path(name))
@@ -47,7 +58,8 @@ class Tables:
         rows = stored.selectExpr(
             *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
         )
-        return self._spread(rows, name) if spread else rows
+        tasks = _tasks_to_spread_over(stored, work)
+        return rows.repartition(tasks) if tasks else rows
 
     def stream(self, name: str) -> DataFrame:
         """The files of the table as a stream, in no particular order and without a copy."""
@@ -58,12 +70,15 @@ class Tables:
     def _path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
-    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        splits = rows.rdd.getNumPartitions()
-        if splits > cores:
-            return rows
-        # A split has rows only if a row group starts in it; counting these reads no column.
-        busy = rows.select(F.spark_partition_id()).distinct().count() if splits > 1 else 1
-        useful = min(cores, storage.size_in_bytes(self.spark, self._path(name)) // _MIN_TASK_BYTES)
-        return rows.repartition(useful) if useful > 2 * busy else rows
+
+def _tasks_to_spread_over(stored: DataFrame, work: Work) -> int | None:
+    """A number of tasks that is more than twice what the scan gets, if the table is worth it."""
+    size, cores = storage.size_in_bytes(stored), stored.sparkSession.sparkContext.defaultParallelism
+    useful = min(cores, size // work.value)
+    if useful <= 2 * max(size // _ROW_GROUP_BYTES, 1):
+        return None
+    if size <= _SMALLEST_SPLIT_BYTES and len(stored.inputFiles()) == 1:
+        return useful
+    # A split has rows only if a row group starts in it; counting these reads no column.
+    busy = stored.select(F.spark_partition_id()).distinct().count()
+    return useful if useful > 2 * busy else None

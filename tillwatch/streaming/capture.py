@@ -16,6 +16,7 @@ def capture_feed(lake: Lake, messages: DataFrame, every: str | None = None) -> N
     The file sink's own log makes this exactly-once. Nothing is shuffled, so a busy partition is
     written by as many tasks as read it.
     """
+    bronze.require_events_from(lake, feed=True)
     writer = (
         events.json_messages(messages)
         .writeStream.format("json")

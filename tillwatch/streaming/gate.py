@@ -50,8 +50,6 @@ def gate_feed(
     def store(batch: DataFrame, batch_no: int) -> None:
         target = Lake(batch.sparkSession, lake.root)
         with cached(_judge_batch(batch)) as judged:
-            # The state must be updated once, before several writers read the batch side by side.
-            judged.count()
             store_event_load(target, judged, f"feed-{batch_no:09d}", utc_now())
             for follow_up in follow_ups:
                 follow_up(target, judged, batch_no)
