@@ -41,8 +41,8 @@ def test_each_record_gets_the_first_reason_that_applies(spark):
         ({"is_fraud": "true"}, "invalid_fraud_flag"),
     ]
     rows = bronze(spark, [transaction(n, **changes) for n, (changes, _) in enumerate(cases)])
-    judged = gate.judge(gate.batch_records(rows, RUN_TIME))
-    assert [r for _, r in values(judged, "record_id", "quarantine_reason")] == [r for _, r in cases]
+    gated = quality.verdicts(gate.batch_records(rows, RUN_TIME))
+    assert [r for _, r in values(gated, "record_id", "quarantine_reason")] == [r for _, r in cases]
 
 
 def test_copies_take_turns_by_path_then_partition_then_message(spark):
@@ -57,7 +57,7 @@ def test_copies_take_turns_by_path_then_partition_then_message(spark):
         message(6, envelope(later, event_id="")),
     ]
     records = gate.all_records(rows, builders.table(spark, "broker_messages", messages), RUN_TIME)
-    assert values(gate.judge(records), "ingest_path", "record_id", "quarantine_reason") == [
+    assert values(quality.verdicts(records), "ingest_path", "record_id", "quarantine_reason") == [
         ("batch", 1, "invalid_latitude"),
         ("batch", 2, None),
         ("batch", 3, "duplicate_event_id"),
@@ -73,7 +73,7 @@ def test_copies_take_turns_by_path_then_partition_then_message(spark):
 def test_verdicts_do_not_depend_on_partitioning(spark, data_dir):
     batch, messages = inputs.bronze_batch(spark, data_dir), inputs.messages(spark, data_dir)
     records = gate.all_records(batch, messages, RUN_TIME)
-    one, many = (gate.judge(records.repartition(parts)) for parts in (1, 17))
+    one, many = (quality.verdicts(records.repartition(parts)) for parts in (1, 17))
     columns = (*gate.POSITION, "quarantine_reason")
     assert values(one, *columns) == values(many, *columns)
 

@@ -20,6 +20,7 @@ from tillwatch.operators import (
     requests,
     scoring,
 )
+from tillwatch.plans import gating
 from tillwatch.queries import datasets, explanations, ingestion, inputs, serving
 from tillwatch.sources.tables import Tables, Work
 
@@ -87,8 +88,12 @@ def hot_requests(spark):
     return many(one, request_id=hot_key())
 
 
+def gated(examined):
+    return gate.decide(examined, gate.first_copies(examined))
+
+
 UNDER_SKEW = {
-    "gate": lambda spark: gate.judge(gate.event_records(hot_messages(spark))),
+    "gate": lambda spark: gated(gate.examine(gate.event_records(hot_messages(spark)))),
     "replays": lambda spark: quality.replayed_events(hot_messages(spark)),
     "requests": lambda spark: requests.check_log(hot_requests(spark)),
     "curve": lambda spark: metrics.score_curve(hot_gold(spark)),
@@ -122,6 +127,13 @@ def test_a_key_with_a_third_of_the_rows_fills_no_task(spark, name):
     assert busiest_share(spark, UNDER_SKEW[name]) < 3 / SHUFFLE_PARTITIONS
 
 
+def test_the_gate_moves_whole_records_only_into_its_cache(spark, large_data_dir):
+    batch = inputs.bronze_batch(spark, large_data_dir)
+    with gating.through_gate(gate.batch_records(batch, builders.RUN_TIME)) as verdicts:
+        (positions,) = shuffle_sizes(gate.refused(verdicts, builders.RUN_TIME))
+    assert sum(positions) < 20 * batch.count()
+
+
 def test_a_median_shuffles_a_sliver_of_the_values(spark):
     numbers = spark.range(400_000).select(F.rand(1).alias("v"))
     sizes = shuffle_sizes(ordering.describe(numbers, "v", {"median": 0.5}))

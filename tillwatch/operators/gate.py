@@ -1,7 +1,8 @@
 """The quality gate that both ingest paths go through.
 
-A *record* is a transaction as text, with its envelope values and its position in the input. The
-gate types it and gives it at most one ``quarantine_reason``; records without one make up Silver.
+A *record* is a transaction as text, with its envelope values and its position in the input. It is
+first *examined* on its own, and then *gated* among its copies, which gives it at most one
+``quarantine_reason``. The records without one make up Silver.
 """
 
 from __future__ import annotations
@@ -41,11 +42,6 @@ def value_rules() -> dict[str, Column]:
     }
 
 
-def first_broken_rule() -> Column:
-    """The first value rule that a typed record breaks, or null."""
-    return F.coalesce(*(F.when(broken, reason) for reason, broken in value_rules().items()))
-
-
 def batch_records(bronze: DataFrame, run_time: datetime) -> DataFrame:
     """Historical rows as records; they get the envelope values that a sender would have added."""
     require_columns(bronze, schemas.BRONZE_BATCH.names, "the Bronze batch table")
@@ -80,58 +76,74 @@ def with_numbers(records: DataFrame) -> DataFrame:
     return numbers.withColumn("unix_time", whole_or_null(F.col("unix_time")))
 
 
-def passing(records: DataFrame) -> DataFrame:
-    """The id and position of every record that breaks no value rule."""
-    return with_numbers(records).where(first_broken_rule().isNull()).select("event_id", *POSITION)
+def examine(records: DataFrame) -> DataFrame:
+    """Type each record and add ``broken_rule``, the first value rule that it breaks.
+
+    Such a record also keeps the text of its typed fields in ``received``, for mending it.
+    """
+    broken_rule = F.coalesce(*(F.when(broken, rule) for rule, broken in value_rules().items()))
+    return (
+        with_numbers(records.withColumn("received", F.struct(*NUMBER_FIELDS, *TIME_FIELDS)))
+        .withColumns({name: to_wall_clock(F.col(name)) for name in TIME_FIELDS})
+        .withColumns({"dob": F.col("dob").cast("date"), "broken_rule": broken_rule})
+        .withColumn("received", F.when(~passes(), F.col("received")))
+    )
+
 
+def passes() -> Column:
+    """Whether an examined record breaks no value rule."""
+    return F.col("broken_rule").isNull()
 
-def judge(records: DataFrame, accepted_ids: DataFrame | None = None) -> DataFrame:
-    """Type every record and say why it is refused, if it is.
 
-    The first passing copy of an id is accepted, unless the id is among ``accepted_ids`` already.
-    A failing copy never blocks a later one.
+def by_position(examined: DataFrame, partitions: int) -> DataFrame:
+    """``examined`` laid out as :func:`decide` joins it, so a cached copy is not moved again."""
+    return examined.repartition(partitions, "record_id").sortWithinPartitions("record_id")
 
-    Copies are not ranked in a window, where a much replayed id would fill one task. The first
-    position of each id comes from an aggregate, which collapses copies before the shuffle, and is
-    joined back on the position, which is unique. Whole records are shuffled once, and evenly.
+
+def first_copies(examined: DataFrame, accepted_ids: DataFrame | None = None) -> DataFrame:
+    """The position of the first passing copy of each id that is not among ``accepted_ids``.
+
+    A failing copy never blocks a later one. Copies are not ranked in a window, where a much
+    replayed id would fill one task: an aggregate collapses them before the shuffle.
     """
-    firsts = passing(records).groupBy("event_id").agg(F.min(F.struct(*POSITION)).alias("first"))
+    passing = examined.where(passes())
+    firsts = passing.groupBy("event_id").agg(F.min(F.struct(*POSITION)).alias("winner"))
     if accepted_ids is not None:
         firsts = membership.not_held(firsts, accepted_ids)
-    winners = firsts.select("first.*", F.lit(True).alias("is_accepted"))
-    # The record id leads the join key because Spark sorts much faster by a selective first column.
-    return with_verdicts(records.join(winners.hint("merge"), list(reversed(POSITION)), "left"))
+    return firsts.select("winner")
 
 
-def with_verdicts(marked: DataFrame) -> DataFrame:
-    """Type records whose ``is_accepted`` is known, and add the reason to those that are not.
+def decide(examined: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Accept the records at the positions ``firsts``, and say why each other one is refused.
 
-    A refused record also keeps the text of its typed fields in ``received``, for mending it.
+    Positions are unique, so this join is even however the ids are spread.
     """
-    refused = ~F.coalesce("is_accepted", F.lit(False))
-    received = F.when(refused, F.struct(*NUMBER_FIELDS, *TIME_FIELDS))
-    reason = F.when(refused, F.coalesce(first_broken_rule(), F.lit(DUPLICATE)))
-    return (
-        with_numbers(marked.withColumn("received", received))
-        .withColumns({name: to_wall_clock(F.col(name)) for name in TIME_FIELDS})
-        .withColumns({"dob": F.col("dob").cast("date"), "quarantine_reason": reason})
-        .drop("is_accepted")
-    )
+    own, winner = F.struct(*POSITION), F.col("winner")
+    # Written as a range, the rest of the position stays out of the key that rows are laid out by.
+    is_winner = (F.col("record_id") == winner["record_id"]) & own.between(winner, winner)
+    paired = examined.join(firsts.hint("merge"), is_winner, "left")
+    return with_reason(paired, winner.isNotNull()).drop("winner")
+
+
+def with_reason(examined: DataFrame, is_accepted: Column) -> DataFrame:
+    """Add ``quarantine_reason``: the broken rule, or else the repeated id, unless accepted."""
+    objection = F.coalesce("broken_rule", F.lit(DUPLICATE))
+    return examined.withColumn("quarantine_reason", F.when(~is_accepted, objection))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(gated: DataFrame) -> DataFrame:
     """The accepted records, with the Silver schema and the ``record_id`` that they came as."""
     return (
-        judged.where(F.col("quarantine_reason").isNull())
+        gated.where(F.col("quarantine_reason").isNull())
         .withColumn("is_fraud", F.col("is_fraud").try_cast("int"))
         .select(*schemas.SILVER.names, "record_id")
     )
 
 
-def refused(judged: DataFrame, quarantine_time: datetime) -> DataFrame:
+def refused(gated: DataFrame, quarantine_time: datetime) -> DataFrame:
     """The refused records, with the quarantine schema."""
     return (
-        judged.where(F.col("quarantine_reason").isNotNull())
+        gated.where(F.col("quarantine_reason").isNotNull())
         .withColumn("quarantine_time", wall_clock(quarantine_time))
         .select(*schemas.QUARANTINE.names)
     )

@@ -1,4 +1,4 @@
-"""The chronological split: models learn from history and are judged on what came after it."""
+"""The chronological split: models learn from history and are measured on what came after it."""
 
 from __future__ import annotations
 

@@ -14,6 +14,7 @@ from tillwatch.functions.sketches import sketch_pool
 from tillwatch.functions.times import start_of_hour, to_wall_clock, wall_clock
 from tillwatch.operators import events, gate
 from tillwatch.operators.reshape import aggregate_rows
+from tillwatch.session import materialize
 
 ALL_PATHS = "all"
 COUNT_COLUMNS = ("rows_received", "rows_valid", "rows_quarantined", "duplicate_rows")
@@ -27,22 +28,29 @@ def arrival_date() -> Column:
     return F.col("enqueued_time").cast("date").alias("arrival_date")
 
 
-def gate_figures(judged: DataFrame, *by: Column | str) -> DataFrame:
+def verdicts(records: DataFrame, *keep: str) -> DataFrame:
+    """The gate's ``quarantine_reason`` for each record, with only the fields in ``keep``."""
+    needed = ("event_id", "broken_rule", *gate.POSITION, *keep)
+    examined = materialize(gate.examine(records).select(*needed))
+    return gate.decide(examined, gate.first_copies(examined))
+
+
+def gate_figures(gated: DataFrame, *by: Column | str) -> DataFrame:
     """Received, accepted, refused and repeated records with their rates, per group."""
-    return with_rates(judged.groupBy(*by).agg(*_counts(F.lit(True))))
+    return with_rates(gated.groupBy(*by).agg(*_counts(F.lit(True))))
 
 
-def figures_by_path(judged: DataFrame) -> DataFrame:
+def figures_by_path(gated: DataFrame) -> DataFrame:
     """The gate's figures for each ingest path and for ``all``, also where nothing was received."""
     scopes = {path: F.col("ingest_path") == path for path in schemas.INGEST_PATHS}
     scopes[ALL_PATHS] = F.lit(True)
     rows = [[F.lit(path).alias("ingest_path"), *_counts(scope)] for path, scope in scopes.items()]
-    return with_rates(aggregate_rows(judged, rows))
+    return with_rates(aggregate_rows(gated, rows))
 
 
-def run_figures(judged: DataFrame, run_time: datetime) -> DataFrame:
+def run_figures(gated: DataFrame, run_time: datetime) -> DataFrame:
     """:func:`figures_by_path`, stamped with the time of the run."""
-    figures = figures_by_path(judged)
+    figures = figures_by_path(gated)
     stamp = wall_clock(run_time).alias("run_time")
     return figures.select("ingest_path", stamp, *figures.columns[1:])
 
@@ -61,11 +69,7 @@ def with_rates(counts: DataFrame) -> DataFrame:
 def rule_failures(records: DataFrame) -> DataFrame:
     """Per path and value rule: the records that break it, and those it is the first reason for."""
     rules = gate.value_rules()
-    outcomes = gate.with_numbers(records).select(
-        "ingest_path",
-        gate.first_broken_rule().alias("first_broken"),
-        *(broken.alias(name) for name, broken in rules.items()),
-    )
+    outcomes = gate.examine(records).withColumns(rules)
 
     def row(path: str, rule: str) -> list[Column]:
         on_path = F.col("ingest_path") == path
@@ -73,7 +77,7 @@ def rule_failures(records: DataFrame) -> DataFrame:
             F.lit(path).alias("ingest_path"),
             F.lit(rule).alias("rule_name"),
             F.count_if(on_path & F.col(rule)).alias("failing_rows"),
-            F.count_if(on_path & (F.col("first_broken") == rule)).alias("quarantined_rows"),
+            F.count_if(on_path & (F.col("broken_rule") == rule)).alias("quarantined_rows"),
         ]
 
     return aggregate_rows(outcomes, [row(p, rule) for p in schemas.INGEST_PATHS for rule in rules])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,10 +13,21 @@ from tillwatch import schemas
 from tillwatch.functions.times import wall_clock
 from tillwatch.operators import gate, quality
 from tillwatch.session import cached, materialize, run_together
-from tillwatch.sources import silver
+from tillwatch.sources import silver, storage
 from tillwatch.sources.lake import Lake
 
 
+@contextmanager
+def through_gate(records: DataFrame, accepted_ids: DataFrame | None = None) -> Iterator[DataFrame]:
+    """The gated records, for a block that feeds them to several writers.
+
+    However many those are, the records are read, parsed and shuffled once.
+    """
+    laid_out = gate.by_position(gate.examine(records), storage.partitions_for(records))
+    with cached(laid_out) as examined:
+        yield gate.decide(examined, materialize(gate.first_copies(examined, accepted_ids)))
+
+
 def rebuild_silver(
     lake: Lake, batch: DataFrame | None, messages: DataFrame, run_time: datetime
 ) -> DataFrame:
@@ -27,11 +40,11 @@ def rebuild_silver(
         records, only_path = gate.event_records(messages), schemas.STREAMING
     else:
         records, only_path = gate.all_records(batch, messages, run_time), None
-    with cached(gate.judge(records, _ids_that_stay(lake, only_path))) as judged:
-        accepted, refused = gate.accepted(judged), gate.refused(judged, run_time)
+    with through_gate(records, _ids_that_stay(lake, only_path)) as gated:
+        accepted, refused = gate.accepted(gated), gate.refused(gated, run_time)
         figures, *_ = run_together(
             lake.spark,
-            lambda: materialize(quality.run_figures(judged, run_time)),
+            lambda: materialize(quality.run_figures(gated, run_time)),
             lambda: silver.rebuild(lake, silver.TRANSACTIONS, accepted, only_path),
             lambda: silver.rebuild(lake, silver.QUARANTINE, refused, only_path),
         )
@@ -52,14 +65,14 @@ def merge_delivery(lake: Lake, messages: DataFrame, load_id: str, run_time: date
     reaches the same verdicts and replaces its own output.
     """
     held = silver.read_with_origin(lake).where(F.col("load_id") != load_id)
-    with cached(gate.judge(gate.event_records(messages), held)) as judged:
-        store_event_load(lake, judged, load_id, run_time)
+    with through_gate(gate.event_records(messages), held) as gated:
+        store_event_load(lake, gated, load_id, run_time)
 
 
-def store_event_load(lake: Lake, judged: DataFrame, load_id: str, run_time: datetime) -> None:
-    """Write one load of judged events to Silver, quarantine and the load audit."""
-    accepted, refused = gate.accepted(judged), gate.refused(judged, run_time)
-    figures = quality.gate_figures(judged).withColumn("run_time", wall_clock(run_time))
+def store_event_load(lake: Lake, gated: DataFrame, load_id: str, run_time: datetime) -> None:
+    """Write one load of gated events to Silver, quarantine and the load audit."""
+    accepted, refused = gate.accepted(gated), gate.refused(gated, run_time)
+    figures = quality.gate_figures(gated).withColumn("run_time", wall_clock(run_time))
     run_together(
         lake.spark,
         lambda: silver.write_event_load(lake, silver.TRANSACTIONS, accepted, load_id),

@@ -15,7 +15,7 @@ from tillwatch.sources.tables import Work
 def detect_anomalies(
     spark: SparkSession, data_dir: str, forest: ForestParameters = ForestParameters()
 ) -> DataFrame:
-    """How strange each later transaction is, judged by a forest that never saw a label."""
+    """How strange each later transaction is, according to a forest that never saw a label."""
     return _scored(spark, data_dir, forest).select(*anomalies.ANOMALY_COLUMNS)
 
 

@@ -114,7 +114,7 @@ BROKEN_RULES = {
 }
 
 
-def judged(records: str, order: str, held_ids: str = "SELECT '' WHERE false") -> str:
+def gated(records: str, order: str, held_ids: str = "SELECT '' WHERE false") -> str:
     """``records`` typed and with their ``quarantine_reason``; copies take turns by ``order``."""
     return f"""
     SELECT *, CASE WHEN broken IS NOT NULL THEN broken
@@ -132,10 +132,10 @@ def judged(records: str, order: str, held_ids: str = "SELECT '' WHERE false") ->
     """
 
 
-def accepted(judged_records: str) -> str:
+def accepted(gated_records: str) -> str:
     return f"""
     SELECT {", ".join(f'"{name}"' for name in SILVER.names[:-1])}, is_fraud::INTEGER AS is_fraud
-    FROM ({judged_records}) WHERE quarantine_reason IS NULL
+    FROM ({gated_records}) WHERE quarantine_reason IS NULL
     """
 
 
@@ -148,9 +148,9 @@ GATE_FIGURES = """
     rows_valid / greatest(rows_received, 1) AS dq_pass_rate
 """
 
-JUDGED_RECORDS = judged(_ALL_RECORDS, "ingest_path, partition_id, record_id")
+GATED_RECORDS = gated(_ALL_RECORDS, "ingest_path, partition_id, record_id")
 
-ACCEPTED_TRANSACTIONS = accepted(JUDGED_RECORDS)
+ACCEPTED_TRANSACTIONS = accepted(GATED_RECORDS)
 
 _DELIVERED_AS_RECORDS = f"""
 SELECT CASE path WHEN 'streaming' THEN path ELSE 'batch' END AS ingest_path, line_id AS record_id,
@@ -161,11 +161,11 @@ FROM ({_PLACED_RECORDS})
 DELIVERY_FIGURES = f"""
 SELECT ingest_path, {GATE_FIGURES}
 FROM (VALUES ('batch'), ('streaming')) paths (ingest_path)
-LEFT JOIN ({judged(_DELIVERED_AS_RECORDS, "ingest_path, record_id")}) USING (ingest_path)
+LEFT JOIN ({gated(_DELIVERED_AS_RECORDS, "ingest_path, record_id")}) USING (ingest_path)
 GROUP BY ingest_path
 """
 
-_JUDGED_DELIVERY = judged(
+_GATED_DELIVERY = gated(
     EVENT_RECORDS, "partition_id, record_id", "SELECT event_id FROM silver_transactions"
 )
 
@@ -174,6 +174,6 @@ SELECT event_id, ingest_path, event_time, ingestion_time, source, trans_num, amt
 FROM (
     SELECT *, false AS inserted FROM silver_transactions
     UNION ALL BY NAME
-    SELECT *, true AS inserted FROM ({accepted(_JUDGED_DELIVERY)})
+    SELECT *, true AS inserted FROM ({accepted(_GATED_DELIVERY)})
 )
 """

@@ -20,8 +20,8 @@ def quarantine_records(
 ) -> DataFrame:
     """Each refused record with its checked values and its reason, read back from quarantine."""
     lake = Lake.scratch(spark, "quarantine")
-    judged = gate.judge(_records(spark, data_dir, run_time))
-    silver.rebuild(lake, silver.QUARANTINE, gate.refused(judged, run_time))
+    with gating.through_gate(_records(spark, data_dir, run_time)) as gated:
+        silver.rebuild(lake, silver.QUARANTINE, gate.refused(gated, run_time))
     return silver.read_quarantine(lake).select(
         "ingest_path",
         "record_id",
@@ -42,8 +42,8 @@ def quarantine_records(
 def dq_run_metrics(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The figures of one gate run per ingest path and in total; the total feeds the health view."""
     lake = Lake.scratch(spark, "audit")
-    judged = gate.judge(_records(spark, data_dir, run_time))
-    figures = materialize(quality.run_figures(judged, run_time))
+    gated = quality.verdicts(_records(spark, data_dir, run_time))
+    figures = materialize(quality.run_figures(gated, run_time))
     gating.audit_run(lake, figures, run_time)
     serving.serve_pipeline_health(lake)
     return figures
@@ -65,7 +65,8 @@ def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's figures per merchant, to trace bad and repeated records to their origin."""
-    return quality.gate_figures(gate.judge(_records(spark, data_dir)), "merchant")
+    gated = quality.verdicts(_records(spark, data_dir), "merchant")
+    return quality.gate_figures(gated, "merchant")
 
 
 def replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:

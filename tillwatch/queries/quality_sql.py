@@ -7,28 +7,28 @@ from tillwatch.queries.ingestion_sql import (
     FIELDS,
     GATE_FIGURES,
     ID_OF_FIELDS,
-    JUDGED_RECORDS,
+    GATED_RECORDS,
     RUN_TIME,
-    judged,
+    gated,
 )
 
 REFUSED_RECORDS = f"""
 SELECT ingest_path, record_id, event_id, event_time, trans_num, amt, lat, long, merch_lat,
     merch_long, is_fraud, quarantine_reason, {RUN_TIME} AS quarantine_time
-FROM ({JUDGED_RECORDS}) WHERE quarantine_reason IS NOT NULL
+FROM ({GATED_RECORDS}) WHERE quarantine_reason IS NOT NULL
 """
 
 RUN_FIGURES = f"""
 SELECT scope AS ingest_path, {RUN_TIME} AS run_time, {GATE_FIGURES}
 FROM (VALUES ('batch', 'batch'), ('streaming', 'streaming'), ('all', 'batch'), ('all', 'streaming'))
     scopes (scope, ingest_path)
-LEFT JOIN ({JUDGED_RECORDS}) USING (ingest_path)
+LEFT JOIN ({GATED_RECORDS}) USING (ingest_path)
 GROUP BY scope
 """
 
 EVENT_RUN_FIGURES = f"""
 SELECT {RUN_TIME} AS run_time, {GATE_FIGURES}
-FROM ({judged(EVENT_RECORDS, "partition_id, record_id")})
+FROM ({gated(EVENT_RECORDS, "partition_id, record_id")})
 """
 
 _RULE_COUNTS = ", ".join(
@@ -40,11 +40,11 @@ _RULE_COUNTS = ", ".join(
 RULE_FAILURES = f"""
 SELECT ingest_path, unnest([{_RULE_COUNTS}], recursive := true)
 FROM (VALUES ('batch'), ('streaming')) paths (ingest_path)
-LEFT JOIN ({JUDGED_RECORDS}) USING (ingest_path)
+LEFT JOIN ({GATED_RECORDS}) USING (ingest_path)
 GROUP BY ingest_path
 """
 
-MERCHANT_FIGURES = f"SELECT merchant, {GATE_FIGURES} FROM ({JUDGED_RECORDS}) GROUP BY merchant"
+MERCHANT_FIGURES = f"SELECT merchant, {GATE_FIGURES} FROM ({GATED_RECORDS}) GROUP BY merchant"
 
 REPLAYED_EVENTS = f"""
 SELECT event_id, count(*) AS copies, count(DISTINCT partition_id) AS partition_count,

@@ -6,32 +6,32 @@ from tillwatch.queries.ingestion_sql import (
     EVENTS_WITH_ARRIVAL,
     GATE_FIGURES,
     accepted,
-    judged,
+    gated,
     time_in,
 )
 from tillwatch.queries.scoring_sql import scored
 from tillwatch.queries.serving_sql import band_of
 
-_JUDGED_EVENTS = judged(EVENT_RECORDS, "record_id")
+_GATED_EVENTS = gated(EVENT_RECORDS, "record_id")
 
-ACCEPTED_EVENTS = accepted(_JUDGED_EVENTS)
+ACCEPTED_EVENTS = accepted(_GATED_EVENTS)
 
 EVENT_DESTINATIONS = f"""
 SELECT record_id AS message_id, event_id,
     CASE WHEN quarantine_reason IS NULL THEN 'silver' ELSE 'quarantine' END AS destination,
     quarantine_reason
-FROM ({_JUDGED_EVENTS})
+FROM ({_GATED_EVENTS})
 """
 
 DAILY_FEED_QUALITY = f"""
 SELECT enqueued_time::DATE AS arrival_date, {GATE_FIGURES}
-FROM ({_JUDGED_EVENTS}) GROUP BY arrival_date
+FROM ({_GATED_EVENTS}) GROUP BY arrival_date
 """
 
 FRAUD_ALERTS = f"""
 SELECT event_id, record_id AS message_id, event_time, merchant, amt, fraud_probability,
     {band_of("fraud_probability")} AS risk_band, model_run_id
-FROM ({scored(f"FROM ({_JUDGED_EVENTS}) WHERE quarantine_reason IS NULL")})
+FROM ({scored(f"FROM ({_GATED_EVENTS}) WHERE quarantine_reason IS NULL")})
 WHERE fraud_probability >= 0.5
 """
 

@@ -1,11 +1,13 @@
-"""Paths on any file system that Spark can read."""
+"""Paths and sizes on any file system that Spark can read."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+MEGABYTE = 1024 * 1024
+
+_BATCH_BYTES_PER_CORE = 256 * MEGABYTE
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -14,9 +16,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(stored: DataFrame) -> int:
-    """The size of the files behind a table that was just opened, which Spark has listed already."""
-    return int(stored._jdf.queryExecution().analyzed().stats().sizeInBytes())
+def size_in_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` is read from, which Spark has listed already."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """A number of partitions, and so of written files, that follows the size of the input.
+
+    It keeps the cores busy unless the input is tiny, and never exceeds the session's setting.
+    """
+    spark, megabytes = rows.sparkSession, size_in_bytes(rows) // MEGABYTE
+    wanted = max(min(megabytes, spark.sparkContext.defaultParallelism), megabytes // 64, 1)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def move(spark: SparkSession, path: str, target: str) -> None:

@@ -23,17 +23,16 @@ TABLE_SCHEMAS = {
     "model_trees": schemas.MODEL_TREES,
 }
 
-_MEGABYTE = 1024 * 1024
-_ROW_GROUP_BYTES = 128 * _MEGABYTE
-_SMALLEST_SPLIT_BYTES = 4 * _MEGABYTE
+_ROW_GROUP_BYTES = 128 * storage.MEGABYTE
+_SMALLEST_SPLIT_BYTES = 4 * storage.MEGABYTE
 
 
 class Work(Enum):
     """How much a job does per row, as the bytes of input that are worth a task of their own."""
 
     LIGHT = _ROW_GROUP_BYTES
-    MODERATE = 2 * _MEGABYTE
-    HEAVY = _MEGABYTE // 2
+    MODERATE = 2 * storage.MEGABYTE
+    HEAVY = storage.MEGABYTE // 2
 
 
 @dataclass(frozen=True)
@@ -55,9 +54,9 @@ class Tables:
         schema = TABLE_SCHEMAS[name]
         stored = self.spark.read.parquet(self._path(name))
         require_columns(stored, schema.names, name)
-        rows = stored.selectExpr(
-            *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-        )
+        other_types = [f for f in schema if stored.schema[f.name].dataType != f.dataType]
+        rows = stored.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in other_types})
+        rows = rows.select(*schema.names)
         tasks = _tasks_to_spread_over(stored, work)
         return rows.repartition(tasks) if tasks else rows
 

@@ -21,7 +21,7 @@ from tillwatch.streaming import runner
 ALERTS = "gold/fraud_alerts"
 DAILY_QUALITY = "audit/daily_feed_quality"
 
-# Called with a batch of judged events and its number, once Silver and quarantine hold the batch.
+# Called with a batch of gated events and its number, once Silver and quarantine hold the batch.
 # A batch can be delivered again after a failure, so a follow-up must be safe to repeat.
 FollowUp = Callable[[Lake, DataFrame, int], None]
 
@@ -49,10 +49,10 @@ def gate_feed(
 
     def store(batch: DataFrame, batch_no: int) -> None:
         target = Lake(batch.sparkSession, lake.root)
-        with cached(_judge_batch(batch)) as judged:
-            store_event_load(target, judged, f"feed-{batch_no:09d}", utc_now())
+        with cached(_decide_batch(batch)) as gated:
+            store_event_load(target, gated, f"feed-{batch_no:09d}", utc_now())
             for follow_up in follow_ups:
-                follow_up(target, judged, batch_no)
+                follow_up(target, gated, batch_no)
 
     writer = _records_and_claims(messages).writeStream.outputMode("update").foreachBatch(store)
     runner.run(lake, "gate", writer, every)
@@ -74,8 +74,8 @@ def rehearse_crash(lake: Lake, messages: DataFrame, follow_ups: Sequence[FollowU
 def raise_alerts(model: SavedModel) -> FollowUp:
     """A follow-up that scores the accepted events and stores an alert for each flagged one."""
 
-    def store(lake: Lake, judged: DataFrame, batch_no: int) -> None:
-        scored = scoring.score(judged.where(F.col("quarantine_reason").isNull()), model)
+    def store(lake: Lake, gated: DataFrame, batch_no: int) -> None:
+        scored = scoring.score(gated.where(F.col("quarantine_reason").isNull()), model)
         flagged = scored.where(F.col("predicted_fraud") == 1)
         alerts = flagged.withColumnRenamed("record_id", "message_id")
         lake.replace(partition(ALERTS, batch_no=batch_no), alerts.select(*_ALERT_SCHEMA.names))
@@ -87,14 +87,14 @@ def read_alerts(lake: Lake) -> DataFrame:
     return lake.read(ALERTS, _ALERT_SCHEMA).select(*_ALERT_SCHEMA.names)
 
 
-def update_daily_quality(lake: Lake, judged: DataFrame, batch_no: int) -> None:
+def update_daily_quality(lake: Lake, gated: DataFrame, batch_no: int) -> None:
     """A follow-up that adds the batch to one row of figures per day of arrival.
 
     Each day notes the last batch that it includes, and so ignores a batch that comes again.
     """
     arrival_date = quality.arrival_date()
-    fresh = quality.gate_figures(judged, arrival_date).withColumn("last_batch", F.lit(batch_no))
-    touched = on_days_of(judged.select(arrival_date), "arrival_date")
+    fresh = quality.gate_figures(gated, arrival_date).withColumn("last_batch", F.lit(batch_no))
+    touched = on_days_of(gated.select(arrival_date), "arrival_date")
     stored = lake.read(DAILY_QUALITY, _DAILY_SCHEMA).where(touched)
     counted = stored.where(F.col("last_batch") >= batch_no)
     days = (
@@ -121,11 +121,11 @@ def _records_and_claims(messages: DataFrame) -> DataFrame:
     accepted ids instead: it merges the copies of an id before the shuffle, and a batch costs only
     the ids in it, however many are remembered. A claim names the first passing record of its id.
     """
-    records = gate.event_records(messages).withColumn("is_claim", F.lit(False))
+    records = gate.examine(gate.event_records(messages)).withColumn("is_claim", F.lit(False))
     # In a stream this is the time of the batch, which a repeated batch keeps.
     this_batch = F.current_timestamp()
     claims = (
-        gate.passing(records)
+        records.where(gate.passes())
         .withColumn("seen", this_batch)
         .groupBy("event_id")
         .agg(F.min("record_id").alias("record_id"), F.min("seen").alias("first_seen"))
@@ -135,7 +135,6 @@ def _records_and_claims(messages: DataFrame) -> DataFrame:
     return records.unionByName(claims, allowMissingColumns=True)
 
 
-def _judge_batch(batch: DataFrame) -> DataFrame:
+def _decide_batch(batch: DataFrame) -> DataFrame:
     is_claimed = F.max("is_claim").over(Window.partitionBy("record_id"))
-    marked = batch.withColumn("is_accepted", is_claimed).where(~F.col("is_claim"))
-    return gate.with_verdicts(marked.drop("is_claim"))
+    return gate.with_reason(batch, is_claimed).where(~F.col("is_claim"))
