@@ -142,6 +142,12 @@ def test_ids_are_remembered_for_the_horizon_and_then_forgotten(lake, deliver):
     assert values(horizon.read_distinct_events(lake), "event_id") == ["A", "a", "a", "b", "c"]
 
 
+def test_an_arrival_before_1970_is_not_late(lake, deliver):
+    early = message(1, envelope(transaction())) | {"enqueued_time": datetime(1900, 1, 1)}
+    horizon.drop_recent_replays(lake, deliver([early]))
+    assert horizon.read_distinct_events(lake).count() == 1
+
+
 def test_every_id_of_the_feed_is_passed_on_and_none_too_often(spark, data_dir):
     arrivals = {}
     for row in events.identified_events(inputs.messages(spark, data_dir)).collect():

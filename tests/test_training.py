@@ -88,6 +88,18 @@ def test_a_saved_run_scores_odd_rows_as_before_and_keeps_earlier_runs(spark, lak
     assert values(registry.from_lake(lake).statuses(), "tree_count", "status") == [(3, "ok")] * 2
 
 
+def test_a_run_that_died_before_it_was_listed_can_be_repeated(spark, lake, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    silver = builders.silver(spark, [*odd_rows("batch", 0), *odd_rows("streaming", 100)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(registry, "register", stop)
+        training.train_classifier(lake, silver, RUN_TIME, TINY)
+    assert registry.from_lake(lake).loadable() == []
+    assert training.train_classifier(lake, silver, RUN_TIME, TINY).predictions.count() == 60
+
+
 @pytest.mark.parametrize("path", ["batch", "streaming"])
 def test_each_set_must_hold_both_classes(spark, lake, path):
     rows = [*odd_rows("batch", 0), *odd_rows("streaming", 100)]

@@ -230,7 +230,10 @@ def parity(
     _show(summary)
     verdict = summary.first()
     if not verdict.overall_pass:
-        raise ContractError(f"{verdict.mismatch_rows} replayed transactions do not match Gold")
+        raise ContractError(
+            f"{verdict.mismatch_rows} replayed transactions do not match Gold,"
+            f" {verdict.request_errors} of them because their request was rejected"
+        )
 
 
 def promote(work: Workspace, run_id: str, baseline_run_id: str) -> None:

@@ -92,8 +92,8 @@ def describe(
     """Per group: ``count``, ``mean``, sample ``std``, ``min``, ``max`` and exact named quantiles.
 
     Nulls are skipped and the other values must be finite. A quantile ``q`` is the value at position
-    ``q * (count - 1)`` in sorted order, interpolated linearly. One pass summarises the slices; a
-    second one shuffles only the values of the slices that hold a wanted position.
+    ``q * (count - 1)`` in sorted order, interpolated linearly. ``rows`` is read three times: to cut
+    the slices, to summarise them, and to shuffle only those that hold a wanted position.
     """
     values = rows.select(*by, F.col(value).cast("double").alias("value"))
     sliced = with_slice(values, "value", slice_cuts(values, "value"))

@@ -82,7 +82,7 @@ def train_classifier(
         _prediction_rows(boosting.predict(fitted, evaluation_rows(silver))),
     )
     saved_at = lake.path(registry.artifact(run_id, "mllib_model"))
-    fitted.save(saved_at)
+    fitted.write().overwrite().save(saved_at)
 
     manifest = summary.withColumns(
         {
@@ -105,9 +105,13 @@ def train_classifier(
 
     model = registry.from_lake(lake).open(run_id)
     labelled = predictions.withColumnRenamed("y_true", "is_fraud")
-    _write_json(lake, run_id, "metrics", metrics.classifier_metrics(labelled))
-    _write_json(lake, run_id, "class_report", metrics.classification_report(labelled))
-    _write_json(lake, run_id, "gain_importance", explanations.split_gain_importance(model))
+    reports = {
+        "metrics": metrics.classifier_metrics(labelled),
+        "class_report": metrics.classification_report(labelled),
+        "gain_importance": explanations.split_gain_importance(model),
+    }
+    writes = [partial(_write_json, lake, run_id, name, rows) for name, rows in reports.items()]
+    run_together(lake.spark, *writes)
     return TrainingRun(model, predictions)
 
 

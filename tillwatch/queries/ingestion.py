@@ -49,7 +49,7 @@ def publish_events(
 def event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each historical record would have had as an event."""
     event_id = event_id_from_fields().alias("event_id")
-    return inputs.bronze_batch(spark, data_dir).select("row_no", event_id)
+    return inputs.table(spark, data_dir, "bronze_batch").select("row_no", event_id)
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +59,13 @@ def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric fields of each historical record as the gate reads them."""
-    typed = gate.with_numbers(inputs.bronze_batch(spark, data_dir))
+    typed = gate.with_numbers(inputs.table(spark, data_dir, "bronze_batch"))
     return typed.select("row_no", *schemas.NUMBER_FIELDS)
 
 
 def parse_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase and birth time of each historical record as wall-clock timestamps."""
-    return inputs.bronze_batch(spark, data_dir).select(
+    return inputs.table(spark, data_dir, "bronze_batch").select(
         "row_no",
         to_wall_clock(F.col("trans_date_trans_time")).alias("event_time"),
         to_wall_clock(F.col("dob")).alias("dob"),

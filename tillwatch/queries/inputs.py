@@ -27,10 +27,12 @@ def table(spark: SparkSession, data_dir: str, name: str, work: Work = Work.LIGHT
 
 
 def bronze_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The historical records, partitioned for the gate."""
     return table(spark, data_dir, "bronze_batch", Work.MODERATE)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event feed, partitioned for parsing."""
     return table(spark, data_dir, "broker_messages", Work.HEAVY)
 
 
@@ -57,4 +59,5 @@ def model_registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
 
 
 def model(spark: SparkSession, data_dir: str, run_id: str) -> SavedModel:
+    """The model of exactly this run; one that fails validation is refused."""
     return model_registry(spark, data_dir).open(run_id)

@@ -12,7 +12,7 @@ from tillwatch.operators import periods, profiles, scoring
 from tillwatch.queries import inputs
 from tillwatch.sources import bronze, silver
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.tables import Tables
+from tillwatch.sources.tables import Tables, Work
 from tillwatch.streaming import capture, gate, horizon, monitors
 from tillwatch.streaming.replay import replay_in_order
 
@@ -20,7 +20,7 @@ from tillwatch.streaming.replay import replay_in_order
 def capture_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that is JSON, as the single line that was captured into Bronze."""
     lake = Lake.scratch(spark, "capture")
-    capture.capture_feed(lake, Tables(spark, data_dir).stream("broker_messages"))
+    capture.capture_feed(lake, Tables(spark, data_dir).stream("broker_messages", Work.HEAVY))
     captured = bronze.read_events(lake)
     return captured.select("message_id", "partition_id", F.col("body").alias("line"))
 
@@ -71,7 +71,7 @@ def stream_ingestion_lag(
     spark: SparkSession, data_dir: str, late_after_seconds: float = monitors.LATE_AFTER_SECONDS
 ) -> DataFrame:
     """How long after the purchase events were sent, by hour of purchase."""
-    messages = Tables(spark, data_dir).stream("broker_messages")
+    messages = Tables(spark, data_dir).stream("broker_messages", Work.HEAVY)
     return monitors.keep_lag_current(Lake.scratch(spark, "lag"), messages, late_after_seconds)
 
 

@@ -51,25 +51,33 @@ class Tables:
         A table that is stored in too few row groups to share the ``work`` among the cores is
         repartitioned. A large table never is.
         """
-        schema = TABLE_SCHEMAS[name]
-        stored = self.spark.read.parquet(self._path(name))
-        require_columns(stored, schema.names, name)
-        other_types = [f for f in schema if stored.schema[f.name].dataType != f.dataType]
-        rows = stored.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in other_types})
-        rows = rows.select(*schema.names)
-        tasks = _tasks_to_spread_over(stored, work)
-        return rows.repartition(tasks) if tasks else rows
+        rows = self._typed(name)
+        return _spread(rows, _tasks_to_spread_over(rows, work))
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, work: Work = Work.LIGHT) -> DataFrame:
         """The files of the table as a stream, in no particular order and without a copy."""
+        rows = self._typed(name)
         # A pattern lets the file source take a single file as well as a folder.
         pattern = f"{self.folder.rstrip('/')}/{{{name}}}.parquet"
-        return storage.stream_files(self.spark, pattern, self.read(name).schema)
+        arriving = storage.stream_files(self.spark, pattern, rows.schema)
+        return _spread(arriving, _tasks_to_spread_over(rows, work))
+
+    def _typed(self, name: str) -> DataFrame:
+        schema = TABLE_SCHEMAS[name]
+        stored = self.spark.read.parquet(self._path(name))
+        require_columns(stored, schema.names, name)
+        other_types = [f for f in schema if stored.schema[f.name].dataType != f.dataType]
+        casts = {field.name: F.col(field.name).cast(field.dataType) for field in other_types}
+        return stored.withColumns(casts).select(*schema.names)
 
     def _path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
 
+def _spread(rows: DataFrame, tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks) if tasks else rows
+
+
 def _tasks_to_spread_over(stored: DataFrame, work: Work) -> int | None:
     """A number of tasks that is more than twice what the scan gets, if the table is worth it."""
     size, cores = storage.size_in_bytes(stored), stored.sparkSession.sparkContext.defaultParallelism

@@ -16,6 +16,7 @@ DISTINCT_EVENTS = "bronze/distinct_events"
 DEFAULT_HORIZON = "24 hours"
 
 _SALTS = 1024
+_MICROS_BEFORE_1970 = 719_528 * 86_400_000_000
 _SCHEMA = schemas.combined(
     schemas.typed("message_id", "partition_id", "enqueued_time"),
     schemas.text(*schemas.ENVELOPE_FIELDS, *schemas.TRANSACTION_FIELDS),
@@ -31,9 +32,11 @@ def drop_recent_replays(
     salted shares of an id, so that a flood of one id is spread over many tasks, and then among the
     few that survive.
     """
+    # A watermark starts at 1970, so an earlier time on the usual scale would count as late.
+    since_year_zero = epoch_micros(F.col("enqueued_time")) + _MICROS_BEFORE_1970
     distinct = (
         events.identified_events(messages, schemas.TRANSACTION_FIELDS)
-        .withColumn("arrived", F.timestamp_micros(epoch_micros(F.col("enqueued_time"))))
+        .withColumn("arrived", F.timestamp_micros(since_year_zero))
         .withColumn("salt", F.pmod(F.xxhash64("message_id"), _SALTS))
         .withWatermark("arrived", horizon)
         .dropDuplicatesWithinWatermark(["event_id", "salt"])
