@@ -15,6 +15,7 @@ from tillwatch.streaming.horizon import DEFAULT_HORIZON
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per command function, which it puts in ``command``."""
     parser = argparse.ArgumentParser(prog="tillwatch", description="Card-transaction risk jobs.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     options = _options()

@@ -22,6 +22,7 @@ class Workspace:
     tables: Tables | None = None
 
     def lines(self, files: str | None) -> DataFrame:
+        """Delivered CSV lines, from ``files`` if a folder is named."""
         if files:
             return text_files.read_csv_lines(self.lake.spark, files)
         return self.table("source_lines")
@@ -32,6 +33,7 @@ class Workspace:
         return self.table("bronze_batch")
 
     def messages(self, files: str | None = None) -> DataFrame:
+        """Broker messages, from ``files`` of envelopes if a folder is named."""
         if files:
             return text_files.read_envelope_files(self.lake.spark, files)
         if self.lake.has(bronze.EVENTS):
@@ -47,6 +49,7 @@ class Workspace:
         return periods.evaluation_rows(self.silver())
 
     def gold(self) -> DataFrame:
+        """The stored scores with the Gold columns; there may be none yet."""
         if self.lake.has(gold.SCORING_LOG) or not self.offers("published_scores"):
             return gold.read_scores(self.lake)
         return scoring.stored_as_gold(self.table("published_scores"))
@@ -65,6 +68,7 @@ class Workspace:
         return self.registry().open(run_id)
 
     def offers(self, name: str) -> bool:
+        """Whether the folder of tables has this one."""
         return self.tables is not None and self.tables.has(name)
 
     def table(self, name: str) -> DataFrame:

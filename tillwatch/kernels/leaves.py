@@ -124,6 +124,7 @@ class Margins:
 
 
 def node_counts(trees: pa.Table) -> np.ndarray:
+    """The number of nodes of each tree."""
     return trees["left_children"].combine_chunks().value_lengths().to_numpy()
 
 

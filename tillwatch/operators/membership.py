@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.session import materialize
 
-# Hashes have a fixed width, so this bounds a broadcast to 40 MB of keys however long the ids are.
-MAX_BROADCAST_HASHES = 5_000_000
+# Hashes have a fixed width, so this bounds a broadcast to 16 MB of keys however long the ids are.
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def not_held(delivered: DataFrame, held: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ from tillwatch.schemas import BATCH, STREAMING
 
 
 def in_training() -> Column:
+    """Whether a Silver row belongs to history."""
     return F.col("ingest_path") == BATCH
 
 
 def in_evaluation() -> Column:
+    """Whether a Silver row belongs to the later period."""
     return F.col("ingest_path") == STREAMING
 
 

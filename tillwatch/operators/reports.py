@@ -40,6 +40,7 @@ class Filters:
     predicted_fraud: Sequence[int] | None = None
 
     def apply(self, gold: DataFrame) -> DataFrame:
+        """The rows that meet every filter; null is in no list."""
         for column, allowed in asdict(self).items():
             if allowed is not None:
                 gold = gold.where(F.col(column).isin(list(allowed)))

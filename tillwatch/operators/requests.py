@@ -51,6 +51,7 @@ def check_log(log: DataFrame) -> DataFrame:
 
 
 def is_accepted() -> Column:
+    """Whether a checked request has no fault."""
     return F.size("errors") == 0
 
 

@@ -1,4 +1,8 @@
-"""Seeded samples of an exact size that do not depend on how the input is ordered or split."""
+"""Seeded samples of an exact size that do not depend on how the input is ordered or split.
+
+Rows are told apart by ``event_id``. The population may have any size; only the sample of a stratum
+is put in order in one task.
+"""
 
 from __future__ import annotations
 

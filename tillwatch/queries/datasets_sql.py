@@ -6,6 +6,7 @@ FEATURE_NAMES = str(list(FEATURES))
 
 
 def with_features(rows: str) -> str:
+    """The statement ``rows`` with the derived features added."""
     return f"""
     SELECT * EXCLUDE (haversine),
         hour(event_time)::INTEGER AS transaction_hour,

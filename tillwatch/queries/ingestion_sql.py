@@ -10,12 +10,14 @@ ID_OF_FIELDS = """sha256(coalesce(trans_date_trans_time, '') || '|' || coalesce(
 
 
 def number_in(text: str) -> str:
+    """The number that the expression ``text`` spells, or null."""
     return rf"""CASE WHEN regexp_full_match(lower(trim({text}, ' ')),
         '[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)')
         THEN try_cast(ltrim(trim({text}, ' '), '+') AS DOUBLE) END"""
 
 
 def time_in(text: str) -> str:
+    """The wall-clock time that the expression ``text`` spells, or null."""
     return rf"""CASE WHEN regexp_full_match(trim({text}, ' '),
         '\d{{4}}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)?)?')
         THEN try_cast(regexp_replace(trim({text}, ' '), '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
@@ -23,6 +25,7 @@ def time_in(text: str) -> str:
 
 
 def json_in(text: str) -> str:
+    """The expression ``text`` if it is valid JSON, else null."""
     return f"CASE WHEN json_valid({text}) THEN {text} END"
 
 
@@ -133,6 +136,7 @@ def gated(records: str, order: str, held_ids: str = "SELECT '' WHERE false") ->
 
 
 def accepted(gated_records: str) -> str:
+    """The Silver rows among gated records."""
     return f"""
     SELECT {", ".join(f'"{name}"' for name in SILVER.names[:-1])}, is_fraud::INTEGER AS is_fraud
     FROM ({gated_records}) WHERE quarantine_reason IS NULL

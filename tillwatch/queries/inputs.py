@@ -23,6 +23,7 @@ RUN_TIME = datetime(2021, 1, 10)
 
 
 def table(spark: SparkSession, data_dir: str, name: str, work: Work = Work.LIGHT) -> DataFrame:
+    """One input table with its declared schema."""
     return Tables(spark, data_dir).read(name, work)
 
 
@@ -37,6 +38,7 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str, work: Work = Work.LIGHT) -> DataFrame:
+    """The accepted transactions of both periods."""
     return table(spark, data_dir, "silver_transactions", work)
 
 
@@ -46,6 +48,7 @@ def later_transactions(spark: SparkSession, data_dir: str, work: Work = Work.MOD
 
 
 def stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores as they are stored, without features, class and band."""
     return table(spark, data_dir, "published_scores")
 
 
@@ -55,6 +58,7 @@ def stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
+    """The saved runs and their trees."""
     return registry.from_tables(Tables(spark, data_dir))
 
 

@@ -5,11 +5,13 @@ from tillwatch.schemas import GOLD_COLUMNS
 
 
 def band_of(probability: str) -> str:
+    """The risk band of a probability."""
     return f"""CASE WHEN {probability} <= 0.3e0 THEN 'Low'
         WHEN {probability} <= 0.7e0 THEN 'Medium' WHEN {probability} > 0.7e0 THEN 'High' END"""
 
 
 def as_gold(scored_features: str) -> str:
+    """Rows that have features, a probability and a threshold, with the Gold columns."""
     return f"""
     SELECT {", ".join(f'"{name}"' for name in GOLD_COLUMNS)}
     FROM (
@@ -21,6 +23,7 @@ def as_gold(scored_features: str) -> str:
 
 
 def overview_of(gold: str) -> str:
+    """The overview by day and state of rows with the Gold columns."""
     return f"""
     SELECT event_time::DATE AS transaction_date, state,
         count(*) AS transaction_count, sum(amt) AS transaction_value,

@@ -27,9 +27,11 @@ class Lake:
         return cls(spark, new_scratch_folder(spark, label))
 
     def path(self, table: str) -> str:
+        """Where the table is stored."""
         return f"{self.root.rstrip('/')}/{table}"
 
     def has(self, table: str) -> bool:
+        """Whether the folder of the table exists."""
         return storage.exists(self.spark, self.path(table))
 
     def is_complete(self, table: str) -> bool:
@@ -69,6 +71,7 @@ class Lake:
         return self.read(table, rows.schema, file_format, **options).select(*rows.columns)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add ``rows`` to the table as new files."""
         rows.write.partitionBy(*partition_by).parquet(self.path(table), mode="append")
 
     def replace_partitions(self, table: str, rows: DataFrame, column: str) -> None:

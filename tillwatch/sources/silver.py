@@ -78,4 +78,5 @@ def write_run_audit(lake: Lake, figures: DataFrame, run_time: datetime) -> None:
 
 
 def write_load_audit(lake: Lake, figures: DataFrame, load_id: str) -> None:
+    """Store the figures of a load, in place of those of an earlier attempt at it."""
     lake.replace(partition(LOAD_AUDIT, load_id=load_id), figures)

@@ -43,6 +43,7 @@ class Tables:
     folder: str
 
     def has(self, name: str) -> bool:
+        """Whether the folder holds this table."""
         return storage.exists(self.spark, self._path(name))
 
     def read(self, name: str, work: Work = Work.LIGHT) -> DataFrame:

@@ -84,6 +84,7 @@ def raise_alerts(model: SavedModel) -> FollowUp:
 
 
 def read_alerts(lake: Lake) -> DataFrame:
+    """The alerts of all batches."""
     return lake.read(ALERTS, _ALERT_SCHEMA).select(*_ALERT_SCHEMA.names)
 
 
@@ -110,6 +111,7 @@ def update_daily_quality(lake: Lake, gated: DataFrame, batch_no: int) -> None:
 
 
 def read_daily_quality(lake: Lake) -> DataFrame:
+    """The current figures of each day of arrival."""
     days = lake.read(DAILY_QUALITY, _DAILY_SCHEMA)
     return days.select("arrival_date", *days.columns[:-2])
 

@@ -48,4 +48,5 @@ def drop_recent_replays(
 
 
 def read_distinct_events(lake: Lake) -> DataFrame:
+    """The events that were passed on, as flat rows of text."""
     return lake.read(DISTINCT_EVENTS, _SCHEMA)
