@@ -52,8 +52,7 @@ class Tables:
         A table that is stored in too few row groups to share the ``work`` among the cores is
         repartitioned. A large table never is.
         """
-        rows = self._typed(name)
-        return _spread(rows, _tasks_to_spread_over(rows, work))
+        return spread_for(self._typed(name), work)
 
     def stream(self, name: str, work: Work = Work.LIGHT) -> DataFrame:
         """The files of the table as a stream, in no particular order and without a copy."""
@@ -75,6 +74,11 @@ class Tables:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
 
+def spread_for(stored: DataFrame, work: Work) -> DataFrame:
+    """``stored``, repartitioned if it has too few row groups to share the work among the cores."""
+    return _spread(stored, _tasks_to_spread_over(stored, work))
+
+
 def _spread(rows: DataFrame, tasks: int | None) -> DataFrame:
     return rows.repartition(tasks) if tasks else rows
 
