@@ -8,10 +8,16 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def _run_without(separators: str) -> str:
+    # Java looks listed characters up in a table, but tries ranges of them one after the other.
+    return "[^" + "".join(f"\\x{ord(character):02x}" for character in separators) + "]+"
+
+
 # What a word is: anything between ASCII white space, or between ASCII characters other than
-# digits and lower-case letters.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# letters and digits.
+SPACED_WORD = _run_without(string.whitespace)
+ALPHANUMERIC_WORD = _run_without("".join(c for c in map(chr, range(128)) if not c.isalnum()))
 
 
 def words_of(text: Column, word: str = SPACED_WORD) -> Column:
