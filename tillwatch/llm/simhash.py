@@ -54,11 +54,12 @@ def near_duplicate_groups(
     any others. A row with a null id links too, but never names its group. Equal fingerprints are
     indexed once, and a shard with more than ``max_shard`` of them is split without losing a link.
     """
-    if not 0 <= max_distance <= 8 - _KEY_BYTES or max_shard < 2**max_distance:
+    if not 0 <= max_distance <= 5 or max_shard < 2**max_distance:
         raise ValueError("max_distance must be from 0 to 5, and max_shard at least 2**max_distance")
     prints = settle(fingerprints(docs, shingle_words))
     classes = settle(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(_links(classes.select("fingerprint"), max_distance, max_shard))
+    links = spanning_links(classes.select("fingerprint"), max_distance, max_shard)
+    roots = connected_components(links)
     rooted = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = settle(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     # Adaptive execution splits a hot key only if both sides of the join are plain tables.
@@ -75,8 +76,8 @@ def drop_near_duplicates(
     return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
-def _links(prints: DataFrame, max_distance: int, max_shard: int) -> DataFrame:
-    """Links ``(a, b)`` that connect the same fingerprints as all close pairs would."""
+def spanning_links(prints: DataFrame, max_distance: int, max_shard: int) -> DataFrame:
+    """Links ``(a, b)`` that connect the distinct values of ``fingerprint`` as all close pairs do."""
     keys = _key_masks(8 - max_distance)
     entries = prints.withColumn("key", F.explode(F.array(*(F.lit(k).cast("long") for k in keys))))
     shards, size = _bounded_shards(entries, max_distance, max_shard)
@@ -90,12 +91,13 @@ def _links(prints: DataFrame, max_distance: int, max_shard: int) -> DataFrame:
 
 
 def _key_masks(min_shared: int) -> list[int]:
-    """Masks of three bytes each, such that any ``min_shared`` positions include one of them."""
-    sections = (min_shared - 1) // (_KEY_BYTES - 1)
+    """Masks of a few bytes each, such that any ``min_shared`` positions exceed one of them."""
+    width = min(_KEY_BYTES, min_shared - 1)
+    sections = (min_shared - 1) // (width - 1)
     return [
         _signed(sum(0xFF << 8 * position for position in positions))
         for section in range(sections)
-        for positions in combinations(range(section, 8, sections), _KEY_BYTES)
+        for positions in combinations(range(section, 8, sections), width)
     ]
 
 
@@ -155,7 +157,8 @@ def _spanning_links(entries: pa.Table, max_distance: int) -> pa.Table:
         probing = np.repeat(np.arange(rows.start, rows.stop), later[rows].sum(axis=1))
         listed = postings[ranges(place[rows].ravel() + 1, later[rows].ravel())]
         pairs, tally = distinct(probing * size + listed)
-        left, right = np.divmod(pairs[_KEY_BYTES + tally >= 8 - max_distance], size)
+        shared_bytes = 8 - len(positions) + tally
+        left, right = np.divmod(pairs[shared_bytes >= 8 - max_distance], size)
         a, b = prints[left], prints[right]
         is_close = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
         nodes, roots = contract(np.append(nodes, a[is_close]), np.append(roots, b[is_close]))
