@@ -127,7 +127,7 @@ def _choose_features(examples: DataFrame, lengths: Sequence[int], max_features:
     # One imagined holder, shared out like the labels, pulls a rare n-gram's ratio towards 0.
     ratio = F.log((toxic / prior + 1) / ((held - toxic) / (1 - prior) + 1))
     chi_square = F.pow(toxic * size - held * positives, 2) / (held * (size - held + 1))
-    best = counts.orderBy(chi_square.desc(), "gram").limit(max_features)
+    best = counts.where(chi_square > 0).orderBy(chi_square.desc(), "gram").limit(max_features)
     return Features(lengths, *(c.to_numpy() for c in best.select("gram", ratio).toArrow().columns))
 
 
