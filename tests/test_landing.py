@@ -39,7 +39,7 @@ def test_any_text_survives_landing_unchanged(spark, lake):
     chance = random.Random(0)
 
     def text():
-        return "".join(chance.choices('",\\ |#\t\r0aÜ商\'', k=chance.randrange(5)))
+        return "".join(chance.choices('",\\ |#\t\r0aÜ商\uffff\'', k=chance.randrange(5)))
 
     delivered = [{name: text() for name in schemas.TRANSACTION_FIELDS} for _ in range(500)]
     landed = landing.land_records(lake, lines_table(spark, map(csv_line, delivered)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
@@ -15,9 +15,9 @@ RECORD = "record"
 SKIPPED = "skipped"
 MALFORMED = "malformed"
 
-# Spark's CSV parser repairs an unclosed quote silently, so the layout of a line is checked first.
-# It also ends a line at U+FFFF, which therefore must not reach it.
-_FIELD = r'(?:"(?:[^"￿]++|"")*+"|(?!")[^,￿]*+)'
+# Spark's parser for single CSV lines repairs an unclosed quote silently and ends a line at U+FFFF,
+# so lines are checked and cut with this pattern instead.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _RECORD_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(schemas.TRANSACTION_FIELDS)}}}\z"
 _HEADER_LINE = rf'\A{_FIELD},("?){schemas.TRANSACTION_FIELDS[0]}\1(?:,|\z)'
 
@@ -36,12 +36,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """One row of unchanged text fields per well-formed line; an empty field is null."""
-    fields = F.from_csv("line", schemas.DELIVERED_RECORD.simpleString(), {"escape": '"'})
-    return (
-        _lines_of_kind(lines, RECORD)
-        .select("line_id", "file_name", fields.alias("fields"))
-        .select("line_id", "file_name", F.inline(F.array("fields")))
-    )
+    cells = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({_FIELD}),"))
+
+    def field(place: int) -> Column:
+        cell = F.col("cells")[place]
+        unquoted = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(~cell.isin("", '""'), F.when(cell.startswith('"'), unquoted).otherwise(cell))
+
+    fields = (field(place).alias(name) for place, name in enumerate(schemas.DELIVERED_RECORD.names))
+    records = _lines_of_kind(lines, RECORD).withColumn("cells", cells)
+    return records.select("line_id", "file_name", *fields)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
