@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests import builders
 from tests.builders import RUN_TIME, silver_row, values
 from tests.side_by_side import started
-from tillwatch.operators import metrics, periods, scoring
+from tillwatch.operators import boosting, metrics, periods, scoring
 from tillwatch.operators.boosting import BoostingParameters
 from tillwatch.plans import training
+from tillwatch.queries import inputs
 from tillwatch.queries import training as queries
 from tillwatch.queries.ingestion import bronze_to_silver
 from tillwatch.schemas import FEATURES
@@ -88,13 +89,27 @@ def test_a_saved_run_scores_odd_rows_as_before_and_keeps_earlier_runs(spark, lak
     assert values(registry.from_lake(lake).statuses(), "tree_count", "status") == [(3, "ok")] * 2
 
 
-def test_a_run_that_died_before_it_was_listed_can_be_repeated(spark, lake, monkeypatch):
+def test_the_model_does_not_depend_on_partitions_or_row_order(spark, large_data_dir):
+    def predictions(session, partitions):
+        silver = inputs.silver(session, large_data_dir)
+        history = periods.training_rows(silver).repartition(partitions)
+        counts = dict(history.groupBy("is_fraud").count().collect())
+        shuffled = history.sortWithinPartitions(F.rand(partitions))
+        fitted = boosting.fit_classifier(shuffled, counts[1], counts[0], BoostingParameters(trees=4))
+        return values(boosting.predict(fitted, silver), "event_id", "fraud_probability")
+
+    with started(spark, (1, 4, 17), predictions) as runs:
+        assert runs[1].result() == runs[4].result() == runs[17].result()
+
+
+@pytest.mark.parametrize("step", [(registry, "register"), (metrics, "classification_report")])
+def test_a_run_that_died_is_not_listed_and_can_be_repeated(spark, lake, monkeypatch, step):
     def stop(*_):
         raise InterruptedError
 
     silver = builders.silver(spark, [*odd_rows("batch", 0), *odd_rows("streaming", 100)])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(registry, "register", stop)
+        patch.setattr(*step, stop)
         training.train_classifier(lake, silver, RUN_TIME, TINY)
     assert registry.from_lake(lake).loadable() == []
     assert training.train_classifier(lake, silver, RUN_TIME, TINY).predictions.count() == 60

@@ -21,6 +21,7 @@ from tillwatch.session import materialize
 _VALUE_LIMIT = 1e300
 
 _MIN_ROWS_PER_TASK = 10_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -43,11 +44,17 @@ def fit_classifier(
     """Fit boosted trees with logistic loss on all of ``history``, whose class counts are given.
 
     Fraud is rare, so each fraud weighs ``others / frauds`` and both classes count the same.
+
+    MLlib draws its samples partition by partition. The rows are therefore dealt and ordered by their
+    ids, so that rows and seed decide the model, whatever the files and the cluster are like.
     """
     weight = F.when(F.col("is_fraud") == 1, others / frauds).otherwise(1.0)
-    examples = with_features(history).select(_vector(), "is_fraud", weight.alias("weight"))
-    # Every level of every tree is a job, so near-empty tasks and a long lineage both add up.
-    examples = materialize(examples.coalesce(math.ceil((frauds + others) / _MIN_ROWS_PER_TASK)))
+    laid_out = (
+        history.select("event_id", "is_fraud", *schemas.FEATURE_INPUTS)
+        .repartition(_tasks_for(frauds + others), "event_id")
+        .sortWithinPartitions("event_id")
+    )
+    examples = with_features(laid_out).select(_vector(), "is_fraud", weight.alias("weight"))
     return GBTClassifier(
         labelCol="is_fraud",
         weightCol="weight",
@@ -59,7 +66,7 @@ def fit_classifier(
         minInstancesPerNode=parameters.min_rows_per_leaf,
         maxBins=parameters.max_bins,
         seed=parameters.seed,
-    ).fit(examples)
+    ).fit(materialize(examples))
 
 
 def predict(model: GBTClassificationModel, transactions: DataFrame) -> DataFrame:
@@ -86,6 +93,11 @@ def exported_trees(spark: SparkSession, saved_model: str, run_id: str) -> DataFr
     )
 
 
+def _tasks_for(rows: int) -> int:
+    """Every level of every tree is a job, so tasks grow in size as well as in number."""
+    return math.ceil(max(math.sqrt(rows / _MIN_ROWS_PER_TASK), rows / _MAX_ROWS_PER_TASK))
+
+
 def _as_node(node: Column) -> Column:
     is_split = node["leftChild"] != -1
     cover = node["impurityStats"][0]

@@ -13,7 +13,7 @@ from tillwatch.functions import risk
 from tillwatch.functions.times import start_of_month
 from tillwatch.operators import boosting, explanations, metrics, profiles, scoring
 from tillwatch.operators.boosting import BoostingParameters
-from tillwatch.operators.models import SavedModel
+from tillwatch.operators.models import ModelRegistry, SavedModel
 from tillwatch.operators.periods import evaluation_rows, training_rows
 from tillwatch.session import local_table, materialize, run_together
 from tillwatch.sources import registry
@@ -66,7 +66,7 @@ def train_classifier(
     parameters: BoostingParameters = BoostingParameters(),
     model_version: str = MODEL_VERSION,
 ) -> TrainingRun:
-    """Fit on history, predict the later period, and save it all as a new run."""
+    """Fit on history, predict the later period, and save it all as a run that is listed last."""
     run_id = run_id_at(started)
     registry.require_new(lake, run_id)
     summary = materialize(profiles.training_summary(silver, run_id))
@@ -96,14 +96,15 @@ def train_classifier(
     )
     _write_json(lake, run_id, "manifest", manifest)
     run = manifest.select(
+        "run_id",
         "model_version",
         F.to_json(F.struct("*")).alias("manifest"),
         F.col("features").alias("model_features"),
         F.lit(0.0).alias("base_margin"),
     )
-    registry.register(lake, run_id, run, boosting.exported_trees(lake.spark, saved_at, run_id))
+    trees = materialize(boosting.exported_trees(lake.spark, saved_at, run_id))
 
-    model = registry.from_lake(lake).open(run_id)
+    model = ModelRegistry(run, trees).open(run_id)
     labelled = predictions.withColumnRenamed("y_true", "is_fraud")
     reports = {
         "metrics": metrics.classifier_metrics(labelled),
@@ -112,7 +113,8 @@ def train_classifier(
     }
     writes = [partial(_write_json, lake, run_id, name, rows) for name, rows in reports.items()]
     run_together(lake.spark, *writes)
-    return TrainingRun(model, predictions)
+    registry.register(lake, run_id, run, trees)
+    return TrainingRun(registry.from_lake(lake).open(run_id), predictions)
 
 
 def explain_model(
