@@ -58,6 +58,15 @@ def test_describe_is_exact_for_any_shape_of_group(spark):
         assert [row[quantile] for quantile in QUANTILES] == pytest.approx(exact, rel=1e-14)
 
 
+@pytest.mark.parametrize("count", [100_000, 1_000_000])
+def test_no_group_fills_a_slice_beyond_the_budget_as_rows_grow(spark, monkeypatch, count):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 1000)
+    group = F.col("id") % 11
+    rows = events(spark, count, g=group, v=F.rand(1) * F.pow(10.0, group) + group)
+    sliced = ordering.with_slice(rows, "v", ordering.slice_cuts(rows, "v"))
+    assert max(values(sliced.groupBy("g", "slice").count(), "count")) < 2000
+
+
 @pytest.mark.parametrize("threshold", ["1000", "2"])
 def test_top_rows_per_group_with_and_without_salt(spark, threshold):
     rows = events(spark, 300, g=F.when(F.col("id") % 3 > 0, F.col("id") % 3))

@@ -5,6 +5,7 @@ Every function reads the label from ``is_fraud`` and expects a score that is nei
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from tillwatch.functions.numbers import share, total
 from tillwatch.functions.risk import DECISION_THRESHOLD, REPORTED_THRESHOLDS
 from tillwatch.operators.ordering import running_totals, slice_cuts
 from tillwatch.operators.reshape import aggregate_rows, as_rows
-from tillwatch.session import materialize
+from tillwatch.session import broadcast_if_small, materialize
 
 PROBABILITY = "fraud_probability"
 CONFUSION_COLUMNS = ("true_positive", "false_positive", "false_negative", "true_negative")
@@ -25,6 +26,8 @@ ROC_AUC_TOLERANCE = 0.002
 PR_AUC_TOLERANCE = 0.01
 _BINS_PER_LOG_ODDS = 1024
 _LOG_ODDS_LIMIT = 40.0
+_SPLIT_AT_ONCE = 128
+_SPLIT_INTO = 512
 
 
 def confusion(
@@ -171,38 +174,64 @@ def thresholds_for_capacity(scored: DataFrame, per_mille: Sequence[int]) -> Data
 
 
 def binned_ranking_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """:func:`ranking_metrics` estimated in one pass from a histogram of the log-odds.
+    """:func:`ranking_metrics` estimated from a histogram of the log-odds, usually in one pass.
 
-    A group has at most 81,921 bins, whatever its size. Only the order within a bin is lost, and the
-    histogram itself bounds what that can cost. Should the bound exceed the tolerances, as for
-    scores that crowd into a sliver of the range, the exact figures are computed instead.
+    A group starts with at most 81,921 bins, whatever its size. Only the order within a bin is lost,
+    and the histogram itself bounds what that can cost. Where the bound exceeds the tolerances, as
+    for scores that crowd into a sliver of the range, another pass splits that group's worst bins.
     """
     probability = F.col(PROBABILITY)
     log_odds = F.coalesce(F.log(probability) - F.log1p(-probability), (probability - 0.5) * 1000)
     limited = F.greatest(F.least(log_odds, F.lit(_LOG_ODDS_LIMIT)), F.lit(-_LOG_ODDS_LIMIT))
-    from_top = Window.partitionBy(*by).orderBy(F.desc("bin"))
-    estimates = materialize(
-        scored.groupBy(*by, F.floor(limited * _BINS_PER_LOG_ODDS).alias("bin"))
-        .agg(*_class_counts(), (F.min(probability) < F.max(probability)).alias("is_blurred"))
-        .withColumns({f"{n}_so_far": F.sum(n).over(from_top) for n in ("frauds", "others")})
-        .groupBy(*by)
-        .agg(*_row_counts(), *areas(), _may_exceed_tolerance().alias("is_doubtful"))
-    )
-    if estimates.where("is_doubtful").isEmpty():
-        return estimates.drop("is_doubtful")
-    return ranking_metrics(scored, by=by)
+    cell = F.struct(*by, F.floor(limited * _BINS_PER_LOG_ODDS).alias("log_odds")).alias("cell")
+    rows = scored.select(cell, PROBABILITY, "is_fraud")
+    bins = _with_doubts(_histogram(rows, F.lit(0)), by)
+    while not (doubtful := bins.where("is_doubtful")).isEmpty():
+        inside = rows.join(broadcast_if_small(doubtful.select("cell", "low", "high")), "cell")
+        finer = _histogram(inside.where(probability.between(F.col("low"), F.col("high"))), _part())
+        bins = _with_doubts(bins.where("NOT is_doubtful").select(*finer.columns).union(finer), by)
+    return bins.groupBy(*by).agg(*_row_counts(), *areas())
+
+
+def _histogram(rows: DataFrame, part: Column) -> DataFrame:
+    ends = F.min(PROBABILITY).alias("low"), F.max(PROBABILITY).alias("high")
+    return rows.groupBy("cell", part.alias("part")).agg(*_class_counts(), *ends).drop("part")
+
 
+def _part() -> Column:
+    """Where a score lies between ``low`` and ``high``; on a log scale if those are far apart."""
+    score, low, high = F.col(PROBABILITY), F.col("low"), F.col("high")
+    logs = [F.log(F.greatest(value, F.lit(math.ulp(0.0)))) for value in (score, low, high)]
+    by_ratio = F.when(logs[2] - logs[1] > 1, (logs[0] - logs[1]) / (logs[2] - logs[1]))
+    return F.struct(low, F.floor(F.coalesce(by_ratio, (score - low) / (high - low)) * _SPLIT_INTO))
 
-def _may_exceed_tolerance() -> Column:
-    """Whether some order of the rows within the bins would move an area beyond its tolerance."""
+
+def _with_doubts(bins: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add running totals, and mark the worst bins of the groups that may exceed a tolerance."""
+    group = Window.partitionBy(*by)
+    from_top = group.orderBy(F.desc("low"))
     frauds, others = F.col("frauds").cast("double"), F.col("others").cast("double")
     hits, alarms = F.col("frauds_so_far"), F.col("others_so_far")
     best = F.try_divide(hits, hits + alarms - others)
     worst = (hits - frauds + 1) / (hits - frauds + 1 + alarms)
-    blurred_frauds = F.when(F.col("is_blurred"), frauds)
-    roc_error = share(F.sum(blurred_frauds * others / 2), F.sum(frauds) * F.sum(others))
-    pr_error = share(F.sum(blurred_frauds * (best - worst)), F.sum(frauds))
-    return (roc_error > ROC_AUC_TOLERANCE) | (pr_error > PR_AUC_TOLERANCE)
+    blurred = share(F.when(F.col("low") < F.col("high"), frauds), F.sum(frauds).over(group))
+    # How much of each tolerance some order of the rows within the bin could use up.
+    errors = {
+        "roc_error": blurred * share(others / 2, F.sum(others).over(group)) / ROC_AUC_TOLERANCE,
+        "pr_error": F.when(blurred > 0, blurred * (best - worst) / PR_AUC_TOLERANCE),
+    }
+    error = F.greatest(*errors)
+    is_doubtful = (
+        (F.greatest(*(F.sum(name).over(group) for name in errors)) > 1)
+        & (F.row_number().over(group.orderBy(error.desc(), "low")) <= _SPLIT_AT_ONCE)
+        & (error > 0)
+    )
+    return materialize(
+        bins.select("*", *(F.col("cell")[name].alias(name) for name in by))
+        .withColumns({f"{n}_so_far": F.sum(n).over(from_top) for n in ("frauds", "others")})
+        .withColumns(errors)
+        .withColumn("is_doubtful", is_doubtful)
+    )
 
 
 def _is_fraud() -> Column:

@@ -12,6 +12,7 @@ import math
 import sys
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,20 +20,26 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import total
 from tillwatch.session import broadcast_if_small, materialize
 
+# What one task may have to put in order, give or take the error of the cuts.
+ROWS_PER_SLICE = 4_000_000
+
 _MIN_SLICES = 128
-_MAX_SLICES = 4096
+_DRAWS_PER_SLICE = 32
+_MIN_DRAWS = 4096
 
 
 def slice_cuts(rows: DataFrame, value: str, slices: int | None = None) -> list[float]:
-    """Points that cut the column ``value`` into slices of about equally many rows.
+    """Points that cut the column ``value`` into slices of about equally many rows, from a sample.
 
-    By default there are enough slices to keep every core busy.
+    By default a slice holds ``ROWS_PER_SLICE`` at most. That counts the rows of all groups together,
+    so it holds for each group however differently their values are spread.
     """
-    if slices is None:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        slices = min(max(2 * cores, _MIN_SLICES), _MAX_SLICES)
-    shares = [step / slices for step in range(1, slices)]
-    return rows.approxQuantile(value, shares, relativeError=min(0.5 / slices, 0.01))
+    count = rows.count()
+    slices = slices or max(math.ceil(count / ROWS_PER_SLICE), _MIN_SLICES)
+    share = min(max(slices * _DRAWS_PER_SLICE, _MIN_DRAWS) / max(count, 1), 1.0)
+    sample = rows.select(F.col(value).cast("double")).dropna().sample(share, seed=0)
+    drawn = np.sort(sample.toArrow()[0].to_numpy())
+    return drawn[np.arange(1, slices) * len(drawn) // slices].tolist() if len(drawn) else []
 
 
 def with_slice(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
@@ -92,8 +99,8 @@ def describe(
     """Per group: ``count``, ``mean``, sample ``std``, ``min``, ``max`` and exact named quantiles.
 
     Nulls are skipped and the other values must be finite. A quantile ``q`` is the value at position
-    ``q * (count - 1)`` in sorted order, interpolated linearly. ``rows`` is read three times: to cut
-    the slices, to summarise them, and to shuffle only those that hold a wanted position.
+    ``q * (count - 1)`` in sorted order, interpolated linearly. ``rows`` is counted and read three
+    times: to cut the slices, to summarise them, and to shuffle only those with a wanted position.
     """
     values = rows.select(*by, F.col(value).cast("double").alias("value"))
     sliced = with_slice(values, "value", slice_cuts(values, "value"))
