@@ -154,5 +154,6 @@ def test_reports_without_transactions(spark, empty_data_dir):
 
 def test_an_absent_or_unreadable_metric_is_served_as_null(spark):
     stored = [("roc_auc", "0.8"), ("pr_auc", "n/a"), ("evaluation_rows", "12.0"), ("other", "1")]
-    record = serving.anomaly_record(spark.createDataFrame(stored, "metric string, value string"))
+    figures = spark.createDataFrame(stored, "metric string, value string")
+    record = serving.standard_view(spark, "anomaly_metrics", anomaly_figures=figures)
     assert record.first() == (0.8, None, 12, *[None] * 5)

@@ -15,6 +15,7 @@ from tillwatch import cli
 from tillwatch.cli import commands
 from tillwatch.queries.inputs import CANDIDATE_RUN_ID, PINNED_RUN_ID
 from tillwatch.sources import bronze, gold, silver
+from tillwatch.sources.lake import Lake
 from tillwatch.streaming.gate import read_alerts
 from tillwatch.streaming.horizon import read_distinct_events
 
@@ -79,10 +80,44 @@ def test_from_files_to_a_trained_served_and_verified_model(spark, lake, run, del
     assert lake.has(gold.CLASSIFIER_METRICS) and not lake.has(gold.ANOMALY_METRICS)
 
     capsys.readouterr()
-    statement = "SELECT concat('rows=', sum(transaction_count)) FROM vw_executive_overview"
+    statement = "SELECT concat('rows=', sum(transaction_count)) FROM executive_overview"
     assert cli.main(["sql", "--lake", lake.root, "--statement", statement], spark) == 0
     assert "rows=120" in capsys.readouterr().out
-    assert values(spark.table("vw_threshold_curve"), "threshold") == [0.3, 0.5, 0.7]
+    assert values(spark.table("threshold_curve"), "threshold") == [0.3, 0.5, 0.7]
+
+
+def test_sql_delivers_every_row_unless_a_preview_is_asked_for(spark, lake, capsys, tmp_path):
+    command = ["sql", "--lake", lake.root, "--statement", "SELECT id, 'a,b' AS text FROM range(700)"]
+    assert cli.main(command, spark) == 0
+    assert capsys.readouterr().out.splitlines() == ["id,text", *(f'{n},"a,b"' for n in range(700))]
+    assert cli.main([*command, "--output", str(tmp_path / "result")], spark) == 0
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 700
+    assert cli.main([*command, "--preview", "3"], spark) == 0
+    assert capsys.readouterr().out.count("a,b") == 3
+
+
+def test_parity_expects_the_run_that_made_the_release(run, tmp_path, capsys):
+    trees = [builders.tree_rows(name, [builders.stump("amt", 100, -2, 2)])[0] for name in "ab"]
+    rows = [builders.silver_row(1), builders.silver_row(2, dob=None)]
+    runs = map(builders.run_row, "ab")
+    builders.write_tables(tmp_path, model_runs=runs, model_trees=trees, silver_transactions=rows)
+    assert run(f"score --tables {tmp_path} --run-id a") == 0
+    assert run(f"parity --tables {tmp_path} --run-id a --allow-refused") == 0
+    assert run(f"parity --tables {tmp_path} --run-id a") == 1
+    assert run(f"parity --tables {tmp_path} --run-id b --allow-refused") == 1
+    assert "1 of 1 answers do not match" in capsys.readouterr().err
+
+
+def test_the_event_path_streams_from_files_and_the_outbox_can_be_captured(lake, run, delivery):
+    options = f"--files {delivery} --cutoff 2020-12-01"
+    assert run(f"stream-events {options}") == 0
+    (delivery / "again.csv").write_text((delivery / "day.csv").read_text())
+    assert run(f"stream-events {options}") == run("compact") == run("define-views") == 0
+    assert silver.read_transactions(lake).count() == silver.read_quarantine(lake).count() == 120
+
+    other = f"--lake {lake.root}-other --json-lines --feed {lake.path('delivery/outbox')}"
+    assert run(f"publish-events {options}") == run(f"capture-feed {other}") == 0
+    assert bronze.read_events(Lake(lake.spark, f"{lake.root}-other")).count() == 120
 
 
 def test_the_steps_of_ingestion_one_by_one(lake, run, delivery):
@@ -134,8 +169,9 @@ def test_commands_start_from_a_folder_of_tables(outcomes, line):
     [
         ("score --run-id 20201109T020000Z", "missing_model"),
         (f"score --run-id {PINNED_RUN_ID} --strict", "missing or infinite"),
-        (f"parity --run-id {PINNED_RUN_ID}", "do not match Gold"),
-        (f"parity --run-id {CANDIDATE_RUN_ID}", "stored scores are not of"),
+        (f"parity --run-id {PINNED_RUN_ID}", "does not record which model run"),
+        (f"parity --run-id {PINNED_RUN_ID} --expected-run-id {PINNED_RUN_ID}", "do not match Gold"),
+        (f"parity --run-id {CANDIDATE_RUN_ID} --expected-run-id any", "stored scores are not of"),
     ],
 )
 def test_a_failed_check_exits_with_one_and_says_why(lake, run, data_dir, capsys, line, problem):

@@ -7,7 +7,7 @@ import pytest
 
 from tests import builders
 from tests.builders import RUN_TIME, envelope, message, transaction, values
-from tillwatch.operators import gate, quality
+from tillwatch.operators import gate, membership, quality
 from tillwatch.operators.events import identified_events
 from tillwatch.plans import gating, serving
 from tillwatch.queries import inputs
@@ -78,6 +78,20 @@ def test_verdicts_do_not_depend_on_partitioning(spark, data_dir):
     assert values(one, *columns) == values(many, *columns)
 
 
+@pytest.mark.parametrize("limit", [gate.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "bloom filter"])
+def test_whole_records_get_the_verdicts_of_the_plain_join(spark, data_dir, monkeypatch, limit):
+    monkeypatch.setattr(gate, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(membership, "_FILTER_CELLS", 20)
+    batch, messages = inputs.bronze_batch(spark, data_dir), inputs.messages(spark, data_dir)
+    records, held = gate.all_records(batch, messages, RUN_TIME), inputs.silver(spark, data_dir)
+    held_ids, columns = set(values(held, "event_id")), (*gate.POSITION, "event_id", "quarantine_reason")
+    expected = [
+        (*row, reason or (gate.DUPLICATE if row[-1] in held_ids else None))
+        for *row, reason in values(quality.verdicts(records), *columns)
+    ]
+    assert values(gate.decide_in_place(gate.examine(records), held), *columns) == expected
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     rows = bronze(spark, [transaction()]).drop("amt", "zip")
     with pytest.raises(ContractError, match="amt, zip"):
@@ -104,8 +118,8 @@ def test_a_rerun_leaves_no_stale_rows_and_one_audit_row_per_day(spark, lake):
     assert values(silver.read_transactions(lake), "ingest_path", "trans_num") == [("batch", "t2")]
     assert silver.read_quarantine(lake).isEmpty()
     assert values(silver.read_run_audit(lake), "run_date") == [date(2021, 1, 10), date(2021, 1, 11)]
-    serving.serve_pipeline_health(lake)
-    health = values(spark.sql("SELECT * FROM vw_pipeline_health"), "run_time", "duplicate_rate")
+    serving.open_views(lake)
+    health = values(spark.sql("SELECT * FROM pipeline_health"), "run_time", "duplicate_rate")
     assert health == [(RUN_TIME, 0.5), (datetime(2021, 1, 11, 9), 0.0)]
 
 
@@ -125,7 +139,7 @@ def test_many_small_inputs_give_few_files(spark, lake, tmp_path):
     rows = Tables(spark, str(tmp_path)).read("bronze_batch")
     gating.rebuild_silver(lake, rows, feed(spark, []), RUN_TIME)
     assert silver.read_transactions(lake).count() == 100
-    assert len(list(Path(lake.path(silver.TRANSACTIONS)).rglob("*.parquet"))) == 1
+    assert len(list(Path(lake.path(silver.RECORDS)).rglob("*.parquet"))) == 1
 
 
 def test_a_merge_can_be_repeated_and_followed_by_another(spark, lake, monkeypatch):
@@ -153,7 +167,7 @@ def test_a_merge_can_be_repeated_and_followed_by_another(spark, lake, monkeypatc
 def test_a_load_cannot_reach_outside_its_folder(spark, lake, load_id):
     with pytest.raises(ValueError):
         gating.merge_delivery(lake, feed(spark, [transaction()]), load_id, RUN_TIME)
-    assert not lake.has(silver.TRANSACTIONS)
+    assert not lake.has(silver.RECORDS)
 
 
 def test_estimated_duplicate_rate_is_close_to_the_count(spark, large_data_dir):

@@ -44,14 +44,16 @@ def test_mismatches_are_written_without_customer_fields(
     stored = stored.withColumn("predicted_fraud", changed("e00003", "predicted_fraud", 1))
     check_parity(lake, transactions, stored, amount_model, ParityOptions("r1"))
 
-    mismatches = spark.read.csv(lake.path(parity.MISMATCHES), header=True)
+    mismatches = spark.read.csv(lake.path(parity.evidence_table("r1", "mismatches")), header=True)
     assert values(mismatches, "event_id", "probability_match", "class_match") == [
         ("e00002", "false", "true"),
         ("e00003", "true", "false"),
     ]
+    assert values(mismatches, "failed_checks") == ["class_match", "probability_match"]
     assert not set(mismatches.columns) & set(schemas.TRANSACTION_FIELDS)
-    verdict = spark.read.json(lake.path(parity.SUMMARY)).first()
-    assert (verdict.overall_pass, verdict.mismatch_rows) == (False, 2)
+    verdict = spark.read.json(lake.path(parity.evidence_table("r1", "summary"))).first()
+    assert (verdict.overall_pass, verdict.answered_pass, verdict.mismatching_rows) == (False, False, 2)
+    assert (verdict.expected_run_id, verdict.tolerance, verdict.tested_rows) == ("r1", 1e-6, 20)
 
 
 def test_an_answer_from_an_unexpected_run_fails(lake, transactions, scores, amount_model):
@@ -71,7 +73,7 @@ def test_a_hopeless_replay_stops_early(spark, lake, transactions, amount_model,
     options = ParityOptions("r1", stop_early=True)
     with pytest.raises(ContractError, match=problem):
         check_parity(lake, transactions, builders.gold(spark, [stored]), amount_model, options)
-    assert not lake.has(parity.DETAILS)
+    assert not lake.has(parity.EVIDENCE)
 
 
 def test_a_repeated_id_or_a_missing_column_fails_the_pairing(transactions, scores):
@@ -92,9 +94,10 @@ def test_the_gold_audit_reports_faults_instead_of_raising(spark):
         reconciliation.audit_gold(builders.gold(spark, rows).select("*", "amt"))
 
 
-def test_a_spot_check_of_a_fresh_release_fails_only_refused_requests(spark, awkward_data_dir):
+def test_a_spot_check_of_a_fresh_release_passes_and_counts_refusals(spark, awkward_data_dir):
     verdict = spot_check_release(spark, awkward_data_dir, sample_size=40).first()
     assert verdict.silver_rows == verdict.gold_rows == verdict.matched_event_ids > 40
-    assert 0 < verdict.request_errors == verdict.mismatch_rows < 40
+    assert verdict.overall_pass and verdict.mismatching_rows == 0
+    assert 0 < verdict.refused_rows < verdict.requested_rows == verdict.sample_size == 40
     passes = {verdict[check] for check in reconciliation.PARITY_CHECKS}
-    assert passes == {40 - verdict.request_errors}
+    assert passes == {verdict.tested_rows} == {40 - verdict.refused_rows}

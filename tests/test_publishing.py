@@ -11,8 +11,11 @@ from tests import builders
 from tests.builders import request_body, silver_row, stored_score, stump, values
 from tillwatch.operators import reports, scoring
 from tillwatch.plans import promotion, publishing, serving
+from tillwatch.queries import inputs
+from tillwatch.queries.serving import publish_serving_layer
 from tillwatch.schemas import GOLD_COLUMNS
 from tillwatch.sources import gold
+from tillwatch.sources.lake import Lake
 from tillwatch.validation import ContractError
 
 LOW, HIGH = 1 / (1 + math.exp(2)), 1 / (1 + math.exp(-2))
@@ -59,7 +62,7 @@ def test_a_failed_check_leaves_gold_untouched(lake, transactions, registry):
     broken = registry.open("broken")
     for attempt in (
         lambda: publishing.replace_scores(lake, transactions, broken),
-        lambda: publishing.upsert_scores(lake, gold.read_scores(lake), transactions, broken),
+        lambda: publishing.upsert_scores(lake, transactions, broken),
         lambda: publishing.backfill_scores(lake, transactions, broken),
         lambda: publishing.rehearse_scoring(transactions, broken),
     ):
@@ -72,7 +75,7 @@ def test_a_failed_check_leaves_gold_untouched(lake, transactions, registry):
 
 def test_an_earlier_release_can_be_restored(lake, transactions, registry):
     publishing.replace_scores(lake, transactions, registry.open("good"))
-    first = gold.current_release(lake)
+    first = gold.current_release(lake).release_id
     publishing.replace_scores(lake, transactions.limit(1), registry.open("bolder"))
     assert values(gold.read_scores(lake), "model_version") == ["bolder"]
     gold.restore(lake, first)
@@ -83,24 +86,24 @@ def test_an_earlier_release_can_be_restored(lake, transactions, registry):
 
 def test_repeating_an_upsert_changes_nothing(spark, lake, transactions, amount_model):
     stored = builders.gold(spark, [stored_score(2, 0.01, city="Old"), stored_score(3, 0.6)])
-    once = publishing.upsert_scores(lake, stored, transactions, amount_model)
+    publishing.import_scores(lake, stored)
+    once = publishing.upsert_scores(lake, transactions, amount_model)
     assert values(once, "event_id", "change_type", "city", "fraud_probability") == [
         ("e00001", "inserted", "Faketon", pytest.approx(LOW)),
         ("e00002", "updated", "Faketon", pytest.approx(HIGH)),
         ("e00003", "kept", "Faketon", 0.6),
     ]
-    publishing.upsert_scores(lake, gold.read_scores(lake), transactions, amount_model)
+    publishing.upsert_scores(lake, transactions, amount_model)
     assert values(gold.read_scores(lake), *GOLD_COLUMNS) == values(once, *GOLD_COLUMNS)
-    counts = ("entry_no", "model_run_id", "inserted_rows", "updated_rows", "kept_rows")
-    assert values(gold.read_log(lake), *counts) == [(1, "r1", 1, 1, 1), (2, "r1", 0, 2, 1)]
+    counts = ("version", "model_run_id", "inserted_rows", "updated_rows", "kept_rows")
+    assert values(gold.read_log(lake), *counts)[1:] == [(2, "r1", 1, 1, 1), (3, "r1", 0, 2, 1)]
 
 
 def test_a_refresh_rewrites_only_touched_days_and_then_nothing(spark, lake, amount_model):
     days = [datetime(2020, 12, 1), datetime(2020, 12, 2), None]
     stored = [stored_score(n, 0.9, event_time=day, state="QB") for n, day in enumerate(days)]
-    overviews = gold.overview_table(publishing.import_scores(lake, builders.gold(spark, stored)))
-    publishing.score_new_transactions(lake, builders.silver(spark, []), amount_model)
-    before = files_of(lake, overviews)
+    imported = publishing.import_scores(lake, builders.gold(spark, stored))
+    before = set(publishing.refresh_overview(lake).inputFiles())
 
     rows = [silver_row(3 * n, event_time=day) for n, day in enumerate(days)]
     later = builders.silver(spark, rows)
@@ -114,13 +117,46 @@ def test_a_refresh_rewrites_only_touched_days_and_then_nothing(spark, lake, amou
     ]
     rebuilt = reports.overview(gold.read_scores(lake))
     assert values(overview, *rebuilt.columns) == values(rebuilt, *rebuilt.columns)
-    untouched = before & files_of(lake, overviews)
-    assert [file.parent.name for file in untouched] == ["transaction_date=2020-12-01"]
+    untouched = before & set(overview.inputFiles())
+    assert [Path(file).parent.name for file in untouched] == ["day=2020-12-01"]
 
     everything = files_of(lake, "gold")
     again = publishing.score_new_transactions(lake, later, amount_model)
     assert again.where("refreshed").isEmpty() and files_of(lake, "gold") == everything
 
+    gold.restore(lake, imported.release_id)
+    assert values(gold.read_scores(lake), "state") == ["QB"] * 3
+    assert values(publishing.refresh_overview(lake), "state") == ["QB"] * 3
+
+
+def test_an_upsert_rewrites_only_the_days_that_rows_leave_or_enter(spark, lake, amount_model):
+    stored = [stored_score(day, event_time=datetime(2020, 12, day % 10)) for day in (1, 2, 12, 3)]
+    publishing.import_scores(lake, builders.gold(spark, stored))
+    before = set(gold.read_scores(lake).inputFiles())
+    moved = builders.silver(spark, [silver_row(2, event_time=datetime(2020, 12, 3))])
+    merged = publishing.upsert_scores(lake, moved, amount_model)
+    assert [(row.event_time.day, row.change_type) for row in merged.sort("event_id").collect()] == [
+        (1, "kept"),
+        (3, "updated"),
+        (3, "kept"),
+        (2, "kept"),
+    ]
+    assert [Path(file).parent.name for file in before & set(merged.inputFiles())] == ["day=2020-12-01"]
+
+
+def test_an_empty_or_doubled_release_leaves_gold_as_it_was(lake, transactions, amount_model):
+    before = sorted(publishing.replace_scores(lake, transactions, amount_model).collect())
+    for job, rows, problem in (
+        (publishing.replace_scores, transactions.limit(0), "no rows"),
+        (publishing.replace_scores, transactions.union(transactions), "repeated"),
+        (publishing.upsert_scores, transactions.union(transactions), "repeated"),
+    ):
+        with pytest.raises(ContractError, match=problem):
+            job(lake, rows, amount_model)
+    assert sorted(serving.open_view(lake, "transaction_investigation").collect()) == before
+    publishing.replace_scores(lake, transactions.limit(0), amount_model, allow_empty=True)
+    assert gold.read_scores(lake).isEmpty()
+
 
 def test_a_backfill_doubles_nothing_and_keeps_other_runs(lake, transactions, registry):
     for run_id in ("good", "bolder", "good"):
@@ -162,7 +198,8 @@ def test_gold_gets_the_candidate_only_if_it_holds_up(
     spark, lake, transactions, registry, candidate, published, objection
 ):
     stored = builders.gold(spark, [stored_score(1, model_version="other"), stored_score(9)])
-    record = promotion.promote_or_roll_back(lake, transactions, stored, registry, "good", candidate)
+    publishing.import_scores(lake, stored)
+    record = promotion.promote_or_roll_back(lake, transactions, registry, "good", candidate)
     assert values(record, "role", "run_id") == [("baseline", "good"), ("candidate", candidate)]
     decision = record.first()
     assert decision.decision == ("rolled_back" if objection else "promoted")
@@ -173,20 +210,53 @@ def test_gold_gets_the_candidate_only_if_it_holds_up(
 
 
 def test_no_candidate_is_promoted_without_evidence(spark, lake, registry):
-    nothing = builders.silver(spark, []), builders.gold(spark, [])
-    record = promotion.promote_or_roll_back(lake, *nothing, registry, "good", "bolder")
+    record = promotion.promote_or_roll_back(lake, builders.silver(spark, []), registry, "good", "bolder")
     assert values(record, "decision", "gold_rows") == [("rolled_back", 0)] * 2
 
 
-def test_views_exist_on_an_empty_lake_and_follow_gold_when_created_again(
-    spark, lake, transactions, amount_model
-):
-    serving.serve_lake(lake)
-    assert spark.table("vw_executive_overview").isEmpty()
-    publishing.replace_scores(lake, transactions, amount_model)
-    serving.serve_lake(lake)
-    assert tuple(spark.table("vw_transaction_investigation").columns) == GOLD_COLUMNS
-    assert spark.table("vw_executive_overview").first().flagged_transaction_value == 500
+@pytest.mark.parametrize("was_approved", [True, False])
+def test_a_rollback_leaves_no_row_of_the_candidate(spark, lake, transactions, registry, was_approved):
+    if was_approved:
+        publishing.import_scores(lake, builders.gold(spark, [stored_score(8)]))
+    others = builders.silver(spark, [silver_row(8), silver_row(9)])
+    publishing.upsert_scores(lake, others, registry.open("backwards"))
+    promotion.promote_or_roll_back(lake, transactions, registry, "good", "backwards")
+    assert values(gold.read_scores(lake), "model_version") == ["good"] * 2 + ["v1"] * was_approved
+
+
+def test_another_session_reads_each_new_release_by_name(spark, lake, transactions, registry):
+    def read(name):
+        return serving.open_view(Lake(spark.newSession(), lake.root), name)
+
+    serving.define_views(lake)
+    serving.define_views(lake, {"versions": "SELECT 'replaced below' AS model_version"})
+    serving.define_views(lake, {"versions": "SELECT DISTINCT model_version FROM {scores}"})
+    assert read("executive_overview").isEmpty()
+    for run_id in ("backwards", "good"):
+        publishing.replace_scores(lake, transactions, registry.open(run_id))
+        assert values(read("versions"), "model_version") == [run_id]
+    assert tuple(read("transaction_investigation").columns) == GOLD_COLUMNS
+    assert read("executive_overview").first().flagged_transaction_value == 500
+    with pytest.raises(ContractError, match="no view"):
+        read("unknown")
+
+
+def test_the_serving_layer_shows_each_release(spark, small_data_dir):
+    seen = {row[:2]: row for row in publish_serving_layer(spark, small_data_dir).collect()}
+    assert len(seen) == 12
+    later = inputs.later_transactions(spark, small_data_dir)
+    for release_no, run_id in enumerate((inputs.PINNED_RUN_ID, inputs.CANDIDATE_RUN_ID), 1):
+        scores = scoring.score(later, inputs.model(spark, small_data_dir, run_id)).collect()
+        caught = [row.fraud_probability >= t for row in scores if row.is_fraud for t in (0.5, 0.3, 0.5, 0.7)]
+        totals = {
+            "transaction_investigation": pytest.approx(sum(row.fraud_probability for row in scores)),
+            "executive_overview": sum(row.predicted_fraud for row in scores),
+            "classifier_metrics": sum(caught),
+            "shap_feature_importance": None,
+        }
+        assert {name: seen[release_no, name].control_total for name in totals} == totals
+    for name, rows in ("anomaly_metrics", 1), ("pipeline_health", 1), ("shap_feature_importance", 11):
+        assert seen[1, name][1:] == seen[2, name][1:] and seen[1, name].row_count == rows
 
 
 def test_an_omitted_filter_allows_all_and_an_empty_one_nothing(spark):

@@ -79,6 +79,7 @@ STATED_IN_SQL = {
     reconciliation.reconcile_scores: reconciliation_sql.SCORE_RECONCILIATION,
     reconciliation.replay_parity: reconciliation_sql.PARITY_DETAILS,
     reconciliation.parity_summary: reconciliation_sql.PARITY_VERDICT,
+    reconciliation.release_parity: reconciliation_sql.RELEASE_REPLAYS,
     reconciliation.serving_path_parity: reconciliation_sql.SERVING_PATH_AGREEMENT,
     serving.transaction_investigation: serving_sql.STORED_GOLD,
     serving.executive_overview: serving_sql.OVERVIEW,
@@ -90,6 +91,8 @@ STATED_IN_SQL = {
     serving.merchant_review_queue: serving_sql.MERCHANT_QUEUES,
     streams.stream_to_silver: streams_sql.ACCEPTED_EVENTS,
     streams.stream_restart_recovery: streams_sql.EVENT_DESTINATIONS,
+    streams.stream_publish_capture_gate: streams_sql.DELIVERED_EVENT_OUTCOMES,
+    streams.stream_to_gold: streams_sql.GOLD_WITH_NEW_EVENTS,
     streams.stream_dq_metrics: streams_sql.DAILY_FEED_QUALITY,
     streams.stream_fraud_alerts: streams_sql.FRAUD_ALERTS,
     streams.stream_ingestion_lag: streams_sql.HOURLY_LAG,

@@ -1,15 +1,17 @@
 """Plans that hold on large tables: pruned scans, no needless shuffles, no task with a hot key."""
 
 import re
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import builders
-from tests.builders import envelope, stored_score, transaction, values
+from tests.builders import envelope, silver_row, stored_score, transaction, values
 from tillwatch import session
 from tillwatch.operators import (
+    comparison,
     gate,
     membership,
     metrics,
@@ -20,7 +22,6 @@ from tillwatch.operators import (
     requests,
     scoring,
 )
-from tillwatch.plans import gating
 from tillwatch.queries import datasets, explanations, ingestion, inputs, serving
 from tillwatch.sources.tables import Tables, Work
 
@@ -127,11 +128,33 @@ def test_a_key_with_a_third_of_the_rows_fills_no_task(spark, name):
     assert busiest_share(spark, UNDER_SKEW[name]) < 3 / SHUFFLE_PARTITIONS
 
 
-def test_the_gate_moves_whole_records_only_into_its_cache(spark, large_data_dir):
-    batch = inputs.bronze_batch(spark, large_data_dir)
-    with gating.through_gate(gate.batch_records(batch, builders.RUN_TIME)) as verdicts:
-        (positions,) = shuffle_sizes(gate.refused(verdicts, builders.RUN_TIME))
-    assert sum(positions) < 20 * batch.count()
+def test_the_gate_shuffles_only_records_that_may_be_repeats(spark, large_data_dir, monkeypatch):
+    batch = Tables(spark, large_data_dir).stored("bronze_batch")
+    examined = gate.examine(gate.batch_records(batch, builders.RUN_TIME))
+    assert shuffle_sizes(gate.decide_in_place(examined)) == []
+    monkeypatch.setattr(gate, "MAX_BROADCAST_BYTES", 0)
+    (whole,) = shuffle_sizes(examined.repartition(8))
+    assert 0 < sum(map(sum, shuffle_sizes(gate.decide_in_place(examined)))) < sum(whole) / 8
+
+
+def test_a_hot_id_fills_no_task_when_the_contested_ids_are_too_many(spark, monkeypatch):
+    def gated_in_place(spark):
+        return gate.decide_in_place(gate.examine(gate.event_records(hot_messages(spark))))
+
+    monkeypatch.setattr(gate, "MAX_BROADCAST_BYTES", 0)
+    assert busiest_share(spark, gated_in_place) < 3 / SHUFFLE_PARTITIONS
+
+
+def test_models_are_compared_under_one_broadcast_limit(spark, amount_model, monkeypatch):
+    def counting(rows):
+        models_per_scan.append(plan_of(rows).count("apply_trees("))
+        return session.materialize(rows)
+
+    models_per_scan = []
+    monkeypatch.setattr(comparison, "materialize", counting)
+    rows = builders.silver(spark, [silver_row(1), silver_row(2, amt=500.0, is_fraud=1)])
+    figures = comparison.evaluate_models(rows, [replace(amount_model, max_broadcast_nodes=7)] * 5)
+    assert values(figures, "roc_auc") == [1.0] * 5 and models_per_scan == [2, 2, 1]
 
 
 def test_a_median_shuffles_a_sliver_of_the_values(spark):

@@ -6,18 +6,21 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import builders
 from tests.builders import envelope, message, silver_row, stored_score, transaction, values
 from tillwatch.operators import events, profiles, quality, reports, scoring
+from tillwatch.plans import gating, publishing
 from tillwatch.plans.landing import capture_envelope_files
 from tillwatch.queries import inputs, streams
 from tillwatch.schemas import FEATURES
-from tillwatch.sources import bronze, silver
+from tillwatch.session import session_options
+from tillwatch.sources import bronze, gold, silver, storage, text_files
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import Tables
-from tillwatch.streaming import capture, gate, horizon, monitors
-from tillwatch.streaming.replay import replay_in_order
+from tillwatch.streaming import capture, gate, horizon, monitors, runner
+from tillwatch.streaming.replay import release_in_slices, replay_in_order
 from tillwatch.validation import ContractError
 
 
@@ -84,7 +87,7 @@ def test_captured_lines_parse_to_the_values_that_were_sent(spark, data_dir):
 def test_a_replay_releases_the_whole_log_in_order(spark):
     log = spark.range(-50, 250).repartition(4)
     released = []
-    for number, stream in enumerate(replay_in_order(log, log.id, min_batches=3)):
+    for number, stream in enumerate(release_in_slices(log, log.id, slices=3)):
         writer = stream.writeStream.format("memory").queryName(f"replayed_{number}")
         writer.trigger(availableNow=True).start().awaitTermination()
         released.append(values(spark.table(f"replayed_{number}"), "id"))
@@ -92,6 +95,60 @@ def test_a_replay_releases_the_whole_log_in_order(spark):
     assert all(ids == list(range(-50, len(ids) - 50)) for ids in released)
 
 
+@pytest.mark.parametrize(("times", "is_copied"), [((1, 2, 3), False), ((2, 1, 3), True)])
+def test_only_a_log_whose_files_are_out_of_order_is_copied(
+    spark, lake, deliver, tmp_path, monkeypatch, times, is_copied
+):
+    for number, time in enumerate(times):
+        deliver([message(10 * number + n, envelope(transaction(n))) for n in range(number + 1)])
+        os.utime(tmp_path / "broker_messages.parquet" / f"{number}.parquet", (1e9, 1e9 + time))
+    monkeypatch.setattr(storage, "batch_bytes", lambda _: 4000)
+    runs = 0
+    for messages in replay_in_order(Tables(spark, str(tmp_path)), "broker_messages", F.col("message_id")):
+        gate.gate_feed(lake, messages)
+        runs += 1
+    assert values(silver.read_with_origin(lake), "record_id") == [0, 11, 22]
+    assert silver.read_load_audit(lake).count() > 1 and (runs > 1) == is_copied
+
+
+def test_json_lines_stream_from_subfolders_whatever_else_they_hold(spark, lake, tmp_path):
+    sent, line = tmp_path / "sent", envelope(transaction())
+    files = {"a.jsonl": ["", "{cut"], "partition=3/late/b.jsonl": [line, " ", line, "[1]"]}
+    for name, lines in files.items():
+        (sent / name).parent.mkdir(parents=True)
+        (sent / name).write_text("\n".join(lines))
+        capture.capture_feed(lake, text_files.stream_envelope_files(spark, str(sent)))
+        gate.gate_feed(lake, bronze.stream_events(lake))
+    assert values(bronze.read_events(lake), "partition_id", "body") == [(3, "[1]"), *[(3, line)] * 2]
+    assert silver.read_transactions(lake).count() == 1
+    refused = silver.read_quarantine(lake)
+    assert values(refused, "partition_id", "quarantine_reason") == [(3, "duplicate_event_id")]
+
+
+def test_a_stop_between_silver_and_gold_loses_and_repeats_no_score(spark, lake, deliver, amount_model):
+    held, scored, new = (transaction(n, amt="500") for n in range(3))
+    old_rows = [silver_row(1, event_id=builders.id_of(held))]
+    gating.import_transactions(lake, builders.silver(spark, old_rows))
+    publishing.import_scores(lake, builders.gold(spark, [stored_score(2, event_id=builders.id_of(scored))]))
+    messages = deliver(builders.messages(map(envelope, (held, scored, new, new))))
+    follow_ups = [gate.append_to_gold(amount_model)]
+
+    gate.rehearse_crash(lake, messages)
+    assert (silver.read_transactions(lake).count(), gold.read_scores(lake).count()) == (3, 1)
+    gate.rehearse_crash(lake, messages, follow_ups)
+    gate.gate_feed(lake, deliver(builders.messages([envelope(new)])), follow_ups)
+    expected = sorted([(builders.id_of(scored), 0), (builders.id_of(new), 1)])
+    assert values(gold.read_scores(lake), "event_id", "predicted_fraud") == expected
+    assert (silver.read_transactions(lake).count(), silver.read_quarantine(lake).count()) == (3, 3)
+
+
+def test_state_partitions_follow_their_setting(spark, lake, deliver):
+    with session_options(spark, {runner.STATE_PARTITIONS: "3"}):
+        monitors.keep_lag_current(lake, deliver([message(1, envelope(transaction()))]))
+    state = Path(lake.path(f"{runner.CHECKPOINTS}/{monitors.HOURLY_LAG}/state/0"))
+    assert sorted(folder.name for folder in state.glob("[0-9]*")) == ["0", "1", "2"]
+
+
 def test_every_batch_may_crash_without_doubling_anything(lake, deliver, amount_model):
     small, large = transaction(1), transaction(2, amt="500")
     batches = [
@@ -106,9 +163,9 @@ def test_every_batch_may_crash_without_doubling_anything(lake, deliver, amount_m
     for batch in batches:
         messages = deliver(batch)
         gate.rehearse_crash(lake, messages, follow_ups)
-        first_attempt = set(Path(lake.path(silver.TRANSACTIONS)).rglob("*.parquet"))
-        gate.gate_feed(lake, messages, follow_ups)
-        assert first_attempt - set(Path(lake.path(silver.TRANSACTIONS)).rglob("*.parquet"))
+        stored, deliveries = silver.contents(lake), []
+        gate.gate_feed(lake, messages, [*follow_ups, lambda *batch: deliveries.append(batch)])
+        assert len(deliveries) == 1 and silver.contents(lake) == stored
 
     assert values(silver.read_with_origin(lake), "record_id") == [2, 3, 7]
     assert values(silver.read_quarantine(lake), "record_id", "quarantine_reason") == [

@@ -11,6 +11,7 @@ from tillwatch.functions.risk import SCORE_TOLERANCE
 from tillwatch.functions.times import utc_now
 from tillwatch.operators.boosting import BoostingParameters
 from tillwatch.operators.sampling import DEFAULT_SEED
+from tillwatch.plans.compaction import ROWS_PER_FILE
 from tillwatch.streaming.horizon import DEFAULT_HORIZON
 
 
@@ -35,16 +36,21 @@ def _options() -> dict[str, dict]:
         "tables": _optional("folder of Parquet tables, for inputs that the lake does not hold yet"),
         "files": _optional("folder of delivered files to read instead of a table"),
         "envelopes": _required("folder of files with one JSON envelope per line"),
-        "feed": _required("folder in which the Parquet files of the feed appear"),
+        "feed": _required("folder in which the files of the feed appear"),
+        "json_lines": _switch("the feed's files hold one JSON envelope per line, not Parquet"),
         "remember_for": _optional("how long an event id is remembered", str, DEFAULT_HORIZON),
         "every": _optional("keep running with a batch at this interval, such as '30 seconds'"),
         "cutoff": _required("first purchase time that travels as an event", _zoneless_time),
         "run_time": _optional("UTC time of the run; by default now", _zoneless_time, utc_now()),
         "stream_only": _switch("rebuild only the events and keep the batch path as it is"),
-        "load_id": _required("name of the delivery; merging it again replaces the first attempt"),
+        "load_id": _required("name of the delivery; no other delivery may have had it"),
+        "rows_per_file": _optional("most rows that a file may hold", _positive, ROWS_PER_FILE),
         "run_id": _required("the saved model run to use"),
         "baseline_run_id": _required("the approved model run"),
         "alert_run_id": _optional("raise fraud alerts with this saved model run"),
+        "score_run_id": _optional("append new events to Gold with this saved model run"),
+        "expected_run_id": _optional("the run that should answer; by default Gold's own"),
+        "allow_refused": _switch("judge only the requests that validation accepts"),
         "trees": _optional("number of boosted trees", _positive, BoostingParameters.trees),
         "months": _optional("number of months to test on", _positive, 3),
         "seed": _optional("seed of all random choices", int, DEFAULT_SEED),
@@ -55,6 +61,8 @@ def _options() -> dict[str, dict]:
         "tolerance": _optional("greatest difference that counts as equal", float, SCORE_TOLERANCE),
         "restore": _optional("id of the release to go back to"),
         "statement": _required("the SQL query"),
+        "output": _optional("new folder to store the result in, as Parquet"),
+        "preview": _optional("show only this many rows, as a table", _positive),
     }
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+import sys
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +24,7 @@ from tillwatch.operators import (
 from tillwatch.operators.anomalies import ForestParameters
 from tillwatch.operators.boosting import BoostingParameters
 from tillwatch.plans import (
+    compaction,
     end_to_end,
     evaluation,
     gating,
@@ -30,14 +34,12 @@ from tillwatch.plans import (
     serving,
     training,
 )
-from tillwatch.plans.parity import ParityOptions, check_parity
-from tillwatch.sources import gold, silver, storage
-from tillwatch.streaming import capture, horizon, monitors
+from tillwatch.plans.parity import ParityOptions, check_parity, recorded_run_id
+from tillwatch.sources import gold, silver, storage, text_files
+from tillwatch.streaming import capture, event_path, horizon, monitors
 from tillwatch.streaming import gate as feed_gate
 from tillwatch.validation import ContractError
 
-_SHOWN_ROWS = 50
-
 
 def land(work: Workspace, files: str | None) -> None:
     """Land delivered CSV records in Bronze and set malformed lines aside."""
@@ -63,9 +65,9 @@ def capture_files(work: Workspace, envelopes: str) -> None:
     landing.capture_envelope_files(work.lake, envelopes)
 
 
-def capture_feed(work: Workspace, feed: str, every: str | None) -> None:
+def capture_feed(work: Workspace, feed: str, json_lines: bool, every: str | None) -> None:
     """Append the JSON messages of a feed to Bronze, resuming where the last run stopped."""
-    capture.capture_feed(work.lake, _messages_of(work, feed), every)
+    capture.capture_feed(work.lake, _messages_of(work, feed, json_lines), every)
 
 
 def ingest(work: Workspace, files: str | None, cutoff: datetime, run_time: datetime) -> None:
@@ -81,30 +83,54 @@ def gate(work: Workspace, stream_only: bool, run_time: datetime) -> None:
 
 def merge(work: Workspace, files: str | None, load_id: str, run_time: datetime) -> None:
     """Add the new events of a delivery to Silver."""
-    if not work.lake.has(silver.TRANSACTIONS) and work.offers("silver_transactions"):
-        silver.rebuild(work.lake, silver.TRANSACTIONS, work.silver())
+    work.adopt_silver()
     gating.merge_delivery(work.lake, work.messages(files), load_id, run_time)
     audit = silver.read_load_audit(work.lake)
     _show(audit.where(audit.load_id == load_id))
 
 
-def gate_feed(work: Workspace, feed: str, alert_run_id: str | None, every: str | None) -> None:
+def compact(work: Workspace, rows_per_file: int) -> None:
+    """Rewrite the small files that loads leave in Silver and quarantine as few large ones."""
+    compaction.compact_silver(work.lake, rows_per_file)
+
+
+def gate_feed(
+    work: Workspace,
+    feed: str,
+    json_lines: bool,
+    score_run_id: str | None,
+    alert_run_id: str | None,
+    every: str | None,
+) -> None:
     """Gate a feed into Silver and keep its daily figures, resuming where the last run stopped."""
     follow_ups = [feed_gate.update_daily_quality]
     if alert_run_id:
         follow_ups.append(feed_gate.raise_alerts(work.model(alert_run_id)))
-    feed_gate.gate_feed(work.lake, _messages_of(work, feed), follow_ups, every)
+    if score_run_id:
+        follow_ups.append(feed_gate.append_to_gold(work.model(score_run_id)))
+        work.adopt_gold()
+    work.adopt_silver()
+    feed_gate.gate_feed(work.lake, _messages_of(work, feed, json_lines), follow_ups, every)
     _show(feed_gate.read_daily_quality(work.lake).orderBy("arrival_date", ascending=False))
 
 
-def deduplicate_feed(work: Workspace, feed: str, remember_for: str, every: str | None) -> None:
+def stream_events(work: Workspace, files: str | None, cutoff: datetime) -> None:
+    """Publish, capture and gate newly delivered records as three streams that resume."""
+    event_path.catch_up(work.lake, work.line_stream(files), cutoff)
+    _show(silver.read_load_audit(work.lake).orderBy("run_time", ascending=False))
+
+
+def deduplicate_feed(
+    work: Workspace, feed: str, json_lines: bool, remember_for: str, every: str | None
+) -> None:
     """Pass on the events of a feed without their recent replays, in bounded memory."""
-    horizon.drop_recent_replays(work.lake, _messages_of(work, feed), remember_for, every)
+    messages = _messages_of(work, feed, json_lines)
+    horizon.drop_recent_replays(work.lake, messages, remember_for, every)
 
 
-def watch_lag(work: Workspace, feed: str, every: str | None) -> None:
+def watch_lag(work: Workspace, feed: str, json_lines: bool, every: str | None) -> None:
     """Keep track of how long after the purchase the events of a feed are sent."""
-    hours = monitors.keep_lag_current(work.lake, _messages_of(work, feed), every=every)
+    hours = monitors.keep_lag_current(work.lake, _messages_of(work, feed, json_lines), every=every)
     _show(hours.orderBy("hour_start", ascending=False))
 
 
@@ -179,15 +205,15 @@ def score(work: Workspace, run_id: str, dry_run: bool, strict: bool) -> None:
 def upsert(work: Workspace, run_id: str) -> None:
     """Merge a saved run's scores for the later transactions into Gold."""
     model, later = work.model(run_id), work.later_transactions()
-    merged = publishing.upsert_scores(work.lake, work.gold(), later, model)
+    work.adopt_gold()
+    merged = publishing.upsert_scores(work.lake, later, model)
     _show(merged.groupBy("change_type").count())
 
 
 def refresh(work: Workspace, run_id: str) -> None:
     """Score only the later transactions that Gold lacks, and update their days in the overview."""
     model = work.model(run_id)
-    if not work.lake.has(gold.SCORING_LOG):
-        publishing.import_scores(work.lake, work.gold())
+    work.adopt_gold()
     overview = publishing.score_new_transactions(work.lake, work.later_transactions(), model)
     _show(overview.where("refreshed").orderBy("transaction_date", "state"))
 
@@ -221,32 +247,40 @@ def reconcile(work: Workspace, run_id: str) -> None:
 
 
 def parity(
-    work: Workspace, run_id: str, sample_size: int | None, seed: int, tolerance: float
+    work: Workspace,
+    run_id: str,
+    expected_run_id: str | None,
+    sample_size: int | None,
+    seed: int,
+    tolerance: float,
+    allow_refused: bool,
 ) -> None:
     """Replay transactions as requests, and fail unless every answer equals what Gold has stored."""
-    options = ParityOptions(run_id, sample_size, seed, tolerance, stop_early=True)
+    expected_run_id = expected_run_id or recorded_run_id(work.lake)
+    options = ParityOptions(expected_run_id, sample_size, seed, tolerance, stop_early=True)
     model, later = work.model(run_id), work.later_transactions()
     summary = check_parity(work.lake, later, work.gold(), model, options).summary
     _show(summary)
     verdict = summary.first()
-    if not verdict.overall_pass:
+    if not (verdict.answered_pass if allow_refused else verdict.overall_pass):
         raise ContractError(
-            f"{verdict.mismatch_rows} replayed transactions do not match Gold,"
-            f" {verdict.request_errors} of them because their request was rejected"
+            f"{verdict.mismatching_rows} of {verdict.tested_rows} answers do not match Gold,"
+            f" and {verdict.refused_rows} requests were refused"
         )
 
 
 def promote(work: Workspace, run_id: str, baseline_run_id: str) -> None:
     """Republish Gold with a candidate run if it holds up against the baseline, else with that."""
-    later, stored, runs = work.later_transactions(), work.gold(), work.registry()
-    _show(promotion.promote_or_roll_back(work.lake, later, stored, runs, baseline_run_id, run_id))
+    later, runs = work.later_transactions(), work.registry()
+    work.adopt_gold()
+    _show(promotion.promote_or_roll_back(work.lake, later, runs, baseline_run_id, run_id))
 
 
 def releases(work: Workspace, restore: str | None) -> None:
     """List the changes of Gold, after making an earlier release current if one is named."""
     if restore:
         gold.restore(work.lake, restore)
-    _show(gold.read_log(work.lake).orderBy("entry_no", ascending=False))
+    _show(gold.read_log(work.lake).orderBy("version", ascending=False))
 
 
 def rescore(work: Workspace, run_id: str, run_time: datetime) -> None:
@@ -260,13 +294,27 @@ def retrain(work: Workspace, trees: int, seed: int, run_time: datetime) -> None:
     """Rebuild Silver from Bronze, train a new run on it and publish its scores."""
     parameters = BoostingParameters(trees=trees, seed=seed)
     end_to_end.retrain_from_bronze(work.lake, work.batch(), work.messages(), run_time, parameters)
-    _show(serving.serve_classifier_metrics(work.lake))
+    _show(serving.open_view(work.lake, "classifier_metrics"))
+
 
+def define_views(work: Workspace) -> None:
+    """Store the definitions of the serving views in the lake, in place of earlier ones."""
+    serving.define_views(work.lake)
+    print("\n".join(serving.definitions(work.lake)))
 
-def sql(work: Workspace, statement: str) -> None:
-    """Run a query against the serving views of the lake."""
-    serving.serve_lake(work.lake)
-    _show(work.lake.spark.sql(statement))
+
+def sql(work: Workspace, statement: str, output: str | None, preview: int | None) -> None:
+    """Query the serving views of the lake, and print the whole result as CSV or store it."""
+    serving.open_views(work.lake)
+    rows = work.lake.spark.sql(statement)
+    if output:
+        rows.write.parquet(output)
+    elif preview:
+        rows.show(preview, truncate=False)
+    else:
+        as_text = rows.toDF(*map(str, range(len(rows.columns))))
+        as_text = as_text.select(*(as_text[name].cast("string") for name in as_text.columns))
+        csv.writer(sys.stdout).writerows(chain([rows.columns], as_text.toLocalIterator()))
 
 
 COMMANDS = (
@@ -278,7 +326,9 @@ COMMANDS = (
     ingest,
     gate,
     merge,
+    compact,
     gate_feed,
+    stream_events,
     deduplicate_feed,
     watch_lag,
     watch_drift,
@@ -301,11 +351,14 @@ COMMANDS = (
     releases,
     rescore,
     retrain,
+    define_views,
     sql,
 )
 
 
-def _messages_of(work: Workspace, feed: str) -> DataFrame:
+def _messages_of(work: Workspace, feed: str, json_lines: bool) -> DataFrame:
+    if json_lines:
+        return text_files.stream_envelope_files(work.lake.spark, feed)
     return storage.stream_files(work.lake.spark, feed, schemas.BROKER_MESSAGES)
 
 
@@ -313,5 +366,6 @@ def _show_decisions(scored: DataFrame) -> None:
     _show(scoring.decision_counts(scored).orderBy("measure", "label"))
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+def _show(report: DataFrame) -> None:
+    """Print every row. Reports are summaries, whose size does not follow that of the data."""
+    report.show(2**31 - 2, truncate=False)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.operators import periods, scoring
 from tillwatch.operators.models import ModelRegistry, SavedModel
+from tillwatch.plans import gating, publishing
 from tillwatch.sources import bronze, gold, registry, silver, text_files
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import Tables, Work
@@ -27,6 +28,12 @@ class Workspace:
             return text_files.read_csv_lines(self.lake.spark, files)
         return self.table("source_lines")
 
+    def line_stream(self, files: str | None) -> DataFrame:
+        """The same as a stream."""
+        if files:
+            return text_files.stream_csv_lines(self.lake.spark, files)
+        return self._offering("source_lines").stream("source_lines", Work.HEAVY)
+
     def batch(self) -> DataFrame:
         if self.lake.has(bronze.BATCH_RECORDS):
             return bronze.read_batch(self.lake)
@@ -41,7 +48,7 @@ class Workspace:
         return self.table("broker_messages")
 
     def silver(self) -> DataFrame:
-        if self.lake.has(silver.TRANSACTIONS):
+        if silver.contents(self.lake).version:
             return silver.read_transactions(self.lake)
         return self.table("silver_transactions")
 
@@ -50,10 +57,20 @@ class Workspace:
 
     def gold(self) -> DataFrame:
         """The stored scores with the Gold columns; there may be none yet."""
-        if self.lake.has(gold.SCORING_LOG) or not self.offers("published_scores"):
+        if gold.current_release(self.lake).version or not self.offers("published_scores"):
             return gold.read_scores(self.lake)
         return scoring.stored_as_gold(self.table("published_scores"))
 
+    def adopt_silver(self) -> None:
+        """Before Silver is first changed, copy it from the tables, if they have it."""
+        if not silver.contents(self.lake).version and self.offers("silver_transactions"):
+            gating.import_transactions(self.lake, self.silver())
+
+    def adopt_gold(self) -> None:
+        """Before Gold is first changed, copy it from the tables, if they have it."""
+        if not gold.current_release(self.lake).version and self.offers("published_scores"):
+            publishing.import_scores(self.lake, self.gold())
+
     def registry(self) -> ModelRegistry:
         """The runs trained into the lake together with those among the tables."""
         trained = registry.from_lake(self.lake)
@@ -72,6 +89,9 @@ class Workspace:
         return self.tables is not None and self.tables.has(name)
 
     def table(self, name: str) -> DataFrame:
+        return self._offering(name).read(name, Work.HEAVY)
+
+    def _offering(self, name: str) -> Tables:
         if not self.offers(name):
             raise ContractError(f"neither the lake nor --tables has {name}")
-        return self.tables.read(name, Work.HEAVY)
+        return self.tables

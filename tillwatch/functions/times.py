@@ -66,3 +66,8 @@ def start_of_hour(moment: Column) -> Column:
 def start_of_month(moment: Column) -> Column:
     """The first day of the month that ``moment`` falls in."""
     return F.trunc(moment.cast("date"), "month")
+
+
+def day_name(moment: Column) -> Column:
+    """The day of ``moment`` as text that can name a folder; null has a day of its own."""
+    return F.coalesce(moment.cast("date").cast("string"), F.lit("undated"))

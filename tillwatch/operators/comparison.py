@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,17 @@ from tillwatch.session import materialize
 
 
 def evaluate_models(transactions: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
-    """Ranking and threshold figures per model; one scan of the transactions scores them all."""
-    scored, places = feature_table(transactions, "is_fraud"), range(len(models))
+    """Ranking and threshold figures per model.
+
+    One scan scores as many models as the broadcast limit of a single one allows.
+    """
+    scored, places, nodes = feature_table(transactions, "is_fraud"), range(len(models)), 0
     for place, model in enumerate(models):
-        scored = scoring.with_probability(scored, model, f"score_{place}")
+        if nodes and nodes + model.node_count > model.max_broadcast_nodes:
+            scored, nodes = materialize(scored), 0
+        # A model holds on to its broadcast; that of a copy is freed once the scan is over.
+        scored = scoring.with_probability(scored, replace(model), f"score_{place}")
+        nodes += model.node_count
     per_model = F.array(*(f"score_{place}" for place in places)).cast("array<double>")
     scores = scored.select("is_fraud", F.posexplode(per_model).alias("place", "fraud_probability"))
     figures = (

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
@@ -14,9 +13,10 @@ from tillwatch.functions.json_text import is_json, json_object
 from tillwatch.validation import require_columns
 
 _MESSAGE_POSITION = ("message_id", "partition_id", "enqueued_time")
+_AS_UTC = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"}
 
 
-def wrap_in_envelopes(records: DataFrame, published_at: datetime) -> DataFrame:
+def wrap_in_envelopes(records: DataFrame, published_at: Column) -> DataFrame:
     """One JSON envelope per delivered record, sent at the UTC time ``published_at``."""
     members = {"": "csv_index", **{name: name for name in schemas.TRANSACTION_FIELDS}}
     payload = F.struct(*(F.coalesce(field, F.lit("")).alias(key) for key, field in members.items()))
@@ -24,11 +24,11 @@ def wrap_in_envelopes(records: DataFrame, published_at: datetime) -> DataFrame:
         {
             "event_id": event_id_from_fields(),
             "event_time": F.col("trans_date_trans_time"),
-            "ingestion_time": F.lit(f"{published_at.isoformat(timespec='microseconds')}+00:00"),
+            "ingestion_time": published_at,
             "source": F.lit(schemas.DEFAULT_SOURCE),
         }
     )
-    body = F.to_json(F.struct(*schemas.ENVELOPE_FIELDS, payload.alias("payload")))
+    body = F.to_json(F.struct(*schemas.ENVELOPE_FIELDS, payload.alias("payload")), _AS_UTC)
     return described.select("line_id", "event_id", "event_time", "source", body.alias("body"))
 
 

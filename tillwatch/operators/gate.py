@@ -7,6 +7,7 @@ first *examined* on its own, and then *gated* among its copies, which gives it a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.identity import event_id_from_fields, has_event_id
-from tillwatch.functions.numbers import to_number, whole_or_null, within
+from tillwatch.functions.numbers import to_number, total, whole_or_null, within
 from tillwatch.functions.times import to_wall_clock, wall_clock
 from tillwatch.operators import events, membership
 from tillwatch.schemas import ENVELOPE_FIELDS, NUMBER_FIELDS, TIME_FIELDS, TRANSACTION_FIELDS
+from tillwatch.session import materialize
 from tillwatch.validation import require_columns
 
 DUPLICATE = "duplicate_event_id"
@@ -25,6 +27,8 @@ DUPLICATE = "duplicate_event_id"
 # Unique per record, and in this order it says which copy came first ("batch" < "streaming").
 POSITION = ("ingest_path", "partition_id", "record_id")
 
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+
 _RECORD_COLUMNS = (*POSITION, "enqueued_time", *ENVELOPE_FIELDS, *TRANSACTION_FIELDS)
 
 
@@ -95,55 +99,61 @@ def passes() -> Column:
     return F.col("broken_rule").isNull()
 
 
-def by_position(examined: DataFrame, partitions: int) -> DataFrame:
-    """``examined`` laid out as :func:`decide` joins it, so a cached copy is not moved again."""
-    return examined.repartition(partitions, "record_id").sortWithinPartitions("record_id")
-
-
-def first_copies(examined: DataFrame, accepted_ids: DataFrame | None = None) -> DataFrame:
-    """The position of the first passing copy of each id that is not among ``accepted_ids``.
+def first_copies(examined: DataFrame, turns: Sequence[str] = POSITION) -> DataFrame:
+    """Per id: its passing ``copies``, and the ``turns`` of the first as ``winner``.
 
     A failing copy never blocks a later one. Copies are not ranked in a window, where a much
     replayed id would fill one task: an aggregate collapses them before the shuffle.
     """
-    passing = examined.where(passes())
-    firsts = passing.groupBy("event_id").agg(F.min(F.struct(*POSITION)).alias("winner"))
-    if accepted_ids is not None:
-        firsts = membership.not_held(firsts, accepted_ids)
-    return firsts.select("winner")
+    by_id = examined.where(passes()).groupBy("event_id")
+    return by_id.agg(F.min(F.struct(*turns)).alias("winner"), F.count("*").alias("copies"))
 
 
 def decide(examined: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Accept the records at the positions ``firsts``, and say why each other one is refused.
+    """Accept the records that are a ``winner`` of ``firsts``, and say why each other is refused.
 
     Positions are unique, so this join is even however the ids are spread.
     """
-    own, winner = F.struct(*POSITION), F.col("winner")
-    # Written as a range, the rest of the position stays out of the key that rows are laid out by.
-    is_winner = (F.col("record_id") == winner["record_id"]) & own.between(winner, winner)
-    paired = examined.join(firsts.hint("merge"), is_winner, "left")
-    return with_reason(paired, winner.isNotNull()).drop("winner")
+    own, winner = F.struct(*firsts.schema["winner"].dataType.names), F.col("winner")
+    paired = examined.join(firsts.select(winner).hint("shuffle_hash"), own == winner, "left")
+    return with_reason(paired, passes() & winner.isNotNull()).drop("winner")
+
+
+def decide_in_place(
+    examined: DataFrame, held: DataFrame | None = None, turns: Sequence[str] = POSITION
+) -> DataFrame:
+    """Gate whole records, of which few or none are shuffled. Ids in ``held`` are repeats.
+
+    A first pass over ids and positions finds the *contested* ids: those that are held or pass more
+    than once. Every other record is decided by its own values. The contested ids are broadcast if
+    they fit; otherwise a Bloom filter of them picks the records that go through :func:`decide`.
+    """
+    firsts, winner = first_copies(examined, turns), F.col("winner")
+    if held is not None:
+        firsts = materialize(firsts)
+        taken = membership.narrowed(held.select("event_id", F.lit(True).alias("taken")), firsts)
+        firsts = firsts.join(taken.distinct(), "event_id", "left")
+        firsts = firsts.withColumn("winner", F.when(F.col("taken").isNull(), winner))
+    contested_id = F.when(winner.isNull() | (F.col("copies") > 1), F.col("event_id"))
+    id_hash = F.xxhash64("event_id")
+    firsts = materialize(firsts.select(contested_id.alias("id"), id_hash.alias("hash"), winner))
+    contested = firsts.where(F.col("id").isNotNull())
+
+    if contested.select(total(F.octet_length("id") + 64)).first()[0] <= MAX_BROADCAST_BYTES:
+        winners = F.broadcast(contested.select("id", winner))
+        paired = examined.join(winners, F.col("event_id") == F.col("id"), "left")
+        is_first = F.col("id").isNull() | winner.eqNullSafe(F.struct(*turns))
+        return with_reason(paired, passes() & is_first).drop("id", "winner")
+
+    suspects = membership.bloom_filter(contested, F.col("hash"))
+    tested = membership.with_filter_test(examined, id_hash, suspects, "suspect")
+    firsts = membership.with_filter_test(firsts, F.col("hash"), suspects, "suspect")
+    may_repeat = passes() & F.col("suspect")
+    settled = with_reason(tested.where(~may_repeat), passes())
+    return settled.union(decide(tested.where(may_repeat), firsts.where("suspect"))).drop("suspect")
 
 
 def with_reason(examined: DataFrame, is_accepted: Column) -> DataFrame:
     """Add ``quarantine_reason``: the broken rule, or else the repeated id, unless accepted."""
     objection = F.coalesce("broken_rule", F.lit(DUPLICATE))
     return examined.withColumn("quarantine_reason", F.when(~is_accepted, objection))
-
-
-def accepted(gated: DataFrame) -> DataFrame:
-    """The accepted records, with the Silver schema and the ``record_id`` that they came as."""
-    return (
-        gated.where(F.col("quarantine_reason").isNull())
-        .withColumn("is_fraud", F.col("is_fraud").try_cast("int"))
-        .select(*schemas.SILVER.names, "record_id")
-    )
-
-
-def refused(gated: DataFrame, quarantine_time: datetime) -> DataFrame:
-    """The refused records, with the quarantine schema."""
-    return (
-        gated.where(F.col("quarantine_reason").isNotNull())
-        .withColumn("quarantine_time", wall_clock(quarantine_time))
-        .select(*schemas.QUARANTINE.names)
-    )

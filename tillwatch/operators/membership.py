@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.session import materialize
 
 # Hashes have a fixed width, so this bounds a broadcast to 16 MB of keys however long the ids are.
 MAX_BROADCAST_HASHES = 2_000_000
+_FILTER_CELLS = 2_000_000
 
 
 def not_held(delivered: DataFrame, held: DataFrame) -> DataFrame:
     """The rows of a delivery whose ``event_id`` is not in ``held``, which is usually far larger."""
     delivered = materialize(delivered)
-    return delivered.join(_narrowed(held.select("event_id"), delivered), "event_id", "left_anti")
+    return delivered.join(narrowed(held.select("event_id"), delivered), "event_id", "left_anti")
 
 
 def not_copied(source: DataFrame, copy: DataFrame) -> DataFrame:
@@ -23,10 +24,10 @@ def not_copied(source: DataFrame, copy: DataFrame) -> DataFrame:
     The ids are compared on their own, and only then are the missing rows fetched.
     """
     missing = materialize(source.select("event_id").join(copy, "event_id", "left_anti"))
-    return _narrowed(source, missing).join(missing, "event_id", "left_semi")
+    return narrowed(source, missing).join(missing, "event_id", "left_semi")
 
 
-def _narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """``rows`` without those that cannot match ``wanted``, if that is small enough to broadcast.
 
     Otherwise all rows go on to the shuffle join that follows; the result is the same either way.
@@ -35,3 +36,27 @@ def _narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64("event_id").alias("wanted_hash")))
     return rows.join(hashes, F.xxhash64("event_id") == F.col("wanted_hash"), "left_semi")
+
+
+def with_filter_test(rows: DataFrame, value: Column, bloom_filter: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``: true if the :func:`bloom_filter` may hold the hash ``value``."""
+    cell, bits = _cell_and_bits(value)
+    probed = rows.join(F.broadcast(bloom_filter), cell == F.col("filter_cell"), "left")
+    may_hold = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.select(*rows.columns, may_hold.alias(name))
+
+
+def bloom_filter(rows: DataFrame, value: Column) -> DataFrame:
+    """The hashes ``value`` as a table of 64-bit cells that can always be broadcast.
+
+    It errs on 5 percent of other hashes when it holds 20 million, and more often beyond.
+    """
+    cell, bits = _cell_and_bits(value)
+    cells = rows.groupBy(cell.alias("filter_cell")).agg(F.bit_or(bits).alias("filter_bits"))
+    return materialize(cells)
+
+
+def _cell_and_bits(value: Column) -> tuple[Column, Column]:
+    one = F.lit(1).cast("bigint")
+    a, b, c = (F.call_function("shiftleft", one, F.hash(value, F.lit(n))) for n in range(3))
+    return F.pmod(value, _FILTER_CELLS), a.bitwiseOR(b).bitwiseOR(c)

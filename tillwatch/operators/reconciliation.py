@@ -11,7 +11,7 @@ from tillwatch.functions import risk
 from tillwatch.functions.numbers import total
 from tillwatch.operators import requests, scoring
 from tillwatch.operators.models import SavedModel
-from tillwatch.operators.reshape import side_by_side
+from tillwatch.operators.reshape import names_where, side_by_side
 from tillwatch.schemas import FEATURE_INPUTS
 from tillwatch.validation import checked, require_columns
 
@@ -24,6 +24,8 @@ PARITY_CHECKS = (
     "threshold_match",
 )
 
+PASSED, REFUSED, MISMATCH = "pass", "refused", "mismatch"
+
 _DECISION = ("fraud_probability", "predicted_fraud", "risk_band")
 _LINEAGE = ("model_version", "model_threshold")
 
@@ -97,6 +99,12 @@ def parity_pairs(silver: DataFrame, gold: DataFrame) -> DataFrame:
     return pair_by_event_id(silver, gold, FEATURE_INPUTS, (*_DECISION, *_LINEAGE))
 
 
+def paired_ids(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """Of :func:`parity_pairs`, only what drawing a sample and :func:`parity_summary` need."""
+    marked = silver.withColumn("is_present", F.lit(True))
+    return pair_by_event_id(marked, gold, ["is_present"], ("risk_band", *_LINEAGE))
+
+
 def replay(
     pairs: DataFrame,
     model: SavedModel,
@@ -105,7 +113,7 @@ def replay(
 ) -> DataFrame:
     """Send each matched pair's inputs through the request path and check the answer against Gold.
 
-    The result holds predictions only, no field of the customer.
+    The result has both sides of every check and the request's faults, but no field of the customer.
     """
     inputs = pairs.where(is_matched()).select("event_id", "gold", "silver.*")
     answered = _through_request_path(inputs, model, "gold")
@@ -114,27 +122,39 @@ def replay(
         F.lit(expected_run_id).alias("model_run_id"),
         F.col("gold.model_threshold").alias("threshold"),
     )
-    checks = _parity_checks(stored, F.col("answer"), tolerance)
-    delta = F.abs(F.col("answer.fraud_probability") - F.col("gold.fraud_probability"))
+    answer = F.col("answer")
+    checks = dict(zip(PARITY_CHECKS, _parity_checks(stored, answer, tolerance)))
+    failed = names_where({name: ~F.col(name) for name in sorted(checks)})
+    outcome = F.when(F.col("rejected"), REFUSED).when(F.col("all_checks_pass"), PASSED)
 
     def both(field: str, name: str) -> list[Column]:
-        sides = {"gold": "gold", "replay": "answer"}
-        return [F.col(f"{side}.{field}").alias(f"{label}_{name}") for label, side in sides.items()]
+        return [stored[field].alias(f"gold_{name}"), answer[field].alias(f"replay_{name}")]
 
-    return answered.select(
+    compared = answered.select(
+        F.lit(model.run_id).alias("answering_run_id"),
         "event_id",
+        F.lit(expected_run_id).alias("expected_run_id"),
+        "errors",
         (~requests.is_accepted()).alias("rejected"),
         *both("fraud_probability", "probability"),
-        delta.alias("probability_abs_delta"),
-        *both("predicted_fraud", "predicted_fraud"),
-        *both("risk_band", "risk_band"),
-        *(check.alias(name) for name, check in zip(PARITY_CHECKS, checks)),
-        F.least(*checks).alias("all_checks_pass"),
+        F.abs(answer["fraud_probability"] - stored["fraud_probability"]).alias(
+            "probability_abs_delta"
+        ),
+        *(side for name in (*_DECISION[1:], "model_version", "threshold") for side in both(name, name)),
+        *(check.alias(name) for name, check in checks.items()),
+        F.least(*checks.values()).alias("all_checks_pass"),
+    )
+    return compared.withColumns(
+        {"failed_checks": F.when(~F.col("rejected"), failed), "outcome": outcome.otherwise(MISMATCH)}
     )
 
 
 def parity_summary(pairs: DataFrame, details: DataFrame) -> DataFrame:
-    """One verdict on a replay, with its coverage and the passes of each check."""
+    """One row on a replay: its coverage, the passes of each check, and two verdicts.
+
+    Of the ``requested_rows``, request validation turns away the ``refused_rows``, and the others
+    are the ``tested_rows``. ``answered_pass`` judges those; ``overall_pass`` also allows no refusal.
+    """
     coverage = pairs.agg(
         F.count("silver").alias("silver_rows"),
         F.count("gold").alias("gold_rows"),
@@ -143,14 +163,19 @@ def parity_summary(pairs: DataFrame, details: DataFrame) -> DataFrame:
         _distinct_values("gold.model_version").alias("gold_model_versions"),
         _distinct_values("gold.model_threshold").alias("gold_thresholds"),
     )
-    outcome = details.agg(
+    passed, refused, mismatching = (
+        F.count_if(F.col("outcome") == outcome) for outcome in (PASSED, REFUSED, MISMATCH)
+    )
+    outcomes = details.agg(
+        F.count("*").alias("requested_rows"),
+        (passed + mismatching).alias("tested_rows"),
+        refused.alias("refused_rows"),
+        mismatching.alias("mismatching_rows"),
         *(F.count_if(name).alias(name) for name in PARITY_CHECKS),
-        F.count_if("rejected").alias("request_errors"),
-        F.count_if(~F.col("all_checks_pass")).alias("mismatch_rows"),
-        F.coalesce(F.bool_and("all_checks_pass"), F.lit(False)).alias("overall_pass"),
+        ((passed > 0) & (mismatching == 0)).alias("answered_pass"),
+        ((passed > 0) & (mismatching + refused == 0)).alias("overall_pass"),
     )
-    counts, found = coverage.columns[:4], coverage.columns[4:]
-    return side_by_side(coverage, outcome).select(*counts, *outcome.columns, *found)
+    return side_by_side(coverage, outcomes)
 
 
 def compare_serving_paths(transactions: DataFrame, model: SavedModel) -> DataFrame:

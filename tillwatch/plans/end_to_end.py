@@ -13,6 +13,7 @@ from tillwatch.operators.boosting import BoostingParameters
 from tillwatch.operators.models import SavedModel
 from tillwatch.operators.periods import evaluation_rows
 from tillwatch.plans import evaluation, gating, landing, publishing, serving, training
+from tillwatch.session import run_together
 from tillwatch.sources import bronze, silver
 from tillwatch.sources.lake import Lake
 from tillwatch.validation import ContractError
@@ -34,7 +35,7 @@ def rescore_from_bronze(
     """From Bronze to Gold with a saved model, history included; returns the overview."""
     gating.rebuild_silver(lake, batch, messages, run_time)
     scores = publishing.replace_scores(lake, silver.read_transactions(lake), model)
-    return serving.serve_overview(scores)
+    return serving.standard_view(lake.spark, "executive_overview", scores=scores)
 
 
 def retrain_from_bronze(
@@ -49,11 +50,36 @@ def retrain_from_bronze(
     accepted = silver.read_transactions(lake)
     run = training.train_classifier(lake, accepted, run_time, parameters)
     _require_faithful_reload(run, evaluation_rows(accepted))
-    scores = publishing.replace_scores(lake, evaluation_rows(accepted), run.model)
+    return release_model(lake, evaluation_rows(accepted), run.model)
+
+
+def release_model(lake: Lake, transactions: DataFrame, model: SavedModel) -> DataFrame:
+    """Replace Gold's scores and, once those have passed their checks, the classifier metrics."""
+    scores = publishing.replace_scores(lake, transactions, model)
     evaluation.publish_classifier_metrics(lake, scores)
     return scores
 
 
+def publish_serving_layer(
+    lake: Lake,
+    batch: DataFrame,
+    messages: DataFrame,
+    accepted: DataFrame,
+    model: SavedModel,
+    run_time: datetime,
+) -> None:
+    """Store the scores, the metrics and the gate's figures, and define the views over them."""
+    later = evaluation_rows(accepted)
+    release_model(lake, later, model)
+    run_together(
+        lake.spark,
+        lambda: evaluation.publish_anomaly_metrics(lake, evaluation.find_anomalies(accepted)),
+        lambda: evaluation.publish_feature_importance(lake, later, model),
+        lambda: gating.audit_gate(lake, batch, messages, run_time),
+    )
+    serving.define_views(lake)
+
+
 def _require_faithful_reload(run: training.TrainingRun, transactions: DataFrame) -> None:
     """Fail unless the saved run scores every row as the model did before it was saved."""
     before = run.predictions.select("event_id", F.col("fraud_probability").alias("before"))

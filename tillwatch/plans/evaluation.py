@@ -10,7 +10,7 @@ from tillwatch.operators.models import SavedModel
 from tillwatch.operators.periods import evaluation_rows, training_rows
 from tillwatch.plans import serving
 from tillwatch.session import materialize, run_together
-from tillwatch.sources import gold
+from tillwatch.sources import gold, versions
 from tillwatch.sources.lake import Lake
 
 
@@ -44,19 +44,20 @@ def publish_all_metrics(
 def publish_classifier_metrics(lake: Lake, scored: DataFrame) -> DataFrame:
     """Replace the classifier metrics with those of ``scored``, and return their view."""
     scores = materialize(scored.select("fraud_probability", "is_fraud"))
-    lake.replace(gold.CLASSIFIER_METRICS, metrics.classifier_metrics(scores))
-    return serving.serve_classifier_metrics(lake)
+    versions.replace_table(lake, gold.CLASSIFIER_METRICS, metrics.classifier_metrics(scores))
+    return serving.open_view(lake, "classifier_metrics")
 
 
 def publish_anomaly_metrics(lake: Lake, scored: DataFrame) -> DataFrame:
     """Replace the anomaly metrics with rows of ``metric`` and ``value``, and return their view."""
     record = anomalies.evaluation(scored)
-    lake.replace(gold.ANOMALY_METRICS, record.unpivot([], record.columns, "metric", "value"))
-    return serving.serve_anomaly_metrics(lake)
+    metric_rows = record.unpivot([], record.columns, "metric", "value")
+    versions.replace_table(lake, gold.ANOMALY_METRICS, metric_rows)
+    return serving.open_view(lake, "anomaly_metrics")
 
 
 def publish_feature_importance(lake: Lake, transactions: DataFrame, model: SavedModel) -> DataFrame:
     """Replace the feature importance with that of a seeded sample, and return its view."""
     ranked = explanations.importance(explanations.explanation_sample(transactions), model)
-    lake.replace(gold.FEATURE_IMPORTANCE, ranked)
-    return serving.serve_feature_importance(lake)
+    versions.replace_table(lake, gold.FEATURE_IMPORTANCE, ranked)
+    return serving.open_view(lake, "shap_feature_importance")

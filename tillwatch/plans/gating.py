@@ -2,52 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.times import wall_clock
-from tillwatch.operators import gate, quality
-from tillwatch.session import cached, materialize, run_together
+from tillwatch.operators import gate, membership, quality
+from tillwatch.session import materialize
 from tillwatch.sources import silver, storage
-from tillwatch.sources.lake import Lake
-
-
-@contextmanager
-def through_gate(records: DataFrame, accepted_ids: DataFrame | None = None) -> Iterator[DataFrame]:
-    """The gated records, for a block that feeds them to several writers.
-
-    However many those are, the records are read, parsed and shuffled once.
-    """
-    laid_out = gate.by_position(gate.examine(records), storage.partitions_for(records))
-    with cached(laid_out) as examined:
-        yield gate.decide(examined, materialize(gate.first_copies(examined, accepted_ids)))
+from tillwatch.sources.lake import Lake, require_folder_name
+from tillwatch.validation import ContractError
 
 
 def rebuild_silver(
     lake: Lake, batch: DataFrame | None, messages: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """Gate all of Bronze, replace Silver and quarantine, and return the figures of the run.
+    """Gate all of Bronze in place of the last rebuild, and return the figures of the run.
 
-    With ``batch=None`` only the events are gated, and the batch path of both tables stays as it is.
-    The audit row is written last, so its presence means that the run finished.
+    What other loads added stays, except for the ids that Bronze has too. With ``batch=None``
+    only the events are gated, and the batch path stays as it is. The audit row is written last, so
+    its presence means that the run finished.
     """
+    before = silver.contents(lake)
     if batch is None:
-        records, only_path = gate.event_records(messages), schemas.STREAMING
+        records = gate.event_records(messages)
+        staying = silver.folders_with(before.folders, "ingest_path", [schemas.BATCH])
     else:
-        records, only_path = gate.all_records(batch, messages, run_time), None
-    with through_gate(records, _ids_that_stay(lake, only_path)) as gated:
-        accepted, refused = gate.accepted(gated), gate.refused(gated, run_time)
-        figures, *_ = run_together(
-            lake.spark,
-            lambda: materialize(quality.run_figures(gated, run_time)),
-            lambda: silver.rebuild(lake, silver.TRANSACTIONS, accepted, only_path),
-            lambda: silver.rebuild(lake, silver.QUARANTINE, refused, only_path),
-        )
+        records, staying = gate.all_records(batch, messages, run_time), []
+    rebuilt = _gate_and_write(lake, records, staying, silver.BASE_LOAD, run_time)
+    figures = materialize(quality.run_figures(silver.read_records(lake, rebuilt), run_time))
+    if before.deliveries or before.feeds:
+        staying += _carry_over(lake, [f for f in before.folders if f not in staying], rebuilt)
+    silver.commit(lake, before, folders=staying + rebuilt)
+    audit_run(lake, figures, run_time)
+    return figures
+
+
+def audit_gate(lake: Lake, batch: DataFrame, messages: DataFrame, run_time: datetime) -> DataFrame:
+    """Record and return the figures that a rebuild would have, without storing any record."""
+    gated = quality.verdicts(gate.all_records(batch, messages, run_time))
+    figures = materialize(quality.run_figures(gated, run_time))
     audit_run(lake, figures, run_time)
     return figures
 
@@ -59,30 +55,83 @@ def audit_run(lake: Lake, figures: DataFrame, run_time: datetime) -> None:
 
 
 def merge_delivery(lake: Lake, messages: DataFrame, load_id: str, run_time: datetime) -> None:
-    """Add to Silver the events whose id it does not hold yet; stored rows are never rewritten.
+    """Add to Silver the events whose id it does not hold yet; stored rows are never changed.
 
-    The rows of ``load_id`` itself do not count as held, so repeating a merge, finished or not,
-    reaches the same verdicts and replaces its own output.
+    Merging a delivery again does nothing, and another delivery under the same name is refused.
     """
-    held = silver.read_with_origin(lake).where(F.col("load_id") != load_id)
-    with through_gate(gate.event_records(messages), held) as gated:
-        store_event_load(lake, gated, load_id, run_time)
+    before = silver.contents(lake)
+    delivered = _not_yet_loaded(before, {load_id: messages.select(_fingerprint(messages)).first()[0]})
+    if not delivered:
+        return
+    added = _gate_and_write(lake, gate.event_records(messages), before.folders, load_id, run_time)
+    audit_load(lake, silver.read_records(lake, added), load_id, run_time)
+    silver.commit(
+        lake, before, folders=before.folders + added, deliveries=before.deliveries | delivered
+    )
+
 
+def import_transactions(
+    lake: Lake, transactions: DataFrame, load_id: Column | str = "import"
+) -> None:
+    """Add transactions that another gate accepted, as one load per value of ``load_id``.
 
-def store_event_load(lake: Lake, gated: DataFrame, load_id: str, run_time: datetime) -> None:
-    """Write one load of gated events to Silver, quarantine and the load audit."""
-    accepted, refused = gate.accepted(gated), gate.refused(gated, run_time)
+    Loads are recognised as in :func:`merge_delivery`, and ids that Silver holds are left out.
+    """
+    before = silver.contents(lake)
+    rows = transactions.withColumn("load_id", F.lit(load_id))
+    loads = _not_yet_loaded(before, dict(rows.groupBy("load_id").agg(_fingerprint(rows)).collect()))
+    if not loads:
+        return
+    rows = rows.where(F.col("load_id").isin(*loads)) if before.deliveries else rows
+    if (held := held_in(lake, before.folders)) is not None:
+        rows = membership.not_held(rows, held)
+    if len(loads) > 1:
+        tasks = max(storage.partitions_for(transactions), lake.spark.sparkContext.defaultParallelism)
+        rows = rows.repartitionByRange(tasks, "load_id", "event_id")
+    added = silver.write_records(lake, silver.as_accepted(rows), by_load=True)
+    silver.commit(lake, before, folders=before.folders + added, deliveries=before.deliveries | loads)
+
+
+def audit_load(lake: Lake, gated: DataFrame, load_id: str, run_time: datetime) -> None:
+    """Record the figures of one load of gated events."""
     figures = quality.gate_figures(gated).withColumn("run_time", wall_clock(run_time))
-    run_together(
-        lake.spark,
-        lambda: silver.write_event_load(lake, silver.TRANSACTIONS, accepted, load_id),
-        lambda: silver.write_event_load(lake, silver.QUARANTINE, refused, load_id),
-        lambda: silver.write_load_audit(lake, figures, load_id),
-    )
+    silver.write_load_audit(lake, figures, load_id)
+
+
+def held_in(lake: Lake, folders: list[str]) -> DataFrame | None:
+    """The accepted records in these folders, if there are any."""
+    accepted = silver.folders_with(folders, "verdict", [silver.ACCEPTED])
+    return silver.read_records(lake, accepted) if accepted else None
+
+
+def _gate_and_write(
+    lake: Lake, records: DataFrame, held: list[str], load_id: str, run_time: datetime
+) -> list[str]:
+    gated = gate.decide_in_place(gate.examine(records), held_in(lake, held))
+    stored = silver.as_stored(gated, load_id, run_time)
+    return silver.write_records(lake, stored.coalesce(storage.partitions_for(records)))
+
+
+def _carry_over(lake: Lake, replaced: list[str], rebuilt: list[str]) -> list[str]:
+    """Copy the records of other loads, but for the accepted ids that a rebuild now holds."""
+    added = silver.read_records(lake, replaced).where(F.col("load_id") != silver.BASE_LOAD)
+    accepted, refused = (added.where(F.col("verdict") == verdict) for verdict in silver.VERDICTS)
+    if (held := held_in(lake, rebuilt)) is not None:
+        accepted = membership.not_held(accepted, held)
+    return silver.write_records(lake, refused.unionByName(accepted))
+
+
+def _fingerprint(rows: DataFrame) -> Column:
+    """An aggregate that tells deliveries apart, in any row order and whenever they arrived."""
+    row_hash = F.xxhash64(*sorted(set(rows.columns) - {"enqueued_time", "message_id"}))
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(20)")))
 
 
-def _ids_that_stay(lake: Lake, rebuilt_path: str | None) -> DataFrame | None:
-    """The Silver rows that a partial rebuild leaves in place, and so must not accept again."""
-    if rebuilt_path is None:
-        return None
-    return silver.read_transactions(lake).where(F.col("ingest_path") != rebuilt_path)
+def _not_yet_loaded(contents: silver.Contents, fingerprints: dict[str, str]) -> dict[str, str]:
+    for load_id, fingerprint in fingerprints.items():
+        require_folder_name("load_id", load_id)
+        if load_id == silver.BASE_LOAD:
+            raise ValueError(f"the load id {silver.BASE_LOAD!r} is kept for rebuilds")
+        if contents.deliveries.get(load_id, fingerprint) != fingerprint:
+            raise ContractError(f"another delivery was loaded as {load_id} already")
+    return {load: value for load, value in fingerprints.items() if load not in contents.deliveries}

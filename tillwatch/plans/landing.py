@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
+from tillwatch.functions.times import wall_clock
 from tillwatch.operators import delivery, events
 from tillwatch.session import cached, run_together
 from tillwatch.sources import bronze
@@ -39,7 +40,7 @@ def publish_events(
 ) -> DataFrame:
     """Write an envelope for each record from the cutoff on to the outbox, and return them."""
     placed = delivery.assign_ingest_path(delivery.parse_records(lines), cutoff)
-    envelopes = events.wrap_in_envelopes(placed.where(_is_event()), published_at)
+    envelopes = events.wrap_in_envelopes(placed.where(_is_event()), wall_clock(published_at))
     lake.replace(OUTBOX, envelopes.select("body"), "text")
     return envelopes
 
@@ -52,7 +53,8 @@ def land_both_paths(lake: Lake, lines: DataFrame, cutoff: datetime, run_time: da
     """
     bronze.require_events_from(lake, feed=False)
     with cached(delivery.assign_ingest_path(delivery.parse_records(lines), cutoff)) as placed:
-        envelopes = events.wrap_in_envelopes(placed.where(_is_event()).orderBy("line_id"), run_time)
+        later = placed.where(_is_event()).orderBy("line_id")
+        envelopes = events.wrap_in_envelopes(later, wall_clock(run_time))
         run_together(
             lake.spark,
             lambda: bronze.write_records(lake, placed.where(~_is_event())),

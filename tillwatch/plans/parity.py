@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import risk
-from tillwatch.operators import reconciliation, sampling
+from tillwatch.operators import membership, reconciliation, sampling
 from tillwatch.operators.models import SavedModel
 from tillwatch.session import materialize, run_together
-from tillwatch.sources.lake import Lake
+from tillwatch.sources import gold
+from tillwatch.sources.lake import Lake, partition
 from tillwatch.validation import ContractError, row_checks
 
-DETAILS = "evidence/parity/details"
-MISMATCHES = "evidence/parity/mismatches"
-SUMMARY = "evidence/parity/summary"
+EVIDENCE = "evidence/parity"
 
 
 @dataclass(frozen=True)
@@ -44,30 +44,57 @@ class ParityEvidence:
 
 @row_checks()
 def check_parity(
-    lake: Lake, transactions: DataFrame, gold: DataFrame, model: SavedModel, options: ParityOptions
+    lake: Lake,
+    transactions: DataFrame,
+    scores: DataFrame,
+    model: SavedModel,
+    options: ParityOptions,
 ) -> ParityEvidence:
     """Replay transactions as requests, compare with Gold, and write the evidence to the lake."""
-    pairs = materialize(reconciliation.parity_pairs(transactions, gold))
+    pair = reconciliation.paired_ids if options.sample_size else reconciliation.parity_pairs
+    pairs = materialize(pair(transactions, scores))
     chosen = pairs.where(reconciliation.is_matched())
     if options.stop_early:
         _require_comparable(chosen, model, options.tolerance)
     if options.sample_size is not None:
         bands = chosen.select("event_id", "gold.risk_band")
-        sample = sampling.draw_across_bands(bands, options.sample_size, options.seed)
-        chosen = chosen.join(sample, "event_id", "left_semi")
+        sample = materialize(sampling.draw_across_bands(bands, options.sample_size, options.seed))
+        sides = (membership.narrowed(side, sample) for side in (transactions, scores))
+        chosen = reconciliation.parity_pairs(*sides).join(sample, "event_id", "left_semi")
 
     replayed = reconciliation.replay(chosen, model, options.expected_run_id, options.tolerance)
     details = materialize(replayed)
-    mismatches = details.where(~F.col("all_checks_pass"))
+    flat = details.withColumns({n: F.array_join(n, ";") for n in ("errors", "failed_checks")})
+    summary = reconciliation.parity_summary(pairs, details).select(
+        F.lit(model.run_id).alias("answering_run_id"),
+        F.lit(options.expected_run_id).alias("expected_run_id"),
+        F.lit(float(options.tolerance)).alias("tolerance"),
+        F.lit(options.sample_size).cast("bigint").alias("sample_size"),
+        "*",
+    )
+    failures, table = flat.where(~F.col("all_checks_pass")), partial(evidence_table, model.run_id)
     summary, *_ = run_together(
         lake.spark,
-        lambda: lake.store(SUMMARY, reconciliation.parity_summary(pairs, details), "json"),
-        lambda: lake.replace(DETAILS, details, "csv", header="true"),
-        lambda: lake.replace(MISMATCHES, mismatches, "csv", header="true"),
+        lambda: lake.store(table("summary"), summary, "json", ignoreNullFields="false"),
+        lambda: lake.replace(table("details"), flat, "csv", header="true"),
+        lambda: lake.replace(table("mismatches"), failures, "csv", header="true"),
     )
     return ParityEvidence(details, summary)
 
 
+def recorded_run_id(lake: Lake) -> str:
+    """The run that made the current release of Gold, and so should answer requests like it."""
+    run_id = gold.current_release(lake).model_run_id
+    if run_id is None:
+        raise ContractError("Gold does not record which model run made it; name the expected one")
+    return run_id
+
+
+def evidence_table(answering_run_id: str, name: str) -> str:
+    """Where the ``details``, the ``mismatches`` or the ``summary`` of a run's last replay are."""
+    return f"{partition(EVIDENCE, run_id=answering_run_id)}/{name}"
+
+
 def _require_comparable(matched: DataFrame, model: SavedModel, tolerance: float) -> None:
     same_threshold = risk.agree(F.col("gold.model_threshold"), risk.DECISION_THRESHOLD, tolerance)
     rows, other_versions, other_thresholds = matched.agg(

@@ -41,7 +41,6 @@ class AllowedLoss:
 def promote_or_roll_back(
     lake: Lake,
     transactions: DataFrame,
-    stored: DataFrame,
     registry: ModelRegistry,
     baseline_run_id: str,
     candidate_run_id: str,
@@ -50,7 +49,8 @@ def promote_or_roll_back(
     """Evaluate both runs on all of ``transactions`` and republish Gold with the one that stands.
 
     The candidate is promoted if it loads, gives valid scores and loses no more than is allowed.
-    Otherwise the baseline's scores are published, which undoes whatever a candidate left in Gold.
+    Otherwise the baseline's scores are merged into the last release that held none of the
+    candidate's, or become the whole of Gold if every release held some.
     Returns the record of the decision, one row per run, which is also appended to the lake.
     """
     baseline = registry.open(baseline_run_id)
@@ -63,14 +63,19 @@ def promote_or_roll_back(
         figures = _figures_by_run(transactions, [baseline])
     winner = baseline if objections else candidate
 
-    published = publishing.upsert_scores(lake, stored, transactions, winner)
+    if objections and not gold.restore_without(lake, candidate_run_id):
+        publishing.replace_scores(lake, transactions, baseline)
+    else:
+        publishing.upsert_scores(lake, transactions, winner)
+    release = gold.current_release(lake)
+    published = gold.read_release(lake, release)
     evaluation.publish_classifier_metrics(lake, published.where(F.col("change_type") != gold.KEPT))
 
     outcome = {
         "decision": ROLLED_BACK if objections else PROMOTED,
         "objections": objections,
         "published_run_id": winner.run_id,
-        "gold_rows": published.count(),
+        "gold_rows": release.row_count,
     }
     rows = [
         {"role": role, "run_id": run_id, **figures.get(run_id, {}), **outcome}

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.times import day_name
 from tillwatch.operators import membership, reports, requests, scoring
 from tillwatch.operators.models import SavedModel
 from tillwatch.schemas import GOLD_COLUMNS
 from tillwatch.session import cached, materialize, run_together
-from tillwatch.sources import gold
-from tillwatch.sources.lake import Lake, on_days_of
+from tillwatch.sources import gold, versions
+from tillwatch.sources.lake import Lake
 from tillwatch.validation import ContractError, row_checks
 
 POPULATION_COLUMNS = (
@@ -26,11 +29,16 @@ POPULATION_COLUMNS = (
 
 
 @row_checks()
-def replace_scores(lake: Lake, transactions: DataFrame, model: SavedModel) -> DataFrame:
-    """Make the model's scores for ``transactions`` the whole of Gold, and return that table."""
-    rows = _as_inserted(scoring.gold_rows(transactions, model))
-    release_id = gold.publish(lake, rows, model.run_id, "replace")
-    return gold.read_release(lake, release_id).drop("change_type")
+def replace_scores(
+    lake: Lake, transactions: DataFrame, model: SavedModel, allow_empty: bool = False
+) -> DataFrame:
+    """Make the model's scores for ``transactions`` the whole of Gold, and return that table.
+
+    Scores are not replaced with nothing unless ``allow_empty`` asks for it.
+    """
+    rows, before = _as_inserted(scoring.gold_rows(transactions, model)), gold.current_release(lake)
+    release = gold.publish(lake, before, rows, model.run_id, "replace", [], allow_empty)
+    return gold.read_release(lake, release).select(*GOLD_COLUMNS)
 
 
 @row_checks()
@@ -41,19 +49,23 @@ def rehearse_scoring(transactions: DataFrame, model: SavedModel) -> DataFrame:
 
 
 @row_checks()
-def import_scores(lake: Lake, stored: DataFrame) -> str:
-    """Make a copy of scores that another system produced Gold, and return the release id."""
-    return gold.publish(lake, _as_inserted(stored), None, "import")
+def import_scores(lake: Lake, stored: DataFrame) -> gold.Release:
+    """Make a copy of scores that another system produced Gold."""
+    return gold.publish(lake, gold.current_release(lake), _as_inserted(stored), None, "import", [])
 
 
 @row_checks()
-def upsert_scores(
-    lake: Lake, stored: DataFrame, transactions: DataFrame, model: SavedModel
-) -> DataFrame:
-    """Publish ``stored`` with the model's scores for ``transactions`` merged in by event id.
+def upsert_scores(lake: Lake, transactions: DataFrame, model: SavedModel) -> DataFrame:
+    """Merge the model's scores for ``transactions`` into Gold by event id.
 
-    Returns the new Gold table with each row's ``change_type``.
+    Only the days that gain a row or hold one of these ids are rewritten; of the others just the ids
+    are read. Returns the new Gold table with each row's ``change_type``.
     """
+    before = gold.current_release(lake)
+    stored = gold.read_release(lake, before)
+    replaced = membership.narrowed(stored, transactions).join(transactions, "event_id", "left_semi")
+    days = gold.days_of(replaced.select("event_time").union(transactions.select("event_time")))
+    touched = gold.read_parts(lake, [part for part in before.parts if part.day in days])
 
     def keyed(rows: DataFrame, name: str) -> DataFrame:
         values = [column for column in GOLD_COLUMNS if column != "event_id"]
@@ -65,39 +77,56 @@ def upsert_scores(
         .otherwise(gold.UPDATED)
     )
     merged = (
-        keyed(stored, "old")
+        keyed(touched.select(*GOLD_COLUMNS), "old")
         .join(keyed(scoring.gold_rows(transactions, model), "new"), "event_id", "full_outer")
         .select("event_id", F.coalesce("new", "old").alias("winner"), change.alias("change_type"))
         .select("event_id", "winner.*", "change_type")
         .select(*GOLD_COLUMNS, "change_type")
     )
-    return gold.read_release(lake, gold.publish(lake, merged, model.run_id, "upsert"))
+    untouched = [part for part in before.parts if part.day not in days]
+    release = gold.publish(lake, before, merged, model.run_id, "upsert", untouched)
+    return gold.read_release(lake, release)
 
 
 @row_checks()
+def append_scores(lake: Lake, before: gold.Release, unscored: DataFrame, model: SavedModel) -> None:
+    """Score transactions whose ids ``before`` lacks, and publish it with them, rewriting nothing."""
+    if not unscored.isEmpty():
+        rows = _as_inserted(scoring.gold_rows(unscored, model))
+        gold.publish(lake, before, rows, model.run_id, "append", before.parts)
+
+
 def score_new_transactions(lake: Lake, transactions: DataFrame, model: SavedModel) -> DataFrame:
     """Append the scores that Gold lacks and rebuild the stored overview for their days only.
 
-    Returns the stored overview, with ``refreshed`` on those days. The overview is written first: a
-    run that stops before the append finds the same new rows again and repeats both steps.
+    Returns the stored overview, with ``refreshed`` on those days.
     """
-    release_id = gold.current_release(lake)
-    if release_id is None:
+    before = gold.current_release(lake)
+    if not before.version:
         raise ContractError("Gold has no release to add scores to")
-    stored = gold.read_release(lake, release_id)
-
-    def score_missing() -> DataFrame:
-        missing = membership.not_copied(transactions, stored)
-        return materialize(_as_inserted(scoring.gold_rows(missing, model)).hint("rebalance"))
-
-    fresh, table = run_together(lake.spark, score_missing, lambda: _overview_of(lake, release_id))
-    is_touched = on_days_of(fresh.select(reports.transaction_date()), "transaction_date")
-    overview = reports.overview(stored.unionByName(fresh))
-    if not fresh.isEmpty():
-        lake.replace_days(table, overview.where(is_touched), "transaction_date")
-        gold.extend(lake, release_id, fresh, model.run_id)
-    stored_days = lake.read(table, overview.schema)
-    return stored_days.select(*overview.columns, is_touched.alias("refreshed"))
+    missing = membership.not_copied(transactions, gold.read_release(lake, before))
+    append_scores(lake, before, materialize(missing), model)
+    new_days = [part.day for part in set(gold.current_release(lake).parts) - set(before.parts)]
+    is_new = day_name(F.col("transaction_date")).isin(new_days)
+    return refresh_overview(lake).withColumn("refreshed", is_new)
+
+
+def refresh_overview(lake: Lake) -> DataFrame:
+    """Rebuild the days of the stored overview whose scores have changed, and return all of it."""
+    release, made_of = gold.current_release(lake), defaultdict(list)
+    for part in release.parts:
+        made_of[part.day].append(part.write_id)
+    stored = (versions.latest(lake, gold.OVERVIEW) or {"days": {}})["days"]
+    days = {day: entry for day, entry in stored.items() if entry["made_of"] == made_of.get(day)}
+    stale = [part for part in release.parts if part.day not in days]
+    overview = reports.overview(gold.read_parts(lake, stale))
+    if stale:
+        write_id = gold.write_by_day(lake, gold.OVERVIEW, overview, F.col("transaction_date"))
+        days |= {part.day: {"write_id": write_id, "made_of": made_of[part.day]} for part in stale}
+    if days != stored:
+        versions.commit_anew(lake, gold.OVERVIEW, days=days)
+    folders = [gold.day_folder(entry["write_id"], day) for day, entry in days.items()]
+    return lake.read_folders(gold.OVERVIEW, folders, overview.schema).select(*overview.columns)
 
 
 @row_checks()
@@ -126,14 +155,5 @@ def answer_requests(lake: Lake, log: DataFrame, model: SavedModel) -> DataFrame:
     return answers
 
 
-def _overview_of(lake: Lake, release_id: str) -> str:
-    """The table with the release's overview by day, which is built in full on first use."""
-    table = gold.overview_table(release_id)
-    if not lake.is_complete(table):
-        days = reports.overview(gold.read_release(lake, release_id))
-        lake.replace_all_days(table, days, "transaction_date")
-    return table
-
-
 def _as_inserted(rows: DataFrame) -> DataFrame:
     return scoring.under_gold_contract(rows).withColumn("change_type", F.lit(gold.INSERTED))

@@ -1,14 +1,23 @@
-"""The SQL views that reports read. Creating a view again replaces it."""
+"""The SQL views that reports read.
+
+The definitions are kept in the lake, not in a session or a metastore, and name their tables in
+braces. Opening a view binds those names to the current versions, so a reader needs only the lake's
+location and a view's name, and sees every new release without the views being defined again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import reports
 from tillwatch.schemas import GOLD_COLUMNS
-from tillwatch.sources import gold, silver
+from tillwatch.sources import gold, silver, versions
 from tillwatch.sources.lake import Lake
+from tillwatch.validation import ContractError
+
+DEFINITIONS = "serving/views"
 
 # The figures of the anomaly detector, with the type in which each is served.
 ANOMALY_FIGURES = {
@@ -28,70 +37,85 @@ _CLASSIFIER_METRICS = (
     " true_negative bigint"
 )
 _FEATURE_IMPORTANCE = "feature string, mean_absolute_shap double, rank int"
+_METRIC_ROWS = "metric string, value double"
+
+_TABLES = {
+    "scores": gold.read_scores,
+    "run_audit": silver.read_run_audit,
+    **{
+        name: partial(versions.read_table, table=table, schema=schema)
+        for name, table, schema in (
+            ("classifier_figures", gold.CLASSIFIER_METRICS, _CLASSIFIER_METRICS),
+            ("anomaly_figures", gold.ANOMALY_METRICS, _METRIC_ROWS),
+            ("importance", gold.FEATURE_IMPORTANCE, _FEATURE_IMPORTANCE),
+        )
+    },
+}
 
+# An absent or unreadable figure is null.
+_ANOMALY_RECORD = ", ".join(
+    f"max(try_cast(nanvl(try_cast(value AS double), NULL) AS {kind}))"
+    f" FILTER (WHERE metric = '{name}') AS {name}"
+    for name, kind in ANOMALY_FIGURES.items()
+)
 
-def serve_lake(lake: Lake) -> None:
-    """Create all views over the lake; a view whose table was never written has no rows."""
-    scores = gold.read_scores(lake)
-    serve_investigation(scores)
-    serve_overview(scores)
-    serve_classifier_metrics(lake)
-    serve_threshold_curve(lake)
-    serve_feature_importance(lake)
-    serve_anomaly_metrics(lake)
-    serve_pipeline_health(lake)
-
-
-def serve_investigation(scores: DataFrame) -> DataFrame:
-    """``vw_transaction_investigation``: one row per scored transaction."""
-    return _view("vw_transaction_investigation", scores.select(*GOLD_COLUMNS))
-
-
-def serve_overview(scores: DataFrame) -> DataFrame:
-    """``vw_executive_overview``: one row per day and state."""
-    return _view("vw_executive_overview", reports.overview(scores))
+STANDARD_VIEWS = {
+    "transaction_investigation": f"SELECT {', '.join(GOLD_COLUMNS)} FROM {{scores}}",
+    "executive_overview": """
+        SELECT CAST(event_time AS date) AS transaction_date, state,
+            count(*) AS transaction_count,
+            sum(amt) AS transaction_value,
+            count_if(predicted_fraud = 1) AS flagged_transaction_count,
+            coalesce(sum(amt) FILTER (WHERE predicted_fraud = 1), 0) AS flagged_transaction_value,
+            avg(fraud_probability) AS average_fraud_probability,
+            count_if(is_fraud = 1) AS actual_fraud_count
+        FROM {scores} GROUP BY ALL""",
+    "classifier_metrics": "SELECT * FROM {classifier_figures}",
+    "threshold_curve": """
+        SELECT threshold, precision, recall FROM {classifier_figures}
+        WHERE metric_type = 'threshold_analysis' ORDER BY threshold""",
+    "shap_feature_importance": "SELECT feature, mean_absolute_shap, rank FROM {importance}",
+    "anomaly_metrics": f"SELECT {_ANOMALY_RECORD} FROM {{anomaly_figures}}",
+    "pipeline_health": "SELECT * EXCEPT (run_date) FROM {run_audit}",
+}
 
 
-def serve_classifier_metrics(lake: Lake) -> DataFrame:
-    """``vw_classifier_metrics``: one row per metric type and threshold."""
-    return _view("vw_classifier_metrics", lake.read(gold.CLASSIFIER_METRICS, _CLASSIFIER_METRICS))
+def define_views(lake: Lake, views: Mapping[str, str] = STANDARD_VIEWS) -> None:
+    """Store view definitions, in place of those of the same names, once each has been analysed."""
+    for statement in views.values():
+        _bound(lake, statement)
+    versions.commit_anew(lake, DEFINITIONS, views={**definitions(lake), **views})
 
 
-def serve_threshold_curve(lake: Lake) -> DataFrame:
-    """``vw_threshold_curve``: precision against recall, by rising threshold."""
-    figures = lake.read(gold.CLASSIFIER_METRICS, _CLASSIFIER_METRICS)
-    points = figures.where(F.col("metric_type") == "threshold_analysis")
-    curve = points.select("threshold", "precision", "recall").orderBy("threshold")
-    return _view("vw_threshold_curve", curve)
+def definitions(lake: Lake) -> Mapping[str, str]:
+    """The views that the lake defines; the standard ones until it defines any."""
+    return (versions.latest(lake, DEFINITIONS) or {"views": STANDARD_VIEWS})["views"]
 
 
-def serve_feature_importance(lake: Lake) -> DataFrame:
-    """``vw_feature_importance``: one row per feature."""
-    return _view("vw_feature_importance", lake.read(gold.FEATURE_IMPORTANCE, _FEATURE_IMPORTANCE))
+def open_view(lake: Lake, name: str) -> DataFrame:
+    """A view over what the lake holds now. The session's SQL can then use it under its name."""
+    statement = definitions(lake).get(name)
+    if statement is None:
+        raise ContractError(f"the lake defines no view {name}")
+    return _named(lake.spark, name, _bound(lake, statement))
 
 
-def serve_anomaly_metrics(lake: Lake) -> DataFrame:
-    """``vw_anomaly_metrics``: the detector's metric rows as one record."""
-    stored = lake.read(gold.ANOMALY_METRICS, "metric string, value double")
-    return _view("vw_anomaly_metrics", anomaly_record(stored))
+def open_views(lake: Lake) -> None:
+    """Make every view of the lake known to the session's SQL."""
+    for name in definitions(lake):
+        open_view(lake, name)
 
 
-def serve_pipeline_health(lake: Lake) -> DataFrame:
-    """``vw_pipeline_health``: one row per day on which the gate ran."""
-    return _view("vw_pipeline_health", silver.read_run_audit(lake).drop("run_date"))
+def standard_view(spark: SparkSession, name: str, **tables: DataFrame) -> DataFrame:
+    """One of the standard views over tables from anywhere, given by their names in braces."""
+    return _named(spark, name, spark.sql(STANDARD_VIEWS[name], **tables))
 
 
-def anomaly_record(metric_rows: DataFrame) -> DataFrame:
-    """Rows of ``metric`` and ``value`` as one record; an absent or unreadable figure is null."""
-    number = F.nanvl(F.col("value").try_cast("double"), F.lit(None))
-    return metric_rows.agg(
-        *(
-            F.max(F.when(F.col("metric") == name, number.try_cast(kind))).alias(name)
-            for name, kind in ANOMALY_FIGURES.items()
-        )
-    )
+def _bound(lake: Lake, statement: str) -> DataFrame:
+    tables = {name: read(lake) for name, read in _TABLES.items() if f"{{{name}}}" in statement}
+    return lake.spark.sql(statement, **tables)
 
 
-def _view(name: str, rows: DataFrame) -> DataFrame:
+def _named(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return spark.table(name)

@@ -74,7 +74,7 @@ def served_threshold_curve(
     lake, model = Lake.scratch(spark, "threshold-curve"), inputs.model(spark, data_dir, run_id)
     scored = scoring.score(inputs.later_transactions(spark, data_dir), model)
     evaluation.publish_classifier_metrics(lake, scored)
-    return serving.serve_threshold_curve(lake)
+    return serving.open_view(lake, "threshold_curve")
 
 
 def boosting_round_curve(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.identity import event_id_from_fields
-from tillwatch.functions.times import to_wall_clock, utc_now
+from tillwatch.functions.times import day_name, to_wall_clock, utc_now
 from tillwatch.operators import delivery, events, gate
-from tillwatch.plans import end_to_end, gating, landing
+from tillwatch.plans import compaction, end_to_end, gating, landing
 from tillwatch.queries import inputs
 from tillwatch.queries.inputs import RUN_TIME, STREAMING_CUTOFF
 from tillwatch.sources import silver
@@ -98,7 +98,7 @@ def merge_into_silver(
 ) -> DataFrame:
     """A copy of Silver with the feed's new events merged in, which are marked ``inserted``."""
     lake = Lake.scratch(spark, "merge")
-    silver.rebuild(lake, silver.TRANSACTIONS, inputs.silver(spark, data_dir))
+    gating.import_transactions(lake, inputs.silver(spark, data_dir))
     gating.merge_delivery(lake, inputs.messages(spark, data_dir), load_id, run_time)
     return silver.read_with_origin(lake).select(
         "event_id",
@@ -113,5 +113,14 @@ def merge_into_silver(
     )
 
 
+def compact_silver(spark: SparkSession, data_dir: str, rows_per_file: int = 50_000) -> DataFrame:
+    """Silver after it was loaded by path and day and then compacted, with each row's file."""
+    lake = Lake.scratch(spark, "compact")
+    load_id = F.concat_ws("-", "ingest_path", day_name(F.col("ingestion_time")))
+    gating.import_transactions(lake, inputs.silver(spark, data_dir), load_id)
+    compaction.compact_silver(lake, rows_per_file)
+    return compaction.with_file_numbers(silver.read_transactions(lake))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.table(spark, data_dir, "source_lines", Work.HEAVY)

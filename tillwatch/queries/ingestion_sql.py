@@ -156,7 +156,7 @@ GATED_RECORDS = gated(_ALL_RECORDS, "ingest_path, partition_id, record_id")
 
 ACCEPTED_TRANSACTIONS = accepted(GATED_RECORDS)
 
-_DELIVERED_AS_RECORDS = f"""
+DELIVERED_AS_RECORDS = f"""
 SELECT CASE path WHEN 'streaming' THEN path ELSE 'batch' END AS ingest_path, line_id AS record_id,
     {ID_OF_FIELDS} AS event_id, trans_date_trans_time AS event_time, '' AS ingestion_time, {FIELDS}
 FROM ({_PLACED_RECORDS})
@@ -165,7 +165,7 @@ FROM ({_PLACED_RECORDS})
 DELIVERY_FIGURES = f"""
 SELECT ingest_path, {GATE_FIGURES}
 FROM (VALUES ('batch'), ('streaming')) paths (ingest_path)
-LEFT JOIN ({gated(_DELIVERED_AS_RECORDS, "ingest_path, record_id")}) USING (ingest_path)
+LEFT JOIN ({gated(DELIVERED_AS_RECORDS, "ingest_path, record_id")}) USING (ingest_path)
 GROUP BY ingest_path
 """
 

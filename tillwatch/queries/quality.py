@@ -10,7 +10,6 @@ from tillwatch.operators import gate, quality
 from tillwatch.plans import gating, serving
 from tillwatch.queries import inputs
 from tillwatch.queries.inputs import RUN_TIME
-from tillwatch.session import materialize
 from tillwatch.sources import silver
 from tillwatch.sources.lake import Lake
 
@@ -20,8 +19,7 @@ def quarantine_records(
 ) -> DataFrame:
     """Each refused record with its checked values and its reason, read back from quarantine."""
     lake = Lake.scratch(spark, "quarantine")
-    with gating.through_gate(_records(spark, data_dir, run_time)) as gated:
-        silver.rebuild(lake, silver.QUARANTINE, gate.refused(gated, run_time))
+    gating.rebuild_silver(lake, *_bronze(spark, data_dir), run_time)
     return silver.read_quarantine(lake).select(
         "ingest_path",
         "record_id",
@@ -42,10 +40,8 @@ def quarantine_records(
 def dq_run_metrics(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The figures of one gate run per ingest path and in total; the total feeds the health view."""
     lake = Lake.scratch(spark, "audit")
-    gated = quality.verdicts(_records(spark, data_dir, run_time))
-    figures = materialize(quality.run_figures(gated, run_time))
-    gating.audit_run(lake, figures, run_time)
-    serving.serve_pipeline_health(lake)
+    figures = gating.audit_gate(lake, *_bronze(spark, data_dir), run_time)
+    serving.open_view(lake, "pipeline_health")
     return figures
 
 
@@ -55,7 +51,7 @@ def stream_only_health(
     """The health view after gating the events alone, where history does not dilute the replays."""
     lake = Lake.scratch(spark, "stream-only")
     gating.rebuild_silver(lake, None, inputs.messages(spark, data_dir), run_time)
-    return serving.serve_pipeline_health(lake)
+    return serving.open_view(lake, "pipeline_health")
 
 
 def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +80,9 @@ def approx_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.estimated_duplicate_rate(inputs.messages(spark, data_dir))
 
 
-def _records(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    batch, messages = inputs.bronze_batch(spark, data_dir), inputs.messages(spark, data_dir)
-    return gate.all_records(batch, messages, run_time)
+def _bronze(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return inputs.bronze_batch(spark, data_dir), inputs.messages(spark, data_dir)
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gate.all_records(*_bronze(spark, data_dir), RUN_TIME)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.operators import reconciliation, sampling, scoring
 from tillwatch.plans import parity, publishing
 from tillwatch.queries import inputs
-from tillwatch.queries.inputs import PINNED_RUN_ID
+from tillwatch.queries.inputs import CANDIDATE_RUN_ID, PINNED_RUN_ID
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import Work
 
@@ -43,23 +47,74 @@ def replay_parity(
     spark: SparkSession, data_dir: str, run_id: str = PINNED_RUN_ID, sample_size: int | None = None
 ) -> DataFrame:
     """For each stored score with a transaction: how the answer to it as a request compares."""
-    return _evidence(spark, data_dir, run_id, sample_size).details
+    return _evidence(spark, data_dir, run_id, sample_size).details.select(
+        "event_id",
+        "rejected",
+        *_both_sides("probability"),
+        "probability_abs_delta",
+        *_both_sides("predicted_fraud", "risk_band"),
+        *reconciliation.PARITY_CHECKS,
+        "all_checks_pass",
+    )
 
 
 def parity_summary(spark: SparkSession, data_dir: str, run_id: str = PINNED_RUN_ID) -> DataFrame:
-    """The verdict of a full replay in one row."""
-    return _evidence(spark, data_dir, run_id).summary
+    """The verdict of a full replay in one row, in which a refused request counts as a mismatch."""
+    return _evidence(spark, data_dir, run_id).summary.select(
+        "silver_rows",
+        "gold_rows",
+        "matched_event_ids",
+        "unmatched_silver_ids",
+        *reconciliation.PARITY_CHECKS,
+        F.col("refused_rows").alias("request_errors"),
+        (F.col("mismatching_rows") + F.col("refused_rows")).alias("mismatch_rows"),
+        "overall_pass",
+        "gold_model_versions",
+        "gold_thresholds",
+    )
 
 
 def spot_check_release(
     spark: SparkSession, data_dir: str, run_id: str = PINNED_RUN_ID, sample_size: int = 1000
 ) -> DataFrame:
-    """The verdict on a release that was just published, from replaying a sample of each band."""
+    """The verdict on a release that was just published, from replaying a sample of each band.
+
+    Batch scoring takes rows that request validation refuses. Those are counted, but only the
+    answered ones decide ``overall_pass``.
+    """
     lake, model = Lake.scratch(spark, "spot-check"), inputs.model(spark, data_dir, run_id)
     later = inputs.later_transactions(spark, data_dir)
     published = publishing.replace_scores(lake, later, model)
-    options = parity.ParityOptions(expected_run_id=run_id, sample_size=sample_size)
-    return parity.check_parity(lake, later, published, model, options).summary
+    options = parity.ParityOptions(parity.recorded_run_id(lake), sample_size)
+    summary = parity.check_parity(lake, later, published, model, options).summary
+    return summary.drop("overall_pass").withColumnRenamed("answered_pass", "overall_pass")
+
+
+def release_parity(
+    spark: SparkSession,
+    data_dir: str,
+    released_run_id: str = PINNED_RUN_ID,
+    answering_run_ids: Sequence[str] = (PINNED_RUN_ID, CANDIDATE_RUN_ID),
+) -> DataFrame:
+    """Every row of a new release next to each answering run's reply, with the checks that fail."""
+    lake, runs = Lake.scratch(spark, "release-parity"), inputs.model_registry(spark, data_dir)
+    models = {run_id: runs.open(run_id) for run_id in {released_run_id, *answering_run_ids}}
+    later = inputs.later_transactions(spark, data_dir)
+    published = publishing.replace_scores(lake, later, models[released_run_id])
+    options = parity.ParityOptions(parity.recorded_run_id(lake))
+    replays = (
+        parity.check_parity(lake, later, published, models[run_id], options).details
+        for run_id in answering_run_ids
+    )
+    return reduce(DataFrame.union, replays).select(
+        "answering_run_id",
+        "event_id",
+        "expected_run_id",
+        "errors",
+        *_both_sides("probability", "predicted_fraud", "risk_band", "model_version", "threshold"),
+        "failed_checks",
+        "outcome",
+    )
 
 
 def serving_path_parity(
@@ -70,6 +125,10 @@ def serving_path_parity(
     return reconciliation.compare_serving_paths(inputs.later_transactions(spark, data_dir), model)
 
 
+def _both_sides(*names: str) -> list[str]:
+    return [f"{side}_{name}" for name in names for side in ("gold", "replay")]
+
+
 def _evidence(
     spark: SparkSession, data_dir: str, run_id: str, sample_size: int | None = None
 ) -> parity.ParityEvidence:

@@ -1,11 +1,13 @@
 """The results of the reconciliation queries in DuckDB SQL."""
 
+from tillwatch.queries.inputs import CANDIDATE_RUN_ID, PINNED_RUN_ID
 from tillwatch.queries.scoring_sql import (
     FRESH_GOLD,
     LATER_TRANSACTIONS,
+    scored,
     with_request_errors,
 )
-from tillwatch.queries.serving_sql import STORED_GOLD
+from tillwatch.queries.serving_sql import STORED_GOLD, band_of
 
 _VERSIONS = "coalesce(list_sort(list(DISTINCT model_version)), [])"
 _THRESHOLDS = "coalesce(list_sort(list(DISTINCT model_threshold)), [])"
@@ -105,3 +107,31 @@ SELECT event_id, errors, fraud_probability AS batch_probability,
     len(errors) = 0 AS all_checks_pass
 FROM ({_FRESH_AS_REQUESTS})
 """
+
+_ANSWERS_OF_BOTH_RUNS = scored(LATER_TRANSACTIONS, f"'{PINNED_RUN_ID}', '{CANDIDATE_RUN_ID}'")
+
+RELEASE_REPLAYS = f"""
+SELECT answering_run_id, released.event_id, '{PINNED_RUN_ID}' AS expected_run_id, errors,
+    released.fraud_probability AS gold_probability, answer.fraud_probability AS replay_probability,
+    released.predicted_fraud AS gold_predicted_fraud,
+    (replay_probability >= 0.5)::INTEGER AS replay_predicted_fraud,
+    released.risk_band AS gold_risk_band, {band_of("replay_probability")} AS replay_risk_band,
+    released.model_version AS gold_model_version, answer.model_version AS replay_model_version,
+    released.model_threshold AS gold_threshold, answer.model_threshold AS replay_threshold,
+    CASE WHEN len(errors) = 0 THEN list_sort(list_distinct([
+        CASE WHEN abs(gold_probability - replay_probability) > 1e-6 THEN 'probability_match' END,
+        CASE WHEN gold_predicted_fraud <> replay_predicted_fraud THEN 'class_match' END,
+        CASE WHEN gold_risk_band <> replay_risk_band THEN 'risk_band_match' END,
+        CASE WHEN gold_model_version <> replay_model_version THEN 'model_version_match' END,
+        CASE WHEN answering_run_id <> expected_run_id THEN 'run_id_match' END,
+        CASE WHEN abs(gold_threshold - replay_threshold) > 1e-6 THEN 'threshold_match' END
+    ])) END AS failed_checks,
+    CASE WHEN len(errors) > 0 THEN 'refused' WHEN len(failed_checks) > 0 THEN 'mismatch'
+        ELSE 'pass' END AS outcome
+FROM (
+    SELECT *, unnest(['{PINNED_RUN_ID}', '{CANDIDATE_RUN_ID}']) AS answering_run_id
+    FROM ({_FRESH_AS_REQUESTS})
+) released
+LEFT JOIN ({_ANSWERS_OF_BOTH_RUNS}) answer
+    ON answer.event_id = released.event_id AND model_run_id = answering_run_id AND len(errors) = 0
+"""

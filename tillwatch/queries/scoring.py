@@ -62,8 +62,8 @@ def upsert_gold_scores(
 ) -> DataFrame:
     """Gold after a new run's scores were merged into the stored ones, with each row's change."""
     lake, model = Lake.scratch(spark, "upsert"), inputs.model(spark, data_dir, run_id)
-    stored, later = inputs.stored_gold(spark, data_dir), inputs.later_transactions(spark, data_dir)
-    return publishing.upsert_scores(lake, stored, later, model).select(
+    publishing.import_scores(lake, inputs.stored_gold(spark, data_dir))
+    return publishing.upsert_scores(lake, inputs.later_transactions(spark, data_dir), model).select(
         "event_id",
         "event_time",
         "amt",
@@ -102,10 +102,11 @@ def promote_or_roll_back_model(
     candidate_run_id: str = CANDIDATE_RUN_ID,
 ) -> DataFrame:
     """The figures of baseline and candidate, and which of them Gold was republished with."""
+    lake = Lake.scratch(spark, "promotion")
+    publishing.import_scores(lake, inputs.stored_gold(spark, data_dir))
     return promotion.promote_or_roll_back(
-        Lake.scratch(spark, "promotion"),
+        lake,
         inputs.later_transactions(spark, data_dir),
-        inputs.stored_gold(spark, data_dir),
         inputs.model_registry(spark, data_dir),
         baseline_run_id,
         candidate_run_id,

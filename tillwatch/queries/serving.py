@@ -3,11 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.operators import reports
+from tillwatch.functions.numbers import total
+from tillwatch.operators import periods, reports
 from tillwatch.operators.reports import Filters
-from tillwatch.plans import serving
+from tillwatch.plans import end_to_end, serving
 from tillwatch.queries import inputs
+from tillwatch.session import local_table
+from tillwatch.sources.lake import Lake
+from tillwatch.sources.tables import Work
+
+# The column of each view whose sum shows at a glance which release is served.
+CONTROL_COLUMNS = {
+    "transaction_investigation": "fraud_probability",
+    "executive_overview": "flagged_transaction_count",
+    "classifier_metrics": "true_positive",
+    "anomaly_metrics": "evaluation_rows",
+    "pipeline_health": "rows_valid",
+    "shap_feature_importance": None,
+}
+_CONTROL_SCHEMA = (
+    "release_no int, view_name string, row_count bigint, column_names array<string>,"
+    " control_total double"
+)
 
 # The selection that the investigation table opens with: flagged online purchases in three states.
 ONLINE_WATCHLIST = Filters(
@@ -20,12 +39,14 @@ ONLINE_WATCHLIST = Filters(
 
 def transaction_investigation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of every scored transaction with its context, features, class and risk band."""
-    return serving.serve_investigation(inputs.stored_gold(spark, data_dir))
+    scores = inputs.stored_gold(spark, data_dir)
+    return serving.standard_view(spark, "transaction_investigation", scores=scores)
 
 
 def executive_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of volume, value, flags and known fraud by day and state."""
-    return serving.serve_overview(inputs.stored_gold(spark, data_dir))
+    scores = inputs.stored_gold(spark, data_dir)
+    return serving.standard_view(spark, "executive_overview", scores=scores)
 
 
 def filtered_investigation(
@@ -58,3 +79,31 @@ def flagged_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_review_queue(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
     """The flagged transactions to look at first for each merchant, with the size of its backlog."""
     return reports.merchant_queues(inputs.stored_gold(spark, data_dir), length)
+
+
+def publish_serving_layer(
+    spark: SparkSession,
+    data_dir: str,
+    first_run_id: str = inputs.PINNED_RUN_ID,
+    second_run_id: str = inputs.CANDIDATE_RUN_ID,
+) -> DataFrame:
+    """What a new session finds in each view after a first release, and after a second model's."""
+    lake, silver = Lake.scratch(spark, "serving"), inputs.silver(spark, data_dir, Work.HEAVY)
+    first, second = (inputs.model(spark, data_dir, run) for run in (first_run_id, second_run_id))
+    batch, messages = inputs.bronze_batch(spark, data_dir), inputs.messages(spark, data_dir)
+    end_to_end.publish_serving_layer(lake, batch, messages, silver, first, inputs.RUN_TIME)
+    seen = _control_totals(Lake(spark.newSession(), lake.root), release_no=1)
+    end_to_end.release_model(lake, periods.evaluation_rows(silver), second)
+    seen += _control_totals(Lake(spark.newSession(), lake.root), release_no=2)
+    return local_table(spark, seen, _CONTROL_SCHEMA)
+
+
+def _control_totals(lake: Lake, release_no: int) -> list[dict]:
+    def read(name: str, control: str | None) -> dict:
+        view = serving.open_view(lake, name)
+        control_total = (total(control) if control else F.lit(None)).cast("double")
+        figures = view.agg(F.count("*").alias("row_count"), control_total.alias("control_total"))
+        about = {"release_no": release_no, "view_name": name, "column_names": view.columns}
+        return about | figures.first().asDict()
+
+    return [read(name, control) for name, control in CONTROL_COLUMNS.items()]

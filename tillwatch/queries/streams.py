@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import epoch_micros
 from tillwatch.operators import periods, profiles, scoring
+from tillwatch.plans import gating, publishing
 from tillwatch.queries import inputs
-from tillwatch.sources import bronze, silver
+from tillwatch.session import run_together
+from tillwatch.sources import bronze, gold, silver
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.tables import Tables, Work
-from tillwatch.streaming import capture, gate, horizon, monitors
-from tillwatch.streaming.replay import replay_in_order
+from tillwatch.streaming import capture, event_path, gate, horizon, monitors
+from tillwatch.streaming.replay import release_with_a_stop, replay_in_order
 
 
 def capture_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +36,8 @@ def stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each event ended up after the gate crashed midway and repeated its last batch."""
     lake = Lake.scratch(spark, "recovery")
-    for batch_no, messages in enumerate(_feed(spark, data_dir)):
+    feed = release_with_a_stop(Tables(spark, data_dir), "broker_messages", F.col("message_id"))
+    for batch_no, messages in enumerate(feed):
         if batch_no == 0:
             gate.rehearse_crash(lake, messages)
         gate.gate_feed(lake, messages)
@@ -44,6 +48,48 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_publish_capture_gate(
+    spark: SparkSession, data_dir: str, cutoff: datetime = inputs.STREAMING_CUTOFF
+) -> DataFrame:
+    """What became of each event's copies on the chained event path, which was stopped midway."""
+    lake, tables = Lake.scratch(spark, "event-path"), Tables(spark, data_dir)
+    for lines in release_with_a_stop(tables, "source_lines", F.xxhash64("line_id")):
+        event_path.catch_up(lake, lines, cutoff)
+    stored = silver.read_records(lake, silver.contents(lake).folders)
+    outcome = F.coalesce("quarantine_reason", "verdict").alias("outcome")
+    shared = (F.first(name).alias(name) for name in ("event_time", "cc_num", "merchant", "amt"))
+    return stored.groupBy("event_id", outcome).agg(F.count("*").alias("copies"), *shared)
+
+
+def stream_to_gold(
+    spark: SparkSession, data_dir: str, run_id: str = inputs.PINNED_RUN_ID
+) -> DataFrame:
+    """Gold after the feed was gated against a filled Silver, and its new events were ``appended``."""
+    lake, model = Lake.scratch(spark, "feed-to-gold"), inputs.model(spark, data_dir, run_id)
+    _, imported = run_together(
+        spark,
+        lambda: gating.import_transactions(lake, inputs.silver(spark, data_dir)),
+        lambda: publishing.import_scores(lake, inputs.stored_gold(spark, data_dir)),
+    )
+    for messages in _feed(spark, data_dir):
+        gate.gate_feed(lake, messages, [gate.append_to_gold(model)])
+    return gold.read_parts(lake, gold.current_release(lake).parts).select(
+        "event_id",
+        "event_time",
+        "ingestion_time",
+        "trans_num",
+        "state",
+        "amt",
+        "is_fraud",
+        "fraud_probability",
+        "predicted_fraud",
+        "risk_band",
+        "model_threshold",
+        "model_version",
+        (F.col("write_id") != imported.release_id).alias("appended"),
+    )
+
+
 def stream_dq_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming gate's figures by day of arrival."""
     return gate.read_daily_quality(_gated_lake(spark, data_dir, [gate.update_daily_quality]))
@@ -62,7 +108,7 @@ def stream_dedup_within_horizon(
 ) -> DataFrame:
     """How often each event id was passed on by a filter that remembers ids for a limited time."""
     lake, arrival = Lake.scratch(spark, "horizon"), epoch_micros(F.col("enqueued_time"))
-    for messages in replay_in_order(inputs.messages(spark, data_dir), arrival):
+    for messages in replay_in_order(Tables(spark, data_dir), "broker_messages", arrival):
         horizon.drop_recent_replays(lake, messages, remember_for)
     return horizon.read_distinct_events(lake).groupBy("event_id").agg(F.count("*").alias("emitted"))
 
@@ -89,7 +135,7 @@ def stream_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
-    return replay_in_order(inputs.messages(spark, data_dir), F.col("message_id"))
+    return replay_in_order(Tables(spark, data_dir), "broker_messages", F.col("message_id"))
 
 
 def _gated_lake(

@@ -2,6 +2,7 @@
 
 from tillwatch.queries.datasets_sql import FEATURE_VALUES, TRAINING_MEANS
 from tillwatch.queries.ingestion_sql import (
+    DELIVERED_AS_RECORDS,
     EVENT_RECORDS,
     EVENTS_WITH_ARRIVAL,
     GATE_FIGURES,
@@ -10,7 +11,7 @@ from tillwatch.queries.ingestion_sql import (
     time_in,
 )
 from tillwatch.queries.scoring_sql import scored
-from tillwatch.queries.serving_sql import band_of
+from tillwatch.queries.serving_sql import STORED_GOLD, as_gold, band_of
 
 _GATED_EVENTS = gated(EVENT_RECORDS, "record_id")
 
@@ -23,6 +24,28 @@ SELECT record_id AS message_id, event_id,
 FROM ({_GATED_EVENTS})
 """
 
+DELIVERED_EVENT_OUTCOMES = f"""
+SELECT event_id, coalesce(quarantine_reason, 'accepted') AS outcome, count(*) AS copies,
+    event_time, coalesce(cc_num, '') AS cc_num, coalesce(merchant, '') AS merchant, amt
+FROM ({gated(DELIVERED_AS_RECORDS, "record_id")})
+WHERE ingest_path = 'streaming' GROUP BY ALL
+"""
+
+_NEW_EVENTS = f"""
+FROM ({ACCEPTED_EVENTS})
+ANTI JOIN silver_transactions USING (event_id) ANTI JOIN published_scores USING (event_id)
+"""
+
+GOLD_WITH_NEW_EVENTS = f"""
+SELECT event_id, event_time, ingestion_time, trans_num, state, amt, is_fraud, fraud_probability,
+    predicted_fraud, risk_band, model_threshold, model_version, appended
+FROM (
+    SELECT *, false AS appended FROM ({STORED_GOLD})
+    UNION ALL
+    SELECT *, true FROM ({as_gold(scored(_NEW_EVENTS))})
+)
+"""
+
 DAILY_FEED_QUALITY = f"""
 SELECT enqueued_time::DATE AS arrival_date, {GATE_FIGURES}
 FROM ({_GATED_EVENTS}) GROUP BY arrival_date

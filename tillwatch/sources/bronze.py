@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillwatch import schemas
+from tillwatch.sources import storage
 from tillwatch.sources.lake import Lake
 from tillwatch.validation import ContractError
 
@@ -46,6 +47,13 @@ def read_events(lake: Lake) -> DataFrame:
     return captured.select(*schemas.BROKER_MESSAGES.names)
 
 
+def stream_events(lake: Lake) -> DataFrame:
+    """The same as a stream, from all partition folders, including those that appear later."""
+    schema = schemas.typed("message_id", "enqueued_time", "body", "partition_id")
+    captured = storage.stream_files(lake.spark, lake.path(EVENTS), schema, "json", **JSON_OPTIONS)
+    return captured.select(*schemas.BROKER_MESSAGES.names)
+
+
 def require_events_from(lake: Lake, *, feed: bool) -> None:
     """Fail if the Bronze events came the other way: from files rather than a feed, or the reverse.
 

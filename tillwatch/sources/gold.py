@@ -1,111 +1,191 @@
 """The published layer.
 
-Scored transactions are published as *releases*. A release is written to a folder of its own and
-becomes Gold only when its entry is appended to the scoring log. A run that fails a check or dies
-midway therefore leaves Gold as it was, and going back to an earlier release copies nothing.
+Scored transactions are published as *releases*. A release lists its *parts*: folders that each hold
+rows of one day of purchase. It shares the days that it does not change with the release before it,
+and becomes Gold only after its checks. A run that fails one or dies midway therefore leaves Gold as
+it was, and going back to an earlier release copies nothing.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
-from tillwatch.functions.times import utc_now, wall_clock
-from tillwatch.sources.lake import Lake, partition
+from tillwatch.functions.times import day_name, utc_now
+from tillwatch.session import session_options
+from tillwatch.sources import versions
+from tillwatch.sources.lake import Lake
 from tillwatch.validation import ContractError
 
-RELEASES = "gold/scored_transactions"
-SCORING_LOG = "gold/scoring_log"
+SCORES = "gold/scored_transactions"
 POPULATION_SCORES = "gold/population_scores"
 REQUEST_ANSWERS = "gold/request_answers"
 REJECTED_REQUESTS = "quarantine/requests"
-OVERVIEWS = "gold/executive_overview"
+OVERVIEW = "gold/executive_overview"
 ANOMALY_SCORES = "gold/anomaly_scores"
 CLASSIFIER_METRICS = "gold/classifier_metrics"
 ANOMALY_METRICS = "gold/anomaly_metrics"
 FEATURE_IMPORTANCE = "gold/feature_importance"
 
-# How a row of a release relates to the release before it. It is a folder, not a Gold column.
-INSERTED, UPDATED, KEPT = CHANGE_TYPES = ("inserted", "updated", "kept")
+# How a row of a release relates to the release before it. It is stored, but is no Gold column.
+INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
-_RELEASE_SCHEMA = schemas.combined(schemas.GOLD, schemas.text("change_type"))
+_STORED = schemas.combined(schemas.GOLD, schemas.text("change_type", "write_id", "day"))
 _LOG_SCHEMA = (
-    "entry_no bigint, logged_at timestamp_ntz, action string, release_id string,"
-    " model_run_id string, row_count bigint, flagged_rows bigint,"
-    " inserted_rows bigint, updated_rows bigint, kept_rows bigint"
+    "version bigint, logged_at timestamp_ntz, action string, release_id string, model_run_id string,"
+    " row_count bigint, flagged_rows bigint, inserted_rows bigint, updated_rows bigint,"
+    " run_ids array<string>"
 )
 
-
-def read_log(lake: Lake) -> DataFrame:
-    """One entry per change of Gold: the release, the model run and the counts after the change."""
-    return lake.read(SCORING_LOG, _LOG_SCHEMA)
+# A task opens a file for each of its days, so even few rows are worth spreading over the cores.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
 
-def current_release(lake: Lake) -> str | None:
-    """The id of the release that is Gold now, if there is one."""
-    entry = _last_entry(lake)
-    return entry.release_id if entry else None
+@dataclass(frozen=True)
+class Part:
+    """The rows that one write added to one day."""
 
+    write_id: str
+    day: str
+    row_count: int
+    flagged_rows: int
 
-def read_scores(lake: Lake) -> DataFrame:
-    """The Gold table of scored transactions; it has no rows before the first release."""
-    return read_release(lake, current_release(lake) or "none").drop("change_type")
 
+@dataclass(frozen=True)
+class Release:
+    """A state of Gold. ``model_run_id`` made its last change; its rows come from ``run_ids``."""
 
-def read_release(lake: Lake, release_id: str) -> DataFrame:
-    """The Gold columns and ``change_type`` of one release."""
-    return lake.read(_folder(release_id), _RELEASE_SCHEMA)
+    version: int = 0
+    logged_at: str | None = None
+    action: str | None = None
+    release_id: str | None = None
+    model_run_id: str | None = None
+    row_count: int = 0
+    flagged_rows: int = 0
+    inserted_rows: int = 0
+    updated_rows: int = 0
+    run_ids: Sequence[str] = ()
+    parts: Sequence[Part] = ()
 
 
-def overview_table(release_id: str) -> str:
-    """The stored overview of a release; each has its own, so a new one never serves a stale one."""
-    return partition(OVERVIEWS, release_id=release_id)
+def current_release(lake: Lake) -> Release:
+    """What is Gold now; its version is 0 before the first release."""
+    return _parsed(versions.latest(lake, SCORES) or asdict(Release()))
 
 
-def publish(lake: Lake, rows: DataFrame, model_run_id: str | None, action: str) -> str:
-    """Write ``rows``, which carry a ``change_type``, as a new release and make it Gold."""
-    release_id = f"{utc_now():%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    lake.append(_folder(release_id), rows, ["change_type"])
-    _log(lake, action, release_id, model_run_id)
-    return release_id
+def read_log(lake: Lake) -> DataFrame:
+    """One entry per change of Gold: the release, the model run and the counts after the change."""
+    log = lake.read(versions.folder(SCORES), _LOG_SCHEMA, "json")
+    return log.withColumn("kept_rows", F.expr("row_count - inserted_rows - updated_rows"))
 
 
-def extend(lake: Lake, release_id: str, rows: DataFrame, model_run_id: str) -> None:
-    """Add ``rows``, which carry a ``change_type``, to a release without rewriting it."""
-    lake.append(_folder(release_id), rows, ["change_type"])
-    _log(lake, "append", release_id, model_run_id)
+def read_scores(lake: Lake) -> DataFrame:
+    """The Gold table of scored transactions; it has no rows before the first release."""
+    return read_parts(lake, current_release(lake).parts).select(*schemas.GOLD_COLUMNS)
+
+
+def read_release(lake: Lake, release: Release) -> DataFrame:
+    """The Gold columns of a release, and what it changed about each row."""
+    change = F.when(F.col("write_id") == release.release_id, F.col("change_type")).otherwise(KEPT)
+    return read_parts(lake, release.parts).select(*schemas.GOLD_COLUMNS, change.alias("change_type"))
+
+
+def read_parts(lake: Lake, parts: Sequence[Part]) -> DataFrame:
+    """The rows of some parts, with the ``write_id`` and the ``day`` of each."""
+    return lake.read_folders(SCORES, [day_folder(p.write_id, p.day) for p in parts], _STORED)
+
+
+def day_folder(write_id: str, day: str) -> str:
+    """Where :func:`write_by_day` put one day."""
+    return f"write_id={write_id}/day={day}"
+
+
+def days_of(rows: DataFrame) -> set[str]:
+    """The days of the rows' ``event_time``, whose number the calendar bounds."""
+    return {day for (day,) in rows.select(day_name(F.col("event_time"))).distinct().collect()}
+
+
+def write_by_day(lake: Lake, table: str, rows: DataFrame, time: Column) -> str:
+    """Write rows to new folders, with as many files for a day as its size needs; give the write id."""
+    write_id = versions.new_write_id()
+    with session_options(rows.sparkSession, _SMALL_TASKS):
+        dated = rows.withColumn("day", day_name(time)).hint("rebalance", "day")
+        lake.append(f"{table}/write_id={write_id}", dated, ["day"])
+    return write_id
+
+
+def publish(
+    lake: Lake,
+    before: Release,
+    rows: DataFrame,
+    model_run_id: str | None,
+    action: str,
+    kept: Sequence[Part],
+    allow_empty: bool = False,
+) -> Release:
+    """Make ``rows``, which carry a ``change_type``, and the ``kept`` parts of ``before`` Gold.
+
+    The caller sees to it that the kept parts hold none of the ids in ``rows``. A release is refused
+    if ``rows`` has an id twice or none, or if it would leave nothing of a Gold that has rows.
+    """
+    write_id = write_by_day(lake, SCORES, rows, F.col("event_time"))
+    written = lake.read_folders(SCORES, [f"write_id={write_id}"], _STORED)
+    copies = written.groupBy("event_id").count()
+    if not copies.where((F.col("count") > 1) | F.col("event_id").isNull()).isEmpty():
+        raise ContractError("an event_id is missing or repeated in the new scores")
+    changes = (F.count_if(F.col("change_type") == kind).alias(kind) for kind in (INSERTED, UPDATED))
+    days = written.groupBy("day").agg(F.count("*"), F.count_if(F.col("predicted_fraud") == 1), *changes)
+    days = sorted(days.collect())
+    parts = [*kept, *(Part(write_id, *day[:3]) for day in days)]
+    if before.row_count and not parts and not allow_empty:
+        raise ContractError("the new release has no rows, but Gold has")
+
+    row_count = sum(part.row_count for part in parts)
+    inserted, updated = (sum(day[kind] for day in days) for kind in (INSERTED, UPDATED))
+    earlier_runs = before.run_ids if row_count > inserted + updated else ()
+    release = Release(
+        release_id=write_id,
+        model_run_id=model_run_id,
+        row_count=row_count,
+        flagged_rows=sum(part.flagged_rows for part in parts),
+        inserted_rows=inserted,
+        updated_rows=updated,
+        run_ids=sorted({*earlier_runs, model_run_id} - {None}),
+        parts=parts,
+    )
+    return _commit(lake, before, release, action)
 
 
 def restore(lake: Lake, release_id: str) -> None:
     """Make an earlier release Gold again."""
-    entries = read_log(lake).where(F.col("release_id") == release_id)
-    entry = entries.orderBy(F.desc("entry_no")).first()
-    if entry is None or not lake.has(_folder(release_id)):
+    entry = read_log(lake).where(F.col("release_id") == release_id).first()
+    release = entry and _parsed(versions.numbered(lake, SCORES, entry.version))
+    writes = {part.write_id for part in release.parts} if release else ()
+    if not release or not all(lake.has(f"{SCORES}/write_id={write_id}") for write_id in writes):
         raise ContractError(f"release {release_id} was never published or is gone")
-    _log(lake, "restore", release_id, entry.model_run_id)
+    _commit(lake, current_release(lake), release, "restore")
 
 
-def _folder(release_id: str) -> str:
-    return partition(RELEASES, release_id=release_id)
+def restore_without(lake: Lake, run_id: str) -> bool:
+    """Go back to the last release that holds no score of a run; false if there is none."""
+    if run_id not in current_release(lake).run_ids:
+        return True
+    clean = read_log(lake).where(~F.array_contains("run_ids", run_id))
+    if entry := clean.orderBy(F.desc("version")).first():
+        restore(lake, entry.release_id)
+    return entry is not None
 
 
-def _last_entry(lake: Lake) -> Row | None:
-    return read_log(lake).orderBy(F.desc("entry_no")).first()
+def _parsed(description: dict) -> Release:
+    return Release(**description | {"parts": [Part(**part) for part in description["parts"]]})
 
 
-def _log(lake: Lake, action: str, release_id: str, model_run_id: str | None) -> None:
-    previous = _last_entry(lake)
-    entry = read_release(lake, release_id).agg(
-        F.lit(previous.entry_no + 1 if previous else 1).cast("bigint").alias("entry_no"),
-        wall_clock(utc_now()).alias("logged_at"),
-        F.lit(action).alias("action"),
-        F.lit(release_id).alias("release_id"),
-        F.lit(model_run_id).cast("string").alias("model_run_id"),
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("predicted_fraud") == 1).alias("flagged_rows"),
-        *(F.count_if(F.col("change_type") == kind).alias(f"{kind}_rows") for kind in CHANGE_TYPES),
-    )
-    lake.append(SCORING_LOG, entry)
+def _commit(lake: Lake, before: Release, release: Release, action: str) -> Release:
+    entry = {"version": before.version + 1, "logged_at": utc_now().isoformat(), "action": action}
+    release = replace(release, **entry)
+    versions.commit(lake, SCORES, asdict(release))
+    return release

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.session import local_table, new_scratch_folder
+from tillwatch.session import local_table, new_scratch_folder, session_options
 from tillwatch.sources import storage
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -34,10 +36,6 @@ class Lake:
         """Whether the folder of the table exists."""
         return storage.exists(self.spark, self.path(table))
 
-    def is_complete(self, table: str) -> bool:
-        """Whether a write of the table ran to its end, and did not merely create the folder."""
-        return self.has(f"{table}/_SUCCESS")
-
     def read(
         self, table: str, schema: StructType | str, file_format: str = "parquet", **options: str
     ) -> DataFrame:
@@ -46,6 +44,18 @@ class Lake:
             return local_table(self.spark, [], schema)
         return self.spark.read.load(self.path(table), file_format, schema, **options)
 
+    def read_folders(
+        self, table: str, folders: Collection[str], schema: StructType | str
+    ) -> DataFrame:
+        """Only the named partition folders of the table."""
+        if not folders:
+            return local_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
+        # Spark would list every folder in a task of its own.
+        tasks = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        with session_options(self.spark, tasks):
+            return reader.parquet(*(self.path(f"{table}/{folder}") for folder in folders))
+
     def replace(
         self,
         table: str,
@@ -79,12 +89,8 @@ class Lake:
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(column)
         writer.parquet(self.path(table), mode="overwrite")
 
-    def replace_all_days(self, table: str, summary: DataFrame, day: str) -> None:
-        """Make ``summary`` the whole content of a table with one folder and one file per day."""
-        self.replace(table, _one_task_per_day(summary, day), partition_by=[day])
-
     def replace_days(self, table: str, summary: DataFrame, day: str) -> None:
-        """Replace the days of such a table that ``summary`` has rows for."""
+        """In a table with one folder and one file per day, replace the days of ``summary``."""
         self.replace_partitions(table, _one_task_per_day(summary, day), day)
 
     def upsert_days(self, table: str, changes: DataFrame, day: str, key: Sequence[str]) -> None:
@@ -98,11 +104,16 @@ class Lake:
 def partition(table: str, **values: object) -> str:
     """The name of one partition folder of a table, such as ``audit/run_date=2021-01-10``."""
     for column, value in values.items():
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", str(value)):
-            raise ValueError(f"{column} may hold only letters, digits, '_', '.' and '-': {value!r}")
+        require_folder_name(column, value)
     return "/".join([table, *(f"{column}={value}" for column, value in values.items())])
 
 
+def require_folder_name(column: str, value: object) -> None:
+    """Fail unless the value can be part of a folder's name."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", str(value)):
+        raise ValueError(f"{column} may hold only letters, digits, '_', '.' and '-': {value!r}")
+
+
 def on_days_of(rows: DataFrame, day: str) -> Column:
     """Whether the date column ``day`` holds one of the days it holds in ``rows``, null included.
 

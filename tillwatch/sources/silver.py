@@ -1,47 +1,95 @@
 """Silver, its quarantine and the audit tables.
 
-Both tables are partitioned by ingest path and by *load*: a full rebuild, a merged delivery or a
-micro-batch. A load owns its folders and replaces them when it is repeated, which is what makes
-every writer safe to run twice.
+Records arrive in *loads*: a rebuild from Bronze, a merged delivery or a micro-batch. One pass writes
+the accepted and the refused records of a load to folders by verdict and ingest path, and one new
+version makes both visible. Nothing that readers can see is ever overwritten.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
+from tillwatch.functions.times import wall_clock
+from tillwatch.session import session_options
+from tillwatch.sources import storage, versions
 from tillwatch.sources.lake import Lake, partition
+from tillwatch.validation import ContractError
 
-TRANSACTIONS = "silver/transactions"
-QUARANTINE = "quarantine/transactions"
+RECORDS = "silver/records"
 RUN_AUDIT = "audit/dq_metrics"
 LOAD_AUDIT = "audit/load_metrics"
 
 BASE_LOAD = "base"
+ACCEPTED, QUARANTINED = VERDICTS = ("accepted", "quarantined")
 
 FIGURES_SCHEMA = (
     "rows_received bigint, rows_valid bigint, rows_quarantined bigint, duplicate_rows bigint,"
     " duplicate_rate double, dq_pass_rate double"
 )
 
+# Silver's columns are among those of quarantine, and the others stay null in its files.
+_STORED = schemas.combined(schemas.QUARANTINE, schemas.text("load_id", "verdict"))
+
+# With a file open for each of its folders, a task need not sort what it writes.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
+
+@dataclass(frozen=True)
+class Contents:
+    """A version of Silver and quarantine, and the loads that it includes.
+
+    ``deliveries`` has the fingerprint of each merged delivery, and ``feeds`` each feed's last batch.
+    """
+
+    version: int = 0
+    folders: list[str] = field(default_factory=list)
+    deliveries: dict[str, str] = field(default_factory=dict)
+    feeds: dict[str, int] = field(default_factory=dict)
+
+
+def contents(lake: Lake) -> Contents:
+    """The current version; its number is 0 if nothing was loaded yet."""
+    return Contents(**versions.latest(lake, RECORDS) or {})
+
+
+def commit(lake: Lake, before: Contents, **changes: object) -> None:
+    """Make a changed version current, unless another job has replaced ``before`` meanwhile."""
+    versions.commit(lake, RECORDS, asdict(replace(before, version=before.version + 1, **changes)))
+
+
+def folders_with(folders: Iterable[str], column: str, values: Sequence[str]) -> list[str]:
+    """The folders that hold one of these verdicts or ingest paths."""
+    names = {f"{column}={value}" for value in values}
+    return [folder for folder in folders if names.intersection(folder.split("/"))]
+
+
+def read_records(lake: Lake, folders: Sequence[str]) -> DataFrame:
+    """The records in some folders, as they are stored."""
+    return lake.read_folders(RECORDS, folders, _STORED).select(*_STORED.names)
+
 
 def read_transactions(lake: Lake) -> DataFrame:
     """The accepted transactions."""
     return read_with_origin(lake).select(*schemas.SILVER.names)
 
 
-def read_with_origin(lake: Lake) -> DataFrame:
+def read_with_origin(lake: Lake, of: Contents | None = None) -> DataFrame:
     """The accepted transactions with the ``load_id`` and the ``record_id`` that brought each."""
-    schema = schemas.combined(schemas.SILVER, schemas.typed("record_id", "load_id"))
-    return lake.read(TRANSACTIONS, schema)
+    folders = folders_with((of or contents(lake)).folders, "verdict", [ACCEPTED])
+    accepted = read_records(lake, folders).withColumn("is_fraud", F.col("is_fraud").cast("int"))
+    return accepted.select(*schemas.SILVER.names, "record_id", "load_id")
 
 
 def read_quarantine(lake: Lake) -> DataFrame:
     """The refused records, each with the ``load_id`` that refused it."""
-    return lake.read(QUARANTINE, schemas.combined(schemas.QUARANTINE, schemas.text("load_id")))
+    folders = folders_with(contents(lake).folders, "verdict", [QUARANTINED])
+    return read_records(lake, folders).drop("verdict")
 
 
 def read_run_audit(lake: Lake) -> DataFrame:
@@ -54,22 +102,39 @@ def read_load_audit(lake: Lake) -> DataFrame:
     return lake.read(LOAD_AUDIT, f"run_time timestamp_ntz, {FIGURES_SCHEMA}, load_id string")
 
 
-def rebuild(lake: Lake, table: str, rows: DataFrame, only_path: str | None = None) -> None:
-    """Make ``rows`` the only load of Silver or quarantine, or of just one of its ingest paths."""
-    rows = rows.withColumn("load_id", F.lit(BASE_LOAD))
-    if only_path is None:
-        lake.replace(table, rows, partition_by=["ingest_path", "load_id"])
-    else:
-        folder = partition(table, ingest_path=only_path)
-        lake.replace(folder, rows.drop("ingest_path"), partition_by=["load_id"])
-
-
-def write_event_load(lake: Lake, table: str, rows: DataFrame, load_id: str) -> None:
-    """Add a load of events to Silver or quarantine, in place of any earlier attempt at it."""
-    if load_id == BASE_LOAD:
-        raise ValueError(f"the load id {BASE_LOAD!r} is kept for full rebuilds")
-    folder = partition(table, ingest_path=schemas.STREAMING, load_id=load_id)
-    lake.replace(folder, rows.drop("ingest_path"))
+def as_stored(gated: DataFrame, load_id: str, run_time: datetime) -> DataFrame:
+    """The gated records of a load, with the columns of :func:`read_records`."""
+    is_refused = F.col("quarantine_reason").isNotNull()
+    described = {
+        "quarantine_time": F.when(is_refused, wall_clock(run_time)),
+        "trans_date_trans_time": F.when(is_refused, F.col("trans_date_trans_time")),
+        "load_id": F.lit(load_id),
+        "verdict": F.when(is_refused, QUARANTINED).otherwise(ACCEPTED),
+    }
+    return gated.withColumns(described).select(*_STORED.names)
+
+
+def as_accepted(transactions: DataFrame) -> DataFrame:
+    """Silver rows with a ``load_id``, with the columns of :func:`read_records`."""
+    known = transactions.withColumn("verdict", F.lit(ACCEPTED))
+    values = (F.col(name) if name in known.columns else F.lit(None) for name in _STORED.names)
+    return known.select(*(v.cast(f.dataType).alias(f.name) for v, f in zip(values, _STORED)))
+
+
+def write_records(
+    lake: Lake, records: DataFrame, rows_per_file: int = 0, by_load: bool = False
+) -> list[str]:
+    """Write records to new folders, which no reader sees before they are committed."""
+    write_id, layout = versions.new_write_id(), ["verdict", "ingest_path"]
+    target = f"{RECORDS}/write_id={write_id}"
+    pattern = lake.path(f"{target}*/verdict=*/ingest_path=*")
+    if by_load:
+        records = records.withColumn("write_id", F.concat(F.lit(f"{write_id}-"), "load_id"))
+        target, layout = RECORDS, ["write_id", *layout]
+    writer = records.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*layout)
+    with session_options(records.sparkSession, _WRITE_UNSORTED):
+        writer.parquet(lake.path(target), mode="append")
+    return ["/".join(path.split("/")[-3:]) for path in storage.matching(lake.spark, pattern)]
 
 
 def write_run_audit(lake: Lake, figures: DataFrame, run_time: datetime) -> None:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 MEGABYTE = 1024 * 1024
 
+_FILE_BYTES = 64 * MEGABYTE
 _BATCH_BYTES_PER_CORE = 256 * MEGABYTE
 
 
@@ -25,15 +29,38 @@ def size_in_bytes(rows: DataFrame) -> int:
 def partitions_for(rows: DataFrame) -> int:
     """A number of partitions, and so of written files, that follows the size of the input.
 
-    It keeps the cores busy unless the input is tiny, and never exceeds the session's setting.
+    It keeps the cores busy unless the input is tiny.
     """
-    spark, megabytes = rows.sparkSession, size_in_bytes(rows) // MEGABYTE
-    wanted = max(min(megabytes, spark.sparkContext.defaultParallelism), megabytes // 64, 1)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, size_in_bytes(rows)
+    return max(min(size // MEGABYTE, cores), size // _FILE_BYTES, 1)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
+    # Fetching them as one text saves two calls into the JVM for each.
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0") if paths else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file that appears whole or not at all. An existing one is never replaced."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
 
 
 def move(spark: SparkSession, path: str, target: str) -> None:
-    """Give a folder a new path that nothing has yet, on the same file system."""
+    """Give a file or folder a new path that nothing has yet, on the same file system."""
     file_system, source = _locate(spark, path)
     _, destination = _locate(spark, target)
     file_system.mkdirs(destination.getParent())
@@ -41,12 +68,22 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"cannot move {path} to {target}")
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet files that appear at ``path``; a backlog is cut into batches of bounded size."""
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def stream_files(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    **options: str,
+) -> DataFrame:
+    """The files that appear at ``path``; a backlog is cut into batches of bounded size."""
     # By default Spark would skip a file that is moved in with a time over a week old.
-    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    return reader.schema(schema).parquet(path)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), maxFileAge="36500d")
+    return reader.load(path, file_format, schema, **options)
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog of files a stream takes at once."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def _locate(spark: SparkSession, path: str):

@@ -52,17 +52,18 @@ class Tables:
         A table that is stored in too few row groups to share the ``work`` among the cores is
         repartitioned. A large table never is.
         """
-        return spread_for(self._typed(name), work)
+        return spread_for(self.stored(name), work)
 
     def stream(self, name: str, work: Work = Work.LIGHT) -> DataFrame:
         """The files of the table as a stream, in no particular order and without a copy."""
-        rows = self._typed(name)
+        rows = self.stored(name)
         # A pattern lets the file source take a single file as well as a folder.
         pattern = f"{self.folder.rstrip('/')}/{{{name}}}.parquet"
         arriving = storage.stream_files(self.spark, pattern, rows.schema)
         return _spread(arriving, _tasks_to_spread_over(rows, work))
 
-    def _typed(self, name: str) -> DataFrame:
+    def stored(self, name: str) -> DataFrame:
+        """The table with its declared schema, partitioned as its files are."""
         schema = TABLE_SCHEMAS[name]
         stored = self.spark.read.parquet(self._path(name))
         require_columns(stored, schema.names, name)

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import in_utc
 from tillwatch.session import broadcast_if_small, materialize
+from tillwatch.sources import storage
 
 # monotonically_increasing_id counts the rows of a task in its lower 33 bits.
 _ROW_BITS = 33
 
+_CSV_FILES = "*.csv*"
+_ENVELOPE_FILES = "*.{jsonl,json,txt}*"
+
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all CSV files at or below ``path``, in the shape of ``source_lines``."""
-    return _numbered_lines(spark, path, "*.csv*").select("line_id", "file_name", "line")
+    return _numbered_lines(spark, path, _CSV_FILES).select("line_id", "file_name", "line")
 
 
 def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
@@ -23,16 +27,38 @@ def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
     Messages are numbered in the order of their paths and lines, and blank lines are skipped. A
     ``partition=<n>`` folder on the way gives the partition, and the file's time the arrival.
     """
+    return _as_messages(_numbered_lines(spark, path, _ENVELOPE_FILES))
+
+
+def stream_envelope_files(spark: SparkSession, path: str) -> DataFrame:
+    """The same as a stream of the files that appear at or below ``path``."""
+    return _as_messages(_streamed_lines(spark, path, _ENVELOPE_FILES))
+
+
+def stream_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_csv_lines` as a stream of the files that appear."""
+    return _streamed_lines(spark, path, _CSV_FILES).select("line_id", "file_name", "line")
+
+
+def _as_messages(lines: DataFrame) -> DataFrame:
     folder_number = F.regexp_extract("file_path", r"/partition=(\d+)/", 1).try_cast("int")
-    return (
-        _numbered_lines(spark, path, "*.{jsonl,json,txt}*")
-        .where(F.col("line").rlike(r"\S"))
-        .select(
-            F.col("line_id").alias("message_id"),
-            F.coalesce(folder_number, F.lit(0)).alias("partition_id"),
-            in_utc(F.col("modified")).alias("enqueued_time"),
-            F.col("line").alias("body"),
-        )
+    return lines.where(F.col("line").rlike(r"\S")).select(
+        F.col("line_id").alias("message_id"),
+        F.coalesce(folder_number, F.lit(0)).alias("partition_id"),
+        in_utc(F.col("modified")).alias("enqueued_time"),
+        F.col("line").alias("body"),
+    )
+
+
+def _streamed_lines(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
+    """A stream cannot count its lines, so each gets a random ``line_id``, which tells no order."""
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": name_pattern}
+    return storage.stream_files(spark, path, "value string", "text", **options).select(
+        F.col("value").alias("line"),
+        "_metadata.file_name",
+        "_metadata.file_path",
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.xxhash64(F.uuid()).alias("line_id"),
     )
 
 

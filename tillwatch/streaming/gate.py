@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.times import utc_now
-from tillwatch.operators import gate, quality, scoring
+from tillwatch.operators import gate, membership, quality, scoring
 from tillwatch.operators.models import SavedModel
-from tillwatch.plans.gating import store_event_load
-from tillwatch.session import cached
-from tillwatch.sources import silver
+from tillwatch.plans import gating, publishing
+from tillwatch.session import cached, materialize, run_together
+from tillwatch.sources import gold, silver
 from tillwatch.sources.lake import Lake, on_days_of, partition
 from tillwatch.streaming import runner
 
@@ -44,18 +44,32 @@ def gate_feed(
 ) -> None:
     """Gate a stream of messages into Silver, quarantine and the load audit, each event once.
 
-    Every batch is a load of its own, so a batch that is delivered again replaces its first attempt.
+    Silver itself is the memory of the accepted ids, so no other load's id is accepted again, and
+    the stream keeps no state. Each message is parsed once, and only ids are shuffled. Every batch is
+    a load of its own; one that is delivered again gets the same verdicts and is not stored twice.
     """
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        target = Lake(batch.sparkSession, lake.root)
-        with cached(_decide_batch(batch)) as gated:
-            store_event_load(target, gated, f"feed-{batch_no:09d}", utc_now())
+        target, feed = Lake(batch.sparkSession, lake.root), runner.stream_id(lake, "gate")
+        before, load_id, now = silver.contents(target), f"feed-{feed}-{batch_no}", utc_now()
+        held = gating.held_in(target, before.folders)
+        is_stored = before.feeds.get(feed, -1) >= batch_no
+        if is_stored and held is not None:
+            held = held.where(F.col("load_id") != load_id)
+        with cached(gate.examine(gate.event_records(batch))) as examined:
+            gated = gate.decide_in_place(examined, held, turns=("record_id", "partition_id"))
+            if not is_stored:
+                added, _ = run_together(
+                    target.spark,
+                    lambda: silver.write_records(target, silver.as_stored(gated, load_id, now)),
+                    lambda: gating.audit_load(target, gated, load_id, now),
+                )
+                feeds = before.feeds | {feed: batch_no}
+                silver.commit(target, before, folders=before.folders + added, feeds=feeds)
             for follow_up in follow_ups:
                 follow_up(target, gated, batch_no)
 
-    writer = _records_and_claims(messages).writeStream.outputMode("update").foreachBatch(store)
-    runner.run(lake, "gate", writer, every)
+    runner.run(lake, "gate", messages.writeStream.foreachBatch(store), every)
 
 
 def rehearse_crash(lake: Lake, messages: DataFrame, follow_ups: Sequence[FollowUp] = ()) -> None:
@@ -71,11 +85,22 @@ def rehearse_crash(lake: Lake, messages: DataFrame, follow_ups: Sequence[FollowU
             raise
 
 
+def append_to_gold(model: SavedModel) -> FollowUp:
+    """A follow-up that scores the accepted events and adds those that Gold lacks to it."""
+
+    def append(lake: Lake, gated: DataFrame, _: int) -> None:
+        before = gold.current_release(lake)
+        unscored = membership.not_held(_accepted(gated), gold.read_release(lake, before))
+        publishing.append_scores(lake, before, materialize(unscored), model)
+
+    return append
+
+
 def raise_alerts(model: SavedModel) -> FollowUp:
     """A follow-up that scores the accepted events and stores an alert for each flagged one."""
 
     def store(lake: Lake, gated: DataFrame, batch_no: int) -> None:
-        scored = scoring.score(gated.where(F.col("quarantine_reason").isNull()), model)
+        scored = scoring.score(_accepted(gated), model)
         flagged = scored.where(F.col("predicted_fraud") == 1)
         alerts = flagged.withColumnRenamed("record_id", "message_id")
         lake.replace(partition(ALERTS, batch_no=batch_no), alerts.select(*_ALERT_SCHEMA.names))
@@ -116,27 +141,7 @@ def read_daily_quality(lake: Lake) -> DataFrame:
     return days.select("arrival_date", *days.columns[:-2])
 
 
-def _records_and_claims(messages: DataFrame) -> DataFrame:
-    """The records of each batch, together with one *claim* per id that no earlier batch accepted.
-
-    ``dropDuplicates`` would discard the replays that quarantine must keep. An aggregate holds the
-    accepted ids instead: it merges the copies of an id before the shuffle, and a batch costs only
-    the ids in it, however many are remembered. A claim names the first passing record of its id.
-    """
-    records = gate.examine(gate.event_records(messages)).withColumn("is_claim", F.lit(False))
-    # In a stream this is the time of the batch, which a repeated batch keeps.
-    this_batch = F.current_timestamp()
-    claims = (
-        records.where(gate.passes())
-        .withColumn("seen", this_batch)
-        .groupBy("event_id")
-        .agg(F.min("record_id").alias("record_id"), F.min("seen").alias("first_seen"))
-        .where(F.col("first_seen") == this_batch)
-        .select("record_id", F.lit(True).alias("is_claim"))
-    )
-    return records.unionByName(claims, allowMissingColumns=True)
-
-
-def _decide_batch(batch: DataFrame) -> DataFrame:
-    is_claimed = F.max("is_claim").over(Window.partitionBy("record_id"))
-    return gate.with_reason(batch, is_claimed).where(~F.col("is_claim"))
+def _accepted(gated: DataFrame) -> DataFrame:
+    accepted = gated.where(F.col("quarantine_reason").isNull())
+    labelled = accepted.withColumn("is_fraud", F.col("is_fraud").try_cast("int"))
+    return labelled.select(*schemas.SILVER.names, "record_id")

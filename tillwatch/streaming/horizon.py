@@ -44,7 +44,7 @@ def drop_recent_replays(
         .select(*_SCHEMA.names)
     )
     writer = distinct.writeStream.format("parquet").option("path", lake.path(DISTINCT_EVENTS))
-    runner.run(lake, "horizon", writer, every)
+    runner.run(lake, "horizon", writer, every, has_state=True)
 
 
 def read_distinct_events(lake: Lake) -> DataFrame:

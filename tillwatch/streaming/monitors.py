@@ -59,5 +59,6 @@ def _maintain(
         with cached(batch) as changes:
             Lake(batch.sparkSession, lake.root).upsert_days(table, changes, "transaction_date", key)
 
-    runner.run(lake, table, summary.writeStream.outputMode("update").foreachBatch(upsert), every)
+    writer = summary.writeStream.outputMode("update").foreachBatch(upsert)
+    runner.run(lake, table, writer, every, has_state=True)
     return lake.read(table, summary.schema).select(*summary.columns)

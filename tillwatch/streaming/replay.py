@@ -5,27 +5,39 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tillwatch.operators.ordering import slice_cuts, with_slice
 from tillwatch.session import new_scratch_folder
 from tillwatch.sources import storage
+from tillwatch.sources.tables import Tables, Work
 
-_BATCH_ROWS_PER_CORE = 1_000_000
 
+def replay_in_order(tables: Tables, name: str, position: Column) -> Iterator[DataFrame]:
+    """Streams that together give a table by rising ``position``; run each until it has caught up.
+
+    A file stream takes files by their time. A log that was written as it came is in that order, and
+    is streamed where it lies, in one go. Only one whose files overlap goes through a sorted copy.
+    """
+    log = tables.stored(name)
+    batches = math.ceil(storage.size_in_bytes(log) / storage.batch_bytes(tables.spark))
+    if batches <= 1 or _files_are_in_order(log, position):
+        yield tables.stream(name, Work.HEAVY)
+    else:
+        yield from release_in_slices(tables.read(name), position, batches)
 
-def replay_in_order(log: DataFrame, position: Column, min_batches: int = 2) -> Iterator[DataFrame]:
-    """Release ``log`` to a feed folder batch by batch, yielding the feed's stream after each.
 
-    A file stream knows no order but that of its files, so the log is cut by ``position`` into
-    slices of bounded size, in one pass and without a shuffle. The caller lets its stream catch up
-    before it asks for the next slice, so every replay also stops and resumes.
+def release_in_slices(log: DataFrame, position: Column, slices: int) -> Iterator[DataFrame]:
+    """Copy ``log`` to a feed folder one range of ``position`` at a time, yielding its stream each time.
+
+    The copy takes one pass and no shuffle. The caller lets its stream catch up before it asks for
+    the next slice, so the stream also stops and resumes between them.
     """
     spark = log.sparkSession
     folder = new_scratch_folder(spark, "replay")
     placed = log.withColumn("position", position.cast("double"))
-    batch_rows = _BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    cuts = slice_cuts(placed, "position", max(min_batches, math.ceil(log.count() / batch_rows)))
+    cuts = slice_cuts(placed, "position", slices)
     sliced = with_slice(placed, "position", cuts).drop("position")
     sliced.write.partitionBy("slice").parquet(f"{folder}/waiting")
     for number in range(len(cuts) + 1):
@@ -33,3 +45,23 @@ def replay_in_order(log: DataFrame, position: Column, min_batches: int = 2) -> I
             storage.move(spark, f"{folder}/waiting/slice={number}", f"{folder}/feed/{number}")
             feed = spark.readStream.schema(log.schema)
             yield feed.parquet(f"{folder}/feed", recursiveFileLookup=True)
+
+
+def release_with_a_stop(tables: Tables, name: str, position: Column) -> Iterator[DataFrame]:
+    """:func:`release_in_slices` for a recovery drill: in two slices, or more if they would be large."""
+    log = tables.read(name, Work.HEAVY)
+    batches = math.ceil(storage.size_in_bytes(log) / storage.batch_bytes(tables.spark))
+    return release_in_slices(log, position, max(batches, 2))
+
+
+def _files_are_in_order(log: DataFrame, position: Column) -> bool:
+    """Whether every file is newer than the one before it and begins where that one ends, or later."""
+    time = F.col("_metadata.file_modification_time").alias("time")
+    ranges = log.groupBy("_metadata.file_path", time).agg(
+        F.min(position).alias("first"), F.max(position).alias("last")
+    )
+    earlier = Window.orderBy("time")
+    clashes = (F.lag("time").over(earlier) == F.col("time")) | (
+        F.lag("last").over(earlier) > F.col("first")
+    )
+    return ranges.select(clashes.alias("clashes")).where("clashes").isEmpty()

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.session import session_options
+from tillwatch.sources import storage
 from tillwatch.sources.lake import Lake
 
 CHECKPOINTS = "checkpoints"
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# A stream keeps for good the number that this setting has at its first start.
+STATE_PARTITIONS = "spark.tillwatch.statePartitions"
+_DEFAULT_STATE_PARTITIONS = "16"
 
 # State lives on the executors' disks rather than their heaps, and only its changes are uploaded.
-_STREAM_OPTIONS = {
+_STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -21,19 +26,25 @@ _STREAM_OPTIONS = {
 }
 
 
-def run(lake: Lake, name: str, writer: DataStreamWriter, every: str | None = None) -> None:
+def run(
+    lake: Lake, name: str, writer: DataStreamWriter, every: str | None, has_state: bool = False
+) -> None:
     """Run a stream from the progress saved under ``name`` in the lake.
 
     It stops once it has caught up, unless ``every`` gives an interval such as ``"30 seconds"``.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     progress = lake.path(f"{CHECKPOINTS}/{name}")
-    # Every batch commits every state partition, so unless a number is set there is one per core.
-    cores = str(lake.spark.sparkContext.defaultParallelism)
-    partitions = {_PARTITIONS: lake.spark.conf.get(_PARTITIONS, cores)}
-    with session_options(lake.spark, _STREAM_OPTIONS | partitions):
+    partitions = lake.spark.conf.get(STATE_PARTITIONS, _DEFAULT_STATE_PARTITIONS)
+    options = _STATE_OPTIONS | {"spark.sql.shuffle.partitions": partitions} if has_state else {}
+    with session_options(lake.spark, options):
         query = writer.trigger(**trigger).start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def stream_id(lake: Lake, name: str) -> str:
+    """What identifies a started stream for as long as its batches are numbered on."""
+    return json.loads(storage.read_text(lake.spark, lake.path(f"{CHECKPOINTS}/{name}/metadata")))["id"]
