@@ -87,7 +87,8 @@ def test_from_files_to_a_trained_served_and_verified_model(spark, lake, run, del
 
 
 def test_sql_delivers_every_row_unless_a_preview_is_asked_for(spark, lake, capsys, tmp_path):
-    command = ["sql", "--lake", lake.root, "--statement", "SELECT id, 'a,b' AS text FROM range(700)"]
+    statement = "SELECT id, 'a,b' AS text FROM range(700)"
+    command = ["sql", "--lake", lake.root, "--statement", statement]
     assert cli.main(command, spark) == 0
     assert capsys.readouterr().out.splitlines() == ["id,text", *(f'{n},"a,b"' for n in range(700))]
     assert cli.main([*command, "--output", str(tmp_path / "result")], spark) == 0

@@ -84,7 +84,8 @@ def test_whole_records_get_the_verdicts_of_the_plain_join(spark, data_dir, monke
     monkeypatch.setattr(membership, "_FILTER_CELLS", 20)
     batch, messages = inputs.bronze_batch(spark, data_dir), inputs.messages(spark, data_dir)
     records, held = gate.all_records(batch, messages, RUN_TIME), inputs.silver(spark, data_dir)
-    held_ids, columns = set(values(held, "event_id")), (*gate.POSITION, "event_id", "quarantine_reason")
+    held_ids = set(values(held, "event_id"))
+    columns = (*gate.POSITION, "event_id", "quarantine_reason")
     expected = [
         (*row, reason or (gate.DUPLICATE if row[-1] in held_ids else None))
         for *row, reason in values(quality.verdicts(records), *columns)

@@ -76,7 +76,8 @@ def test_a_doubtful_group_leaves_the_others_on_their_summary(spark):
     usual = {"usual": labelled(20_000, lambda value: value)}
     with_tiny = usual | {"tiny": [(0.5, 0), (0.5 + 1e-9, 1)], None: [(0.0, 1), (5e-324, 0)]}
     (alone,) = metrics.binned_ranking_metrics(scores(spark, usual), ["g"]).collect()
-    found = {row.g: row for row in metrics.binned_ranking_metrics(scores(spark, with_tiny), ["g"]).collect()}
+    together = metrics.binned_ranking_metrics(scores(spark, with_tiny), ["g"])
+    found = {row.g: row for row in together.collect()}
     exact = metrics.ranking_metrics(scores(spark, usual)).first()
     assert found["usual"].pr_auc == pytest.approx(alone.pr_auc, abs=1e-12) != exact.pr_auc
     assert (found["tiny"][3:], found[None][3:]) == ((1.0, 1.0), (0.0, 0.5))

@@ -52,7 +52,7 @@ def test_mismatches_are_written_without_customer_fields(
     assert values(mismatches, "failed_checks") == ["class_match", "probability_match"]
     assert not set(mismatches.columns) & set(schemas.TRANSACTION_FIELDS)
     verdict = spark.read.json(lake.path(parity.evidence_table("r1", "summary"))).first()
-    assert (verdict.overall_pass, verdict.answered_pass, verdict.mismatching_rows) == (False, False, 2)
+    assert verdict.mismatching_rows == 2 and not verdict.overall_pass and not verdict.answered_pass
     assert (verdict.expected_run_id, verdict.tolerance, verdict.tested_rows) == ("r1", 1e-6, 20)
 
 

@@ -141,7 +141,8 @@ def test_an_upsert_rewrites_only_the_days_that_rows_leave_or_enter(spark, lake,
         (3, "kept"),
         (2, "kept"),
     ]
-    assert [Path(file).parent.name for file in before & set(merged.inputFiles())] == ["day=2020-12-01"]
+    untouched = before & set(merged.inputFiles())
+    assert [Path(file).parent.name for file in untouched] == ["day=2020-12-01"]
 
 
 def test_an_empty_or_doubled_release_leaves_gold_as_it_was(lake, transactions, amount_model):
@@ -210,12 +211,13 @@ def test_gold_gets_the_candidate_only_if_it_holds_up(
 
 
 def test_no_candidate_is_promoted_without_evidence(spark, lake, registry):
-    record = promotion.promote_or_roll_back(lake, builders.silver(spark, []), registry, "good", "bolder")
+    nothing = builders.silver(spark, [])
+    record = promotion.promote_or_roll_back(lake, nothing, registry, "good", "bolder")
     assert values(record, "decision", "gold_rows") == [("rolled_back", 0)] * 2
 
 
 @pytest.mark.parametrize("was_approved", [True, False])
-def test_a_rollback_leaves_no_row_of_the_candidate(spark, lake, transactions, registry, was_approved):
+def test_a_rollback_leaves_no_candidate_row(spark, lake, transactions, registry, was_approved):
     if was_approved:
         publishing.import_scores(lake, builders.gold(spark, [stored_score(8)]))
     others = builders.silver(spark, [silver_row(8), silver_row(9)])
@@ -247,15 +249,18 @@ def test_the_serving_layer_shows_each_release(spark, small_data_dir):
     later = inputs.later_transactions(spark, small_data_dir)
     for release_no, run_id in enumerate((inputs.PINNED_RUN_ID, inputs.CANDIDATE_RUN_ID), 1):
         scores = scoring.score(later, inputs.model(spark, small_data_dir, run_id)).collect()
-        caught = [row.fraud_probability >= t for row in scores if row.is_fraud for t in (0.5, 0.3, 0.5, 0.7)]
+        probabilities = [row.fraud_probability for row in scores]
+        frauds = [row.fraud_probability for row in scores if row.is_fraud]
+        caught = [score >= threshold for score in frauds for threshold in (0.5, 0.3, 0.5, 0.7)]
         totals = {
-            "transaction_investigation": pytest.approx(sum(row.fraud_probability for row in scores)),
+            "transaction_investigation": pytest.approx(sum(probabilities)),
             "executive_overview": sum(row.predicted_fraud for row in scores),
             "classifier_metrics": sum(caught),
             "shap_feature_importance": None,
         }
         assert {name: seen[release_no, name].control_total for name in totals} == totals
-    for name, rows in ("anomaly_metrics", 1), ("pipeline_health", 1), ("shap_feature_importance", 11):
+    unchanged = {"anomaly_metrics": 1, "pipeline_health": 1, "shap_feature_importance": 11}
+    for name, rows in unchanged.items():
         assert seen[1, name][1:] == seen[2, name][1:] and seen[1, name].row_count == rows
 
 

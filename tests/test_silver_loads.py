@@ -42,9 +42,10 @@ def test_gate_merge_and_feed_in_any_order_hold_each_id_once(spark, tmp_path):
     def load(session, order):
         lake = Lake(session, str(tmp_path / "-".join(order)))
         history = builders.table(session, "bronze_batch", builders.bronze_rows([transaction(0)]))
+        events, merged = delivery(session, [1, 2, 4]), delivery(session, [0, 1, 3, 5])
         jobs = {
-            "gate": lambda: gating.rebuild_silver(lake, history, delivery(session, [1, 2, 4]), RUN_TIME),
-            "merge": lambda: gating.merge_delivery(lake, delivery(session, [0, 1, 3, 5]), "a", RUN_TIME),
+            "gate": lambda: gating.rebuild_silver(lake, history, events, RUN_TIME),
+            "merge": lambda: gating.merge_delivery(lake, merged, "a", RUN_TIME),
             "feed": lambda: gate_feed(lake, Tables(session, tables).stream("broker_messages")),
         }
         for job in order:
@@ -86,13 +87,14 @@ def test_of_two_jobs_at_once_the_second_to_finish_fails(spark, lake):
 
 def test_compaction_can_stop_and_loads_can_be_repeated_after_it(spark, lake, monkeypatch):
     def load():
-        old_rows = builders.silver(spark, [silver_row(n, ingest_path="batch") for n in range(10, 16)])
-        gating.import_transactions(lake, old_rows, F.col("trans_num"))
+        old_rows = [silver_row(n, ingest_path="batch") for n in range(10, 16)]
+        gating.import_transactions(lake, builders.silver(spark, old_rows), F.col("trans_num"))
         for number in range(2):
             gating.merge_delivery(lake, delivery(spark, [number] * 2), f"day{number}", RUN_TIME)
 
     def file_counts():
-        return [len(read(lake).inputFiles()) for read in (silver.read_transactions, silver.read_quarantine)]
+        tables = silver.read_transactions(lake), silver.read_quarantine(lake)
+        return [len(table.inputFiles()) for table in tables]
 
     load()
     before = held(lake)

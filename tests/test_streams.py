@@ -103,8 +103,8 @@ def test_only_a_log_whose_files_are_out_of_order_is_copied(
         deliver([message(10 * number + n, envelope(transaction(n))) for n in range(number + 1)])
         os.utime(tmp_path / "broker_messages.parquet" / f"{number}.parquet", (1e9, 1e9 + time))
     monkeypatch.setattr(storage, "batch_bytes", lambda _: 4000)
-    runs = 0
-    for messages in replay_in_order(Tables(spark, str(tmp_path)), "broker_messages", F.col("message_id")):
+    tables, runs = Tables(spark, str(tmp_path)), 0
+    for messages in replay_in_order(tables, "broker_messages", F.col("message_id")):
         gate.gate_feed(lake, messages)
         runs += 1
     assert values(silver.read_with_origin(lake), "record_id") == [0, 11, 22]
@@ -119,17 +119,21 @@ def test_json_lines_stream_from_subfolders_whatever_else_they_hold(spark, lake,
         (sent / name).write_text("\n".join(lines))
         capture.capture_feed(lake, text_files.stream_envelope_files(spark, str(sent)))
         gate.gate_feed(lake, bronze.stream_events(lake))
-    assert values(bronze.read_events(lake), "partition_id", "body") == [(3, "[1]"), *[(3, line)] * 2]
+    captured = values(bronze.read_events(lake), "partition_id", "body")
+    assert captured == [(3, "[1]"), (3, line), (3, line)]
     assert silver.read_transactions(lake).count() == 1
     refused = silver.read_quarantine(lake)
     assert values(refused, "partition_id", "quarantine_reason") == [(3, "duplicate_event_id")]
 
 
-def test_a_stop_between_silver_and_gold_loses_and_repeats_no_score(spark, lake, deliver, amount_model):
+def test_a_stop_between_silver_and_gold_loses_and_repeats_no_score(
+    spark, lake, deliver, amount_model
+):
     held, scored, new = (transaction(n, amt="500") for n in range(3))
     old_rows = [silver_row(1, event_id=builders.id_of(held))]
     gating.import_transactions(lake, builders.silver(spark, old_rows))
-    publishing.import_scores(lake, builders.gold(spark, [stored_score(2, event_id=builders.id_of(scored))]))
+    old_scores = [stored_score(2, event_id=builders.id_of(scored))]
+    publishing.import_scores(lake, builders.gold(spark, old_scores))
     messages = deliver(builders.messages(map(envelope, (held, scored, new, new))))
     follow_ups = [gate.append_to_gold(amount_model)]
 

@@ -45,8 +45,8 @@ def fit_classifier(
 
     Fraud is rare, so each fraud weighs ``others / frauds`` and both classes count the same.
 
-    MLlib draws its samples partition by partition. The rows are therefore dealt and ordered by their
-    ids, so that rows and seed decide the model, whatever the files and the cluster are like.
+    MLlib draws its samples partition by partition. The rows are therefore dealt and ordered by
+    their ids, so that rows and seed decide the model, whatever the files and the cluster are like.
     """
     weight = F.when(F.col("is_fraud") == 1, others / frauds).otherwise(1.0)
     laid_out = (

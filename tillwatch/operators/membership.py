@@ -38,10 +38,10 @@ def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(hashes, F.xxhash64("event_id") == F.col("wanted_hash"), "left_semi")
 
 
-def with_filter_test(rows: DataFrame, value: Column, bloom_filter: DataFrame, name: str) -> DataFrame:
-    """Add the column ``name``: true if the :func:`bloom_filter` may hold the hash ``value``."""
+def with_filter_test(rows: DataFrame, value: Column, cells: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether the ``cells`` of a :func:`bloom_filter` may hold ``value``."""
     cell, bits = _cell_and_bits(value)
-    probed = rows.join(F.broadcast(bloom_filter), cell == F.col("filter_cell"), "left")
+    probed = rows.join(F.broadcast(cells), cell == F.col("filter_cell"), "left")
     may_hold = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
     return probed.select(*rows.columns, may_hold.alias(name))
 

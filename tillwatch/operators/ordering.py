@@ -31,8 +31,8 @@ _MIN_DRAWS = 4096
 def slice_cuts(rows: DataFrame, value: str, slices: int | None = None) -> list[float]:
     """Points that cut the column ``value`` into slices of about equally many rows, from a sample.
 
-    By default a slice holds ``ROWS_PER_SLICE`` at most. That counts the rows of all groups together,
-    so it holds for each group however differently their values are spread.
+    By default a slice holds ``ROWS_PER_SLICE`` at most. That counts the rows of all groups
+    together, so it holds for each group however differently their values are spread.
     """
     count = rows.count()
     slices = slices or max(math.ceil(count / ROWS_PER_SLICE), _MIN_SLICES)

@@ -126,34 +126,32 @@ def replay(
     checks = dict(zip(PARITY_CHECKS, _parity_checks(stored, answer, tolerance)))
     failed = names_where({name: ~F.col(name) for name in sorted(checks)})
     outcome = F.when(F.col("rejected"), REFUSED).when(F.col("all_checks_pass"), PASSED)
-
-    def both(field: str, name: str) -> list[Column]:
-        return [stored[field].alias(f"gold_{name}"), answer[field].alias(f"replay_{name}")]
-
+    delta = F.abs(answer["fraud_probability"] - stored["fraud_probability"])
+    both_sides = [
+        values[name].alias(f"{side}_{name.removeprefix('fraud_')}")
+        for name in (*_DECISION, "model_version", "threshold")
+        for side, values in (("gold", stored), ("replay", answer))
+    ]
     compared = answered.select(
         F.lit(model.run_id).alias("answering_run_id"),
         "event_id",
         F.lit(expected_run_id).alias("expected_run_id"),
         "errors",
         (~requests.is_accepted()).alias("rejected"),
-        *both("fraud_probability", "probability"),
-        F.abs(answer["fraud_probability"] - stored["fraud_probability"]).alias(
-            "probability_abs_delta"
-        ),
-        *(side for name in (*_DECISION[1:], "model_version", "threshold") for side in both(name, name)),
+        *both_sides,
+        delta.alias("probability_abs_delta"),
         *(check.alias(name) for name, check in checks.items()),
         F.least(*checks.values()).alias("all_checks_pass"),
     )
-    return compared.withColumns(
-        {"failed_checks": F.when(~F.col("rejected"), failed), "outcome": outcome.otherwise(MISMATCH)}
-    )
+    explained = compared.withColumn("failed_checks", F.when(~F.col("rejected"), failed))
+    return explained.withColumn("outcome", outcome.otherwise(MISMATCH))
 
 
 def parity_summary(pairs: DataFrame, details: DataFrame) -> DataFrame:
     """One row on a replay: its coverage, the passes of each check, and two verdicts.
 
     Of the ``requested_rows``, request validation turns away the ``refused_rows``, and the others
-    are the ``tested_rows``. ``answered_pass`` judges those; ``overall_pass`` also allows no refusal.
+    are the ``tested_rows``. ``answered_pass`` judges those; ``overall_pass`` allows no refusal.
     """
     coverage = pairs.agg(
         F.count("silver").alias("silver_rows"),

@@ -27,7 +27,7 @@ def compact_silver(lake: Lake, rows_per_file: int = ROWS_PER_FILE) -> None:
     before = silver.contents(lake)
     scattered = _scattered_folders(silver.read_records(lake, before.folders), rows_per_file)
     sizes = scattered.groupBy("verdict", "ingest_path").agg(
-        F.sum("rows").alias("rows"), F.collect_list("folder").alias("folders"), F.sum("files").alias("files")
+        F.collect_list("folder").alias("folders"), *(F.sum(n).alias(n) for n in ("rows", "files"))
     )
     groups = sizes.where((F.col("files") > 1) | (F.col("rows") > rows_per_file)).collect()
     if not groups:

@@ -59,8 +59,8 @@ def merge_delivery(lake: Lake, messages: DataFrame, load_id: str, run_time: date
 
     Merging a delivery again does nothing, and another delivery under the same name is refused.
     """
-    before = silver.contents(lake)
-    delivered = _not_yet_loaded(before, {load_id: messages.select(_fingerprint(messages)).first()[0]})
+    before, (fingerprint,) = silver.contents(lake), messages.select(_fingerprint(messages)).first()
+    delivered = _not_yet_loaded(before, {load_id: fingerprint})
     if not delivered:
         return
     added = _gate_and_write(lake, gate.event_records(messages), before.folders, load_id, run_time)
@@ -86,10 +86,13 @@ def import_transactions(
     if (held := held_in(lake, before.folders)) is not None:
         rows = membership.not_held(rows, held)
     if len(loads) > 1:
-        tasks = max(storage.partitions_for(transactions), lake.spark.sparkContext.defaultParallelism)
+        cores = lake.spark.sparkContext.defaultParallelism
+        tasks = max(storage.partitions_for(transactions), cores)
         rows = rows.repartitionByRange(tasks, "load_id", "event_id")
     added = silver.write_records(lake, silver.as_accepted(rows), by_load=True)
-    silver.commit(lake, before, folders=before.folders + added, deliveries=before.deliveries | loads)
+    silver.commit(
+        lake, before, folders=before.folders + added, deliveries=before.deliveries | loads
+    )
 
 
 def audit_load(lake: Lake, gated: DataFrame, load_id: str, run_time: datetime) -> None:

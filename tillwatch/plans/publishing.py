@@ -90,7 +90,7 @@ def upsert_scores(lake: Lake, transactions: DataFrame, model: SavedModel) -> Dat
 
 @row_checks()
 def append_scores(lake: Lake, before: gold.Release, unscored: DataFrame, model: SavedModel) -> None:
-    """Score transactions whose ids ``before`` lacks, and publish it with them, rewriting nothing."""
+    """Publish ``before`` plus the scores of transactions that it lacks, rewriting nothing."""
     if not unscored.isEmpty():
         rows = _as_inserted(scoring.gold_rows(unscored, model))
         gold.publish(lake, before, rows, model.run_id, "append", before.parts)

@@ -64,7 +64,7 @@ def stream_publish_capture_gate(
 def stream_to_gold(
     spark: SparkSession, data_dir: str, run_id: str = inputs.PINNED_RUN_ID
 ) -> DataFrame:
-    """Gold after the feed was gated against a filled Silver, and its new events were ``appended``."""
+    """Gold after the feed was gated against a filled Silver and its new events ``appended``."""
     lake, model = Lake.scratch(spark, "feed-to-gold"), inputs.model(spark, data_dir, run_id)
     _, imported = run_together(
         spark,

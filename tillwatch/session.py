@@ -74,9 +74,11 @@ def local_table(
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, otherwise: str = "merge"
+) -> DataFrame:
     """Mark a narrow join side for broadcast if its row count allows, else for a shuffle join."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint(otherwise)
 
 
 @contextmanager

@@ -36,9 +36,9 @@ INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 _STORED = schemas.combined(schemas.GOLD, schemas.text("change_type", "write_id", "day"))
 _LOG_SCHEMA = (
-    "version bigint, logged_at timestamp_ntz, action string, release_id string, model_run_id string,"
-    " row_count bigint, flagged_rows bigint, inserted_rows bigint, updated_rows bigint,"
-    " run_ids array<string>"
+    "version bigint, logged_at timestamp_ntz, action string, release_id string,"
+    " model_run_id string, run_ids array<string>, row_count bigint, flagged_rows bigint,"
+    " inserted_rows bigint, updated_rows bigint"
 )
 
 # A task opens a file for each of its days, so even few rows are worth spreading over the cores.
@@ -90,8 +90,9 @@ def read_scores(lake: Lake) -> DataFrame:
 
 def read_release(lake: Lake, release: Release) -> DataFrame:
     """The Gold columns of a release, and what it changed about each row."""
-    change = F.when(F.col("write_id") == release.release_id, F.col("change_type")).otherwise(KEPT)
-    return read_parts(lake, release.parts).select(*schemas.GOLD_COLUMNS, change.alias("change_type"))
+    is_own = F.col("write_id") == release.release_id
+    change = F.when(is_own, F.col("change_type")).otherwise(KEPT).alias("change_type")
+    return read_parts(lake, release.parts).select(*schemas.GOLD_COLUMNS, change)
 
 
 def read_parts(lake: Lake, parts: Sequence[Part]) -> DataFrame:
@@ -110,7 +111,7 @@ def days_of(rows: DataFrame) -> set[str]:
 
 
 def write_by_day(lake: Lake, table: str, rows: DataFrame, time: Column) -> str:
-    """Write rows to new folders, with as many files for a day as its size needs; give the write id."""
+    """Write rows to new folders, in as many files as each day needs, and give the write id."""
     write_id = versions.new_write_id()
     with session_options(rows.sparkSession, _SMALL_TASKS):
         dated = rows.withColumn("day", day_name(time)).hint("rebalance", "day")
@@ -138,8 +139,8 @@ def publish(
     if not copies.where((F.col("count") > 1) | F.col("event_id").isNull()).isEmpty():
         raise ContractError("an event_id is missing or repeated in the new scores")
     changes = (F.count_if(F.col("change_type") == kind).alias(kind) for kind in (INSERTED, UPDATED))
-    days = written.groupBy("day").agg(F.count("*"), F.count_if(F.col("predicted_fraud") == 1), *changes)
-    days = sorted(days.collect())
+    flagged = F.count_if(F.col("predicted_fraud") == 1)
+    days = sorted(written.groupBy("day").agg(F.count("*"), flagged, *changes).collect())
     parts = [*kept, *(Part(write_id, *day[:3]) for day in days)]
     if before.row_count and not parts and not allow_empty:
         raise ContractError("the new release has no rows, but Gold has")

@@ -1,8 +1,8 @@
 """Silver, its quarantine and the audit tables.
 
-Records arrive in *loads*: a rebuild from Bronze, a merged delivery or a micro-batch. One pass writes
-the accepted and the refused records of a load to folders by verdict and ingest path, and one new
-version makes both visible. Nothing that readers can see is ever overwritten.
+Records arrive in *loads*: a rebuild from Bronze, a merged delivery or a micro-batch. One pass
+writes the accepted and the refused records of a load to folders by verdict and ingest path, and one
+new version makes both visible. Nothing that readers can see is ever overwritten.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from tillwatch.functions.times import wall_clock
 from tillwatch.session import session_options
 from tillwatch.sources import storage, versions
 from tillwatch.sources.lake import Lake, partition
-from tillwatch.validation import ContractError
 
 RECORDS = "silver/records"
 RUN_AUDIT = "audit/dq_metrics"
@@ -44,7 +43,7 @@ _WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 class Contents:
     """A version of Silver and quarantine, and the loads that it includes.
 
-    ``deliveries`` has the fingerprint of each merged delivery, and ``feeds`` each feed's last batch.
+    ``deliveries`` has each merged delivery's fingerprint, and ``feeds`` each feed's last batch.
     """
 
     version: int = 0
@@ -79,9 +78,9 @@ def read_transactions(lake: Lake) -> DataFrame:
     return read_with_origin(lake).select(*schemas.SILVER.names)
 
 
-def read_with_origin(lake: Lake, of: Contents | None = None) -> DataFrame:
+def read_with_origin(lake: Lake) -> DataFrame:
     """The accepted transactions with the ``load_id`` and the ``record_id`` that brought each."""
-    folders = folders_with((of or contents(lake)).folders, "verdict", [ACCEPTED])
+    folders = folders_with(contents(lake).folders, "verdict", [ACCEPTED])
     accepted = read_records(lake, folders).withColumn("is_fraud", F.col("is_fraud").cast("int"))
     return accepted.select(*schemas.SILVER.names, "record_id", "load_id")
 

@@ -40,7 +40,8 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _locate(spark, pattern)
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
     # Fetching them as one text saves two calls into the JVM for each.
-    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0") if paths else []
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0") if paths else None
+    return joined.split("\0") if joined else []
 
 
 def read_text(spark: SparkSession, path: str) -> str:

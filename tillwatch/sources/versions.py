@@ -41,7 +41,7 @@ def numbered(lake: Lake, table: str, number: int) -> dict:
 
 
 def commit(lake: Lake, table: str, description: dict) -> None:
-    """Make a version current. Its ``version`` must be one above that which the change was based on."""
+    """Make a version current. Its ``version`` is one above that which the change was based on."""
     path = _path(lake, table, description["version"])
     if storage.exists(lake.spark, path):
         raise ContractError(f"another job changed {table} meanwhile; run this one again")

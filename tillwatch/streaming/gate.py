@@ -21,9 +21,9 @@ from tillwatch.streaming import runner
 ALERTS = "gold/fraud_alerts"
 DAILY_QUALITY = "audit/daily_feed_quality"
 
-# Called with a batch of gated events and its number, once Silver and quarantine hold the batch.
+# Called with a batch of gated events and its load id, once Silver and quarantine hold the batch.
 # A batch can be delivered again after a failure, so a follow-up must be safe to repeat.
-FollowUp = Callable[[Lake, DataFrame, int], None]
+FollowUp = Callable[[Lake, DataFrame, str], None]
 
 _ALERT_SCHEMA = schemas.typed(
     "event_id",
@@ -35,7 +35,7 @@ _ALERT_SCHEMA = schemas.typed(
     "risk_band",
     "model_run_id",
 )
-_DAILY_SCHEMA = f"{silver.FIGURES_SCHEMA}, last_batch bigint, arrival_date date"
+_DAILY_SCHEMA = f"{silver.FIGURES_SCHEMA}, last_load string, arrival_date date"
 _DRILL_MESSAGE = "stopped on purpose between writing a batch and recording it as done"
 
 
@@ -45,8 +45,8 @@ def gate_feed(
     """Gate a stream of messages into Silver, quarantine and the load audit, each event once.
 
     Silver itself is the memory of the accepted ids, so no other load's id is accepted again, and
-    the stream keeps no state. Each message is parsed once, and only ids are shuffled. Every batch is
-    a load of its own; one that is delivered again gets the same verdicts and is not stored twice.
+    the stream keeps no state. Each message is parsed once, and only ids are shuffled. Every batch
+    is a load of its own; one that comes again gets the same verdicts and is not stored twice.
     """
 
     def store(batch: DataFrame, batch_no: int) -> None:
@@ -67,7 +67,7 @@ def gate_feed(
                 feeds = before.feeds | {feed: batch_no}
                 silver.commit(target, before, folders=before.folders + added, feeds=feeds)
             for follow_up in follow_ups:
-                follow_up(target, gated, batch_no)
+                follow_up(target, gated, load_id)
 
     runner.run(lake, "gate", messages.writeStream.foreachBatch(store), every)
 
@@ -88,7 +88,7 @@ def rehearse_crash(lake: Lake, messages: DataFrame, follow_ups: Sequence[FollowU
 def append_to_gold(model: SavedModel) -> FollowUp:
     """A follow-up that scores the accepted events and adds those that Gold lacks to it."""
 
-    def append(lake: Lake, gated: DataFrame, _: int) -> None:
+    def append(lake: Lake, gated: DataFrame, _: str) -> None:
         before = gold.current_release(lake)
         unscored = membership.not_held(_accepted(gated), gold.read_release(lake, before))
         publishing.append_scores(lake, before, materialize(unscored), model)
@@ -99,11 +99,11 @@ def append_to_gold(model: SavedModel) -> FollowUp:
 def raise_alerts(model: SavedModel) -> FollowUp:
     """A follow-up that scores the accepted events and stores an alert for each flagged one."""
 
-    def store(lake: Lake, gated: DataFrame, batch_no: int) -> None:
+    def store(lake: Lake, gated: DataFrame, load_id: str) -> None:
         scored = scoring.score(_accepted(gated), model)
         flagged = scored.where(F.col("predicted_fraud") == 1)
         alerts = flagged.withColumnRenamed("record_id", "message_id")
-        lake.replace(partition(ALERTS, batch_no=batch_no), alerts.select(*_ALERT_SCHEMA.names))
+        lake.replace(partition(ALERTS, load_id=load_id), alerts.select(*_ALERT_SCHEMA.names))
 
     return store
 
@@ -113,24 +113,22 @@ def read_alerts(lake: Lake) -> DataFrame:
     return lake.read(ALERTS, _ALERT_SCHEMA).select(*_ALERT_SCHEMA.names)
 
 
-def update_daily_quality(lake: Lake, gated: DataFrame, batch_no: int) -> None:
+def update_daily_quality(lake: Lake, gated: DataFrame, load_id: str) -> None:
     """A follow-up that adds the batch to one row of figures per day of arrival.
 
     Each day notes the last batch that it includes, and so ignores a batch that comes again.
     """
     arrival_date = quality.arrival_date()
-    fresh = quality.gate_figures(gated, arrival_date).withColumn("last_batch", F.lit(batch_no))
+    fresh = quality.gate_figures(gated, arrival_date)
     touched = on_days_of(gated.select(arrival_date), "arrival_date")
     stored = lake.read(DAILY_QUALITY, _DAILY_SCHEMA).where(touched)
-    counted = stored.where(F.col("last_batch") >= batch_no)
+    counted = stored.where(F.col("last_load") == load_id)
     days = (
         fresh.join(counted, "arrival_date", "left_anti")
-        .unionByName(stored)
+        .unionByName(stored.drop("last_load"))
         .groupBy("arrival_date")
-        .agg(
-            *(F.sum(name).alias(name) for name in quality.COUNT_COLUMNS),
-            F.max("last_batch").alias("last_batch"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in quality.COUNT_COLUMNS))
+        .withColumn("last_load", F.lit(load_id))
     )
     lake.replace_days(DAILY_QUALITY, quality.with_rates(days), "arrival_date")
 

@@ -29,7 +29,7 @@ def replay_in_order(tables: Tables, name: str, position: Column) -> Iterator[Dat
 
 
 def release_in_slices(log: DataFrame, position: Column, slices: int) -> Iterator[DataFrame]:
-    """Copy ``log`` to a feed folder one range of ``position`` at a time, yielding its stream each time.
+    """Add ``log`` to a feed one range of ``position`` at a time, yielding its stream after each.
 
     The copy takes one pass and no shuffle. The caller lets its stream catch up before it asks for
     the next slice, so the stream also stops and resumes between them.
@@ -48,14 +48,14 @@ def release_in_slices(log: DataFrame, position: Column, slices: int) -> Iterator
 
 
 def release_with_a_stop(tables: Tables, name: str, position: Column) -> Iterator[DataFrame]:
-    """:func:`release_in_slices` for a recovery drill: in two slices, or more if they would be large."""
+    """:func:`release_in_slices` for a recovery drill: in two slices, or more of a large log."""
     log = tables.read(name, Work.HEAVY)
     batches = math.ceil(storage.size_in_bytes(log) / storage.batch_bytes(tables.spark))
     return release_in_slices(log, position, max(batches, 2))
 
 
 def _files_are_in_order(log: DataFrame, position: Column) -> bool:
-    """Whether every file is newer than the one before it and begins where that one ends, or later."""
+    """Whether no two files have the same time, and none begins before an older one ends."""
     time = F.col("_metadata.file_modification_time").alias("time")
     ranges = log.groupBy("_metadata.file_path", time).agg(
         F.min(position).alias("first"), F.max(position).alias("last")

@@ -47,4 +47,5 @@ def run(
 
 def stream_id(lake: Lake, name: str) -> str:
     """What identifies a started stream for as long as its batches are numbered on."""
-    return json.loads(storage.read_text(lake.spark, lake.path(f"{CHECKPOINTS}/{name}/metadata")))["id"]
+    metadata = storage.read_text(lake.spark, lake.path(f"{CHECKPOINTS}/{name}/metadata"))
+    return json.loads(metadata)["id"]
