@@ -27,7 +27,8 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``, and free the shuffle files behind them, which nothing needs again."""
     with session_options(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        return materialize(rows)
+        # A DataFrame takes the setting on when it is made, not when it is run.
+        return materialize(rows.select("*"))
 
 
 def row_key(*more: str) -> Column:
