@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from tillwatch.llm.words import concatenated
 
 # Looking segments up costs the same for any chunk, so chunks are larger here than elsewhere.
-CHUNK_BYTES = 6 * 1024 * 1024
+CHUNK_BYTES = 4 * 1024 * 1024
 
 _MAX_REMEMBERED_BYTES = 32 * 1024 * 1024
 

@@ -39,6 +39,9 @@ def chunks[T: (pa.Array, pa.RecordBatch)](
         sizes = pc.binary_length(texts).fill_null(0).to_numpy()
         for rows in portions(sizes + _ROW_BYTES, limit):
             yield batch[rows]
+            # Workers outlive their tasks, and the allocators would keep all they ever needed.
+            pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def concatenated(texts: pa.Array, separator: bytes = b"") -> tuple[bytes, np.ndarray]:
@@ -48,7 +51,7 @@ def concatenated(texts: pa.Array, separator: bytes = b"") -> tuple[bytes, np.nda
 
 
 class Words:
-    """Word ``w`` is ``data[starts[w]:stops[w]]``; text ``t`` has words ``bounds[t]:bounds[t+1]``."""
+    """Word ``w`` is ``data[starts[w]:stops[w]]``; text ``t`` has ``bounds[t]:bounds[t+1]``."""
 
     def __init__(self, texts: pa.Array, spelling: bytes) -> None:
         data, self.text_offsets = concatenated(texts, b" ")
