@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from tests.llm import made_up
-from tests.llm.made_up import in_order
-from tillwatch.llm import language_model
+from tests.llm.made_up import in_order, runs_of
+from tillwatch.llm import buckets, language_model, lookup
 
 END = None
 
@@ -40,7 +40,7 @@ def model(spark, training):
 
 def test_base_scores_are_exact_and_the_filter_stays_close(spark, training, model):
     counts = Counter(token for _, text in training for token in tokens_of(text))
-    follows = Counter(p for _, text in training for p in made_up.runs_of([END, *tokens_of(text)], 2))
+    follows = Counter(p for _, text in training for p in runs_of([END, *tokens_of(text)], 2))
     assert (model.train_tokens, model.vocabulary) == (counts.total(), len(counts))
 
     def unigram(token):
@@ -53,7 +53,8 @@ def test_base_scores_are_exact_and_the_filter_stays_close(spark, training, model
         for before, token in zip([END, *tokens], tokens):
             share, lower = 0.5 / (counts[before] + 20), alone.get(token, alone["unseen"])
             base += math.log10(lower)
-            score += math.log10(share * follows[before, token] + (1 - share * counts[before]) * lower)
+            mixed = share * follows[before, token] + (1 - share * counts[before]) * lower
+            score += math.log10(mixed)
         return number, len(tokens), sum(token in counts for token in tokens), base, score
 
     pairs = [*training, (5000, "words never Seen w1 W8")]
@@ -75,7 +76,12 @@ def test_held_out_text_is_likelier_than_its_words_shuffled(spark, training, orde
     assert fluent.score > fluent.base_score / 2 and shuffled.score < shuffled.base_score
 
 
-def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, training, model):
+@pytest.mark.parametrize("direct_buckets", [3, 100])
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(
+    spark, training, model, monkeypatch, direct_buckets
+):
+    monkeypatch.setattr(buckets, "MAX_DIRECT_BUCKETS", direct_buckets)
+    monkeypatch.setattr(lookup, "CHUNK_BYTES", 40_000)
     docs = made_up.documents(spark, training)
     routed = language_model.score(docs, model, max_broadcast_bytes=0)
     assert "FlatMapCoGroups" in routed._jdf.queryExecution().executedPlan().toString()

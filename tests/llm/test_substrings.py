@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm import made_up
 from tests.llm.made_up import in_order, prose, runs_of, words_of
-from tillwatch.llm import substrings
+from tillwatch.llm import buckets, substrings
 
 
 def expected_rows(pairs, length):
@@ -51,11 +51,21 @@ def test_a_tiny_vocabulary_where_every_block_has_many_contexts(spark, length, pa
     assert_cut_as_expected(docs, pairs, length, text_bytes_per_bucket=1000)
 
 
+def test_very_many_buckets_are_reached_in_two_hops(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "MAX_DIRECT_BUCKETS", 4)
+    chance = random.Random(19)
+    pairs = [(n, " ".join(chance.choices("abc", k=50))) for n in range(100)]
+    docs = made_up.documents(spark, pairs).repartition(4)
+    assert_cut_as_expected(docs, pairs, 8, text_bytes_per_bucket=200)
+
+
 def test_a_passage_in_a_third_of_the_documents_stays_in_the_first(spark):
     chance = random.Random(3)
     passage = prose(chance, 80)
-    texts = [f"{prose(chance, n % 31)} {passage * (n % 3 == 1)} {prose(chance, 9)}" for n in range(600)]
-    pairs = list(enumerate(texts))
+    pairs = [
+        (n, f"{prose(chance, n % 31)} {passage * (n % 3 == 1)} {prose(chance, 9)}")
+        for n in range(600)
+    ]
     cut = assert_cut_as_expected(made_up.documents(spark, pairs).repartition(3), pairs, 50)
     assert [row.doc_id for row in cut if passage in row.text] == [1]
 

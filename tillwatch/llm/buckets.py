@@ -8,9 +8,13 @@ stay about equally full whatever the corpus repeats.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator, Mapping
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import total
@@ -18,6 +22,11 @@ from tillwatch.llm.arrays import runs
 
 TEXT_BYTES_PER_BUCKET = 8 * 1024 * 1024
 
+# With more buckets than this, a chunk of text would have only a few values for each.
+MAX_DIRECT_BUCKETS = 16_384
+
+_MAX_BUCKETS_PER_TASK = 64
+
 
 def bucket_count(docs: DataFrame, text_bytes_per_bucket: int) -> int:
     """How many buckets give each the words of about ``text_bytes_per_bucket`` of these texts."""
@@ -30,11 +39,64 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (((hashes >> 32) * np.uint64(buckets)) >> 32).view(np.int64)
 
 
-def pack(bucket: np.ndarray, kind: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row of ``bucket``, ``kind`` and binary columns per bucket; values keep their order."""
+def grouped(rows: DataFrame, buckets: int) -> GroupedData:
+    """``rows`` by their ``bucket``, dealt evenly over a number of tasks that follows the data."""
+    tasks = max(min(buckets, MAX_DIRECT_BUCKETS), buckets // _MAX_BUCKETS_PER_TASK)
+    return rows.repartitionById(tasks, "bucket").groupBy("bucket")
+
+
+class Exchange:
+    """Takes columns of NumPy types to their buckets. Values of different ``kind`` are kept apart.
+
+    Beyond ``MAX_DIRECT_BUCKETS`` they travel in two hops, first to a range of buckets and then
+    within it, so a sender makes only as many rows as the square root of the number of buckets.
+    """
+
+    def __init__(self, buckets: int, **types: type) -> None:
+        self.buckets, self._types = buckets, types
+        self._range = 1 if buckets <= MAX_DIRECT_BUCKETS else math.isqrt(buckets)
+        self._arrived = ", ".join(["bucket int, kind int", *(f"{name} binary" for name in types)])
+        self.schema = self._arrived + ", within binary" * (self._range > 1)
+
+    def pack(self, bucket: np.ndarray, *columns: np.ndarray, kind: int = 0) -> pa.RecordBatch:
+        """Rows of ``schema`` that send each value to its ``bucket``."""
+        typed = {
+            name: values.astype(dtype, copy=False)
+            for (name, dtype), values in zip(self._types.items(), columns, strict=True)
+        }
+        if self._range > 1:
+            bucket, within = np.divmod(bucket, self._range)
+            typed["within"] = within.astype(np.uint16)
+        return _packed(bucket, kind, typed)
+
+    def deliver(self, packed: DataFrame) -> GroupedData:
+        """The rows that tasks have packed, as one group per bucket."""
+        if self._range > 1:
+            by_range = packed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "kind")
+            packed = by_range.mapInArrow(self._forward, self._arrived)
+        return grouped(packed, self.buckets)
+
+    def unpack(self, rows: pa.Table | pa.RecordBatch, kind: int = 0) -> list[np.ndarray]:
+        """The columns of the values of one ``kind``."""
+        rows = rows.filter(pc.equal(rows["kind"], kind))
+        return [_joined(rows[name], dtype) for name, dtype in self._types.items()]
+
+    def _forward(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for kind in batch["kind"].unique().to_pylist():
+                rows = batch.filter(pc.equal(batch["kind"], kind))
+                counts = pc.binary_length(rows["within"]).to_numpy() // 2
+                firsts = rows["bucket"].to_numpy().astype(np.int64) * self._range
+                bucket = np.repeat(firsts, counts) + _joined(rows["within"], np.uint16)
+                yield _packed(bucket, kind, dict(zip(self._types, self.unpack(rows, kind))))
+
+
+def _packed(bucket: np.ndarray, kind: int, columns: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+    # Values keep their order within a bucket, so runs of one document's id compress well.
     order = np.sort(bucket << 32 | np.arange(len(bucket))) & 0xFFFFFFFF
     starts, _ = runs(bucket[order])
-    row = {"bucket": bucket[order[starts]], "kind": np.full(len(starts), kind, np.int32)}
+    row = {"bucket": bucket[order[starts]].astype(np.int32)}
+    row["kind"] = np.full(len(starts), kind, np.int32)
     for name, values in columns.items():
         offsets = (np.append(starts, len(order)) * values.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]
@@ -42,12 +104,5 @@ def pack(bucket: np.ndarray, kind: int, **columns: np.ndarray) -> pa.RecordBatch
     return pa.record_batch(row)
 
 
-def packed_schema(*columns: str) -> str:
-    """The Spark schema of what :func:`pack` gives for these columns."""
-    return ", ".join(["bucket long", "kind int", *(f"{name} binary" for name in columns)])
-
-
-def unpack(rows: pa.Table, kind: int, **types: type) -> list[np.ndarray]:
-    """The values that the rows of one ``kind`` carry, column by column."""
-    rows = rows.filter(rows["kind"].to_numpy() == kind)
-    return [np.frombuffer(b"".join(rows[name].to_pylist()), types[name]) for name in types]
+def _joined(parts: pa.Array, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(parts.to_pylist()), dtype)

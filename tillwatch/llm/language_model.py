@@ -21,14 +21,7 @@ from pyspark.sql import DataFrame
 from tillwatch.functions.numbers import total
 from tillwatch.llm import lookup
 from tillwatch.llm.arrays import distinct, find, mix, offsets_of, ranges, rolling, runs
-from tillwatch.llm.buckets import (
-    TEXT_BYTES_PER_BUCKET,
-    bucket_count,
-    bucket_of,
-    pack,
-    packed_schema,
-    unpack,
-)
+from tillwatch.llm.buckets import TEXT_BYTES_PER_BUCKET, Exchange, bucket_count, bucket_of
 from tillwatch.llm.corpus import settle, texts_of
 from tillwatch.llm.words import LOWER_CASE, Words, chunks
 
@@ -40,7 +33,7 @@ _LEVEL_BITS = 6
 _BOUNDARY = 0
 _TOKENS, _LONGER = range(2)
 
-_SHARD = "bucket long, filter binary, tokens binary, counts binary, n long, v long, size long"
+_SHARD = "bucket int, filter binary, tokens binary, counts binary, n long, v long, size long"
 
 
 @dataclass(frozen=True)
@@ -70,9 +63,9 @@ def train(
         raise ValueError("order must be at least 1")
     texts = texts_of(docs).select("text")
     buckets = bucket_count(texts, max(2 * text_bytes_per_bucket // order, 1))
-    count = partial(_partial_counts, order=order, buckets=buckets)
-    counted = texts.mapInArrow(count, packed_schema("key", "count")).groupBy("bucket")
-    shards = settle(counted.applyInArrow(_shard, _SHARD))
+    exchange = Exchange(buckets, key=np.uint64, count=np.int32)
+    counted = texts.mapInArrow(partial(_partial_counts, exchange, order), exchange.schema)
+    shards = settle(exchange.deliver(counted).applyInArrow(lambda b: _shard(exchange, b), _SHARD))
     totals = shards.select(total("n"), total("v"), total("size")).first()
     return LanguageModel(shards, order, buckets, *totals)
 
@@ -136,7 +129,7 @@ def _cell_and_bits(keys: np.ndarray, level: int, cells: int) -> tuple[np.ndarray
 
 
 class _Tokens:
-    """The tokens of some texts. The end token also stands before each text, as its first context."""
+    """The tokens of some texts. The end token also stands before each, as its first context."""
 
     def __init__(self, texts: pa.Array) -> None:
         words = Words(texts, LOWER_CASE)
@@ -156,19 +149,19 @@ class _Tokens:
 
 
 def _partial_counts(
-    batches: Iterable[pa.RecordBatch], order: int, buckets: int
+    exchange: Exchange, order: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         tokens = _Tokens(chunk["text"])
         longer = [(_LONGER, tokens.grams(length)) for length in range(2, order + 1)]
         for kind, grams in (_TOKENS, tokens.hashes[tokens.position > 0]), *longer:
             keys, counts = distinct(grams)
-            yield pack(bucket_of(keys, buckets), kind, key=keys, count=counts.astype(np.int32))
+            yield exchange.pack(bucket_of(keys, exchange.buckets), keys, counts, kind=kind)
 
 
-def _shard(bucket: pa.Table) -> pa.Table:
+def _shard(exchange: Exchange, bucket: pa.Table) -> pa.Table:
     def summed(kind: int) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = unpack(bucket, kind, key=np.uint64, count=np.int32)
+        keys, counts = exchange.unpack(bucket, kind)
         order = np.argsort(keys)
         starts, _ = runs(keys[order])
         return keys[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
@@ -177,7 +170,7 @@ def _shard(bucket: pa.Table) -> pa.Table:
     cells = build_filter(np.append(tokens, longer), np.append(counts, longer_counts))
     stored = {"filter": cells.tobytes(), "tokens": tokens.tobytes(), "counts": counts.tobytes()}
     totals = {"n": counts.sum(), "v": len(tokens), "size": sum(map(len, stored.values()))}
-    return pa.Table.from_pylist([{"bucket": bucket["bucket"][0].as_py(), **stored, **totals}])
+    return pa.Table.from_pylist([{"bucket": bucket["bucket"][0], **stored, **totals}])
 
 
 @dataclass(frozen=True)

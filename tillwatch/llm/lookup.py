@@ -11,11 +11,11 @@ from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import distinct, runs
-from tillwatch.llm.buckets import bucket_count, bucket_of, pack, packed_schema, unpack
+from tillwatch.llm.buckets import Exchange, bucket_count, bucket_of, grouped
 from tillwatch.llm.corpus import row_key
 from tillwatch.llm.words import CHUNK_BYTES, chunks
 
@@ -33,7 +33,7 @@ class Reader(Protocol):
         """A 64-bit integer for each of the keys, which all belong to the bucket of ``shard``."""
 
     def finish(self, values: np.ndarray, context: Any) -> dict[str, np.ndarray]:
-        """The result columns after ``doc_id``. Keys of a bucket without a shard have the value 0."""
+        """The result columns after ``doc_id``. A key whose bucket has no shard has the value 0."""
 
 
 def by_broadcast(texts: DataFrame, shards: DataFrame, reader: Reader) -> DataFrame:
@@ -58,32 +58,32 @@ def by_broadcast(texts: DataFrame, shards: DataFrame, reader: Reader) -> DataFra
 
 def by_shuffle(texts: DataFrame, shards: DataFrame, reader: Reader) -> DataFrame:
     """Apply ``reader`` with no more than one shard, or one chunk of text, in a task's memory."""
+    senders = bucket_count(texts, CHUNK_BYTES)
+    questions = Exchange(reader.buckets, key=np.uint64, sender=np.int32, place=np.int32)
+    answers = Exchange(senders, place=np.int32, value=np.int64)
 
     def ask(group: pa.Table) -> pa.Table:
         asked, _ = distinct(reader.keys(group["text"])[0])
-        sender = group["sender"][0].as_py()
-        return pa.table(pack(bucket_of(asked, reader.buckets), sender, payload=asked))
+        sender, place = np.full(len(asked), group["bucket"][0].as_py()), np.arange(len(asked))
+        return pa.table(questions.pack(bucket_of(asked, reader.buckets), asked, sender, place))
 
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        payloads = questions["payload"].to_pylist()
-        keys = np.frombuffer(b"".join(payloads), np.uint64)
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        keys, sender, place = questions.unpack(asked)
         values = reader.answer(shard.to_pylist()[0], keys) if shard else np.zeros_like(keys)
-        parts = np.split(values, np.cumsum([len(p) // 8 for p in payloads], dtype=int))[:-1]
-        answers = pa.array([part.tobytes() for part in parts], pa.binary())
-        return questions.drop_columns("payload").append_column("payload", answers)
+        found = np.flatnonzero(values)
+        return pa.table(answers.pack(sender[found].astype(np.int64), place[found], values[found]))
 
-    def read(group: pa.Table, answers: pa.Table) -> pa.Table:
+    def read(group: pa.Table, answered: pa.Table) -> pa.Table:
         keys, context = reader.keys(group["text"])
-        (values,) = unpack(answers.sort_by("bucket"), group["sender"][0].as_py(), payload=np.int64)
-        place = np.unique(keys, return_inverse=True)[1]
-        return pa.table({"doc_id": group["doc_id"], **reader.finish(values[place], context)})
-
-    sender = F.pmod(row_key(), bucket_count(texts, CHUNK_BYTES)).cast("int")
-    packed = packed_schema("payload")
-
-    def groups():
-        return texts.withColumn("sender", sender).toDF("doc_id", "text", "sender").groupBy("sender")
-
-    questions = groups().applyInArrow(ask, packed).groupBy("bucket")
-    answers = questions.cogroup(shards.groupBy("bucket")).applyInArrow(answer, packed)
-    return groups().cogroup(answers.groupBy("kind")).applyInArrow(read, reader.schema)
+        asked, place_of_key = np.unique(keys, return_inverse=True)
+        values, (place, found) = np.zeros(len(asked), np.int64), answers.unpack(answered)
+        values[place] = found
+        return pa.table({"doc_id": group["doc_id"], **reader.finish(values[place_of_key], context)})
+
+    def groups() -> GroupedData:
+        numbered = texts.withColumn("bucket", F.pmod(row_key(), senders).cast("int"))
+        return grouped(numbered.toDF(*numbered.columns), senders)
+
+    asked = questions.deliver(groups().applyInArrow(ask, questions.schema))
+    answered = asked.cogroup(grouped(shards, reader.buckets)).applyInArrow(answer, answers.schema)
+    return groups().cogroup(answers.deliver(answered)).applyInArrow(read, reader.schema)

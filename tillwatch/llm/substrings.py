@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm import buckets
 from tillwatch.llm.arrays import covered, distinct, find, mix, rolling, runs
-from tillwatch.llm.buckets import bucket_of, pack, packed_schema, unpack
+from tillwatch.llm.buckets import Exchange, bucket_of
 from tillwatch.llm.corpus import attach, row_key, settle, texts_of
 from tillwatch.llm.words import AS_WRITTEN, Words, chunks
 
@@ -34,6 +34,7 @@ _ANCHORS, _PROBES, _EXTENSIONS, _SETTLED = range(4)
 _FREQUENT = 4
 
 _PLACE = {"doc_id": np.int64, "row_key": np.int64, "start": np.int32}
+_PLACE_SCHEMA = "doc_id long, row_key long, start int"
 
 
 def repeated_spans(
@@ -49,24 +50,23 @@ def repeated_spans(
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
-    sizes = {
-        "block": (min_words + 1) // 2,
-        "bucket_count": buckets.bucket_count(texts, text_bytes_per_bucket),
-    }
+    block, count = (min_words + 1) // 2, buckets.bucket_count(texts, text_bytes_per_bucket)
+
+    index = Exchange(count, tag=np.int32, doc_id=np.int64)
+    probing = texts.mapInArrow(partial(_anchors_and_probes, index, block), index.schema)
     hits = settle(
-        texts.mapInArrow(partial(_anchors_and_probes, **sizes), packed_schema("tag", "doc_id"))
-        .groupBy("bucket")
-        .applyInArrow(_hits, "doc_id long, tag int")
+        index.deliver(probing)
+        .applyInArrow(lambda bucket: _hits(index, bucket), "doc_id long, tag int")
         .groupBy("doc_id")
         .agg(F.collect_set("tag").alias("tags"))
     )
-    extend = partial(_extensions, min_words=min_words, **sizes)
+
+    meeting = Exchange(count, high=np.uint64, low=np.uint64, **_PLACE)
+    marked = texts.join(hits.hint("shuffle_hash"), "doc_id").withColumn("row_key", row_key())
+    extended = marked.mapInArrow(partial(_extensions, meeting, block, min_words), meeting.schema)
     return settle(
-        texts.join(hits.hint("shuffle_hash"), "doc_id")
-        .withColumn("row_key", row_key())
-        .mapInArrow(extend, packed_schema("high", "low", *_PLACE))
-        .groupBy("bucket")
-        .applyInArrow(_repeats, "doc_id long, row_key long, start int")
+        meeting.deliver(extended)
+        .applyInArrow(lambda bucket: _repeats(meeting, bucket), _PLACE_SCHEMA)
         .groupBy("doc_id", "row_key")
         .agg(F.sort_array(F.collect_set("start")).alias("starts"))
         .select("doc_id", "row_key", _chained(F.col("starts"), min_words).alias("spans"))
@@ -110,7 +110,7 @@ def _chained(starts: Column, length: int) -> Column:
 
 
 def _anchors_and_probes(
-    batches: Iterable[pa.RecordBatch], block: int, bucket_count: int
+    index: Exchange, block: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send blocks and windows to the bucket of their hash, as 32-bit tags.
 
@@ -120,7 +120,7 @@ def _anchors_and_probes(
 
     def sent(kind: int, hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
         route = mix(ids.view(np.uint64)) if kind == _SETTLED else hashes
-        return pack(bucket_of(route, bucket_count), kind, tag=hashes.astype(np.int32), doc_id=ids)
+        return index.pack(bucket_of(route, index.buckets), hashes, ids, kind=kind)
 
     for chunk in chunks(batches):
         words, ids = Words(chunk["text"], AS_WRITTEN), chunk["doc_id"].to_numpy()
@@ -138,29 +138,32 @@ def _anchors_and_probes(
             yield sent(kind, np.append(hashes[rare], frequent), holders)
 
 
-def _hits(bucket: pa.Table) -> pa.Table:
+def _hits(index: Exchange, bucket: pa.Table) -> pa.Table:
     """Both sides of every match between a window and a block of an earlier document."""
-    anchors, probes, settled = (
-        unpack(bucket, kind, tag=np.int32, doc_id=np.int64) for kind in (_ANCHORS, _PROBES, _SETTLED)
-    )
-    index, entry = np.unique(anchors[0], return_inverse=True)
-    matching, matched = find(index, probes[0])
-    earliest_block = np.full(len(index), np.iinfo(np.int64).max)
-    latest_window = np.full(len(index), np.iinfo(np.int64).min)
-    np.minimum.at(earliest_block, entry, anchors[1])
-    np.maximum.at(latest_window, matched, probes[1][matching])
-    blocks = anchors[1] < latest_window[entry]
-    windows = matching[earliest_block[matched] < probes[1][matching]]
-    tags, ids = (
-        np.concatenate([a[blocks], p[windows], s]) for a, p, s in zip(anchors, probes, settled)
+    block_tags, block_ids = index.unpack(bucket, _ANCHORS)
+    window_tags, window_ids = index.unpack(bucket, _PROBES)
+    settled_tags, settled_ids = index.unpack(bucket, _SETTLED)
+    anchors, anchor_of_block = np.unique(block_tags, return_inverse=True)
+    matching, anchor = find(anchors, window_tags)
+
+    earliest_block = np.full(len(anchors), np.iinfo(np.int64).max)
+    latest_window = np.full(len(anchors), np.iinfo(np.int64).min)
+    np.minimum.at(earliest_block, anchor_of_block, block_ids)
+    np.maximum.at(latest_window, anchor, window_ids[matching])
+    blocks = block_ids < latest_window[anchor_of_block]
+    windows = matching[earliest_block[anchor] < window_ids[matching]]
+    return pa.table(
+        {
+            "doc_id": np.concatenate([block_ids[blocks], window_ids[windows], settled_ids]),
+            "tag": np.concatenate([block_tags[blocks], window_tags[windows], settled_tags]),
+        }
     )
-    return pa.table({"doc_id": ids, "tag": tags})
 
 
 def _extensions(
-    batches: Iterable[pa.RecordBatch], min_words: int, block: int, bucket_count: int
+    meeting: Exchange, block: int, min_words: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Grow the hits to ``min_words``, and send the extensions that their own chunk cannot settle."""
+    """Grow the hits to ``min_words``. An extension that its chunk has earlier is settled here."""
     for chunk in chunks(batches):
         words = Words(chunk["text"], AS_WRITTEN)
         lanes = [words.hashes(), words.hashes(seed=1)]
@@ -178,17 +181,17 @@ def _extensions(
         start = (first - words.bounds[row]).astype(np.int32)
 
         is_settled = _has_earlier(high, low, ids)
-        bucket = bucket_of(np.where(is_settled, keys.view(np.uint64), high), bucket_count)
+        bucket = bucket_of(np.where(is_settled, keys.view(np.uint64), high), meeting.buckets)
         high[is_settled] = low[is_settled] = 0
-        columns = {"high": high, "low": low, "doc_id": ids, "row_key": keys, "start": start}
         for kind, chosen in (_SETTLED, is_settled), (_EXTENSIONS, ~is_settled):
-            yield pack(bucket[chosen], kind, **{n: c[chosen] for n, c in columns.items()})
+            columns = (column[chosen] for column in (bucket, high, low, ids, keys, start))
+            yield meeting.pack(*columns, kind=kind)
 
 
-def _repeats(bucket: pa.Table) -> pa.Table:
-    high, low, *places = unpack(bucket, _EXTENSIONS, high=np.uint64, low=np.uint64, **_PLACE)
+def _repeats(meeting: Exchange, bucket: pa.Table) -> pa.Table:
+    high, low, *places = meeting.unpack(bucket, _EXTENSIONS)
+    _, _, *settled = meeting.unpack(bucket, _SETTLED)
     is_repeat = _has_earlier(high, low, places[0])
-    settled = unpack(bucket, _SETTLED, **_PLACE)
     return pa.table([np.append(p[is_repeat], s) for p, s in zip(places, settled)], list(_PLACE))
 
 
@@ -208,7 +211,7 @@ def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             text = chunk["text"][row].as_buffer().to_pybytes()
             starts = words.starts[words.bounds[row] : words.bounds[row + 1]]
             offsets = np.append(starts - words.text_offsets[row], len(text))
-            edges = [offsets[word] for span in chunk["spans"][row].as_py() for word in span.values()]
-            edges = [0, *edges, len(text)]
+            spans = chunk["spans"][row].as_py()
+            edges = [0, *(offsets[word] for span in spans for word in span.values()), len(text)]
             left[row] = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
         yield pa.array(left, pa.binary()).view(pa.string())
