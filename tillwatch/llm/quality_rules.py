@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import attach, row_key, settle
 from tillwatch.llm.expressions import SPACED_WORD, let, words_of
+from tillwatch.session import broadcast_if_small
 from tillwatch.validation import require_columns
 
 
@@ -114,7 +115,8 @@ def _frequent_lines(described: DataFrame, lines: DataFrame, limits: Limits) -> D
     common = settle(holders.where(F.col("count") > limits.max_documents))
     hosts = described.select("host", "doc_id").distinct().groupBy("host")
     sized = common.join(settle(hosts.agg(F.count("*").alias("documents"))), "host")
-    return sized.where(F.col("count") > limits.max_host_share * F.col("documents"))
+    frequent = sized.where(F.col("count") > limits.max_host_share * F.col("documents"))
+    return broadcast_if_small(settle(frequent.select("host", "line")))
 
 
 def _describe_line(line: Column, number: Column) -> Column:
