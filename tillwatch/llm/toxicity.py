@@ -19,16 +19,21 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import total
 from tillwatch.llm.arrays import GOLDEN, distinct, offsets_of
+from tillwatch.llm.buckets import Exchange
 from tillwatch.llm.corpus import labelled_sample, settle, text_column
 from tillwatch.llm.words import ALPHANUMERIC, chunks
 from tillwatch.validation import require_columns
 
 _HASH_BITS = 23
-_SCORING_CHUNK_BYTES = 128 * 1024
-_COUNTING_CHUNK_BYTES = 512 * 1024
+_HASH_MASK = 2**_HASH_BITS - 1
+_COUNT_BUCKETS = 16
+_BUCKET_CELLS = 2 * 2**_HASH_BITS // _COUNT_BUCKETS
+_CHUNK_BYTES = 128 * 1024
 # Added to the length of every text, so that one n-gram in a tiny text is not taken as dense.
 _PADDING_CHARS = 200
 
+_SPARSE_ROW = "array<struct<column: int, value: float>>"
+
 
 @dataclass(frozen=True)
 class Features:
@@ -42,9 +47,10 @@ class Features:
         """Rows, columns and values: the ratio times the root of the count per 100 characters."""
         codes, sizes = _characters(texts)
         cells = []
-        for row, gram in _grams(codes, sizes, self.lengths):
-            chosen = np.flatnonzero(self._numbers[gram])
-            cells.append(row[chosen] << 32 | self._numbers[gram[chosen]] - 1)
+        for grams in _grams(codes, sizes, self.lengths):
+            numbers = self._numbers[grams & _HASH_MASK]
+            chosen = np.flatnonzero(numbers)
+            cells.append(grams[chosen] >> _HASH_BITS << 32 | numbers[chosen] - 1)
         cells, counts = distinct(np.concatenate(cells))
         row, column = np.divmod(cells, 2**32)
         density = 100 * counts / (sizes[row] + _PADDING_CHARS)
@@ -94,10 +100,11 @@ def train(
     """
     examples = settle(labelled_sample(docs, labels, label, max_examples))
     features = _choose_features(examples, tuple(lengths), max_features)
-    cells = text_column(docs.sparkSession, features, "array<struct<column: int, value: float>>")
+    cells = text_column(docs.sparkSession, features, _SPARSE_ROW, _CHUNK_BYTES)
     held = examples.select("doc_id", "label", cells.alias("cells")).toArrow().sort_by("doc_id")
     cells = held["cells"].combine_chunks()
-    matrix = [part.to_numpy() for part in (cells.value_parent_indices(), *cells.flatten().flatten())]
+    row, (column, value) = cells.value_parent_indices(), cells.flatten().flatten()
+    matrix = [part.to_numpy() for part in (row, column, value)]
     loss = partial(_loss_and_gradient, *matrix, held["label"].to_numpy(), penalty)
     return ToxicityModel(features, _minimize(loss, np.zeros(len(features.grams) + 1)))
 
@@ -105,39 +112,56 @@ def train(
 def score(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
     """Add a score from 0 to 1 to every row. An empty text scores by the intercept alone."""
     require_columns(docs, ["text"], "documents")
-    return docs.withColumn(
-        column, text_column(docs.sparkSession, model, "double", _SCORING_CHUNK_BYTES)
-    )
+    return docs.withColumn(column, text_column(docs.sparkSession, model, "double", _CHUNK_BYTES))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows that score below ``threshold``."""
     require_columns(docs, ["text"], "documents")
-    toxicity = text_column(docs.sparkSession, model, "double", _SCORING_CHUNK_BYTES)
+    toxicity = text_column(docs.sparkSession, model, "double", _CHUNK_BYTES)
     return docs.where(toxicity < threshold)
 
 
 def _choose_features(examples: DataFrame, lengths: Sequence[int], max_features: int) -> Features:
     size, positives = examples.select(F.count("*"), total("label")).first()
-    counts = examples.mapInArrow(partial(_holders, lengths=lengths), "gram long, label long, n long")
-    counts = counts.groupBy("gram").agg(
-        F.sum(F.col("n") * F.col("label")).alias("toxic"), F.sum("n").alias("all")
+    exchange = Exchange(_COUNT_BUCKETS, cell=np.int32, holders=np.min_scalar_type(size))
+
+    def most_telling(bucket: pa.Table) -> pa.Table:
+        clean, toxic = np.bincount(*exchange.unpack(bucket), _BUCKET_CELLS).reshape(-1, 2).T
+        held, prior = clean + toxic, (positives + 1) / (size + 2)
+        chi_square = (toxic * size - held * positives) ** 2 / (held * (size - held)).clip(min=1)
+        best = np.argsort(-chi_square, kind="stable")[:max_features]
+        # One imagined holder, shared out like the labels, pulls a rare n-gram's ratio towards 0.
+        ratio = np.log((toxic[best] / prior + 1) / (clean[best] / (1 - prior) + 1))
+        gram = bucket["bucket"][0].as_py() * len(held) + best
+        return pa.table({"gram": gram, "ratio": ratio, "chi_square": chi_square[best]})
+
+    counts = examples.mapInArrow(partial(_holders, exchange, lengths), exchange.schema)
+    best = (
+        exchange.deliver(counts)
+        .applyInArrow(most_telling, "gram long, ratio double, chi_square double")
+        .where(F.col("chi_square") > 0)
+        .orderBy(F.desc("chi_square"), "gram")
+        .limit(max_features)
+        .toArrow()
     )
-    toxic, held, prior = F.col("toxic"), F.col("all"), (positives + 1) / (size + 2)
-    # One imagined holder, shared out like the labels, pulls a rare n-gram's ratio towards 0.
-    ratio = F.log((toxic / prior + 1) / ((held - toxic) / (1 - prior) + 1))
-    chi_square = F.pow(toxic * size - held * positives, 2) / (held * (size - held + 1))
-    best = counts.where(chi_square > 0).orderBy(chi_square.desc(), "gram").limit(max_features)
-    return Features(lengths, *(c.to_numpy() for c in best.select("gram", ratio).toArrow().columns))
+    return Features(lengths, best["gram"].to_numpy(), best["ratio"].to_numpy())
 
 
-def _holders(batches: Iterable[pa.RecordBatch], lengths: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    """For each chunk, n-gram and label, the number of texts that have the n-gram."""
-    for chunk in chunks(batches, _COUNTING_CHUNK_BYTES):
-        grams = _grams(*_characters(chunk["text"]), lengths)
-        row, gram = np.divmod(distinct(np.concatenate([r << 32 | g for r, g in grams]))[0], 2**32)
-        keys, holders = distinct(gram * 2 + chunk["label"].to_numpy()[row])
-        yield pa.record_batch({"gram": keys // 2, "label": keys % 2, "n": holders})
+def _holders(
+    exchange: Exchange, lengths: Sequence[int], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """How many texts of a task have each n-gram, in one cell for each n-gram and label."""
+    holders = np.zeros(_COUNT_BUCKETS * _BUCKET_CELLS, np.int32)
+    for chunk in chunks(batches, _CHUNK_BYTES):
+        held = np.zeros(0, np.int64)
+        for grams in _grams(*_characters(chunk["text"]), lengths):
+            held, _ = distinct(np.append(held, grams))
+        label = chunk["label"].to_numpy()[held >> _HASH_BITS]
+        np.add.at(holders, (held & _HASH_MASK) * 2 + label, np.int32(1))
+    for bucket, counts in enumerate(np.split(holders, _COUNT_BUCKETS)):
+        cells = np.flatnonzero(counts)
+        yield exchange.pack(np.full(len(cells), bucket), cells, counts[cells])
 
 
 def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -150,17 +174,21 @@ def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.array([len(text) for text in spelled])
 
 
-def _grams(
-    codes: np.ndarray, sizes: np.ndarray, lengths: Sequence[int]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the text and the hash of every n-gram."""
-    row, hashes = np.repeat(np.arange(len(sizes)), sizes), np.zeros(len(codes) + 1, np.uint64)
-    for length in range(1, max(lengths) + 1):
-        hashes = (hashes[:-1] ^ codes[length - 1 :]) * GOLDEN
-        hashes ^= hashes >> 32
-        if length in lengths:
-            is_whole = row[: len(hashes)] == row[length - 1 :]
-            yield row[length - 1 :][is_whole], (hashes[is_whole] >> 64 - _HASH_BITS).view(np.int64)
+def _grams(codes: np.ndarray, sizes: np.ndarray, lengths: Sequence[int]) -> Iterator[np.ndarray]:
+    """Every n-gram's hash, with its text's number in the bits above; a long text comes in parts."""
+    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    for start in range(0, len(codes), _CHUNK_BYTES):
+        part = slice(start, start + _CHUNK_BYTES + max(lengths))
+        row = rows[part].astype(np.int64) << _HASH_BITS
+        hashes, found = np.zeros(len(row) + 1, np.uint64), []
+        for length in range(1, max(lengths) + 1):
+            hashes = (hashes[:-1] ^ codes[part][length - 1 :]) * GOLDEN
+            hashes ^= hashes >> 32
+            if length in lengths:
+                gram = (hashes[:_CHUNK_BYTES] >> 64 - _HASH_BITS).view(np.int64)
+                first, last = row[: len(gram)], row[length - 1 :][: len(gram)]
+                found.append((first | gram)[first == last])
+        yield np.concatenate(found)
 
 
 def _margins(
