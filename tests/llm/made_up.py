@@ -30,12 +30,13 @@ ODD_TEXTS = [
 # Names that the operators use for columns of their own, some in another case.
 CLASHING_COLUMNS = (
     "row_key found found_ bucket kind key mask shard group fingerprint spans tags label Score"
-    " n_words n_removed kept host line lines words count start length ids edited token a.b"
+    " n_words n_removed kept host line lines words count start length ids edited token_tree a.b"
 ).split()
 
 
 def prose(chance: random.Random, words: int) -> str:
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    spelled = (chance.choices(SYLLABLES, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def words_of(text: str | None) -> list[str]:

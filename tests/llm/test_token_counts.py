@@ -16,6 +16,7 @@ from tillwatch.llm.encoding import Encoder, tokenizer_file
 
 EDITS = "doc_id long, edit_no long, start long, length long, replacement string"
 FRAGMENTS = [*"ab .,'\n1é́ 　Σ😀<", "'s", "'ll", "  ", "<|endoftext|>", " the", "ing"]
+ANY_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -43,7 +44,7 @@ def edited(text, edits):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+@given(st.lists(ANY_TEXT, min_size=1))
 def test_encoding_by_segments_gives_the_ids_of_the_whole_text(encoder, ids_of, texts):
     assert encoder.ids(pa.array(texts)).to_pylist() == list(map(ids_of, texts))
 
@@ -54,16 +55,13 @@ def test_counts_stay_exact_through_stored_rounds_of_edits(spark, path, ids_of, t
     def jumble(most):
         return "".join(chance.choices(FRAGMENTS, k=chance.randint(0, most)))
 
+    def change(number):
+        return chance.randint(-3, 400), chance.choice([0, 1, 5, 90]), jumble(4 ** (number % 4))
+
     texts = dict(enumerate([*(jumble(300) for _ in range(150)), *made_up.ODD_TEXTS[:7]]))
     counted = token_counts.count_tokens(made_up.documents(spark, texts.items()), path)
     for turn in range(2):
-        edits = {
-            number: [
-                (number, n, chance.randint(-3, 400), chance.choice([0, 1, 5, 90]), jumble(4 ** (n % 4)))
-                for n in range(number % 12)
-            ]
-            for number in texts
-        }
+        edits = {number: [(number, n, *change(n)) for n in range(number % 12)] for number in texts}
         texts = {number: edited(text, edits[number]) for number, text in texts.items()}
         table = made_up.rows(spark, EDITS, [edit for listed in edits.values() for edit in listed])
         updated = token_counts.apply_edits(token_counts.with_edits(counted, table), path)
@@ -73,7 +71,8 @@ def test_counts_stay_exact_through_stored_rounds_of_edits(spark, path, ids_of, t
         assert in_order(counted.select("doc_id", "text", "n_tokens").collect()) == expected
 
 
-def test_odd_rows_and_edits_and_how_little_is_encoded_again(spark, path, ids_of):
+def test_odd_rows_and_edits_and_how_little_is_encoded_again(spark, path, ids_of, monkeypatch):
+    monkeypatch.setattr(token_counts, "CHUNK_BYTES", 1000)
     pairs = made_up.odd_pairs()
     edits = [
         (1000, 1, 0, None, "from nothing"),
@@ -84,11 +83,11 @@ def test_odd_rows_and_edits_and_how_little_is_encoded_again(spark, path, ids_of)
         (-7, 1, 4, -2, "!"),
     ]
     table = made_up.rows(spark, EDITS, [*edits, edits[0], (None, 1, 0, 0, "x"), (5, 1, 0, 0, "x")])
-    counted = token_counts.count_tokens(made_up.with_clashes(made_up.documents(spark, pairs)), path)
-    updated = token_counts.apply_edits(token_counts.with_edits(counted, table), path)
-    texts = [(n, edited(text, [edit for edit in edits if edit[0] == n])) for n, text in pairs]
-    expected = [(number, text, len(ids_of(text)), "mine") for number, text in texts]
-    found = updated.select("doc_id", "text", "n_tokens", "edited").collect()
+    docs = made_up.with_clashes(made_up.documents(spark, pairs))
+    updated = token_counts.apply_edits(token_counts.with_edits(docs, table).coalesce(1), path)
+    texts = [(n, old, edited(old, [edit for edit in edits if edit[0] == n])) for n, old in pairs]
+    expected = [(n, new, len(ids_of(old)), len(ids_of(new)), "mine") for n, old, new in texts]
+    found = updated.select("doc_id", "text", "n_tokens_before", "n_tokens", "edited").collect()
     assert in_order(found) == in_order(expected)
     assert 0 < updated.agg(F.max("reencoded_chars")).first()[0] < 400
 

@@ -27,10 +27,12 @@ from tillwatch.validation import require_columns
 
 _SEGMENTS_PER_LEAF = 8
 
-_TREE = "struct<chars: array<int>, tokens: array<int>>"
-_EDITED = f"struct<text: string, tree: {_TREE}, reencoded: long>"
+_TREE = "struct<chars:array<int>,tokens:array<int>>"
+_EDITED = f"struct<text: string, tree: {_TREE}, before: long, reencoded: long>"
 _ARROW_TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
-_ARROW_EDITED = pa.struct({"text": pa.string(), "tree": _ARROW_TREE, "reencoded": pa.int64()})
+_ARROW_EDITED = pa.struct(
+    {"text": pa.string(), "tree": _ARROW_TREE, "before": pa.int64(), "reencoded": pa.int64()}
+)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -54,37 +56,41 @@ def with_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
     return docs.drop("edits").join(listed, "doc_id", "left")
 
 
-def apply_edits(counted: DataFrame, tokenizer_path: str) -> DataFrame:
+def apply_edits(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Apply and drop the column ``edits``; update ``text``, ``token_tree`` and ``n_tokens``.
 
-    ``counted`` comes from :func:`count_tokens` or from an earlier call, with the same tokenizer. An
-    edit puts ``replacement`` in place of ``length`` characters from ``start``, counted from 0 in the
-    text that the edits before it left. A range is clipped to the text. A null length or replacement
-    is empty, and an edit without a start is skipped. A row without edits stays as it is.
+    ``token_tree`` comes from :func:`count_tokens` or an earlier call with the same tokenizer; a row
+    without one is counted first. An edit puts ``replacement`` in place of ``length`` characters
+    from ``start``, counted from 0 in the text that the edits before it left. A range is clipped to
+    the text. A null length or replacement is empty, and an edit without a start is skipped.
 
-    Adds ``reencoded_chars``, the number of characters that went through the tokenizer.
+    Adds ``n_tokens_before``, and ``reencoded_chars``: how much text the edits had encoded again.
     """
-    require_columns(counted, ["text", "token_tree", "edits"], "counted documents")
-    encoder = ship(counted.sparkSession, Encoder(tokenizer_path))
+    require_columns(docs, ["text", "edits"], "edited documents")
+    encoder = ship(docs.sparkSession, Encoder(tokenizer_path))
 
     @F.arrow_udf(_EDITED)
     def edit(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for chunk in chunks(pa.record_batch(list(b), ["text", "tree", "edits"]) for b in batches):
+        named = (pa.record_batch(list(columns), ["text", "tree", "edits"]) for columns in batches)
+        for chunk in chunks(named, CHUNK_BYTES):
             yield _edited(chunk, encoder.value)
 
-    touched = [F.when(F.size("edits") > 0, F.col(name)) for name in ("text", "token_tree", "edits")]
-    name = spare_name(counted, "edited")
+    tree = F.col("token_tree") if ("token_tree", _TREE) in docs.dtypes else F.lit(None).cast(_TREE)
+    has_work = tree.isNull() | (F.size("edits") > 0)
+    sent = [F.when(has_work, column) for column in (F.col("text"), tree, F.col("edits"))]
+    name = spare_name(docs, "edited")
     changes = {
         "text": F.coalesce(F.col(name)["text"], "text"),
-        "token_tree": F.coalesce(F.col(name)["tree"], "token_tree"),
+        "token_tree": F.when(has_work, F.col(name)["tree"]).otherwise(tree),
+        "n_tokens_before": F.coalesce(tree["tokens"][1], F.col(name)["before"]),
         "reencoded_chars": F.col(name)["reencoded"],
     }
-    edited = counted.withColumn(name, edit(*touched)).withColumns(changes).drop(name, "edits")
+    edited = docs.withColumn(name, edit(*sent)).withColumns(changes).drop(name, "edits")
     return edited.withColumn("n_tokens", _root_tokens())
 
 
 class SegmentTree:
-    """Sums of characters and tokens. Node 1 is the root, and node ``n`` has ``2n`` and ``2n + 1``."""
+    """Sums of characters and tokens. Node 1 is the root; node ``n`` has ``2n`` and ``2n + 1``."""
 
     def __init__(self, chars: list[int], tokens: list[int]) -> None:
         self.chars, self.tokens = chars, tokens
@@ -144,18 +150,18 @@ def _trees(texts: pa.Array, encoder: Encoder) -> pa.Array:
 
 
 def _edited(chunk: pa.RecordBatch, encoder: Encoder) -> pa.Array:
-    results = []
-    for text, sums, edits in zip(chunk["text"].to_pylist(), chunk["tree"], chunk["edits"].to_pylist()):
-        if not edits:
-            results.append({"reencoded": 0})
-            continue
+    new_trees, results = iter(_trees(chunk["text"].filter(chunk["tree"].is_null()), encoder)), []
+    texts, edit_lists = chunk["text"].to_pylist(), chunk["edits"].to_pylist()
+    for text, sums, edits in zip(texts, chunk["tree"], edit_lists):
+        sums = sums if sums.is_valid else next(new_trees)
         tree = SegmentTree(*(sums[name].values.to_numpy().tolist() for name in ("chars", "tokens")))
-        reencoded = 0
-        for edit in edits:
+        before, reencoded = tree.tokens[1], 0
+        for edit in edits or []:
             if edit and edit["start"] is not None:
                 text, region = _apply(text or "", tree, edit, encoder)
                 reencoded += region
-        results.append({"text": text, "tree": vars(tree), "reencoded": reencoded})
+        sums = {name: np.array(nodes, np.int32) for name, nodes in vars(tree).items()}
+        results.append({"text": text, "tree": sums, "before": before, "reencoded": reencoded})
     return pa.array(results, _ARROW_EDITED)
 
 
