@@ -19,6 +19,7 @@ from tillwatch.operators.anomalies import ForestParameters
 from tillwatch.plans import serving
 from tillwatch.queries import anomalies as queries
 from tillwatch.queries.scoring import score_to_gold
+from tillwatch.sources import registry
 
 SMALL_FOREST = ForestParameters(trees=40, rows_per_tree=128, sample_rows=300)
 QUERIES = (
@@ -152,6 +153,15 @@ def test_reports_without_transactions(spark, empty_data_dir):
     assert by_flag.collect() == [(0, 0, 0, None), (1, 0, 0, None)]
 
 
+@pytest.mark.parametrize("count", [1, 200])
+def test_a_saved_forest_scores_as_before(spark, lake, count):
+    rows = builders.silver(spark, [silver_row(n, amt=float(n**2)) for n in range(count)])
+    fitted = anomalies.fit_forest(rows, SMALL_FOREST)
+    registry.save_forest(lake, fitted)
+    before, after = (forest.score(rows) for forest in (fitted, registry.load_forest(lake)))
+    assert values(after, "anomaly_score") == pytest.approx(values(before, "anomaly_score"))
+
+
 def test_an_absent_or_unreadable_metric_is_served_as_null(spark):
     stored = [("roc_auc", "0.8"), ("pr_auc", "n/a"), ("evaluation_rows", "12.0"), ("other", "1")]
     figures = spark.createDataFrame(stored, "metric string, value string")

@@ -118,7 +118,7 @@ def test_the_event_path_streams_from_files_and_the_outbox_can_be_captured(lake,
 
     other = f"--lake {lake.root}-other --json-lines --feed {lake.path('delivery/outbox')}"
     assert run(f"publish-events {options}") == run(f"capture-feed {other}") == 0
-    assert bronze.read_events(Lake(lake.spark, f"{lake.root}-other")).count() == 120
+    assert bronze.read_events(Lake(lake.spark, f"{lake.root}-other")).count() == 2 * 120
 
 
 def test_the_steps_of_ingestion_one_by_one(lake, run, delivery):

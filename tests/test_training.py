@@ -93,9 +93,9 @@ def test_the_model_does_not_depend_on_partitions_or_row_order(spark, large_data_
     def predictions(session, partitions):
         silver = inputs.silver(session, large_data_dir)
         history = periods.training_rows(silver).repartition(partitions)
-        counts = dict(history.groupBy("is_fraud").count().collect())
+        counts = [history.where(F.col("is_fraud") == label).count() for label in (1, 0)]
         shuffled = history.sortWithinPartitions(F.rand(partitions))
-        fitted = boosting.fit_classifier(shuffled, counts[1], counts[0], BoostingParameters(trees=4))
+        fitted = boosting.fit_classifier(shuffled, *counts, BoostingParameters(trees=4))
         return values(boosting.predict(fitted, silver), "event_id", "fraud_probability")
 
     with started(spark, (1, 4, 17), predictions) as runs:

@@ -54,6 +54,7 @@ def _options() -> dict[str, dict]:
         "trees": _optional("number of boosted trees", _positive, BoostingParameters.trees),
         "months": _optional("number of months to test on", _positive, 3),
         "seed": _optional("seed of all random choices", int, DEFAULT_SEED),
+        "saved_forest": _switch("score with the forest that was fitted last, not a new one"),
         "dry_run": _switch("score and check, but leave Gold as it is"),
         "strict": _switch("fail if any feature is missing or infinite"),
         "classifier_only": _switch("leave the anomaly and importance tables as they are"),

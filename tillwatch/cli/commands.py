@@ -174,9 +174,11 @@ def backtest(work: Workspace, months: int, trees: int, seed: int) -> None:
     _show(training.backtest(work.silver(), months, BoostingParameters(trees=trees, seed=seed)))
 
 
-def anomalies(work: Workspace, seed: int) -> None:
+def anomalies(work: Workspace, seed: int, saved_forest: bool) -> None:
     """Fit the isolation forest on history, and store and report the later transactions' scores."""
-    scored = evaluation.publish_anomalies(work.lake, work.silver(), ForestParameters(seed=seed))
+    if not saved_forest:
+        evaluation.refit_forest(work.lake, work.silver(), ForestParameters(seed=seed))
+    scored = evaluation.publish_anomalies(work.lake, work.silver())
     _show(evaluation.publish_anomaly_metrics(work.lake, scored))
     _show(anomaly_reports.score_summary(scored))
     _show(anomaly_reports.strangest(scored))

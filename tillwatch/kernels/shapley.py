@@ -16,6 +16,7 @@ import pyarrow as pa
 from tillwatch.kernels.leaves import LeafBoxes, to_bins
 
 _LEAVES_AT_ONCE = 64
+_KEPT_TABLE_BYTES = 64 * 1024 * 1024
 
 
 class Contributions:
@@ -27,7 +28,7 @@ class Contributions:
         # Gauss-Legendre rules that are exact for the polynomial of a leaf with that many features.
         self.rules = [np.polynomial.legendre.leggauss(n // 2 + 1) for n in range(feature_count)]
         tested = boxes.is_tested @ (1 << np.arange(feature_count))
-        self.groups = []
+        self.groups, self.tables, self.table_bytes = [], {}, 0
         for features in np.unique(tested[tested > 0]):
             leaves = np.flatnonzero(tested == features)
             self.groups += np.split(leaves, range(_LEAVES_AT_ONCE, len(leaves), _LEAVES_AT_ONCE))
@@ -42,7 +43,7 @@ class Contributions:
             features = np.flatnonzero(self.boxes.is_tested[leaves[0]])
             patterns = self._patterns(leaves, features, bins, missing)
             gained = np.zeros((len(rows), len(features)))
-            for answers, pattern in zip(self._answers(leaves, features), patterns):
+            for answers, pattern in zip(self._table(leaves, features), patterns):
                 gained += answers.take(pattern, axis=0)
             result[features] += gained.T
         return result.T
@@ -60,6 +61,15 @@ class Contributions:
             patterns += fits.view(np.uint8)
         return patterns
 
+    def _table(self, leaves, features) -> np.ndarray:
+        """:meth:`_answers`, kept for the task's next batches while there is room."""
+        if leaves[0] in self.tables:
+            return self.tables[leaves[0]]
+        answers = self._answers(leaves, features)
+        if self.table_bytes + answers.nbytes <= _KEPT_TABLE_BYTES:
+            self.tables[leaves[0]], self.table_bytes = answers, self.table_bytes + answers.nbytes
+        return answers
+
     def _answers(self, leaves, features) -> np.ndarray:
         """The contributions by leaf, pattern and feature."""
         count = len(features)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from tillwatch.operators.inference import kernel_columns, with_kernel_sum
 from tillwatch.operators.ordering import describe, top_rows
 from tillwatch.operators.profiles import PERCENTILES
 from tillwatch.operators.reshape import aggregate_rows
-from tillwatch.session import materialize
+from tillwatch.session import local_table, materialize
 
 ANOMALY_COLUMNS = ("event_id", "event_time", "amt", "is_fraud", "anomaly_score", "anomaly_flag")
 
@@ -27,7 +27,7 @@ ANOMALY_COLUMNS = ("event_id", "event_time", "amt", "is_fraud", "anomaly_score",
 MAX_BROADCAST_NODES = 4_000_000
 
 _TREES_PER_TASK = 25
-_TREE_SCHEMA = (
+TREE_SCHEMA = (
     "tree_id bigint, depth bigint, child array<bigint>, feature array<bigint>,"
     " cut array<double>, path_length array<double>"
 )
@@ -45,9 +45,22 @@ class ForestParameters:
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """A fitted forest, as columns that add up to the mean excess of a row's path lengths."""
-
-    excess_parts: list[Column]
+    """A table of ``size`` fitted trees, which is read on first use and then kept."""
+
+    trees: DataFrame
+    size: int
+    rows_per_tree: int
+    max_broadcast_nodes: int = MAX_BROADCAST_NODES
+
+    @cached_property
+    def excess_parts(self) -> list[Column]:
+        """Columns that add up to the mean excess of a row's path lengths."""
+        if not self.size:
+            return [F.lit([0.0])]
+        trees = self.trees.withColumn("nodes", F.size("child"))
+        most_nodes = self.size * (2 * self.rows_per_tree - 1)
+        build = partial(PathExcess, rows_per_tree=self.rows_per_tree, forest_size=self.size)
+        return kernel_columns(trees, most_nodes, self.max_broadcast_nodes, build)
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """The rows with finite features, with an ``anomaly_score`` that is flagged above 0.
@@ -73,11 +86,9 @@ def fit_forest(
     sample = sampling.draw(vectors, parameters.sample_rows, parameters.seed)
     rows_per_tree = min(sample.count(), parameters.rows_per_tree)
     if rows_per_tree < 2:
-        return IsolationForest([F.lit([0.0])])
+        return IsolationForest(local_table(history.sparkSession, [], TREE_SCHEMA), 0, rows_per_tree)
     trees = _grow_trees(sample, rows_per_tree, parameters.trees, parameters.seed)
-    most_nodes = parameters.trees * (2 * rows_per_tree - 1)
-    build = partial(PathExcess, rows_per_tree=rows_per_tree, forest_size=parameters.trees)
-    return IsolationForest(kernel_columns(trees, most_nodes, max_broadcast_nodes, build))
+    return IsolationForest(trees, parameters.trees, rows_per_tree, max_broadcast_nodes)
 
 
 def evaluation(anomalies: DataFrame) -> DataFrame:
@@ -156,8 +167,7 @@ def _grow_trees(sample: DataFrame, rows_per_tree: int, tree_count: int, seed: in
         sample.select("draw_no", "vector", F.explode(F.lit(list(range(groves)))).alias("grove"))
         .repartitionById(groves, "grove")
         .groupBy("grove")
-        .applyInArrow(grow_grove, _TREE_SCHEMA)
-        .withColumn("nodes", F.size("child"))
+        .applyInArrow(grow_grove, TREE_SCHEMA)
     )
 
 

@@ -10,7 +10,7 @@ from tillwatch.operators.models import SavedModel
 from tillwatch.operators.periods import evaluation_rows, training_rows
 from tillwatch.plans import serving
 from tillwatch.session import materialize, run_together
-from tillwatch.sources import gold, versions
+from tillwatch.sources import gold, registry, versions
 from tillwatch.sources.lake import Lake
 
 
@@ -19,12 +19,15 @@ def find_anomalies(silver: DataFrame, forest: ForestParameters = ForestParameter
     return anomalies.fit_forest(training_rows(silver), forest).score(evaluation_rows(silver))
 
 
-def publish_anomalies(
-    lake: Lake, silver: DataFrame, forest: ForestParameters = ForestParameters()
-) -> DataFrame:
-    """Replace the stored anomaly scores with those of a freshly fitted forest, and return them."""
-    scores = find_anomalies(silver, forest).select(*anomalies.ANOMALY_COLUMNS)
-    return lake.store(gold.ANOMALY_SCORES, scores)
+def refit_forest(lake: Lake, silver: DataFrame, forest: ForestParameters) -> None:
+    """Fit a forest on history and save it as the lake's anomaly detector."""
+    registry.save_forest(lake, anomalies.fit_forest(training_rows(silver), forest))
+
+
+def publish_anomalies(lake: Lake, silver: DataFrame) -> DataFrame:
+    """Replace the stored anomaly scores with those of the saved forest, and return them."""
+    scores = registry.load_forest(lake).score(evaluation_rows(silver))
+    return lake.store(gold.ANOMALY_SCORES, scores.select(*anomalies.ANOMALY_COLUMNS))
 
 
 def publish_all_metrics(

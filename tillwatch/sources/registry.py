@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillwatch import schemas
+from tillwatch.operators.anomalies import TREE_SCHEMA, IsolationForest
 from tillwatch.operators.models import ModelRegistry
+from tillwatch.sources import versions
 from tillwatch.sources.lake import Lake, partition
 from tillwatch.sources.tables import Tables
 from tillwatch.validation import ContractError
@@ -13,6 +15,7 @@ from tillwatch.validation import ContractError
 RUNS = "models/runs"
 TREES = "models/trees"
 ARTIFACTS = "models/artifacts"
+FOREST = "models/isolation_forest"
 
 
 def from_tables(tables: Tables) -> ModelRegistry:
@@ -41,3 +44,18 @@ def register(lake: Lake, run_id: str, run: DataFrame, trees: DataFrame) -> None:
     require_new(lake, run_id)
     lake.replace(partition(TREES, run_id=run_id), trees.drop("run_id"))
     lake.replace(partition(RUNS, run_id=run_id), run.drop("run_id"))
+
+
+def save_forest(lake: Lake, forest: IsolationForest) -> None:
+    """Make ``forest`` the lake's anomaly detector."""
+    about = {"size": forest.size, "rows_per_tree": forest.rows_per_tree}
+    versions.replace_table(lake, FOREST, forest.trees, **about)
+
+
+def load_forest(lake: Lake) -> IsolationForest:
+    """The anomaly detector that was saved last."""
+    saved = versions.latest(lake, FOREST)
+    if saved is None:
+        raise ContractError("the lake has no saved isolation forest")
+    trees = lake.read_folders(FOREST, saved["folders"], TREE_SCHEMA).drop("write_id")
+    return IsolationForest(trees, saved["size"], saved["rows_per_tree"])

@@ -54,11 +54,11 @@ def commit_anew(lake: Lake, table: str, **description: object) -> None:
     commit(lake, table, {"version": previous["version"] + 1, **description})
 
 
-def replace_table(lake: Lake, table: str, rows: DataFrame) -> None:
-    """Make ``rows`` the whole of a table that is one folder."""
+def replace_table(lake: Lake, table: str, rows: DataFrame, **about: object) -> None:
+    """Make ``rows`` the whole of a table that is one folder, with notes ``about`` the version."""
     written = f"write_id={new_write_id()}"
     lake.append(f"{table}/{written}", rows)
-    commit_anew(lake, table, folders=[written])
+    commit_anew(lake, table, folders=[written], **about)
 
 
 def read_table(lake: Lake, table: str, schema: StructType | str) -> DataFrame:
