@@ -61,7 +61,7 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``rejected``; a null id never is."""
-    ids = broadcast_if_small(settle(rejected.select("doc_id")))
+    ids = broadcast_if_small(settle(rejected.select("doc_id")), otherwise="shuffle_hash")
     return docs.join(ids, "doc_id", "left_anti").select(*map(quoted, docs.columns))
 
 

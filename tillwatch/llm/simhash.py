@@ -71,13 +71,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Keep the document with the least id of each group, and every row that has no id."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    """Keep the document with the least id of each group, and the texts that have no id.
+
+    A repeated row stays once. Rows that share an id all go if one of them is a near duplicate.
+    """
+    groups = settle(near_duplicate_groups(docs, shingle_words, max_distance))
+    kept = without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    repeated_ids = groups.groupBy("doc_id").count().where(F.col("count") > 1)
+    return kept if repeated_ids.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def spanning_links(prints: DataFrame, max_distance: int, max_shard: int) -> DataFrame:
-    """Links ``(a, b)`` that connect the distinct values of ``fingerprint`` as all close pairs do."""
+    """Links ``(a, b)`` that connect the distinct ``fingerprint`` values as all close pairs do."""
     keys = _key_masks(8 - max_distance)
     entries = prints.withColumn("key", F.explode(F.array(*(F.lit(k).cast("long") for k in keys))))
     shards, size = _bounded_shards(entries, max_distance, max_shard)
