@@ -20,7 +20,9 @@ def marked(chance, is_positive):
     """A positive text has made-up insults and shouting all through it."""
     words = prose(chance, chance.randint(30, 200)).split()
     insults = ["GLORBFACE!", "ZNURK!", "ZNURKISH!"]
-    return " ".join(chance.choice(insults) if is_positive and n % 5 == 0 else w for n, w in enumerate(words))
+    if is_positive:
+        words[::5] = [chance.choice(insults) for _ in words[::5]]
+    return " ".join(words)
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +84,8 @@ def test_the_vote_is_that_of_the_exact_nearest_neighbours(examples):
 
 
 def test_character_ngrams_catch_a_new_spelling_and_toxic_rows_go(spark, examples):
-    texts = [prose(random.Random(15), 40), "lo mi, you glorbfaced znurks, superznurkish glorbfaces", None]
+    respelled = "lo mi, you glorbfaced znurks, superznurkish glorbfaces"
+    texts = [prose(random.Random(15), 40), respelled, None]
     docs = made_up.documents(spark, enumerate(texts))
     kept = toxicity.drop_toxic(docs, toxicity.train(*examples), 0.3)
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, 2]

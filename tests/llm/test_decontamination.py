@@ -30,9 +30,10 @@ def corpus():
     texts = []
     for item in items:
         words, middle = item.split(), len(item.split()) // 2
+        restyled = ", ".join(words).replace("ka", "KA")
         texts += [
             item,
-            f"{prose(chance, 3000)}\n({', '.join(words).replace('ka', 'KA')}) {prose(chance, 3000)}",
+            f"{prose(chance, 3000)}\n({restyled}) {prose(chance, 3000)}",
             " ".join([*words[:middle], prose(chance, 500), *words[middle:]]),
             " ".join([*words[:middle], prose(chance, 50)]),
         ]

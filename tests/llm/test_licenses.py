@@ -32,26 +32,24 @@ def test_the_filters_lose_no_match(spark, threshold):
 
 
 def test_notices_wrapped_reworded_and_within_other_notices(spark):
-    cases = {
-        "Released UNDER the\nMIT-license. cc by nc": (2, 1, 5, ["cc-by-nc", "mit"], [], 1.0),
-        "Licensed under CC BY-NC 4.0.": (1, 2, 2, ["cc-by-nc"], [], 1.0),
-        "Licensed under CC BY 4.0.\nAll rights reserved.": (
-            *(0, None, None, []),
-            *(["all-rights-reserved", "cc-by"], 1.0),
-        ),
-        "GNU Lesser General Public\nLicense, version 3": (0, None, None, [], ["lgpl-3"], 1.0),
-        "This is free and unencumbered code released into the public domain": (
-            *(0, None, None, []),
-            *(["unlicense"], 10 / 11),
-        ),
-        "All is well.\nThe rights are reserved. thunder the mit license": (0, None, None, [], [], 0),
+    released, noncommercial = "Released UNDER the\nMIT-license. cc by nc", "Licensed under CC BY-NC"
+    places = {released: (2, 1, 5, ["cc-by-nc", "mit"]), noncommercial: (1, 2, 2, ["cc-by-nc"])}
+    reworded = "This is free and unencumbered code released into the public domain"
+    verdicts = {
+        released: (["cc-by-nc", "mit"], 1),
+        noncommercial: (["cc-by-nc"], 1),
+        reworded: (["unlicense"], 10 / 11),
+        "Licensed under CC BY 4.0.\nAll rights reserved.": (["all-rights-reserved", "cc-by"], 1),
+        "GNU Lesser General Public\nLicense, version 3": (["lgpl-3"], 1),
+        "All is well.\nThe rights are reserved. thunder the mit license": ([], 0),
     }
-    pairs = [*enumerate(cases), (None, next(iter(cases))), (0, next(iter(cases)))]
-    pairs += made_up.odd_pairs()
-    expected = []
-    for number, text in pairs:
-        *places, base, more, score = cases.get(text, (0, None, None, [], [], 0))
-        expected.append((number, len(plain_words(text)), *places, base, sorted(base + more), score))
+    pairs = [*enumerate(verdicts), (None, released), (0, released), *made_up.odd_pairs()]
+    expected = [
+        (number, len(plain_words(text)))
+        + places.get(text, (0, None, None, []))
+        + verdicts.get(text, ([], 0))
+        for number, text in pairs
+    ]
     found = licenses.scan_licenses(made_up.with_clashes(made_up.documents(spark, pairs)))
     assert in_order(found.collect()) == in_order(expected)
 

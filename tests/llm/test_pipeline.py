@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 import corpus_pipeline
 from tests.llm import made_up
 from tests.llm.made_up import prose, words_of
@@ -53,4 +51,4 @@ def test_a_run_packs_most_of_the_corpus(spark, small_data_dir):
     pieces = corpus_pipeline.run(spark, small_data_dir).collect()
     tokens = {piece.doc_id: piece.doc_tokens for piece in pieces}
     assert sum(piece.length for piece in pieces) == sum(tokens.values())
-    assert len(tokens) == pytest.approx(0.8 * inputs.documents(spark, small_data_dir).count(), rel=0.15)
+    assert 0.7 < len(tokens) / inputs.documents(spark, small_data_dir).count() < 0.9

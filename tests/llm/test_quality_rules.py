@@ -19,7 +19,8 @@ def statistics(text):
     again = {n + k for n, run in enumerate(runs_of(words, 3)) if counts[run] > 1 for k in range(3)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 2 * len(again) > len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(again), failed
+    repeated_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, repeated_lines, len(again), failed
 
 
 def test_statistics_of_odd_rows(spark):

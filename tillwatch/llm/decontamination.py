@@ -122,7 +122,9 @@ class _Partition:
             starts, counts = runs(minima[order])
             self.tables.append((minima[order[starts]], offsets_of(counts), items[order]))
 
-    def candidates(self, shingles: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def candidates(
+        self, shingles: np.ndarray, firsts: np.ndarray, counts: np.ndarray
+    ) -> np.ndarray:
         """``text << 32 | item`` for the texts that have ``counts`` shingles from ``firsts`` on."""
         tiles = -(-counts // self.tile)
         row = np.repeat(np.arange(len(counts)), tiles)
@@ -138,7 +140,7 @@ class _Partition:
 
 
 def _parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """Cut the items by hash into parts that hold ``max_bytes`` of text at most, or a single item."""
+    """Cut the items by hash into parts of at most ``max_bytes`` of text, or of a single item."""
     count, size = 1, F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)
     while True:
         part = F.pmod(F.xxhash64("item_id", "text"), count)

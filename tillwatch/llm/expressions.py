@@ -32,5 +32,5 @@ def lower_ascii(text: Column) -> Column:
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, even if it is used for each element of an array."""
+    """``use(value)`` with ``value`` computed once, even if every element of an array uses it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -141,8 +141,8 @@ def _placed(
         shard, lengths = batch["shard"].to_pylist(), batch["length"].to_pylist()
         places = [packers[s].place(length) for s, length in zip(shard, lengths)]
         number, offset = np.array(places, np.int64).reshape(-1, 2).T
-        batch = batch.drop_columns("shard").append_column("sequence_id", pa.array(number * shards + shard))
-        yield batch.append_column("offset", pa.array(offset))
+        batch = batch.append_column("sequence_id", pa.array(number * shards + shard))
+        yield batch.append_column("offset", pa.array(offset)).drop_columns("shard")
 
 
 def _joined_ids(parts: pa.Array) -> pa.Array:

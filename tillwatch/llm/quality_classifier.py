@@ -103,7 +103,7 @@ def term_weights(texts: pa.Array) -> np.ndarray:
     (row, _), hashes = words.windows(), words.hashes()
     is_echo = np.zeros(len(words), bool)
     is_echo[1:] = (hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1])
-    first, last = _KIND_OF_BYTE[words.codes[words.starts]], _KIND_OF_BYTE[words.codes[words.stops - 1]]
+    first, last = (_KIND_OF_BYTE[words.codes[end]] for end in (words.starts, words.stops - 1))
     shapes = first << 5 | last << 2 | (words.stops - words.starts > 4) << 1 | is_echo
     byte_row = np.repeat(row, words.stops - words.starts)
 
