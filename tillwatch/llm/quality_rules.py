@@ -27,8 +27,7 @@ class Limits:
     # A line is removed if the documents of its host that have it exceed both.
     max_documents: int = 5
     max_host_share: float = 0.01
-    # A document that lost lines is depleted if the words left fall short of either.
-    min_words_left: int = 25
+    # A document that lost lines is depleted below ``min_words``, or below this share of its words.
     min_share_left: float = 0.5
 
 
@@ -43,7 +42,7 @@ def judge(docs: DataFrame, host: str = "source", limits: Limits = Limits()) -> D
     joined, name = attach(with_text_statistics(docs), removals, row_key(host))
     removed, words, repeats = F.col(name), F.col("n_words"), F.col("n_repeat_words")
     failed = (words < limits.min_words) | (100 * repeats > limits.max_repeat_percent * words)
-    needed = F.greatest(F.lit(limits.min_words_left), limits.min_share_left * words)
+    needed = F.greatest(F.lit(limits.min_words), limits.min_share_left * words)
     depleted = F.coalesce(words - removed["words"] < needed, F.lit(False))
     cleaned = let(F.split("text", "\n"), lambda lines: _without_lines(lines, removed["numbers"]))
     verdict = {
