@@ -94,7 +94,8 @@ def test_levels_are_never_too_low_and_seldom_too_high():
     counts = np.append(chance.zipf(1.8, 49_999), 2**45)
     cells = language_model.build_filter(keys[:50_000], counts)
     true_levels = np.append(np.log2(counts).astype(int) + 1, np.zeros(50_000))
-    excess = language_model.probe_levels(cells, keys) - true_levels
+    only_filter = np.array([0, len(cells)]), np.zeros(len(keys), int)
+    excess = language_model.probe_levels(cells, *only_filter, keys) - true_levels
     assert excess.min() == 0 and (excess > 0).mean() < 0.025 and (excess > 1).mean() < 0.001
 
 

@@ -10,7 +10,7 @@ bucket, and each shard is sized for its own entries, so the error rate is the sa
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions.numbers import total
 from tillwatch.llm import lookup
-from tillwatch.llm.arrays import distinct, find, mix, offsets_of, ranges, rolling, runs
+from tillwatch.llm.arrays import distinct, mix, offsets_of, ranges, rolling, runs
 from tillwatch.llm.buckets import TEXT_BYTES_PER_BUCKET, Exchange, bucket_count, bucket_of
 from tillwatch.llm.corpus import settle, texts_of
 from tillwatch.llm.words import LOWER_CASE, Words, chunks
@@ -108,19 +108,24 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return cells
 
 
-def probe_levels(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """For each key, how many levels in a row the filter confirms."""
+def probe_levels(
+    cells: np.ndarray, offsets: np.ndarray, holder: np.ndarray, keys: np.ndarray
+) -> np.ndarray:
+    """For each key, how many levels in a row the filter that begins at ``offsets[holder]`` has."""
     levels, rising = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    firsts, sizes = offsets[holder], np.diff(offsets)[holder]
     for level in range(1, 2**_LEVEL_BITS):
-        cell, bits = _cell_and_bits(keys[rising], level, len(cells))
-        rising = rising[cells[cell] & bits == bits]
+        cell, bits = _cell_and_bits(keys[rising], level, sizes[rising])
+        rising = rising[cells[firsts[rising] + cell] & bits == bits]
         if not len(rising):
             break
         levels[rising] = level
     return levels
 
 
-def _cell_and_bits(keys: np.ndarray, level: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
+def _cell_and_bits(
+    keys: np.ndarray, level: int, cells: int | np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """All bits of an entry lie in one cell, so a probe reads memory once."""
     hashes, bits = mix(keys, level), np.zeros_like(keys)
     for bit in range(_BITS_SET):
@@ -188,10 +193,12 @@ class _Scorer:
         tokens = _Tokens(texts)
         return np.concatenate([tokens.grams(n) for n in range(1, self.order + 1)]), tokens
 
-    def answer(self, shard: Mapping[str, bytes], keys: np.ndarray) -> np.ndarray:
-        values = probe_levels(np.frombuffer(shard["filter"], np.uint64), keys)
-        known, places = find(np.frombuffer(shard["tokens"], np.uint64), keys)
-        values[known] |= np.frombuffer(shard["counts"], np.int64)[places] << _LEVEL_BITS
+    def answer(self, shards: lookup.Shards, holder: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        values = probe_levels(*shards["filter"], holder, keys)
+        (tokens, _), (counts, _) = shards["tokens"], shards["counts"]
+        if len(tokens):
+            place = np.searchsorted(tokens[:-1], keys)
+            values |= (counts[place] * (tokens[place] == keys)).view(np.int64) << _LEVEL_BITS
         return values
 
     def finish(self, values: np.ndarray, tokens: _Tokens) -> dict[str, np.ndarray]:

@@ -6,6 +6,7 @@ group of texts asks for each of its hashes once, and gets the answers back. The
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from typing import Any, Protocol
 
@@ -14,11 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import distinct, runs
+from tillwatch.llm.arrays import distinct, find, offsets_of
 from tillwatch.llm.buckets import Exchange, bucket_count, bucket_of, grouped
 from tillwatch.llm.corpus import row_key
 from tillwatch.llm.words import CHUNK_BYTES, chunks
 
+# Some shards in the order of their buckets. Each binary column is there as 64-bit words, those of
+# all shards in one array, together with where each shard begins.
+Shards = Mapping[str, tuple[np.ndarray, np.ndarray]]
+
 
 class Reader(Protocol):
     """What a task asks of the table, and what it does with the answers."""
@@ -29,8 +34,8 @@ class Reader(Protocol):
     def keys(self, texts: pa.Array) -> tuple[np.ndarray, Any]:
         """The hashes to look up, and whatever :meth:`finish` needs besides their values."""
 
-    def answer(self, shard: Mapping[str, bytes], keys: np.ndarray) -> np.ndarray:
-        """A 64-bit integer for each of the keys, which all belong to the bucket of ``shard``."""
+    def answer(self, shards: Shards, holder: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """A 64-bit integer for each key, from the shard at the place ``holder`` in ``shards``."""
 
     def finish(self, values: np.ndarray, context: Any) -> dict[str, np.ndarray]:
         """The result columns after ``doc_id``. A key whose bucket has no shard has the value 0."""
@@ -38,19 +43,14 @@ class Reader(Protocol):
 
 def by_broadcast(texts: DataFrame, shards: DataFrame, reader: Reader) -> DataFrame:
     """Apply ``reader`` without a shuffle. The caller has checked the size of ``shards``."""
-    held = {shard["bucket"]: shard.asDict() for shard in shards.toLocalIterator(True)}
+    held = _joined(row.asDict() for row in shards.orderBy("bucket").toLocalIterator())
     shipped = texts.sparkSession.sparkContext.broadcast(held)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             keys, context = reader.keys(chunk["text"])
             asked, place = np.unique(keys, return_inverse=True)
-            values, bucket = np.zeros(len(asked), np.int64), bucket_of(asked, reader.buckets)
-            for start, length in zip(*runs(bucket)):
-                if shard := shipped.value.get(bucket[start]):
-                    part = slice(start, start + length)
-                    values[part] = reader.answer(shard, asked[part])
-            columns = reader.finish(values[place], context)
+            columns = reader.finish(_values(reader, *shipped.value, asked)[place], context)
             yield pa.record_batch({"doc_id": chunk["doc_id"], **columns})
 
     return texts.mapInArrow(read, reader.schema)
@@ -69,7 +69,7 @@ def by_shuffle(texts: DataFrame, shards: DataFrame, reader: Reader) -> DataFrame
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
         keys, sender, place = questions.unpack(asked)
-        values = reader.answer(shard.to_pylist()[0], keys) if shard else np.zeros_like(keys)
+        values = _values(reader, *_joined(shard.to_pylist()), keys)
         found = np.flatnonzero(values)
         return pa.table(answers.pack(sender[found].astype(np.int64), place[found], values[found]))
 
@@ -87,3 +87,22 @@ def by_shuffle(texts: DataFrame, shards: DataFrame, reader: Reader) -> DataFrame
     asked = questions.deliver(groups().applyInArrow(ask, questions.schema))
     answered = asked.cogroup(grouped(shards, reader.buckets)).applyInArrow(answer, answers.schema)
     return groups().cogroup(answers.deliver(answered)).applyInArrow(read, reader.schema)
+
+
+def _joined(rows: Iterable[dict]) -> tuple[np.ndarray, Shards]:
+    buckets, data, sizes = [], defaultdict(bytearray), defaultdict(list)
+    for row in rows:
+        buckets.append(row.pop("bucket"))
+        for name, value in row.items():
+            data[name] += value
+            sizes[name].append(len(value) // 8)
+    words = {name: (np.frombuffer(data[name], np.uint64), offsets_of(sizes[name])) for name in data}
+    return np.array(buckets, np.int64), words
+
+
+def _values(reader: Reader, buckets: np.ndarray, shards: Shards, keys: np.ndarray) -> np.ndarray:
+    values = np.zeros(len(keys), np.int64)
+    if shards:
+        held, holder = find(buckets, bucket_of(keys, reader.buckets))
+        values[held] = reader.answer(shards, holder, keys[held])
+    return values
