@@ -39,6 +39,17 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (((hashes >> 32) * np.uint64(buckets)) >> 32).view(np.int64)
 
 
+def shortened(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Hashes that keep only their bucket and low half, so the high half compresses away."""
+    least_high = -(-(bucket_of(hashes, buckets) << 32) // buckets)
+    return from_halves(least_high, hashes.astype(np.uint32))
+
+
+def from_halves(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Hashes that travelled as two 32-bit columns."""
+    return high.astype(np.uint64) << 32 | low
+
+
 def grouped(rows: DataFrame, buckets: int) -> GroupedData:
     """``rows`` by their ``bucket``, dealt evenly over a number of tasks that follows the data."""
     tasks = max(min(buckets, MAX_DIRECT_BUCKETS), buckets // _MAX_BUCKETS_PER_TASK)

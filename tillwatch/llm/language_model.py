@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame
 from tillwatch.functions.numbers import total
 from tillwatch.llm import lookup
 from tillwatch.llm.arrays import distinct, mix, offsets_of, ranges, rolling, runs
-from tillwatch.llm.buckets import TEXT_BYTES_PER_BUCKET, Exchange, bucket_count, bucket_of
+from tillwatch.llm.buckets import (
+    TEXT_BYTES_PER_BUCKET,
+    Exchange,
+    bucket_count,
+    bucket_of,
+    from_halves,
+    shortened,
+)
 from tillwatch.llm.corpus import settle, texts_of
 from tillwatch.llm.words import LOWER_CASE, Words, chunks
 
@@ -57,13 +64,13 @@ def train(
     """Count all n-grams of up to ``order`` tokens in every row, repeated rows included.
 
     The tokens of a text are its words, split at ASCII white space with A-Z lower-cased, and one
-    end token. N-grams are told apart by a 64-bit hash. Without rows, the model knows no token.
+    end token. Tokens are told apart by a 64-bit hash. Without rows, the model knows no token.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
     texts = texts_of(docs).select("text")
     buckets = bucket_count(texts, max(2 * text_bytes_per_bucket // order, 1))
-    exchange = Exchange(buckets, key=np.uint64, count=np.int32)
+    exchange = Exchange(buckets, high=np.uint32, low=np.uint32, count=np.int32)
     counted = texts.mapInArrow(partial(_partial_counts, exchange, order), exchange.schema)
     shards = settle(exchange.deliver(counted).applyInArrow(lambda b: _shard(exchange, b), _SHARD))
     totals = shards.select(total("n"), total("v"), total("size")).first()
@@ -146,8 +153,10 @@ class _Tokens:
     def ends(self, length: int) -> np.ndarray:
         return np.flatnonzero(self.position >= length - 1)
 
-    def grams(self, length: int) -> np.ndarray:
-        return rolling(self.hashes, length)[self.ends(length) - (length - 1)]
+    def grams(self, length: int, buckets: int) -> np.ndarray:
+        hashes = rolling(self.hashes, length)[self.ends(length) - (length - 1)]
+        # Only the filter holds the longer n-grams, and it errs far more often than short hashes do.
+        return hashes if length == 1 else shortened(hashes, buckets)
 
     def sum_per_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values[self.position > 0], offsets_of(self.counts)[:-1])
@@ -158,15 +167,17 @@ def _partial_counts(
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         tokens = _Tokens(chunk["text"])
-        longer = [(_LONGER, tokens.grams(length)) for length in range(2, order + 1)]
+        longer = [(_LONGER, tokens.grams(n, exchange.buckets)) for n in range(2, order + 1)]
         for kind, grams in (_TOKENS, tokens.hashes[tokens.position > 0]), *longer:
             keys, counts = distinct(grams)
-            yield exchange.pack(bucket_of(keys, exchange.buckets), keys, counts, kind=kind)
+            bucket = bucket_of(keys, exchange.buckets)
+            yield exchange.pack(bucket, keys >> 32, keys, counts, kind=kind)
 
 
 def _shard(exchange: Exchange, bucket: pa.Table) -> pa.Table:
     def summed(kind: int) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = exchange.unpack(bucket, kind)
+        *halves, counts = exchange.unpack(bucket, kind)
+        keys = from_halves(*halves)
         order = np.argsort(keys)
         starts, _ = runs(keys[order])
         return keys[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
@@ -191,7 +202,8 @@ class _Scorer:
 
     def keys(self, texts: pa.Array) -> tuple[np.ndarray, _Tokens]:
         tokens = _Tokens(texts)
-        return np.concatenate([tokens.grams(n) for n in range(1, self.order + 1)]), tokens
+        grams = [tokens.grams(length, self.buckets) for length in range(1, self.order + 1)]
+        return np.concatenate(grams), tokens
 
     def answer(self, shards: lookup.Shards, holder: np.ndarray, keys: np.ndarray) -> np.ndarray:
         values = probe_levels(*shards["filter"], holder, keys)

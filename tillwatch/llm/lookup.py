@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import distinct, find, offsets_of
-from tillwatch.llm.buckets import Exchange, bucket_count, bucket_of, grouped
+from tillwatch.llm.buckets import Exchange, bucket_count, bucket_of, from_halves, grouped
 from tillwatch.llm.corpus import row_key
 from tillwatch.llm.words import CHUNK_BYTES, chunks
 
@@ -59,29 +59,32 @@ def by_broadcast(texts: DataFrame, shards: DataFrame, reader: Reader) -> DataFra
 def by_shuffle(texts: DataFrame, shards: DataFrame, reader: Reader) -> DataFrame:
     """Apply ``reader`` with no more than one shard, or one chunk of text, in a task's memory."""
     senders = bucket_count(texts, CHUNK_BYTES)
-    questions = Exchange(reader.buckets, key=np.uint64, sender=np.int32, place=np.int32)
-    answers = Exchange(senders, place=np.int32, value=np.int64)
+    # The keys that a sender has for one bucket stay together and in order, there and back. Columns
+    # that are constant along such a run, like the upper bytes of small values, compress away.
+    questions = Exchange(reader.buckets, high=np.uint32, low=np.uint32, sender=np.int64)
+    answers = Exchange(senders, origin=np.int32, upper=np.int64, lowest=np.uint8)
 
     def ask(group: pa.Table) -> pa.Table:
-        asked, _ = distinct(reader.keys(group["text"])[0])
-        sender, place = np.full(len(asked), group["bucket"][0].as_py()), np.arange(len(asked))
-        return pa.table(questions.pack(bucket_of(asked, reader.buckets), asked, sender, place))
+        keys, _ = distinct(reader.keys(group["text"])[0])
+        sender = np.full(len(keys), group["bucket"][0].as_py())
+        return pa.table(questions.pack(bucket_of(keys, reader.buckets), keys >> 32, keys, sender))
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, sender, place = questions.unpack(asked)
+        *halves, sender = questions.unpack(asked)
+        keys = from_halves(*halves)
         values = _values(reader, *_joined(shard.to_pylist()), keys)
-        found = np.flatnonzero(values)
-        return pa.table(answers.pack(sender[found].astype(np.int64), place[found], values[found]))
+        return pa.table(answers.pack(sender, bucket_of(keys, reader.buckets), values >> 8, values))
 
     def read(group: pa.Table, answered: pa.Table) -> pa.Table:
         keys, context = reader.keys(group["text"])
-        asked, place_of_key = np.unique(keys, return_inverse=True)
-        values, (place, found) = np.zeros(len(asked), np.int64), answers.unpack(answered)
-        values[place] = found
-        return pa.table({"doc_id": group["doc_id"], **reader.finish(values[place_of_key], context)})
+        origin, upper, lowest = answers.unpack(answered)
+        values = (upper << 8 | lowest)[np.argsort(origin, kind="stable")]
+        place = np.unique(keys, return_inverse=True)[1]
+        return pa.table({"doc_id": group["doc_id"], **reader.finish(values[place], context)})
 
     def groups() -> GroupedData:
         numbered = texts.withColumn("bucket", F.pmod(row_key(), senders).cast("int"))
+        # Both uses share one shuffle, but a cogroup needs their columns to be told apart.
         return grouped(numbered.toDF(*numbered.columns), senders)
 
     asked = questions.deliver(groups().applyInArrow(ask, questions.schema))
