@@ -33,7 +33,7 @@ FIGURES_SCHEMA = (
 )
 
 # Silver's columns are among those of quarantine, and the others stay null in its files.
-_STORED = schemas.combined(schemas.QUARANTINE, schemas.text("load_id", "verdict"))
+_STORED = schemas.combined(schemas.QUARANTINE, schemas.typed("enqueued_time", "load_id", "verdict"))
 
 # With a file open for each of its folders, a task need not sort what it writes.
 _WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}

@@ -13,7 +13,7 @@ from tillwatch.functions.times import utc_now
 from tillwatch.operators import gate, membership, quality, scoring
 from tillwatch.operators.models import SavedModel
 from tillwatch.plans import gating, publishing
-from tillwatch.session import cached, materialize, run_together
+from tillwatch.session import cached, materialize
 from tillwatch.sources import gold, silver
 from tillwatch.sources.lake import Lake, on_days_of, partition
 from tillwatch.streaming import runner
@@ -21,7 +21,7 @@ from tillwatch.streaming import runner
 ALERTS = "gold/fraud_alerts"
 DAILY_QUALITY = "audit/daily_feed_quality"
 
-# Called with a batch of gated events and its load id, once Silver and quarantine hold the batch.
+# Called with the stored records of a batch and their load id, once readers can see them.
 # A batch can be delivered again after a failure, so a follow-up must be safe to repeat.
 FollowUp = Callable[[Lake, DataFrame, str], None]
 
@@ -46,28 +46,21 @@ def gate_feed(
 
     Silver itself is the memory of the accepted ids, so no other load's id is accepted again, and
     the stream keeps no state. Each message is parsed once, and only ids are shuffled. Every batch
-    is a load of its own; one that comes again gets the same verdicts and is not stored twice.
+    is a load of its own; one that comes again is read back for the follow-ups, not stored twice.
     """
 
     def store(batch: DataFrame, batch_no: int) -> None:
         target, feed = Lake(batch.sparkSession, lake.root), runner.stream_id(lake, "gate")
-        before, load_id, now = silver.contents(target), f"feed-{feed}-{batch_no}", utc_now()
-        held = gating.held_in(target, before.folders)
-        is_stored = before.feeds.get(feed, -1) >= batch_no
-        if is_stored and held is not None:
-            held = held.where(F.col("load_id") != load_id)
-        with cached(gate.examine(gate.event_records(batch))) as examined:
-            gated = gate.decide_in_place(examined, held, turns=("record_id", "partition_id"))
-            if not is_stored:
-                added, _ = run_together(
-                    target.spark,
-                    lambda: silver.write_records(target, silver.as_stored(gated, load_id, now)),
-                    lambda: gating.audit_load(target, gated, load_id, now),
-                )
-                feeds = before.feeds | {feed: batch_no}
-                silver.commit(target, before, folders=before.folders + added, feeds=feeds)
-            for follow_up in follow_ups:
-                follow_up(target, gated, load_id)
+        before, load_id = silver.contents(target), f"feed-{feed}-{batch_no}"
+        if before.feeds.get(feed, -1) >= batch_no:
+            stored = silver.read_records(target, before.folders).where(F.col("load_id") == load_id)
+        else:
+            added = _write_batch(target, batch, before.folders, load_id)
+            feeds = before.feeds | {feed: batch_no}
+            silver.commit(target, before, folders=before.folders + added, feeds=feeds)
+            stored = silver.read_records(target, added)
+        for follow_up in follow_ups:
+            follow_up(target, stored, load_id)
 
     runner.run(lake, "gate", messages.writeStream.foreachBatch(store), every)
 
@@ -139,6 +132,15 @@ def read_daily_quality(lake: Lake) -> DataFrame:
     return days.select("arrival_date", *days.columns[:-2])
 
 
+def _write_batch(lake: Lake, messages: DataFrame, held: list[str], load_id: str) -> list[str]:
+    now, turns = utc_now(), ("record_id", "partition_id")
+    with cached(gate.examine(gate.event_records(messages))) as examined:
+        gated = gate.decide_in_place(examined, gating.held_in(lake, held), turns)
+        added = silver.write_records(lake, silver.as_stored(gated, load_id, now))
+    gating.audit_load(lake, silver.read_records(lake, added), load_id, now)
+    return added
+
+
 def _accepted(gated: DataFrame) -> DataFrame:
     accepted = gated.where(F.col("quarantine_reason").isNull())
     labelled = accepted.withColumn("is_fraud", F.col("is_fraud").try_cast("int"))
