@@ -57,6 +57,7 @@ def _options() -> dict[str, dict]:
         "saved_forest": _switch("score with the forest that was fitted last, not a new one"),
         "dry_run": _switch("score and check, but leave Gold as it is"),
         "strict": _switch("fail if any feature is missing or infinite"),
+        "allow_empty": _switch("let a release without rows replace one that has rows"),
         "classifier_only": _switch("leave the anomaly and importance tables as they are"),
         "sample_size": _optional("replay only this many rows, drawn across risk bands", _positive),
         "tolerance": _optional("greatest difference that counts as equal", float, SCORE_TOLERANCE),

@@ -191,7 +191,7 @@ def explain(work: Workspace, run_id: str) -> None:
         _show(finding.orderBy("rank"))
 
 
-def score(work: Workspace, run_id: str, dry_run: bool, strict: bool) -> None:
+def score(work: Workspace, run_id: str, dry_run: bool, strict: bool, allow_empty: bool) -> None:
     """Replace Gold with a saved run's scores for the later transactions."""
     model, later = work.model(run_id), work.later_transactions()
     if strict:
@@ -199,7 +199,7 @@ def score(work: Workspace, run_id: str, dry_run: bool, strict: bool) -> None:
     if dry_run:
         _show(publishing.rehearse_scoring(later, model).orderBy("measure", "label"))
     else:
-        published = publishing.replace_scores(work.lake, later, model)
+        published = publishing.replace_scores(work.lake, later, model, allow_empty)
         _show_decisions(published)
         _show(scoring.riskiest(reports.investigation_table(published), 10))
 
