@@ -31,6 +31,7 @@ ODD_TEXTS = [
 CLASHING_COLUMNS = (
     "row_key found found_ bucket kind key mask shard group fingerprint spans tags label Score"
     " n_words n_removed kept host line lines words count start length ids edited token_tree a.b"
+    " listed_id first rank stays"
 ).split()
 
 

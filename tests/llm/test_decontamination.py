@@ -51,12 +51,15 @@ def test_matches_equal_those_of_all_pairs(spark, corpus, threshold, limit):
     assert in_order(found.collect()) == expected and len(expected) >= 20
 
 
-def test_only_contaminated_documents_are_dropped(spark, corpus):
+@pytest.mark.parametrize("limit", [10**6, 2500])
+def test_a_row_is_dropped_for_its_own_text_whatever_its_id(spark, corpus, limit):
     pairs, items = corpus
+    pairs = [*pairs, (0, "a clean text under the id of a leak")]
     docs = made_up.with_clashes(made_up.documents(spark, pairs))
-    kept = decontamination.drop_contaminated(docs, made_up.rows(spark, ITEMS, items))
-    leaked = {match[0] for match in expected_matches(pairs, items, 0.8)} - {None}
-    clean = [pair for pair in pairs if pair[0] not in leaked]
+    benchmark = made_up.rows(spark, ITEMS, items)
+    kept = decontamination.drop_contaminated(docs, benchmark, max_broadcast_bytes=limit)
+    clean = [pair for pair in pairs if not any(expected_matches([pair], items, 0.8))]
+    assert pairs[-1] in clean and (None, items[4][1]) not in clean
     assert kept.columns == docs.columns
     assert in_order(kept.select("doc_id", "text").collect()) == in_order(clean)
 
@@ -66,3 +69,4 @@ def test_empty_tables_have_no_matches(spark):
     for pairs, items in (some, []), ([], some), ([(1, None)], some):
         docs, benchmark = made_up.documents(spark, pairs), made_up.rows(spark, ITEMS, items)
         assert decontamination.contaminated(docs, benchmark).isEmpty()
+        assert decontamination.drop_contaminated(docs, benchmark).count() == len(pairs)

@@ -63,9 +63,19 @@ def test_groups_equal_those_of_all_pairs(spark):
 
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    firsts = [(number,) for number, _, first in expected if number in (first, None)]
-    firsts.remove((-7,))
-    assert in_order(kept.select("doc_id").collect()) == in_order(firsts)
+    firsts = {min(group[value]): first for _, value, first in expected}
+    found = [(min(group[fingerprint(row.text)]), row.doc_id) for row in kept.collect()]
+    assert sorted(found) == sorted(firsts.items())
+
+
+def test_one_row_of_each_group_stays_when_ids_are_shared_or_missing(spark):
+    a, b, c, d = (made_up.prose(random.Random(seed), 40).lower() for seed in range(4))
+    pairs = [(1, a), (5, a), (None, a), (5, b), (7, b), (None, c), (None, c), (None, f"{c} ")]
+    docs = made_up.documents(spark, [*pairs, (9, d), (9, f"{d}\n"), (9, d)])
+    one, many = (simhash.drop_near_duplicates(docs.repartition(n)).collect() for n in (1, 5))
+    assert in_order(one) == in_order(many)
+    kept = in_order((row.doc_id, row.text.strip()) for row in one)
+    assert kept == [(None, c), (1, a), (5, b), (9, d)]
 
 
 @pytest.mark.parametrize(("distance", "max_shard"), [(3, 2048), (3, 60), (1, 60), (5, 2048)])

@@ -59,15 +59,14 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``rejected``; a null id never is."""
-    ids = broadcast_if_small(settle(rejected.select("doc_id")), otherwise="shuffle_hash")
-    return docs.join(ids, "doc_id", "left_anti").select(*map(quoted, docs.columns))
+def among(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` and :func:`row_key` are ``listed``, which is read twice."""
+    return _filtered(docs, listed, "left_semi")
 
 
-def quoted(name: str) -> Column:
-    """The column of exactly this name, dots and backticks included."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """All documents but those :func:`among` the ``listed``."""
+    return _filtered(docs, listed, "left_anti")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
@@ -111,6 +110,13 @@ def text_column(
     return from_text(F.col("text").cast("string"))
 
 
+def _filtered(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    id_name, key_name = spare_name(docs, "listed_id"), spare_name(docs, "row_key")
+    keys = listed.select("doc_id", "row_key").toDF(id_name, key_name)
+    is_same = F.col("doc_id").eqNullSafe(F.col(id_name)) & (row_key() == F.col(key_name))
+    return docs.join(broadcast_if_small(keys, otherwise="shuffle_hash"), is_same, how)
+
+
 class _ByValue:
     def __init__(self, value: Any) -> None:
         self.value = value

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import distinct, find, mix, offsets_of, ranges, rolling, runs
-from tillwatch.llm.corpus import settle, ship, texts_of, without
+from tillwatch.llm.corpus import row_key, settle, ship, text_column, texts_of, without
 from tillwatch.llm.words import ALPHANUMERIC, Words, chunks
 from tillwatch.validation import require_columns
 
 MAX_BROADCAST_TEXT_BYTES = 8 * 1024 * 1024
+MISS_PROBABILITY = 1e-9
 
 _SMALLEST_TILE = 8
-_MATCH = "doc_id long, item_id long, item_shingles long, shared_shingles long"
+_CHUNK_BYTES = 512 * 1024
+_MATCH = "doc_id long, row_key long, item_id long, item_shingles long, shared_shingles long"
 
 
 def contaminated(
@@ -36,7 +38,7 @@ def contaminated(
     benchmark: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    miss_probability: float = 1e-9,
+    miss_probability: float = MISS_PROBABILITY,
     max_broadcast_bytes: int = MAX_BROADCAST_TEXT_BYTES,
 ) -> DataFrame:
     """The pairs of ``doc_id`` and ``item_id`` whose ``containment`` reaches ``threshold``.
@@ -48,25 +50,30 @@ def contaminated(
 
     A benchmark with over ``max_broadcast_bytes`` of text is searched for in several passes.
     """
-    if not 0 < threshold <= 1 or not 0 < miss_probability < 1:
-        raise ValueError("threshold and miss_probability must be shares above 0")
-    require_columns(benchmark, ["item_id", "text"], "benchmark")
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
-    found = []
-    for part in _parts(items, max_broadcast_bytes):
-        index = ItemIndex(part.toArrow(), shingle_words, threshold, miss_probability)
-        shipped = ship(docs.sparkSession, index)
-        found.append(settle(texts_of(docs).mapInArrow(partial(_matches, index=shipped), _MATCH)))
-        shipped.destroy()
-    containment = F.col("shared_shingles") / F.col("item_shingles")
-    return reduce(DataFrame.unionByName, found).withColumn("containment", containment)
+    index_of = _index_builder(shingle_words, threshold, miss_probability)
+    found = _search(docs, map(index_of, _parts(benchmark, max_broadcast_bytes))).drop("row_key")
+    return found.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame,
+    benchmark: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    miss_probability: float = MISS_PROBABILITY,
+    max_broadcast_bytes: int = MAX_BROADCAST_TEXT_BYTES,
 ) -> DataFrame:
-    """The documents whose id is not :func:`contaminated`."""
-    return without(docs, contaminated(docs, benchmark, shingle_words, threshold))
+    """The rows that are not :func:`contaminated`. Each is judged by its own text, whatever its id.
+
+    With a benchmark that fits one broadcast, this is a filter: one pass and no shuffle.
+    """
+    require_columns(docs, ["doc_id", "text"], "documents")
+    index_of = _index_builder(shingle_words, threshold, miss_probability)
+    parts = _parts(benchmark, max_broadcast_bytes)
+    if len(parts) > 1:
+        leaks = _search(docs, map(index_of, parts)).select("doc_id", "row_key")
+        return without(docs, settle(leaks.distinct()))
+    return docs.where(~text_column(docs.sparkSession, index_of(parts[0]), "boolean", _CHUNK_BYTES))
 
 
 class ItemIndex:
@@ -87,6 +94,12 @@ class ItemIndex:
         for (length, tile), shingles in members.items():
             self.partitions[length].append(_Partition(shingles, tile, threshold, miss_probability))
 
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """Whether each text contains an item."""
+        has_item = np.zeros(len(texts), bool)
+        has_item[[row for row, *_ in self.matches(Words(texts, ALPHANUMERIC))]] = True
+        return pa.array(has_item)
+
     def matches(self, words: Words) -> Iterator[tuple[int, int | None, int, int]]:
         """The text, the item's id, its shingles and the shared ones, for every verified pair."""
         hashes = words.hashes()
@@ -139,8 +152,28 @@ class _Partition:
         return pairs
 
 
-def _parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
+def _index_builder(
+    shingle_words: int, threshold: float, miss_probability: float
+) -> Callable[[DataFrame], ItemIndex]:
+    if not 0 < threshold <= 1 or not 0 < miss_probability < 1:
+        raise ValueError("threshold and miss_probability must be shares above 0")
+    return lambda part: ItemIndex(part.toArrow(), shingle_words, threshold, miss_probability)
+
+
+def _search(docs: DataFrame, indexes: Iterable[ItemIndex]) -> DataFrame:
+    """The matches of all indexes, of which only one is broadcast at a time."""
+    texts, found = texts_of(docs).withColumn("row_key", row_key()), []
+    for index in indexes:
+        shipped = ship(docs.sparkSession, index)
+        found.append(settle(texts.mapInArrow(partial(_matches, index=shipped), _MATCH)))
+        shipped.destroy()
+    return reduce(DataFrame.unionByName, found)
+
+
+def _parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
     """Cut the items by hash into parts of at most ``max_bytes`` of text, or of a single item."""
+    require_columns(benchmark, ["item_id", "text"], "benchmark")
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     count, size = 1, F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)
     while True:
         part = F.pmod(F.xxhash64("item_id", "text"), count)
@@ -155,8 +188,9 @@ def _shingle_set(words: list[bytes], length: int) -> set[tuple[bytes, ...]]:
 
 
 def _matches(batches: Iterable[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, 512 * 1024):
+    for chunk in chunks(batches, _CHUNK_BYTES):
         if found := list(index.value.matches(Words(chunk["text"], ALPHANUMERIC))):
             rows, *columns = (pa.array(values, pa.int64()) for values in zip(*found))
-            names = ["doc_id", "item_id", "item_shingles", "shared_shingles"]
-            yield pa.record_batch([chunk["doc_id"].take(rows), *columns], names)
+            holders = chunk.select(["doc_id", "row_key"]).take(rows)
+            names = [*holders.schema.names, "item_id", "item_shingles", "shared_shingles"]
+            yield pa.record_batch([*holders.columns, *columns], names)

@@ -17,15 +17,17 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import distinct, offsets_of, portions, ranges, runs
 from tillwatch.llm.components import connected_components, contract
-from tillwatch.llm.corpus import settle, text_column, texts_of, without
+from tillwatch.llm.corpus import among, row_key, settle, text_column, texts_of, without
 from tillwatch.llm.words import LOWER_CASE, Words
 from tillwatch.session import broadcast_if_small, local_table
 
+MAX_SHARD = 2048
+
 _SHINGLE_SEED = 42
 _KEY_BYTES = 3
 _SHARDS_PER_TASK = 128
@@ -35,18 +37,19 @@ _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint``: the bits set in over half the XXH64 hashes of the shingles.
+    """``doc_id``, ``fingerprint`` and ``row_key`` of every row.
 
-    Words are split at ASCII white space and A-Z is lower-cased. A text with fewer words than a
-    shingle is one shingle, and a text without words has the fingerprint 0.
+    A fingerprint has the bits that are set in over half the XXH64 hashes of the shingles. Words are
+    split at ASCII white space and A-Z is lower-cased. A text with fewer words than a shingle is one
+    shingle, and a text without words has the fingerprint 0.
     """
     compute = partial(_fingerprints, shingle_words=shingle_words)
-    fingerprint = text_column(docs.sparkSession, compute, "long")
-    return texts_of(docs).select("doc_id", fingerprint.alias("fingerprint"))
+    fingerprint = text_column(docs.sparkSession, compute, "long").alias("fingerprint")
+    return texts_of(docs).select("doc_id", fingerprint, row_key().alias("row_key"))
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, max_shard: int = 2048
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, max_shard: int = MAX_SHARD
 ) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the least id that links reach.
 
@@ -54,31 +57,25 @@ def near_duplicate_groups(
     any others. A row with a null id links too, but never names its group. Equal fingerprints are
     indexed once, and a shard with more than ``max_shard`` of them is split without losing a link.
     """
-    if not 0 <= max_distance <= 5 or max_shard < 2**max_distance:
-        raise ValueError("max_distance must be from 0 to 5, and max_shard at least 2**max_distance")
-    prints = settle(fingerprints(docs, shingle_words))
-    classes = settle(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    links = spanning_links(classes.select("fingerprint"), max_distance, max_shard)
-    roots = connected_components(links)
-    rooted = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = settle(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    # Adaptive execution splits a hot key only if both sides of the join are plain tables.
-    names = settle(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    groups = prints.join(rooted.join(names, "root"), "fingerprint")
-    return groups.select("doc_id", "fingerprint", "component_id")
+    rows = _with_first_of_group(fingerprints(docs, shingle_words), max_distance, max_shard)
+    return rows.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Keep the document with the least id of each group, and the texts that have no id.
+    """Keep exactly one row of each of the :func:`near_duplicate_groups`: that with the least id.
 
-    A repeated row stays once. Rows that share an id all go if one of them is a near duplicate.
+    A null id comes last, and a hash decides between texts of one id. A repeated row stays once.
+    Rows that share an id but not a group do not affect each other.
     """
-    groups = settle(near_duplicate_groups(docs, shingle_words, max_distance))
-    kept = without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
-    repeated_ids = groups.groupBy("doc_id").count().where(F.col("count") > 1)
-    return kept if repeated_ids.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    rows = _with_first_of_group(fingerprints(docs, shingle_words), max_distance, MAX_SHARD)
+    copies = rows.groupBy("doc_id", "row_key", (F.col("first") == _rank()).alias("stays")).count()
+    surplus = settle(copies.where(~F.col("stays") | (F.col("count") > 1)))
+    kept, repeated = without(docs, surplus), surplus.where("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(among(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def spanning_links(prints: DataFrame, max_distance: int, max_shard: int) -> DataFrame:
@@ -95,6 +92,25 @@ def spanning_links(prints: DataFrame, max_distance: int, max_shard: int) -> Data
     )
 
 
+def _rank() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "row_key")
+
+
+def _with_first_of_group(prints: DataFrame, max_distance: int, max_shard: int) -> DataFrame:
+    """Add ``first`` to the :func:`fingerprints`: the least rank among the rows that links reach."""
+    if not 0 <= max_distance <= 5 or max_shard < 2**max_distance:
+        raise ValueError("max_distance must be from 0 to 5, and max_shard at least 2**max_distance")
+    prints = settle(prints)
+    classes = settle(prints.groupBy("fingerprint").agg(F.min(_rank()).alias("rank")))
+    links = spanning_links(classes.select("fingerprint"), max_distance, max_shard)
+    roots = connected_components(links)
+    rooted = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = settle(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    # Adaptive execution splits a hot key only if both sides of the join are plain tables.
+    firsts = settle(rooted.groupBy("root").agg(F.min("rank").alias("first")))
+    return prints.join(rooted.join(firsts, "root").select("fingerprint", "first"), "fingerprint")
+
+
 def _key_masks(min_shared: int) -> list[int]:
     """Masks of a few bytes each, such that any ``min_shared`` positions exceed one of them."""
     width = min(_KEY_BYTES, min_shared - 1)
