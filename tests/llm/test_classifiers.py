@@ -1,6 +1,7 @@
 """Both classifiers on made-up texts and labels; ``test_queries`` has their held-out accuracy."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -89,3 +90,18 @@ def test_character_ngrams_catch_a_new_spelling_and_toxic_rows_go(spark, examples
     docs = made_up.documents(spark, enumerate(texts))
     kept = toxicity.drop_toxic(docs, toxicity.train(*examples), 0.3)
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, 2]
+
+
+def test_a_rare_insult_is_learned_from_the_few_texts_that_repeat_it(spark):
+    chance = random.Random(16)
+
+    def text(insult):
+        words = ["".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(150)]
+        words[::30] = [insult + word[len(insult) :] for word in words[::30]]
+        return " ".join(words)
+
+    insults = ["znur"] * 2 + ["glorb"] * 18 + [""] * 130
+    docs = made_up.documents(spark, enumerate(map(text, insults)))
+    labels = made_up.rows(spark, LABELS, [(n, 0, int(bool(i))) for n, i in enumerate(insults)])
+    scores = toxicity.train(docs, labels)(pa.array(map(text, ["znur", ""] * 10))).to_pylist()
+    assert min(scores[::2]) >= 0.3 > max(scores[1::2])

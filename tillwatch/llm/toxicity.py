@@ -1,8 +1,9 @@
 """A toxicity classifier on character n-grams with naive Bayes scaling (Wang and Manning, 2012).
 
-Spark counts in how many toxic and clean examples each hashed n-gram occurs. The log of the ratio
-scales that n-gram's feature, so the penalty of the logistic regression that follows falls lightly
-on n-grams that tell the classes apart and heavily on the rest.
+Spark counts how often each hashed n-gram occurs in toxic and in clean examples. The log of the
+ratio, shrunk where little supports it, scales that n-gram's feature. The penalty of the logistic
+regression that follows then falls lightly on n-grams that tell the classes apart and heavily on the
+rest.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import total
 from tillwatch.llm.arrays import GOLDEN, distinct, offsets_of
 from tillwatch.llm.buckets import Exchange
 from tillwatch.llm.corpus import labelled_sample, settle, text_column
@@ -31,6 +31,8 @@ _BUCKET_CELLS = 2 * 2**_HASH_BITS // _COUNT_BUCKETS
 _CHUNK_BYTES = 128 * 1024
 # Added to the length of every text, so that one n-gram in a tiny text is not taken as dense.
 _PADDING_CHARS = 200
+# Repeats are evidence too, but one example weighs no more than this for an n-gram's ratio.
+_MAX_EXAMPLE_WEIGHT = 4
 
 _SPARSE_ROW = "array<struct<column: int, value: float>>"
 
@@ -90,7 +92,7 @@ def train(
     lengths: Sequence[int] = range(3, 9),
     max_features: int = 4096,
     max_examples: int = 16_000,
-    penalty: float = 0.5,
+    penalty: float = 0.125,
 ) -> ToxicityModel:
     """Fit the classifier on the texts that ``labels`` marks with 0 or 1.
 
@@ -123,20 +125,23 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def _choose_features(examples: DataFrame, lengths: Sequence[int], max_features: int) -> Features:
-    size, positives = examples.select(F.count("*"), total("label")).first()
-    exchange = Exchange(_COUNT_BUCKETS, cell=np.int32, holders=np.min_scalar_type(size))
+    count_type = np.min_scalar_type(_MAX_EXAMPLE_WEIGHT * examples.count())
+    exchange = Exchange(_COUNT_BUCKETS, cell=np.int32, count=count_type)
 
     def most_telling(bucket: pa.Table) -> pa.Table:
         clean, toxic = np.bincount(*exchange.unpack(bucket), _BUCKET_CELLS).reshape(-1, 2).T
-        held, prior = clean + toxic, (positives + 1) / (size + 2)
-        chi_square = (toxic * size - held * positives) ** 2 / (held * (size - held)).clip(min=1)
+        # A bucket is a random share of all n-grams, so its own sums stand for those of the classes.
+        held, all_clean, all_toxic = clean + toxic, clean.sum(), toxic.sum()
+        excess = toxic * all_clean - clean * all_toxic
+        chi_square = excess**2 / (held * all_clean * all_toxic).clip(min=1)
         best = np.argsort(-chi_square, kind="stable")[:max_features]
-        # One imagined holder, shared out like the labels, pulls a rare n-gram's ratio towards 0.
+        # One imagined occurrence, shared out like all others, keeps the ratio finite.
+        prior = (all_toxic + 1) / (all_clean + all_toxic + 2)
         ratio = np.log((toxic[best] / prior + 1) / (clean[best] / (1 - prior) + 1))
         gram = bucket["bucket"][0].as_py() * len(held) + best
         return pa.table({"gram": gram, "ratio": ratio, "chi_square": chi_square[best]})
 
-    counts = examples.mapInArrow(partial(_holders, exchange, lengths), exchange.schema)
+    counts = examples.mapInArrow(partial(_occurrences, exchange, lengths), exchange.schema)
     best = (
         exchange.deliver(counts)
         .applyInArrow(most_telling, "gram long, ratio double, chi_square double")
@@ -145,21 +150,33 @@ def _choose_features(examples: DataFrame, lengths: Sequence[int], max_features:
         .limit(max_features)
         .toArrow()
     )
-    return Features(lengths, best["gram"].to_numpy(), best["ratio"].to_numpy())
+    grams, ratios, chi_squares = (column.to_numpy() for column in best.columns)
+    return Features(lengths, grams, _shrunk(ratios, np.sqrt(chi_squares)))
 
 
-def _holders(
+def _shrunk(ratios: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """Take from each ratio the share of its evidence that chance explains.
+
+    Of millions of n-grams, many look telling by luck, and the weakest that were chosen show how
+    much. The strongest keep at least half, also if all are alike.
+    """
+    luck = evidence.min(initial=evidence.max(initial=0) / 2)
+    return ratios * (1 - luck / evidence)
+
+
+def _occurrences(
     exchange: Exchange, lengths: Sequence[int], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """How many texts of a task have each n-gram, in one cell for each n-gram and label."""
-    holders = np.zeros(_COUNT_BUCKETS * _BUCKET_CELLS, np.int32)
+    """How often the texts of a task have each n-gram, in one cell for each n-gram and label."""
+    totals = np.zeros(_COUNT_BUCKETS * _BUCKET_CELLS, np.int32)
     for chunk in chunks(batches, _CHUNK_BYTES):
-        held = np.zeros(0, np.int64)
+        held = counts = np.zeros(0, np.int64)
         for grams in _grams(*_characters(chunk["text"]), lengths):
-            held, _ = distinct(np.append(held, grams))
+            held, counts = distinct(np.append(np.repeat(held, counts), grams))
+            counts = counts.clip(max=_MAX_EXAMPLE_WEIGHT).astype(np.int32)
         label = chunk["label"].to_numpy()[held >> _HASH_BITS]
-        np.add.at(holders, (held & _HASH_MASK) * 2 + label, np.int32(1))
-    for bucket, counts in enumerate(np.split(holders, _COUNT_BUCKETS)):
+        np.add.at(totals, (held & _HASH_MASK) * 2 + label, counts)
+    for bucket, counts in enumerate(np.split(totals, _COUNT_BUCKETS)):
         cells = np.flatnonzero(counts)
         yield exchange.pack(np.full(len(cells), bucket), cells, counts[cells])
 
