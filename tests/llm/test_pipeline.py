@@ -37,7 +37,8 @@ def test_each_stage_takes_out_its_own_cases(spark, data_dir, tmp_path):
     assert all(kept.dtypes == docs.dtypes for kept in filtered)
     ids = [{row.doc_id for row in kept.collect()} for kept in (docs, *filtered, pieces)]
     dropped = [before - after for before, after in zip(ids, ids[1:])]
-    assert dropped == [{2}, {3, 1001, 1002}, {5}, {6}, set()]
+    # Both rows without an id are copies of rows that have one.
+    assert dropped == [{2}, {3, 1001, 1002, None}, {5}, {6}, set()]
     shortened = filtered[-1].where("doc_id = 4").first()
     assert (words_of(shortened.text), shortened.n_chars) == (words_of(own), len(own))
 
