@@ -6,6 +6,8 @@ import random
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from tests import builders
 from tests.builders import HEADER, RUN_TIME, csv_line, envelope, transaction, values
 from tillwatch import schemas
@@ -51,10 +53,37 @@ def test_any_text_survives_landing_unchanged(spark, lake):
 
 def test_landing_again_replaces_records_and_malformed_lines(spark, lake):
     landing.land_records(lake, lines_table(spark, [csv_line(transaction(1)), "cut, short"]))
-    assert values(lake.read(bronze.MALFORMED_LINES, schemas.SOURCE_LINES), "line") == ["cut, short"]
+    assert values(bronze.read_malformed(lake), "line") == ["cut, short"]
     landing.land_records(lake, lines_table(spark, [HEADER, csv_line(transaction(2))]))
     assert values(bronze.read_batch(lake), "row_no", "trans_num") == [(2, "t2")]
-    assert lake.read(bronze.MALFORMED_LINES, schemas.SOURCE_LINES).isEmpty()
+    assert bronze.read_malformed(lake).isEmpty()
+
+
+def test_landing_reads_each_line_once_and_keeps_malformed_ones_unchanged(spark, lake):
+    broken = [' "open, quote ', '""', "#\\,\r\tÜ\uffff", "line_id,file_name", "x" * 50_000]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    lines = lines_table(spark, [HEADER, csv_line(transaction()), *broken])
+    assert landing.land_records(lake, lines.mapInArrow(counted, lines.schema)).count() == 1
+    assert values(bronze.read_malformed(lake), "line") == sorted(broken)
+    assert reads.value == 2 + len(broken)
+
+
+def test_a_landing_that_dies_leaves_bronze_as_it_was(spark, lake):
+    lines = lines_table(spark, [csv_line(transaction(1)), "cut, short"])
+    dying = lines.mapInArrow(lambda batches: (1 / 0 for _ in batches), lines.schema)
+    for records, malformed in ([], []), (["t1"], ["cut, short"]):
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            landing.land_records(lake, dying)
+        assert bronze.has_records(lake) == bool(records)
+        assert values(bronze.read_batch(lake), "trans_num") == records
+        assert values(bronze.read_malformed(lake), "line") == malformed
+        landing.land_records(lake, lines)
 
 
 def test_split_writes_a_csv_folder_with_headers_per_path(spark, lake):

@@ -35,7 +35,7 @@ class Workspace:
         return self._offering("source_lines").stream("source_lines", Work.HEAVY)
 
     def batch(self) -> DataFrame:
-        if self.lake.has(bronze.BATCH_RECORDS):
+        if bronze.has_records(self.lake):
             return bronze.read_batch(self.lake)
         return self.table("bronze_batch")
 

@@ -25,27 +25,25 @@ _HEADER_LINE = rf'\A{_FIELD},("?){schemas.TRANSACTION_FIELDS[0]}\1(?:,|\z)'
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_kind``: blank lines and headers are skipped, the rest is a record or malformed."""
     require_columns(lines, schemas.SOURCE_LINES.names, "the table of delivered lines")
-    line = F.col("line")
-    kind = (
-        F.when(line.isNull() | (F.trim(line) == "") | line.rlike(_HEADER_LINE), SKIPPED)
-        .when(line.rlike(_RECORD_LINE), RECORD)
-        .otherwise(MALFORMED)
-    )
+    well_formed = F.col("line").rlike(_RECORD_LINE)
+    kind = F.when(_is_skipped(), SKIPPED).when(well_formed, RECORD).otherwise(MALFORMED)
     return lines.withColumn("line_kind", kind)
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """One row of unchanged text fields per well-formed line; an empty field is null."""
-    cells = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({_FIELD}),"))
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Records and malformed lines from one pass, told apart by ``line_kind``.
 
-    def field(place: int) -> Column:
-        cell = F.col("cells")[place]
-        unquoted = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(~cell.isin("", '""'), F.when(cell.startswith('"'), unquoted).otherwise(cell))
+    A record has the fields of :func:`parse_records`, and a malformed line only its ``line``.
+    """
+    is_record, line = F.col("line_kind") == RECORD, F.col("line")
+    kept = classify_lines(lines).where(~_is_skipped())
+    set_aside = F.when(~is_record, line).alias("line")
+    return _cut_into_fields(kept, F.when(is_record, line), "line_kind", set_aside)
 
-    fields = (field(place).alias(name) for place, name in enumerate(schemas.DELIVERED_RECORD.names))
-    records = _lines_of_kind(lines, RECORD).withColumn("cells", cells)
-    return records.select("line_id", "file_name", *fields)
+
+def parse_records(lines: DataFrame) -> DataFrame:
+    """One row of unchanged text fields per well-formed line; an empty field is null."""
+    return _cut_into_fields(_lines_of_kind(lines, RECORD), F.col("line"))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -67,3 +65,20 @@ def assign_ingest_path(records: DataFrame, cutoff: datetime) -> DataFrame:
 
 def _lines_of_kind(lines: DataFrame, kind: str) -> DataFrame:
     return classify_lines(lines).where(F.col("line_kind") == kind).drop("line_kind")
+
+
+def _is_skipped() -> Column:
+    line = F.col("line")
+    return line.isNull() | (F.trim(line) == "") | line.rlike(_HEADER_LINE)
+
+
+def _cut_into_fields(lines: DataFrame, record: Column, *more: Column | str) -> DataFrame:
+    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+
+    def field(place: int) -> Column:
+        cell = F.col("cells")[place]
+        unquoted = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(~cell.isin("", '""'), F.when(cell.startswith('"'), unquoted).otherwise(cell))
+
+    fields = (field(place).alias(name) for place, name in enumerate(schemas.DELIVERED_RECORD.names))
+    return lines.withColumn("cells", cells).select("line_id", "file_name", *fields, *more)

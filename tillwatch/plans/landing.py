@@ -20,12 +20,11 @@ OUTBOX = "delivery/outbox"
 
 
 def land_records(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Replace the Bronze batch folder with the delivered records, and return them as landed."""
-    run_together(
-        lake.spark,
-        lambda: bronze.write_records(lake, delivery.parse_records(lines)),
-        lambda: _set_malformed_aside(lake, lines),
-    )
+    """Replace the Bronze records with the delivered ones, and return them as landed.
+
+    The same pass sets the malformed lines aside. A landing that fails leaves the last one in place.
+    """
+    bronze.commit_lines(lake, bronze.write_lines(lake, delivery.parse_lines(lines)))
     return bronze.read_records(lake)
 
 
@@ -52,16 +51,16 @@ def land_both_paths(lake: Lake, lines: DataFrame, cutoff: datetime, run_time: da
     land as CSV. The outbox is written in line order, so a record keeps its turn at the gate.
     """
     bronze.require_events_from(lake, feed=False)
-    with cached(delivery.assign_ingest_path(delivery.parse_records(lines), cutoff)) as placed:
+    with cached(delivery.assign_ingest_path(delivery.parse_lines(lines), cutoff)) as placed:
         later = placed.where(_is_event()).orderBy("line_id")
         envelopes = events.wrap_in_envelopes(later, wall_clock(run_time))
-        run_together(
+        written, _ = run_together(
             lake.spark,
-            lambda: bronze.write_records(lake, placed.where(~_is_event())),
+            lambda: bronze.write_lines(lake, placed.where(~_is_event())),
             lambda: lake.replace(OUTBOX, envelopes.select("body"), "text"),
-            lambda: _set_malformed_aside(lake, lines),
         )
     capture_envelope_files(lake, lake.path(OUTBOX))
+    bronze.commit_lines(lake, written)
 
 
 def capture_envelope_files(lake: Lake, path: str) -> None:
@@ -71,9 +70,5 @@ def capture_envelope_files(lake: Lake, path: str) -> None:
     lake.replace(bronze.EVENTS, captured, "json", ["partition_id"], **bronze.JSON_OPTIONS)
 
 
-def _set_malformed_aside(lake: Lake, lines: DataFrame) -> None:
-    lake.replace(bronze.MALFORMED_LINES, delivery.malformed_lines(lines).hint("rebalance"))
-
-
 def _is_event() -> Column:
     return F.col("ingest_path") == schemas.STREAMING

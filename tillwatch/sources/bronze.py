@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillwatch import schemas
-from tillwatch.sources import storage
-from tillwatch.sources.lake import Lake
+from tillwatch.operators.delivery import MALFORMED, RECORD
+from tillwatch.session import local_table, session_options
+from tillwatch.sources import storage, versions
+from tillwatch.sources.lake import Lake, partition
 from tillwatch.validation import ContractError
 
 BATCH_RECORDS = "bronze/batch"
-MALFORMED_LINES = "bronze/malformed"
 EVENTS = "bronze/events"
 
 # Text survives a write and a read unchanged: quotes are doubled and spaces are kept.
@@ -25,15 +26,36 @@ CSV_OPTIONS = {
 # Arrival times keep their microseconds.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+_LANDED_LINES = schemas.combined(schemas.LANDED_RECORDS, schemas.text("line"))
 
-def write_records(lake: Lake, records: DataFrame) -> None:
-    """Replace the landed historical records."""
-    lake.replace(BATCH_RECORDS, records.select(*schemas.LANDED_RECORDS.names), "csv", **CSV_OPTIONS)
+
+def write_lines(lake: Lake, parsed: DataFrame) -> str:
+    """Write records and malformed lines below a new folder, unseen until :func:`commit_lines`."""
+    folder = f"write_id={versions.new_write_id()}"
+    writer = parsed.select(*_LANDED_LINES.names, "line_kind").write.options(**CSV_OPTIONS)
+    with session_options(lake.spark, storage.WRITE_UNSORTED):
+        writer.partitionBy("line_kind").csv(lake.path(f"{BATCH_RECORDS}/{folder}"))
+    return folder
+
+
+def commit_lines(lake: Lake, folder: str) -> None:
+    """Let a written folder replace the landed records and the malformed lines, both at once."""
+    versions.commit_anew(lake, BATCH_RECORDS, folder=folder)
+
+
+def has_records(lake: Lake) -> bool:
+    """Whether a landing has been completed."""
+    return versions.latest(lake, BATCH_RECORDS) is not None
 
 
 def read_records(lake: Lake) -> DataFrame:
     """The landed historical records, each with the line and the file that delivered it."""
-    return lake.read(BATCH_RECORDS, schemas.LANDED_RECORDS, "csv", **CSV_OPTIONS)
+    return _read_lines(lake, RECORD).select(*schemas.LANDED_RECORDS.names)
+
+
+def read_malformed(lake: Lake) -> DataFrame:
+    """The lines that the last landing set aside, in the shape of ``source_lines``."""
+    return _read_lines(lake, MALFORMED).select(*schemas.SOURCE_LINES.names)
 
 
 def read_batch(lake: Lake) -> DataFrame:
@@ -62,3 +84,11 @@ def require_events_from(lake: Lake, *, feed: bool) -> None:
     if lake.has(EVENTS) and lake.has(f"{EVENTS}/_spark_metadata") != feed:
         origin = "files" if feed else "a feed"
         raise ContractError(f"the Bronze events of this lake are captured from {origin}")
+
+
+def _read_lines(lake: Lake, kind: str) -> DataFrame:
+    landed = versions.latest(lake, BATCH_RECORDS)
+    if not landed:
+        return local_table(lake.spark, [], _LANDED_LINES)
+    table = partition(f"{BATCH_RECORDS}/{landed['folder']}", line_kind=kind)
+    return lake.read(table, _LANDED_LINES, "csv", **CSV_OPTIONS)

@@ -35,9 +35,6 @@ FIGURES_SCHEMA = (
 # Silver's columns are among those of quarantine, and the others stay null in its files.
 _STORED = schemas.combined(schemas.QUARANTINE, schemas.typed("enqueued_time", "load_id", "verdict"))
 
-# With a file open for each of its folders, a task need not sort what it writes.
-_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-
 
 @dataclass(frozen=True)
 class Contents:
@@ -131,7 +128,7 @@ def write_records(
         records = records.withColumn("write_id", F.concat(F.lit(f"{write_id}-"), "load_id"))
         target, layout = RECORDS, ["write_id", *layout]
     writer = records.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*layout)
-    with session_options(records.sparkSession, _WRITE_UNSORTED):
+    with session_options(records.sparkSession, storage.WRITE_UNSORTED):
         writer.parquet(lake.path(target), mode="append")
     return ["/".join(path.split("/")[-3:]) for path in storage.matching(lake.spark, pattern)]
 

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 MEGABYTE = 1024 * 1024
 
+# With a file open for each of its few folders, a task need not sort what it writes.
+WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 _FILE_BYTES = 64 * MEGABYTE
 _BATCH_BYTES_PER_CORE = 256 * MEGABYTE
 
