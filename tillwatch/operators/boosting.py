@@ -1,27 +1,49 @@
-"""Fitting the fraud classifier with MLlib, and turning it into a table of trees."""
+"""Fitting the fraud classifier, and turning it into a table of trees.
+
+The rows are binned once and stay on the executors as blocks of columns. For each level of a tree,
+one job without a shuffle sums them by node, feature and bin, and the splits are chosen from that.
+"""
 
 from __future__ import annotations
 
+import gc
 import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.numbers import is_missing
+from tillwatch.kernels.draws import sampled_places
+from tillwatch.kernels.growth import Settings, grow
+from tillwatch.kernels.histograms import blocks_of, cuts_of, sample_of, with_tree
 from tillwatch.operators.features import with_features
+from tillwatch.operators.models import SavedModel
 from tillwatch.operators.sampling import DEFAULT_SEED
-from tillwatch.session import materialize
+from tillwatch.operators.scoring import with_probability
+from tillwatch.session import local_table, materialize
+from tillwatch.validation import checked
 
-# MLlib takes only finite values. Infinities are pulled in to this limit, and a missing value sits
-# at its negative, which is the same as sending it left at every split.
+# Thresholds lie halfway between values. Infinities are pulled in to this limit, and a missing value
+# sits at its negative, which is the same as sending it left at every split.
 _VALUE_LIMIT = 1e300
 
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 2_000_000
+_MIN_ROWS_PER_SHARD = 10_000
+_MAX_ROWS_PER_SHARD = 2_000_000
+_MIN_ROWS_PER_TASK = 100_000
+_MAX_ROWS_PER_TASK = 4_000_000
+_ROWS_PER_BLOCK = 65_536
+_ROWS_FOR_CUTS = 10_000
+_TASKS_PER_MERGE = 64
+_TREES_PER_CHECKPOINT = 20
+_OBJECTS_WORTH_FREEZING = 20_000
 
 
 @dataclass(frozen=True)
@@ -37,91 +59,198 @@ class BoostingParameters:
     max_bins: int = 64
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        shares = (self.learning_rate, self.row_share, self.feature_share)
+        if not all(0 < share <= 1 for share in shares):
+            raise ValueError("the learning rate and the shares must be above 0 and at most 1")
+        if self.trees < 1 or self.max_depth < 0 or self.min_rows_per_leaf < 1 or self.max_bins < 2:
+            raise ValueError("a model needs at least 1 tree of depth 0, 1 row per leaf and 2 bins")
+
+
+@dataclass(frozen=True)
+class FittedModel:
+    """A model that is not saved yet: per boosting round, the nodes of its tree."""
+
+    trees: list[list[dict]]
+
 
 def fit_classifier(
     history: DataFrame, frauds: int, others: int, parameters: BoostingParameters
-) -> GBTClassificationModel:
+) -> FittedModel:
     """Fit boosted trees with logistic loss on all of ``history``, whose class counts are given.
 
     Fraud is rare, so each fraud weighs ``others / frauds`` and both classes count the same.
 
-    MLlib draws its samples partition by partition. The rows are therefore dealt and ordered by
-    their ids, so that rows and seed decide the model, whatever the files and the cluster are like.
+    Samples are drawn shard by shard. The rows are therefore dealt and ordered by their ids, so
+    that rows and seed decide the draws, whatever the files and the cluster are like.
     """
-    weight = F.when(F.col("is_fraud") == 1, others / frauds).otherwise(1.0)
+    rows = frauds + others
     laid_out = (
         history.select("event_id", "is_fraud", *schemas.FEATURE_INPUTS)
-        .repartition(_tasks_for(frauds + others), "event_id")
+        .repartition(_shards_for(rows), "event_id")
         .sortWithinPartitions("event_id")
     )
-    examples = with_features(laid_out).select(_vector(), "is_fraud", weight.alias("weight"))
-    return GBTClassifier(
-        labelCol="is_fraud",
-        weightCol="weight",
-        maxIter=parameters.trees,
-        maxDepth=parameters.max_depth,
-        stepSize=parameters.learning_rate,
-        subsamplingRate=parameters.row_share,
-        featureSubsetStrategy=str(float(parameters.feature_share)),
-        minInstancesPerNode=parameters.min_rows_per_leaf,
-        maxBins=parameters.max_bins,
-        seed=parameters.seed,
-    ).fit(materialize(examples))
-
-
-def predict(model: GBTClassificationModel, transactions: DataFrame) -> DataFrame:
+    label = F.col("is_fraud")
+    is_fraud = checked(label == 1, label.isNotNull() & label.isin(0, 1), "a label is not 0 or 1")
+    examples = materialize(
+        with_features(laid_out).select(*map(_limited, schemas.FEATURES), is_fraud.alias("is_fraud"))
+    )
+    settings = Settings(
+        _cuts(examples, rows, others / frauds, parameters),
+        others / frauds,
+        parameters.max_depth,
+        parameters.learning_rate,
+        parameters.feature_share,
+        parameters.min_rows_per_leaf,
+        parameters.seed,
+    )
+    tasks = _tasks_for(rows, history.sparkSession.sparkContext.defaultParallelism)
+    blocks = _blocks(examples, settings.cuts, parameters, tasks)
+    if tasks == 1:
+        return FittedModel(_boost_within_task(blocks, settings, parameters.trees))
+    return FittedModel(_boost_across_tasks(blocks, settings, parameters.trees))
+
+
+def predict(model: FittedModel, transactions: DataFrame) -> DataFrame:
     """``transactions`` with the ``fraud_probability`` of a model that is not saved yet."""
-    scored = model.transform(with_features(transactions).select(*transactions.columns, _vector()))
-    probability = vector_to_array(F.col("probability"))[1]
-    return scored.select(*transactions.columns, probability.alias("fraud_probability"))
+    trees = exported_trees(transactions.sparkSession, model, "unsaved")
+    scorer = SavedModel("unsaved", "unsaved", 0.0, trees, sum(map(len, model.trees)))
+    scored = with_probability(with_features(transactions), scorer)
+    return scored.select(*transactions.columns, "fraud_probability")
 
 
-def exported_trees(spark: SparkSession, saved_model: str, run_id: str) -> DataFrame:
-    """The trees of the MLlib model saved at ``saved_model``, in the shape of ``model_trees``.
+def exported_trees(spark: SparkSession, model: FittedModel, run_id: str) -> DataFrame:
+    """The trees of ``model`` in the shape of ``model_trees``.
 
     Trained and imported runs then share one registry, one scorer and one explainer.
     """
-    nodes = spark.read.parquet(f"{saved_model}/data").toDF("tree_no", "node")
-    weights = spark.read.parquet(f"{saved_model}/treesMetadata").toDF("tree_no", "about", "weight")
-    trees = nodes.groupBy("tree_no").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    converted = trees.join(weights, "tree_no").withColumn("nodes", F.transform("nodes", _as_node))
-    return converted.select(
-        (F.col("tree_no") + 1).cast("bigint").alias("tree_id"),
-        F.lit(run_id).alias("run_id"),
-        (F.col("tree_no") + 1).alias("boost_round"),
-        *(f"nodes.{name}" for name in schemas.MODEL_TREES.names[3:]),
-    )
+    trees = [
+        {"tree_id": number, "run_id": run_id, "boost_round": number}
+        | {name: [node[name] for node in nodes] for name in nodes[0]}
+        for number, nodes in enumerate(model.trees, 1)
+    ]
+    return local_table(spark, trees, schemas.MODEL_TREES)
+
+
+def _shards_for(rows: int) -> int:
+    return math.ceil(max(math.sqrt(rows / _MIN_ROWS_PER_SHARD), rows / _MAX_ROWS_PER_SHARD))
+
+
+def _tasks_for(rows: int, cores: int) -> int:
+    """Every level of every tree is a job, so its tasks run in as few full waves as they can."""
+    waves = math.ceil(rows / (cores * _MAX_ROWS_PER_TASK))
+    return min(math.ceil(rows / _MIN_ROWS_PER_TASK), max(waves * cores, 2))
+
 
+def _limited(name: str) -> Column:
+    value = F.col(name).cast("double")
+    inside = F.greatest(F.least(value, F.lit(_VALUE_LIMIT)), F.lit(-_VALUE_LIMIT))
+    return F.when(is_missing(value), -_VALUE_LIMIT).otherwise(inside).alias(name)
 
-def _tasks_for(rows: int) -> int:
-    """Every level of every tree is a job, so tasks grow in size as well as in number."""
-    return math.ceil(max(math.sqrt(rows / _MIN_ROWS_PER_TASK), rows / _MAX_ROWS_PER_TASK))
-
-
-def _as_node(node: Column) -> Column:
-    is_split = node["leftChild"] != -1
-    cover = node["impurityStats"][0]
-    # MLlib goes left up to and including its threshold, a saved tree only below its condition.
-    threshold = F.get(node["split"]["leftCategoriesOrThreshold"], 0)
-    condition = F.reflect(F.lit("java.lang.Math"), F.lit("nextUp"), threshold).cast("double")
-    # MLlib's weighted sum of trees is half the log-odds.
-    log_odds = 2 * F.col("weight") * node["prediction"]
-    return F.struct(
-        node["leftChild"].alias("left_children"),
-        node["rightChild"].alias("right_children"),
-        node["split"]["featureIndex"].alias("split_indices"),
-        F.when(is_split, condition).otherwise(0.0).alias("split_conditions"),
-        is_split.alias("default_left"),
-        F.when(is_split, 0.0).otherwise(log_odds).alias("leaf_values"),
-        cover.alias("covers"),
-        F.when(is_split, node["gain"] * cover).otherwise(0.0).alias("gains"),
+
+def _cuts(
+    examples: DataFrame, rows: int, fraud_weight: float, parameters: BoostingParameters
+) -> list[np.ndarray]:
+    """Per feature, the thresholds between its bins: quantiles of a sample of bounded size."""
+    bins, seed = min(parameters.max_bins, rows), parameters.seed
+    share = min(max(bins * bins, _ROWS_FOR_CUTS) / rows, 1.0)
+
+    def sampled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = sampled_places(seed, TaskContext.get().partitionId(), share)
+        place, start = next(places), 0
+        for batch in batches:
+            is_drawn = np.zeros(len(batch), bool)
+            while place < start + len(batch):
+                is_drawn[place - start] = True
+                place = next(places)
+            start += len(batch)
+            yield batch.filter(is_drawn)
+
+    sample = examples.mapInArrow(sampled, examples.schema).toArrow()
+    weights = np.where(sample["is_fraud"].to_numpy(), fraud_weight, 1.0)
+    total = examples.agg(F.sum(F.when(F.col("is_fraud"), fraud_weight).otherwise(1.0))).first()[0]
+    return [cuts_of(sample[n].to_numpy(), weights, share * total, bins) for n in schemas.FEATURES]
+
+
+def _blocks(examples: DataFrame, cuts: list, parameters: BoostingParameters, tasks: int) -> RDD:
+    """All examples as binned blocks, dealt evenly and in a fixed order to ``tasks`` partitions."""
+    size = _ROWS_PER_BLOCK
+
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = TaskContext.get().partitionId()
+        for place, block in enumerate(blocks_of(batches, cuts, size)):
+            row = {"shard": shard, "place": place, "block": pickle.dumps(block)}
+            yield pa.RecordBatch.from_pylist([row])
+
+    draws = [
+        (F.rand(parameters.seed + number) < parameters.row_share).alias(f"in_tree_{number}")
+        for number in range(1, parameters.trees + 1)
+    ]
+    dealt = (
+        examples.select("*", *draws)
+        .mapInArrow(packed, "shard bigint, place bigint, block binary")
+        .withColumn("turn", F.col("place") * examples.rdd.getNumPartitions() + F.col("shard"))
+        .repartitionById(tasks, F.pmod("turn", tasks).cast("int"))
+        .sortWithinPartitions("turn")
     )
+    return dealt.rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _boost_across_tasks(blocks: RDD, settings: Settings, count: int) -> list[list[dict]]:
+    """Each tree's blocks derive from the last one's; a checkpoint now and then cuts that chain."""
+    merges = math.ceil(math.log(blocks.getNumPartitions(), _TASKS_PER_MERGE))
+    context, trees, held, saved = blocks.context, [], [], []
+
+    def drawn(own: Iterable[tuple], is_first: bool) -> Iterator[tuple]:
+        # A worker collects garbage after each task. Walking its modules would outlast these tasks.
+        if len(gc.get_objects()) > _OBJECTS_WORTH_FREEZING:
+            gc.freeze()
+        return (sample_of(block, is_first) for block in own)
+
+    def total_of(samples: RDD, function: Callable) -> np.ndarray:
+        return samples.map(function).treeReduce(np.add, merges)
+
+    def discard_oldest_checkpoint() -> None:
+        if written := saved.pop(0).getCheckpointFile():
+            folder = context._jvm.org.apache.hadoop.fs.Path(written)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+    try:
+        for number in range(count):
+            held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            if number % _TREES_PER_CHECKPOINT == 0:
+                blocks.checkpoint()
+                saved.append(blocks)
+            samples = blocks.mapPartitions(partial(drawn, is_first=number == 0))
+            held.append(samples.persist(StorageLevel.MEMORY_AND_DISK))
+            splits, steps, nodes = grow(partial(total_of, samples), settings, number)
+            trees.append(nodes)
+            held.pop().unpersist()
+            if len(held) > 1:
+                held.pop(0).unpersist()
+            if len(saved) > 1:
+                discard_oldest_checkpoint()
+            blocks = blocks.map(partial(with_tree, splits=splits, steps=steps))
+    finally:
+        for rows in held:
+            rows.unpersist()
+        while saved:
+            discard_oldest_checkpoint()
+    return trees
+
+
+def _boost_within_task(blocks: RDD, settings: Settings, count: int) -> list[list[dict]]:
+    """The same rounds for rows that do not fill a second task, and so have no sums to exchange."""
 
+    def total_of(samples: list[tuple], function: Callable) -> np.ndarray:
+        return reduce(np.add, map(function, samples))
 
-def _vector() -> Column:
-    def limited(value: Column) -> Column:
-        inside = F.greatest(F.least(value, F.lit(_VALUE_LIMIT)), F.lit(-_VALUE_LIMIT))
-        return F.when(is_missing(value), -_VALUE_LIMIT).otherwise(inside)
+    def boost(own: Iterable[tuple]) -> Iterator[list[dict]]:
+        own = list(own)
+        for number in range(count):
+            samples = [sample_of(block, number == 0) for block in own]
+            splits, steps, nodes = grow(partial(total_of, samples), settings, number)
+            own = [with_tree(block, splits, steps) for block in own]
+            yield nodes
 
-    values = [limited(F.col(name).cast("double")) for name in schemas.FEATURES]
-    return array_to_vector(F.array(*values)).alias("features")
+    return blocks.mapPartitions(boost).collect()

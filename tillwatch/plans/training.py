@@ -81,8 +81,6 @@ def train_classifier(
         registry.artifact(run_id, "predictions"),
         _prediction_rows(boosting.predict(fitted, evaluation_rows(silver))),
     )
-    saved_at = lake.path(registry.artifact(run_id, "mllib_model"))
-    fitted.write().overwrite().save(saved_at)
 
     manifest = summary.withColumns(
         {
@@ -102,7 +100,7 @@ def train_classifier(
         F.col("features").alias("model_features"),
         F.lit(0.0).alias("base_margin"),
     )
-    trees = materialize(boosting.exported_trees(lake.spark, saved_at, run_id))
+    trees = boosting.exported_trees(lake.spark, fitted, run_id)
 
     model = ModelRegistry(run, trees).open(run_id)
     labelled = predictions.withColumnRenamed("y_true", "is_fraud")
