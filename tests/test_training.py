@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +156,18 @@ def test_a_backtest_never_learns_from_its_month(spark, tmp_path):
         (date(2020, 4, 1), 50, 25, 160, 80, 0.0, 0.5),
         (date(2020, 5, 1), 210, 105, 250, 0, None, None),
     ]
+
+
+def test_the_fits_of_a_backtest_share_the_cores(spark, monkeypatch):
+    rows = [
+        silver_row(n, event_time=datetime(2020, 1 + n // 20, 1), amt=n % 2 * 9.0, is_fraud=n % 2)
+        for n in range(60)
+    ]
+    silver, stump = builders.silver(spark, rows), BoostingParameters(trees=1, max_depth=1)
+    boost = Mock(wraps=boosting._boost_across_tasks)
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(boosting, "_boost_across_tasks", boost)
+    training.backtest(silver, 2, stump)
+    tasks = [call.args[0].getNumPartitions() for call in boost.call_args_list]
+    assert len(tasks) == 2
+    assert sum(tasks) <= max(spark.sparkContext.defaultParallelism + 1, 4)

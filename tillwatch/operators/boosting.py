@@ -75,7 +75,11 @@ class FittedModel:
 
 
 def fit_classifier(
-    history: DataFrame, frauds: int, others: int, parameters: BoostingParameters
+    history: DataFrame,
+    frauds: int,
+    others: int,
+    parameters: BoostingParameters,
+    core_share: float = 1.0,
 ) -> FittedModel:
     """Fit boosted trees with logistic loss on all of ``history``, whose class counts are given.
 
@@ -83,6 +87,8 @@ def fit_classifier(
 
     Samples are drawn shard by shard. The rows are therefore dealt and ordered by their ids, so
     that rows and seed decide the draws, whatever the files and the cluster are like.
+
+    A fit that runs beside others plans its tasks for its ``core_share`` of the cluster.
     """
     rows = frauds + others
     laid_out = (
@@ -104,7 +110,8 @@ def fit_classifier(
         parameters.min_rows_per_leaf,
         parameters.seed,
     )
-    tasks = _tasks_for(rows, history.sparkSession.sparkContext.defaultParallelism)
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    tasks = _tasks_for(rows, max(round(cores * core_share), 1))
     blocks = _blocks(examples, settings.cuts, parameters, tasks)
     if tasks == 1:
         return FittedModel(_boost_within_task(blocks, settings, parameters.trees))

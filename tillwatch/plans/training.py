@@ -140,7 +140,7 @@ def backtest(
 ) -> DataFrame:
     """On each of the last ``months`` months with data, test a model fitted on all before it.
 
-    The fits do not depend on each other and run at the same time.
+    The fits do not depend on each other and run at the same time, each on its share of the cores.
     """
     spark = silver.sparkSession
     month = start_of_month(F.col("event_time"))
@@ -150,6 +150,7 @@ def backtest(
         .agg(F.count("*").alias("test_rows"), F.sum("is_fraud").alias("test_fraud_rows"))
         .collect()
     )
+    tested = calendar[-months:]
 
     def fold(test: Row) -> dict:
         earlier = [other for other in calendar if other.test_month < test.test_month]
@@ -159,12 +160,12 @@ def backtest(
         if not (0 < frauds < rows and 0 < test.test_fraud_rows < test.test_rows):
             return result
         history = silver.where(month < test.test_month)
-        fitted = boosting.fit_classifier(history, frauds, rows - frauds, parameters)
+        fitted = boosting.fit_classifier(history, frauds, rows - frauds, parameters, 1 / len(tested))
         scored = boosting.predict(fitted, silver.where(month == test.test_month))
         scores = materialize(scored.select("fraud_probability", "is_fraud"))
         return result | metrics.ranking_metrics(scores).first().asDict()
 
-    folds = run_together(spark, *(partial(fold, test) for test in calendar[-months:]))
+    folds = run_together(spark, *(partial(fold, test) for test in tested))
     return local_table(spark, folds, _BACKTEST_SCHEMA)
 
 
