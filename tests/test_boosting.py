@@ -102,3 +102,11 @@ def test_a_fit_keeps_none_of_its_blocks(spark, history, monkeypatch):
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError):
         BoostingParameters(**setting)
+
+
+def test_rows_that_fit_one_task_need_no_job_per_tree(spark, history):
+    def stages(trees):
+        chosen = replace(SMALL, trees=trees)
+        return stages_of(spark, lambda: boosting.fit_classifier(history, FRAUDS, OTHERS, chosen))
+
+    assert len(stages(5)) == len(stages(1))
