@@ -2,7 +2,8 @@
 
 A block is ``(bins, is_fraud, margins, draws)``: a line of bins per feature, the labels, half the
 log-odds so far, and for each tree still to come one bit per row that says whether it is drawn.
-A sample is ``(bins, is_fraud, residuals)`` of the rows that one tree learns from.
+A sample is ``(bins, residuals)`` of the rows that one tree learns from. It is read once per level,
+so it carries no labels: the residual of a fraud is positive, and any other is negative.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,6 +17,9 @@ WEIGHT, RESIDUAL, SQUARE, ROWS = range(4)
 # A split is (node, feature, last bin that goes left). The n-th makes the nodes 2n + 1 and 2n + 2.
 Splits = Sequence[tuple[int, int, int]]
 
+# For this many rows the intermediate arrays stay in the processor's cache; a block's would not.
+_ROWS_AT_ONCE = 8_192
+
 _LN2_HIGH, _LN2_LOW = 6.93147180369123816490e-01, 1.90821492927058770002e-10
 _EXP_POLYNOMIAL = (
     4.13813679705723846039e-08,
@@ -71,51 +75,84 @@ def blocks_of(batches: Iterable[pa.RecordBatch], cuts: list, size: int) -> Itera
 def sample_of(block: tuple, is_first: bool) -> tuple:
     """The next tree's rows. The first tree learns the labels, later ones the gradient."""
     bins, is_fraud, margins, draws = block
-    rows = np.flatnonzero(np.unpackbits(draws[0], count=len(margins)).view(bool))
-    is_fraud = is_fraud.take(rows)
-    sign = is_fraud * 2.0 - 1.0
-    residuals = sign if is_first else 4 * sign / (1 + _exp(2 * sign * margins.take(rows)))
-    return bins.take(rows, axis=1), is_fraud, residuals
+    rows = _rows_in(draws[0], len(margins))
+    residuals = is_fraud.take(rows) * 2.0 - 1.0
+    if not is_first:
+        for part in _parts_of(len(rows)):
+            sign = residuals[part]
+            residuals[part] = 4 * sign / (1 + _exp(2 * sign * margins.take(rows[part])))
+    return bins.take(rows, axis=1), residuals
 
 
 def with_tree(block: tuple, splits: Splits, steps: np.ndarray) -> tuple:
     """The block after one more tree, whose nodes add ``steps`` to the margins."""
     bins, is_fraud, margins, draws = block
-    return bins, is_fraud, margins + steps.take(_nodes_of(bins, splits)), draws[1:]
+    leaves = _rows_by_leaf(bins, splits)
+    places = _places_in(list(leaves.values()), len(margins))
+    return bins, is_fraud, margins + steps[list(leaves)].take(places), draws[1:]
 
 
 def histograms(
     sample: tuple, splits: Splits, nodes: list[int], bin_count: int, fraud_weight: float
 ) -> np.ndarray:
     """The sample's sums by node, feature and bin, for the given ``nodes``."""
-    bins, is_fraud, residuals = sample
-    starts = np.full(2 * len(splits) + 1, -1)
-    starts[nodes] = np.arange(len(nodes)) * bin_count
-    start = starts.take(_nodes_of(bins, splits))
-    if splits:
-        rows = np.flatnonzero(start >= 0)
-        start, bins, is_fraud, residuals = (part.take(rows, axis=-1) for part in (start, *sample))
-
-    # The terms are paired as complex numbers, so that one pass adds two of them.
-    first, second = np.empty((2, len(start)), complex)
-    first.real = weights = np.where(is_fraud, fraud_weight, 1.0)
-    first.imag = weighted = weights * residuals
-    second.real, second.imag = weighted * residuals, 1.0
-    sums = np.zeros((len(bins), len(nodes) * bin_count, 2), complex)
-    for of_feature, column in zip(sums, bins):
-        cells = start + column
-        np.add.at(of_feature[:, 0], cells, first)
-        np.add.at(of_feature[:, 1], cells, second)
-    return sums.view(float).reshape(len(bins), len(nodes), bin_count, 4).swapaxes(0, 1)
-
-
-def _nodes_of(bins: np.ndarray, splits: Splits) -> np.ndarray:
-    nodes = np.zeros(bins.shape[1], np.min_scalar_type(2 * len(splits)))
+    sums = np.zeros((len(sample[0]), len(nodes) * bin_count, 2), complex)
+    for cells, residuals in _pieces_of(sample, splits, nodes, bin_count):
+        # The terms are paired as complex numbers, so that one pass adds two of them.
+        first, second = np.empty((2, len(residuals)), complex)
+        first.real = weights = np.where(residuals > 0, fraud_weight, 1.0)
+        first.imag = weighted = weights * residuals
+        second.real, second.imag = weighted * residuals, 1.0
+        for of_feature, narrow in zip(sums, cells):
+            column = narrow.astype(np.intp)
+            np.add.at(of_feature[:, 0], column, first)
+            np.add.at(of_feature[:, 1], column, second)
+    return sums.view(float).reshape(len(sums), len(nodes), bin_count, 4).swapaxes(0, 1)
+
+
+def _pieces_of(sample: tuple, splits: Splits, nodes: list[int], bin_count: int) -> Iterator[tuple]:
+    """The rows of ``nodes`` in order, some at a time: their cells by feature, and residuals."""
+    bins, residuals = sample
+    if not splits:
+        yield from ((bins[:, part], residuals[part]) for part in _parts_of(len(residuals)))
+        return
+    leaves = _rows_by_leaf(bins, splits)
+    members = [leaves[node] for node in nodes]
+    counted = _rows_in(np.bitwise_or.reduce(members), len(residuals))
+    places = _places_in(members, len(residuals))
+    for part in _parts_of(len(counted)):
+        rows = counted[part]
+        starts = places.take(rows).astype(np.min_scalar_type(len(nodes) * bin_count)) * bin_count
+        yield bins.take(rows, axis=1) + starts, residuals.take(rows)
+
+
+def _parts_of(count: int) -> Iterator[slice]:
+    return (slice(start, start + _ROWS_AT_ONCE) for start in range(0, count, _ROWS_AT_ONCE))
+
+
+def _rows_in(bits: np.ndarray, count: int) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(bits, count=count).view(bool))
+
+
+def _rows_by_leaf(bins: np.ndarray, splits: Splits) -> dict[int, np.ndarray]:
+    """For each node that is not split, one bit per row that says whether the row ends there."""
+    leaves = {0: np.packbits(np.ones(bins.shape[1], bool))}
     for number, (node, feature, last_left) in enumerate(splits):
-        step = (bins[feature] > last_left).view(np.uint8) + nodes.dtype.type(2 * number + 1 - node)
-        step *= (nodes == node).view(np.uint8)
-        nodes += step
-    return nodes
+        rows = leaves.pop(node)
+        right = np.packbits(bins[feature] > last_left) & rows
+        leaves[2 * number + 1], leaves[2 * number + 2] = rows ^ right, right
+    return leaves
+
+
+def _places_in(members: list[np.ndarray], count: int) -> np.ndarray:
+    """For each of ``count`` rows, which of the disjoint ``members`` has its bit; 0 if none has."""
+    last = len(members) - 1
+    places = np.zeros(count, np.min_scalar_type(last))
+    for digit in reversed(range(last.bit_length())):
+        with_digit = [rows for place, rows in enumerate(members) if place >> digit & 1]
+        places += places
+        places += np.unpackbits(np.bitwise_or.reduce(with_digit), count=count)
+    return places
 
 
 def _exp(values: np.ndarray) -> np.ndarray:
