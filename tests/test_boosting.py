@@ -2,9 +2,11 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
@@ -110,3 +112,15 @@ def test_rows_that_fit_one_task_need_no_job_per_tree(spark, history):
         return stages_of(spark, lambda: boosting.fit_classifier(history, FRAUDS, OTHERS, chosen))
 
     assert len(stages(5)) == len(stages(1))
+
+
+def test_blocks_are_not_stored_again_for_every_tree(history, monkeypatch):
+    chosen = replace(SMALL, trees=6, max_depth=1)
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 10_000)
+    with patch.object(RDD, "persist", autospec=True, side_effect=RDD.persist) as persist:
+        fitted = boosting.fit_classifier(history, FRAUDS, OTHERS, chosen)
+    # Each tree stores its sample; only the first and the fifth store their blocks too.
+    assert persist.call_count == chosen.trees + 2
+
+    monkeypatch.setattr(boosting, "_TREES_PER_CACHE", 1)
+    assert boosting.fit_classifier(history, FRAUDS, OTHERS, chosen) == fitted

@@ -42,6 +42,7 @@ _MAX_ROWS_PER_TASK = 4_000_000
 _ROWS_PER_BLOCK = 65_536
 _ROWS_FOR_CUTS = 10_000
 _TASKS_PER_MERGE = 64
+_TREES_PER_CACHE = 4
 _TREES_PER_CHECKPOINT = 20
 _OBJECTS_WORTH_FREEZING = 20_000
 
@@ -204,7 +205,10 @@ def _blocks(examples: DataFrame, cuts: list, parameters: BoostingParameters, tas
 
 
 def _boost_across_tasks(blocks: RDD, settings: Settings, count: int) -> list[list[dict]]:
-    """Each tree's blocks derive from the last one's; a checkpoint now and then cuts that chain."""
+    """Each tree's blocks derive from the last one's; a checkpoint now and then cuts that chain.
+
+    Storing the blocks costs more than applying a tree again, so only every few trees store theirs.
+    """
     merges = math.ceil(math.log(blocks.getNumPartitions(), _TASKS_PER_MERGE))
     context, trees, held, saved = blocks.context, [], [], []
 
@@ -224,8 +228,10 @@ def _boost_across_tasks(blocks: RDD, settings: Settings, count: int) -> list[lis
 
     try:
         for number in range(count):
-            held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-            if number % _TREES_PER_CHECKPOINT == 0:
+            is_saved = number % _TREES_PER_CHECKPOINT == 0
+            if is_saved or number % _TREES_PER_CACHE == 0:
+                held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            if is_saved:
                 blocks.checkpoint()
                 saved.append(blocks)
             samples = blocks.mapPartitions(partial(drawn, is_first=number == 0))
