@@ -2,6 +2,8 @@
 
 import uuid
 
+from pyspark.sql import functions as F
+
 
 def stages_of(spark, work):
     """Call ``work`` and return the stages of all the jobs that it started."""
@@ -15,3 +17,13 @@ def stages_of(spark, work):
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     return [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+
+
+def tallied(rows, reads):
+    """``rows``, adding one to the accumulator ``reads`` whenever Spark reads one of them."""
+
+    def tally():
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(tally, "boolean").asNondeterministic()())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import builders
 from tests.builders import request_body, silver_row, stored_score, stump, values
+from tests.spark_stages import tallied
 from tillwatch.operators import reports, scoring
 from tillwatch.plans import promotion, publishing, serving
 from tillwatch.queries import inputs
@@ -159,6 +160,32 @@ def test_an_empty_or_doubled_release_leaves_gold_as_it_was(lake, transactions, a
     assert gold.read_scores(lake).isEmpty()
 
 
+def test_a_release_is_checked_and_counted_in_one_pass(spark, lake, monkeypatch):
+    reads, read_folders = spark.sparkContext.accumulator(0), Lake.read_folders
+    monkeypatch.setattr(Lake, "read_folders", lambda *args: tallied(read_folders(*args), reads))
+    release = publishing.import_scores(lake, builders.gold(spark, map(stored_score, range(5))))
+    assert release.row_count == reads.value == 5
+
+
+@pytest.mark.parametrize("ids", [["a", None], [None, None], ["a", "a"], ["", ""]])
+def test_a_missing_or_repeated_id_is_refused_across_days(spark, lake, ids):
+    days = [datetime(2020, 12, 1), None]
+    stored = [stored_score(event_id=event_id, event_time=day) for event_id, day in zip(ids, days)]
+    with pytest.raises(ContractError, match="missing or repeated"):
+        publishing.import_scores(lake, builders.gold(spark, stored))
+    assert gold.current_release(lake).version == 0
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_each_day_of_a_release_is_counted(spark, lake, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", F.length)
+    stored = [stored_score(1, 0.9), stored_score(2), stored_score(3, 0.9, event_time=None)]
+    release = publishing.import_scores(lake, builders.gold(spark, stored))
+    days = [(part.day, part.row_count, part.flagged_rows) for part in release.parts]
+    assert days == [("2020-12-03", 2, 1), ("undated", 1, 1)] and release.inserted_rows == 3
+
+
 def test_a_backfill_doubles_nothing_and_keeps_other_runs(lake, transactions, registry):
     for run_id in ("good", "bolder", "good"):
         scores = publishing.backfill_scores(lake, transactions, registry.open(run_id))

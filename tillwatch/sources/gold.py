@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
@@ -44,6 +44,12 @@ _LOG_SCHEMA = (
 # A task opens a file for each of its days, so even few rows are worth spreading over the cores.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
+# Spark sizes tasks by shuffled bytes, of which a hash takes far fewer than it does of memory.
+_TASKS_OF_HASHES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 
 @dataclass(frozen=True)
 class Part:
@@ -134,13 +140,7 @@ def publish(
     if ``rows`` has an id twice or none, or if it would leave nothing of a Gold that has rows.
     """
     write_id = write_by_day(lake, SCORES, rows, F.col("event_time"))
-    written = lake.read_folders(SCORES, [f"write_id={write_id}"], _STORED)
-    copies = written.groupBy("event_id").count()
-    if not copies.where((F.col("count") > 1) | F.col("event_id").isNull()).isEmpty():
-        raise ContractError("an event_id is missing or repeated in the new scores")
-    changes = (F.count_if(F.col("change_type") == kind).alias(kind) for kind in (INSERTED, UPDATED))
-    flagged = F.count_if(F.col("predicted_fraud") == 1)
-    days = sorted(written.groupBy("day").agg(F.count("*"), flagged, *changes).collect())
+    days = _checked_days(lake.read_folders(SCORES, [f"write_id={write_id}"], _STORED))
     parts = [*kept, *(Part(write_id, *day[:3]) for day in days)]
     if before.row_count and not parts and not allow_empty:
         raise ContractError("the new release has no rows, but Gold has")
@@ -181,6 +181,34 @@ def restore_without(lake: Lake, run_id: str) -> bool:
     return entry is not None
 
 
+def _checked_days(written: DataFrame) -> list[Row]:
+    """Each day's counts, from one pass that also looks for missing and repeated ids.
+
+    Only hashes of the ids are shuffled; the ids themselves are compared if a hash is in doubt.
+    """
+    counts = {
+        "row_count": F.count("*"),
+        "flagged_rows": F.count_if(F.col("predicted_fraud") == 1),
+        **{kind: F.count_if(F.col("change_type") == kind) for kind in (INSERTED, UPDATED)},
+    }
+    # The filter keeps every day and the doubtful hashes, which end up in one row without a day.
+    summary = (
+        written.withColumn("id_hash", F.when(F.col("event_id").isNotNull(), F.xxhash64("event_id")))
+        .groupingSets([["day"], ["id_hash"]], "day", "id_hash")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .where(F.col("id_hash").isNull() | (F.col("row_count") > 1))
+        .groupBy("day")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
+    with session_options(written.sparkSession, _TASKS_OF_HASHES):
+        totals = summary.collect()
+    if any(row.day is None for row in totals):
+        copies = written.groupBy("event_id").count()
+        if not copies.where((F.col("count") > 1) | F.col("event_id").isNull()).isEmpty():
+            raise ContractError("an event_id is missing or repeated in the new scores")
+    return sorted(row for row in totals if row.day is not None)
+
+
 def _parsed(description: dict) -> Release:
     return Release(**description | {"parts": [Part(**part) for part in description["parts"]]})
 
