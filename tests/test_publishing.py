@@ -186,6 +186,17 @@ def test_each_day_of_a_release_is_counted(spark, lake, monkeypatch, hashes_colli
     assert days == [("2020-12-03", 2, 1), ("undated", 1, 1)] and release.inserted_rows == 3
 
 
+def test_days_reach_the_writer_in_order_even_if_it_does_not_sort(spark, lake, monkeypatch):
+    def append(_lake, _table, rows, _partition_by):
+        written.extend(rows.select(F.spark_partition_id(), "day").collect())
+
+    written = []
+    monkeypatch.setattr(Lake, "append", append)
+    stored = [stored_score(n, event_time=datetime(2020, 12, 1 + n % 20)) for n in range(40)]
+    gold.write_by_day(lake, gold.SCORES, builders.gold(spark, stored), F.col("event_time"))
+    assert len(written) == 40 and written == sorted(written)
+
+
 def test_a_backfill_doubles_nothing_and_keeps_other_runs(lake, transactions, registry):
     for run_id in ("good", "bolder", "good"):
         scores = publishing.backfill_scores(lake, transactions, registry.open(run_id))

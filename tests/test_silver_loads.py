@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import builders
 from tests.builders import RUN_TIME, envelope, silver_row, transaction, values
 from tests.side_by_side import started
+from tests.spark_stages import tallied
 from tests.sql_results import assert_same_rows
 from tillwatch.plans import compaction, gating
 from tillwatch.queries import ingestion, inputs
@@ -65,6 +66,32 @@ def test_a_load_id_cannot_be_reused_for_another_delivery(spark, lake):
     assert silver.contents(lake) == stored and held(lake) == ["t0", "t1"]
 
 
+def test_a_first_import_reads_its_rows_once(spark, lake):
+    reads = spark.sparkContext.accumulator(0)
+    rows = builders.silver(spark, map(silver_row, range(5)))
+    gating.import_transactions(lake, tallied(rows, reads))
+    assert len(held(lake)) == reads.value == 5
+
+
+def test_a_first_import_of_odd_rows_is_recognised_when_it_comes_again(spark, lake):
+    odd = [silver_row(1), silver_row(1), silver_row(2, event_id=None, ingest_path=None, city=None)]
+    gating.import_transactions(lake, builders.silver(spark, odd))
+    stored = silver.contents(lake)
+    gating.import_transactions(lake, builders.silver(spark, odd[::-1]))
+    with pytest.raises(ContractError, match="another delivery"):
+        gating.import_transactions(lake, builders.silver(spark, odd[1:]))
+    assert silver.contents(lake) == stored and held(lake) == ["t1", "t1", "t2"]
+
+
+def test_an_empty_or_misnamed_first_import_is_no_load(spark, lake):
+    for load_id in (silver.BASE_LOAD, "a/b"):
+        with pytest.raises(ValueError, match="load.id"):
+            gating.import_transactions(lake, builders.silver(spark, [silver_row()]), load_id)
+    assert not lake.has(silver.RECORDS)
+    gating.import_transactions(lake, builders.silver(spark, []))
+    assert silver.contents(lake) == silver.Contents()
+
+
 def test_a_rebuild_that_dies_leaves_the_old_silver(spark, lake, monkeypatch):
     def failing_midway(*arguments):
         return as_stored(*arguments).withColumn("city", F.raise_error("lost").cast("string"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
@@ -79,6 +79,9 @@ def import_transactions(
     """
     before = silver.contents(lake)
     rows = transactions.withColumn("load_id", F.lit(load_id))
+    if isinstance(load_id, str) and not before.version:
+        _import_first_load(lake, before, rows, load_id)
+        return
     loads = _not_yet_loaded(before, dict(rows.groupBy("load_id").agg(_fingerprint(rows)).collect()))
     if not loads:
         return
@@ -115,6 +118,16 @@ def _gate_and_write(
     return silver.write_records(lake, stored.coalesce(storage.partitions_for(records)))
 
 
+def _import_first_load(lake: Lake, before: silver.Contents, rows: DataFrame, load_id: str) -> None:
+    """A first load can repeat no other, so its fingerprint is taken while it is written."""
+    _require_load_id(load_id)
+    written = Observation()
+    observed = rows.observe(written, _fingerprint(rows).alias("fingerprint"))
+    if added := silver.write_records(lake, silver.as_accepted(observed), by_load=True):
+        loads = _not_yet_loaded(before, {load_id: written.get["fingerprint"]})
+        silver.commit(lake, before, folders=added, deliveries=loads)
+
+
 def _carry_over(lake: Lake, replaced: list[str], rebuilt: list[str]) -> list[str]:
     """Copy the records of other loads, but for the accepted ids that a rebuild now holds."""
     added = silver.read_records(lake, replaced).where(F.col("load_id") != silver.BASE_LOAD)
@@ -132,9 +145,13 @@ def _fingerprint(rows: DataFrame) -> Column:
 
 def _not_yet_loaded(contents: silver.Contents, fingerprints: dict[str, str]) -> dict[str, str]:
     for load_id, fingerprint in fingerprints.items():
-        require_folder_name("load_id", load_id)
-        if load_id == silver.BASE_LOAD:
-            raise ValueError(f"the load id {silver.BASE_LOAD!r} is kept for rebuilds")
+        _require_load_id(load_id)
         if contents.deliveries.get(load_id, fingerprint) != fingerprint:
             raise ContractError(f"another delivery was loaded as {load_id} already")
     return {load: value for load, value in fingerprints.items() if load not in contents.deliveries}
+
+
+def _require_load_id(load_id: str) -> None:
+    require_folder_name("load_id", load_id)
+    if load_id == silver.BASE_LOAD:
+        raise ValueError(f"the load id {silver.BASE_LOAD!r} is kept for rebuilds")

@@ -121,7 +121,8 @@ def write_by_day(lake: Lake, table: str, rows: DataFrame, time: Column) -> str:
     write_id = versions.new_write_id()
     with session_options(rows.sparkSession, _SMALL_TASKS):
         dated = rows.withColumn("day", day_name(time)).hint("rebalance", "day")
-        lake.append(f"{table}/write_id={write_id}", dated, ["day"])
+        # Spark would leave this sort out if the session were writing Silver at the same time.
+        lake.append(f"{table}/write_id={write_id}", dated.sortWithinPartitions("day"), ["day"])
     return write_id
 
 
