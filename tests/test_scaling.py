@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import builders
 from tests.builders import envelope, silver_row, stored_score, transaction, values
+from tests.spark_stages import tallied
 from tillwatch import session
 from tillwatch.operators import (
     comparison,
@@ -214,6 +215,23 @@ def test_missing_ids_are_found_with_or_without_a_broadcast(spark, monkeypatch, l
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
+@pytest.mark.parametrize("limit", [membership.MAX_BROADCAST_HASHES, 0])
+def test_the_new_rows_of_an_odd_delivery_are_found_only_once(spark, monkeypatch, limit):
+    def with_ids(*ids):
+        return builders.silver(spark, [silver_row(event_id=event_id) for event_id in ids])
+
+    monkeypatch.setattr(membership, "MAX_BROADCAST_HASHES", limit)
+    delivered, held = with_ids(None, "", "a", "a", "A", "b", "b"), with_ids(None, "", "a", "a", "c")
+    reads = spark.sparkContext.accumulator(0)
+    with session.session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert membership.not_held(with_ids(), held).isEmpty()
+        assert membership.not_held(delivered, with_ids()).count() == 7
+        new = membership.not_held(delivered, tallied(held, reads))
+        assert values(new, "event_id") == [None, "A", "b", "b"] and new.count() == 4
+        assert "Exchange hashpartitioning" not in plan_of(new)
+    assert reads.value == 5
+
+
 def test_scratch_goes_to_the_shared_folder_and_a_cluster_must_name_one():
     def cluster(**settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -5,17 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import total
 from tillwatch.session import materialize
 
 # Hashes have a fixed width, so this bounds a broadcast to 16 MB of keys however long the ids are.
 MAX_BROADCAST_HASHES = 2_000_000
+_HASH_BYTES = 8
 _FILTER_CELLS = 2_000_000
 
 
 def not_held(delivered: DataFrame, held: DataFrame) -> DataFrame:
-    """The rows of a delivery whose ``event_id`` is not in ``held``, which is usually far larger."""
+    """The rows of a delivery whose ``event_id`` is not in ``held``, which is usually far larger.
+
+    The ids are compared on their own, and whole rows are shuffled only if the ids that both have
+    are too many to broadcast. Reading the result again repeats no scan of the inputs or shuffle.
+    """
     delivered = materialize(delivered)
-    return delivered.join(narrowed(held.select("event_id"), delivered), "event_id", "left_anti")
+    candidates = narrowed(held.select("event_id"), delivered)
+    matches = delivered.select("event_id").join(candidates, "event_id", "left_semi")
+    shared = materialize(matches.distinct())
+    (key_bytes,) = shared.select(total(F.octet_length("event_id") + _HASH_BYTES)).first()
+    if key_bytes <= MAX_BROADCAST_HASHES * _HASH_BYTES:
+        return delivered.join(F.broadcast(shared), "event_id", "left_anti")
+    return materialize(delivered.join(shared, "event_id", "left_anti"))
 
 
 def not_copied(source: DataFrame, copy: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tillwatch.functions.times import utc_now
 from tillwatch.operators import gate, membership, quality, scoring
 from tillwatch.operators.models import SavedModel
 from tillwatch.plans import gating, publishing
-from tillwatch.session import cached, materialize
+from tillwatch.session import cached
 from tillwatch.sources import gold, silver
 from tillwatch.sources.lake import Lake, on_days_of, partition
 from tillwatch.streaming import runner
@@ -84,7 +84,7 @@ def append_to_gold(model: SavedModel) -> FollowUp:
     def append(lake: Lake, gated: DataFrame, _: str) -> None:
         before = gold.current_release(lake)
         unscored = membership.not_held(_accepted(gated), gold.read_release(lake, before))
-        publishing.append_scores(lake, before, materialize(unscored), model)
+        publishing.append_scores(lake, before, unscored, model)
 
     return append
 
