Spread transactions evenly before explaining them

Symptom: In explain_transactions, three tasks did nearly all the work while the other cores were idle.
Evidence: Shapley values were computed in the scan's tasks, and three of eight files held 116,245 of the 120,000 later rows. The longest task took 4 s and the median 0.6 s.
Fix: spread_evenly shuffles only the needed columns of the filtered rows, by a hash of id and feature inputs, into a number of tasks that follows the input size and the cores. Small or already repartitioned inputs are left alone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 229 -> 242 s, shuffle 0.00 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 746 -> 773 s, shuffle 0.00 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 58 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 218 -> 242 s, shuffle 0.00 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,11 +17,16 @@ from tillwatch.operators.models import SavedModel
 from tillwatch.operators.reshape import aggregate_rows
 from tillwatch.schemas import FEATURE_INPUTS, FEATURES
 from tillwatch.session import materialize
+from tillwatch.sources import storage
 
 EXPLAINED_SAMPLE_ROWS = 5_000
 
 _SAMPLE_ROWS_PER_TASK = 1_000
 
+# Every task first tabulates the model's answers, which less stored input would not repay.
+_LEAST_BYTES_PER_TASK = storage.MEGABYTE
+_MOST_BYTES_PER_TASK = 32 * storage.MEGABYTE
+
 
 def contributions(transactions: DataFrame, model: SavedModel) -> DataFrame:
     """One row per transaction and feature; ``base_value`` plus its Shapley values is its margin."""
@@ -43,6 +49,22 @@ def importance(transactions: DataFrame, model: SavedModel) -> DataFrame:
     return means.withColumn("rank", F.rank().over(Window.orderBy(F.desc("mean_absolute_shap"))))
 
 
+def spread_evenly(stored: DataFrame) -> DataFrame:
+    """Transactions from files, in tasks of equal size and equally many for each core.
+
+    Each row is much work to explain, and a filter can leave all of them in a few files. Rows that
+    are few, or were repartitioned before, stay where they are.
+    """
+    size, cores = storage.size_in_bytes(stored), stored.sparkSession.sparkContext.defaultParallelism
+    tasks_per_core = math.ceil(size / _MOST_BYTES_PER_TASK / cores)
+    tasks = min(tasks_per_core * cores, size // _LEAST_BYTES_PER_TASK)
+    if tasks <= 1 or storage.is_repartitioned(stored):
+        return stored
+    # A round robin would sort each split in memory, and the id as a key is longer than the rest.
+    hashed = stored.withColumn("row_hash", F.hash("event_id", *FEATURE_INPUTS))
+    return hashed.repartition(tasks, "row_hash").drop("row_hash")
+
+
 def explanation_sample(
     transactions: DataFrame, size: int = EXPLAINED_SAMPLE_ROWS, seed: int = sampling.DEFAULT_SEED
 ) -> DataFrame:

@@ -15,7 +15,8 @@ def explain_transactions(
 ) -> DataFrame:
     """The exact Shapley value of every feature for every later transaction."""
     later = inputs.later_transactions(spark, data_dir, Work.HEAVY)
-    return explanations.contributions(later, inputs.model(spark, data_dir, run_id))
+    spread = explanations.spread_evenly(later)
+    return explanations.contributions(spread, inputs.model(spark, data_dir, run_id))
 
 
 def shap_feature_importance(

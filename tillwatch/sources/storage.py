@@ -29,6 +29,11 @@ def size_in_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
 
 
+def is_repartitioned(rows: DataFrame) -> bool:
+    """Whether a shuffle, and not the layout of the files, decides the partitions of ``rows``."""
+    return rows._jdf.queryExecution().sparkPlan().outputPartitioning().numPartitions() > 0
+
+
 def partitions_for(rows: DataFrame) -> int:
     """A number of partitions, and so of written files, that follows the size of the input.
 
