@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests import awkward_tables, builders
 from tests.builders import silver_row, values
+from tests.spark_stages import stages_of
 from tillwatch.operators import explanations
 from tillwatch.queries import explanations as queries
 from tillwatch.queries import inputs
@@ -54,6 +55,24 @@ def test_spreading_changes_no_contribution(spark, lopsided, later):
     assert values(found, *found.columns) == values(expected, *expected.columns)
 
 
+def test_importance_is_computed_in_the_spread_tasks(spark, lopsided):
+    folder = lopsided([silver_row(n) for n in range(ROWS_PER_FILE)])
+    ranked = queries.shap_feature_importance(spark, folder)
+    assert max(stage.numCompletedTasks for stage in stages_of(spark, ranked.collect)) == TASKS
+
+
+@pytest.mark.parametrize("later", [odd_rows(), []], ids=["odd", "none"])
+def test_spreading_changes_no_importance(spark, lopsided, later):
+    folder = lopsided(later)
+    model = inputs.model(spark, folder, inputs.PINNED_RUN_ID)
+    expected = explanations.importance(builders.silver(spark, later), model)
+    columns = ("feature", "rank", "mean_absolute_shap")
+    assert values(queries.shap_feature_importance(spark, folder), *columns) == [
+        (feature, rank, pytest.approx(mean, abs=1e-12))
+        for feature, rank, mean in values(expected, *columns)
+    ]
+
+
 def test_rows_are_not_spread_twice(spark, lopsided):
     spread = inputs.silver(spark, lopsided(odd_rows())).repartition(3).where("amt > 0")
     assert explanations.spread_evenly(spread) is spread

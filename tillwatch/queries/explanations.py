Spread transactions evenly before ranking the features

Symptom: In shap_feature_importance, three tasks did nearly all the work while the other cores were idle.
Evidence: Shapley values were computed in the scan's tasks, and four of the eight files held no later row. The longest task took 3 s and the median 0.4 s.
Fix: The rows go through spread_evenly first. Only the feature inputs and a row hash are shuffled, not the ids. Samples keep their own partitioning.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 186 -> 200 s, shuffle 0.00 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.12 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 607 -> 579 s, shuffle 0.00 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.69 GB, longest task 47 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 190 -> 207 s, shuffle 0.00 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.12 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -24,7 +24,8 @@ def shap_feature_importance(
 ) -> DataFrame:
     """The features ranked by their mean absolute Shapley value over all later transactions."""
     later = inputs.later_transactions(spark, data_dir, Work.HEAVY)
-    ranked = explanations.importance(later, inputs.model(spark, data_dir, run_id))
+    spread = explanations.spread_evenly(later)
+    ranked = explanations.importance(spread, inputs.model(spark, data_dir, run_id))
     return ranked.drop("explained_rows")
 
 
